@@ -1,0 +1,21 @@
+"""Every job that has a SQL statement returns exactly what the statement does."""
+
+import inspect
+
+import pytest
+
+from ridetide.plans import all_jobs
+from tests.helpers import assert_same_rows, run_sql
+
+JOBS = all_jobs()
+STATEMENTS = {
+    name: statement
+    for name, job in JOBS.items()
+    if (statement := getattr(inspect.getmodule(job), f"{name.upper()}_SQL", None))
+}
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_on_sample_tables(spark, data_root, name):
+    data_dir = str(data_root / "sf0.01")
+    assert_same_rows(JOBS[name](spark, data_dir).toArrow(), run_sql(data_dir, STATEMENTS[name]))
