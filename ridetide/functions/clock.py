@@ -85,12 +85,3 @@ def parse_event_time(text: ColumnOrName, strict: bool = False) -> Column:
         return instant
     failure = F.raise_error(F.concat(F.lit("Unreadable event_time: "), text))
     return F.when(text.isNotNull(), F.coalesce(instant, failure))
-
-
-def format_event_time(instant: ColumnOrName) -> Column:
-    """ISO text in UTC without an offset: six fraction digits, or none when the fraction is zero."""
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    wall_time = F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch).cast("string")
-    text = F.replace(wall_time, F.lit(" "), F.lit("T"))
-    point = F.instr(text, ".")
-    return F.when(point > 0, F.rpad(text, point + 6, "0")).otherwise(text)

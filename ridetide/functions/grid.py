@@ -98,5 +98,5 @@ def cell_at(lat: ColumnOrName, lon: ColumnOrName) -> Column:
 
 def _band(degrees: ColumnOrName, low: int, high: int, side: int) -> Column:
     degrees = as_column(degrees)
-    millionths = (degrees * 1e6 + F.signum(degrees) * 0.5).try_cast("long")
-    return F.when(millionths.between(low, high - 1), floor_div(millionths - low, side).cast("int"))
+    millionths = F.signum(degrees) * F.floor(F.abs(degrees) * 1e6 + 0.5)
+    return F.when(millionths.between(low, high - 1), F.floor((millionths - low) / side)).cast("int")

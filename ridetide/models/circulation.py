@@ -1,7 +1,5 @@
 """Where drivers end up in the long run if they keep following requested rides."""
 
-from functools import partial
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -26,12 +24,12 @@ def long_run_shares(events: DataFrame, follow: float = 0.85) -> DataFrame:
     # An empty move keeps the one group in being when there are no requests at all.
     moves = moves.union(events.sparkSession.range(1, numPartitions=1).select(F.lit(0), F.lit(0), "id"))
     shares = moves.groupBy().applyInPandas(
-        partial(_solve, follow), "cell int, moves_out long, moves_in long, long_run_share double"
+        lambda counts: _solve(counts, follow), "cell int, moves_out long, moves_in long, long_run_share double"
     )
     return shares.select(grid.cell_code("cell").alias("zone_id"), *shares.columns[1:])
 
 
-def _solve(follow: float, moves: pd.DataFrame) -> pd.DataFrame:
+def _solve(moves: pd.DataFrame, follow: float) -> pd.DataFrame:
     counts = np.zeros((grid.CELLS, grid.CELLS), dtype=np.int64)
     np.add.at(counts, (moves["origin"], moves["destination"]), moves["count"])
     moves_out = counts.sum(axis=1)

@@ -1,7 +1,6 @@
 """A proposal for pricing zones of similar demand, to replace cells of equal area."""
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -31,7 +30,7 @@ def propose_zones(events: DataFrame, zone_count: int = 64) -> DataFrame:
     patch = [grid.row_at("pickup_lat", PATCH_SIDE).alias("row"), grid.col_at("pickup_lon", PATCH_SIDE).alias("col")]
     patches = events.where(is_request()).groupBy(*patch).count().dropna()
     zones = patches.groupBy().applyInPandas(
-        partial(_draw, zone_count),
+        lambda table: _draw(table, zone_count),
         "zone_no int, south int, north int, west int, east int, "
         "request_count long, demand_share double, load_ratio double",
     )
@@ -49,7 +48,7 @@ def propose_zones(events: DataFrame, zone_count: int = 64) -> DataFrame:
     )
 
 
-def _draw(zone_count: int, patches: pd.DataFrame) -> pd.DataFrame:
+def _draw(patches: pd.DataFrame, zone_count: int) -> pd.DataFrame:
     demand = np.zeros((grid.ROWS * _PATCHES_PER_CELL, grid.COLS * _PATCHES_PER_CELL), dtype=np.int64)
     demand[patches["row"], patches["col"]] = patches["count"]
     boxes = _divide(demand, (slice(0, demand.shape[0]), slice(0, demand.shape[1])), zone_count)

@@ -1,7 +1,5 @@
 """Groups of zones whose demand has the same daily rhythm."""
 
-from functools import partial
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -23,11 +21,12 @@ def cluster_zones(events: DataFrame, clusters: int = 4, min_requests: int = 20)
     requests = timed(events).where(is_request())
     counts = requests.groupBy("zone_id", utc_hour("event_time").alias("hour")).count().where(grid.is_grid_code())
     return counts.groupBy().applyInPandas(
-        partial(_cluster, clusters, min_requests), "zone_id string, request_count long, peak_hour int, cluster_no int"
+        lambda table: _cluster(table, clusters, min_requests),
+        "zone_id string, request_count long, peak_hour int, cluster_no int",
     )
 
 
-def _cluster(clusters: int, min_requests: int, counts: pd.DataFrame) -> pd.DataFrame:
+def _cluster(counts: pd.DataFrame, clusters: int, min_requests: int) -> pd.DataFrame:
     hours = counts.pivot(index="zone_id", columns="hour", values="count").fillna(0).astype("int64")
     hours = hours[hours.sum(axis=1) >= min_requests].sort_index().sort_index(axis=1)
     if hours.empty:

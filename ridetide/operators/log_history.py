@@ -38,10 +38,9 @@ def final_prices(log: DataFrame) -> DataFrame:
 
 def compacted(log: DataFrame) -> DataFrame:
     """The last version of each window and zone, with its batch and the number of versions it replaces."""
-    last = F.max_by(F.struct("window_end", *PRICE_VALUES, "batch_id", "written_at"), "batch_id")
-    keys = log.groupBy(*PRICE_KEY).agg(last.alias("last"), F.count_distinct("batch_id").alias("version_count"))
-    flat = keys.select(*PRICE_KEY, "last.*", "version_count")
-    return flat.select(*PRICE_FIELDS, "batch_id", "written_at", "version_count")
+    last = [F.max_by(name, "batch_id").alias(name) for name in log.columns if name not in PRICE_KEY]
+    keys = log.distinct().groupBy(*PRICE_KEY).agg(*last, F.count("*").alias("version_count"))
+    return keys.select(*PRICE_FIELDS, "batch_id", "written_at", "version_count")
 
 
 def daily_audit(log: DataFrame, rule: PricingRule = STANDARD_RULE) -> DataFrame:
@@ -88,7 +87,8 @@ def batch_arrays(log: DataFrame) -> DataFrame:
     caught up on a long backlog, ``log_pages`` bounds the size of each array.
     """
     place = [F.col("window_start"), F.col("zone_id").isNull(), F.col("zone_id")]
-    return log.groupBy("batch_id").agg(*_json_array(place))
+    # Typed rows are far smaller than their text, so they are shuffled first and encoded afterwards.
+    return log.repartition("batch_id").groupBy("batch_id").agg(*_json_array(place))
 
 
 def log_pages(log: DataFrame, page_size: int) -> DataFrame:

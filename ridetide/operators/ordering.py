@@ -44,8 +44,14 @@ def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> Da
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
-    """The last row of each key in ascending ``order``. Each task reduces its own rows before the shuffle."""
+    """The last row of each key in ascending ``order``. Each task reduces its own rows before the shuffle.
+
+    Nulls come first among several terms; a single term must not be null.
+    """
     values = [name for name in rows.columns if name not in keys]
+    if len(order) == 1:
+        # Without structs Spark aggregates by hashing rather than sorting, which is about twice as fast.
+        return rows.groupBy(*keys).agg(*[F.max_by(name, order[0]).alias(name) for name in values])
     last = F.max_by(F.struct(*values), _position(order)).alias("_last")
     return rows.groupBy(*keys).agg(last).select(*keys, "_last.*")
 
@@ -58,10 +64,10 @@ def with_previous(
     ``order`` is ascending and must tell a key's rows apart. A range ends with the row that it was cut at, so
     that row is also sent to the next range, where it only serves as predecessor.
     """
-    is_cut = F.get("_cuts", "_range").eqNullSafe(F.col("_position"))
+    is_cut = F.get("_cuts", "_range").eqNullSafe(_position(order))
     copies = F.when(is_cut, F.lit([0, 1])).otherwise(F.lit([0]))
     extended = _cut_into_ranges(rows, keys, order).withColumn("_carried", F.explode(copies))
-    in_range = Window.partitionBy(*keys, F.col("_range") + F.col("_carried")).orderBy("_position")
+    in_range = Window.partitionBy(*keys, F.col("_range") + F.col("_carried")).orderBy(*order)
     linked = extended.withColumn("previous", F.lag(F.struct(*values)).over(in_range))
     return linked.where(F.col("_carried") == 0).select(*rows.columns, "previous")
 
@@ -74,26 +80,23 @@ def with_last_seen(
     Over the union of two tables this is an as-of join that forms no pairs. ``order`` is ascending and must
     tell a key's rows apart; negate a time to look ahead instead of back.
     """
-    ranged = _cut_into_ranges(rows, keys, order).withColumns(dict(marks))
+    ranged = _cut_into_ranges(rows, keys, order).withColumns({**marks, "_carried": F.lit(False)})
 
-    # One row for each range that another follows, with what had been seen by its end.
-    range_ends = (
-        ranged.where(F.col("_range") < F.array_size("_cuts"))
-        .groupBy(*keys, "_range")
-        .agg(*[F.max_by(name, F.when(F.col(name).isNotNull(), F.col("_position"))).alias(name) for name in marks])
-    )
+    # Each range of a key that was cut hands the next one a single row, with what had been seen by its end.
+    last_marks = [F.max_by(name, F.when(F.col(name).isNotNull(), _position(order))).alias(name) for name in marks]
+    range_ends = ranged.where(F.col("_cuts").isNotNull()).groupBy(*keys, "_range").agg(*last_marks)
     ranges_so_far = Window.partitionBy(*keys).orderBy("_range")
     carried = range_ends.withColumns({name: F.last(name, True).over(ranges_so_far) for name in marks})
-    carried = carried.withColumn("_range", F.col("_range") + 1)
+    carried = carried.withColumns({"_range": F.col("_range") + 1, "_carried": F.lit(True)})
 
     earlier = (
         Window.partitionBy(*keys, "_range")
-        .orderBy(F.asc_nulls_first("_position"))
+        .orderBy(F.desc("_carried"), *order)
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     extended = ranged.drop("_cuts").unionByName(carried, allowMissingColumns=True)
     filled = extended.withColumns({name: F.last(name, True).over(earlier) for name in marks})
-    return filled.where(F.col("_position").isNotNull()).select(*rows.columns, *marks)
+    return filled.where(~F.col("_carried")).select(*rows.columns, *marks)
 
 
 def _position(order: Sequence[ColumnOrName]) -> Column:
@@ -101,28 +104,29 @@ def _position(order: Sequence[ColumnOrName]) -> Column:
 
 
 def _cut_into_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
-    """Add each row's ``_position``, its key's sorted ``_cuts`` and ``_range``, the number of cuts before it.
+    """Add the sorted ``_cuts`` of each row's key, and ``_range``, the number of those before the row.
 
     The cuts are rows drawn evenly from the whole table, so a key is cut in proportion to its size and most
     keys not at all. They are drawn by hash, so a recomputed stage finds the same ones.
     """
     search_steps = (RANGES_PER_TASK * shuffle_partitions(rows.sparkSession) - 1).bit_length()
     most_cuts = (1 << search_steps) - 1
-    placed = rows.withColumn("_position", _position(order))
+    position = _position(order)
 
-    draw = F.shiftrightunsigned(F.xxhash64(*keys, "_position"), 2)
+    draw = F.shiftrightunsigned(F.xxhash64(*keys, *order), 2)
     drawn = (
-        placed.where(draw < (1 << 62) // CUT_SPACING)
+        rows.where(draw < (1 << 62) // CUT_SPACING)
         .groupBy(draw % most_cuts)
-        .agg(F.min(F.struct(draw, *keys, "_position")).alias("cut"))
+        .agg(F.min(F.struct(draw, *keys, position.alias("_position"))).alias("cut"))
         .select("cut.*")
     )
     cuts = drawn.groupBy(*keys).agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
 
     # The broadcast holds at most ``most_cuts`` positions, whatever the size of the table.
-    ranged = join_null_safe(placed, F.broadcast(cuts), keys, "left").withColumn("_range", F.lit(0))
+    ranged = join_null_safe(rows, F.broadcast(cuts), keys, "left").withColumn("_range", F.lit(0))
+    # A binary search, one projection per step. Never filter on ``_range``: pushing the filter down through
+    # the steps would double its size at each.
     for step in reversed(range(search_steps)):
-        further = F.col("_range") + (1 << step)
-        passed = F.get("_cuts", further - 1) < F.col("_position")
-        ranged = ranged.withColumn("_range", F.when(passed, further).otherwise(F.col("_range")))
+        passed = F.get("_cuts", F.col("_range") + ((1 << step) - 1)) < position
+        ranged = ranged.withColumn("_range", F.col("_range") + F.when(passed, 1 << step).otherwise(0))
     return ranged

@@ -1,21 +1,26 @@
 """The wire format: ride events to JSON messages and back. Works on batch and streaming DataFrames alike."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
-from ridetide.functions.clock import format_event_time, parse_event_time
+from ridetide.functions.clock import parse_event_time
 from ridetide.schemas import EVENT_FIELDS, WIRE_EVENT
 
+# Producers send UTC without an offset, and leave the fraction out when it is zero.
+_WHOLE_SECONDS = "yyyy-MM-dd'T'HH:mm:ss"
+_MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
 _FAULT = "_fault"
 
 
 def encode_events(events: DataFrame) -> DataFrame:
     """One ``payload`` per event: a one-line JSON object with all ten fields, nulls included."""
-    wire = events.withColumn("event_time", format_event_time("event_time"))
-    return wire.select(F.to_json(F.struct(*EVENT_FIELDS), {"ignoreNullFields": "false"}).alias("payload"))
+    on_the_second = F.unix_micros("event_time") % 1_000_000 == 0
+    payload = F.when(on_the_second, _encode(_WHOLE_SECONDS)).otherwise(_encode(_MICROSECONDS))
+    return events.select(payload.alias("payload"))
 
 
 def decode_messages(
@@ -30,19 +35,32 @@ def decode_messages(
         fields: The event fields that the caller needs. The parser skips over the others.
         strict_time: Fail the job on an unreadable time instead of making it null.
     """
-    # Behind a generator, filters on the fields cannot be pushed down and parse each payload a second time.
-    parsed = messages.select("*", F.explode(F.array(_parse(fields))).alias("_event"))
+    parsed = with_columns_once(messages, {"_event": _parse(fields)})
     event = F.col("_event")
     # The parser reports a wrong type as it reports broken syntax. Text fields take any type, so for the few
     # faulty payloads a second parse of one text field tells the two apart.
     well_formed = event[_FAULT].isNull() | _parse(["request_id"])[_FAULT].isNull()
     checked = parsed.withColumn("is_object", event.isNotNull() & well_formed)
 
-    columns = {name: F.when(F.col("is_object"), _field_value(event, name)) for name in fields}
-    if "event_time" in columns:
-        columns["event_time_text"] = columns["event_time"]
-        columns["event_time"] = parse_event_time(columns["event_time"], strict_time)
-    return checked.withColumns(columns).drop("_event")
+    values = {name: _field_value(event, name) for name in fields}
+    if "event_time" in values:
+        values["event_time_text"] = values["event_time"]
+        values["event_time"] = parse_event_time(values["event_time"], strict_time)
+    columns = {name: F.when(F.col("is_object"), value) for name, value in values.items()}
+    return with_columns_once(checked, columns).drop("_event")
+
+
+def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add costly columns through a generator of one row.
+
+    After a plain projection Spark would push later filters below it, and so parse the same text again in each.
+    """
+    return rows.select("*", F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()]))))
+
+
+def _encode(time_format: str) -> Column:
+    options = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": time_format}
+    return F.to_json(F.struct(*EVENT_FIELDS), options)
 
 
 def _parse(fields: Sequence[str]) -> Column:

@@ -1,5 +1,7 @@
 """Events on the zone grid: coverage, claimed against actual position, repairs, and flows between zones."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -56,10 +58,10 @@ def zone_flows(events: DataFrame) -> DataFrame:
 
 def repaired_zone() -> Column:
     """The event's zone with spacing and case put right, or else its pickup's cell; null if neither helps."""
-    # The pattern ignores case for a-z only, which keeps look-alike letters of other alphabets out.
-    spelled = F.col("zone_id").rlike(rf"(?i)\A *{grid.CODE_PATTERN} *\z")
+    # Only a-z are raised: full case mapping would also turn look-alikes such as the dotless i into row letters.
+    tidied = F.translate(F.trim("zone_id"), ascii_lowercase, ascii_uppercase)
     located = grid.zone_code(grid.row_at("pickup_lat"), grid.col_at("pickup_lon"))
-    return F.when(spelled, F.upper(F.trim("zone_id"))).otherwise(located)
+    return F.when(grid.is_grid_code(), F.col("zone_id")).when(grid.is_grid_code(tidied), tidied).otherwise(located)
 
 
 def price_repaired(events: DataFrame, rule: PricingRule = STANDARD_RULE) -> DataFrame:

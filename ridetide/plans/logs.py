@@ -147,7 +147,7 @@ FROM versions GROUP BY ALL HAVING count(*) > 1
 
 def serve_log_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored log object, whatever its form, as the JSON array that the dashboard fetches."""
-    return legacy_logs.as_json_arrays(tables.log_objects(spark, data_dir))
+    return legacy_logs.as_json_arrays(tables.log_objects(spark, data_dir, spread=True))
 
 
 SERVE_LOG_ARRAYS_SQL = f"""
@@ -159,7 +159,7 @@ FROM (SELECT *, coalesce(whole, concat('[', array_to_string(lines, ','), ']')) A
 
 def read_log_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the stored log objects, whatever their form, as typed rows."""
-    return legacy_logs.read_records(tables.log_objects(spark, data_dir)).drop("updated_at")
+    return legacy_logs.read_records(tables.log_objects(spark, data_dir, spread=True)).drop("updated_at")
 
 
 READ_LOG_OBJECTS_SQL = f"WITH {_RECORDS} SELECT * EXCLUDE (updated_at) FROM records"
@@ -184,7 +184,8 @@ FROM log_objects
 
 def migrate_log_objects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the legacy and typed logs into a table with one price per window and zone. Safe to run again."""
-    merged = legacy_logs.merged_history(tables.log_objects(spark, data_dir), tables.surge_log(spark, data_dir))
+    objects = tables.log_objects(spark, data_dir, spread=True)
+    merged = legacy_logs.merged_history(objects, tables.surge_log(spark, data_dir))
     history = VersionedTable(spark, output or scratch_path(spark, "history"), merged.schema)
     history.write(merged, "migration")
     return history.read()

@@ -1,5 +1,7 @@
 """Jobs on the topic: publishing, decoding, validating and watching messages."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,13 +17,13 @@ from ridetide.sources.topics import FolderTopic
 def publish_ride_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Replay the archive onto a folder topic in the producers' wire format, and return what the topic holds."""
     topic = FolderTopic(output or scratch_path(spark, "topic"))
-    topic.publish(encode_events(tables.ride_events(spark, data_dir)))
+    topic.publish(encode_events(tables.ride_events(spark, data_dir, spread=True)))
     return decode_messages(topic.read(spark)).select("payload", *EVENT_FIELDS[:-1], "event_time_text")
 
 
 def decode_ride_messages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Decode every message permissively into a typed event, and archive the events."""
-    events = decode_messages(tables.ride_messages(spark, data_dir)).select(*MESSAGE_KEY, *EVENT_FIELDS)
+    events = _decoded(spark, data_dir).select(*MESSAGE_KEY, *EVENT_FIELDS)
     return tables.store(events, output or scratch_path(spark, "events"))
 
 
@@ -35,7 +37,7 @@ FROM decoded
 
 def strict_time_gate(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Archive only the hourly loads in which every event time is readable, and say why others were refused."""
-    decoded = materialize(decode_messages(tables.ride_messages(spark, data_dir)).drop("payload"))
+    decoded = materialize(_decoded(spark, data_dir).drop("payload"))
     verdicts = materialize(topic_health.load_verdicts(decoded))
     events = topic_health.accepted_loads(decoded, verdicts).select(*MESSAGE_KEY, *EVENT_FIELDS)
     tables.store(events, output or scratch_path(spark, "events"))
@@ -58,9 +60,7 @@ def quarantine_messages(spark: SparkSession, data_dir: str, output: str | None =
     Both come from a single write, ``verdict=accepted`` and ``verdict=rejected`` under the output, so each
     message is parsed once and lands in exactly one of them. Only rejected messages keep their payload.
     """
-    judged = decode_messages(tables.ride_messages(spark, data_dir)).withColumn(
-        "reason", topic_health.rejection_reason()
-    )
+    judged = _decoded(spark, data_dir).withColumn("reason", topic_health.rejection_reason())
     rejected = F.col("reason").isNotNull()
     routed = judged.select(
         *MESSAGE_KEY,
@@ -106,7 +106,7 @@ GROUP BY ALL
 
 def lateness_allowance_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each candidate lateness allowance would lose, to choose the stream's limit."""
-    decoded = decode_messages(tables.ride_messages(spark, data_dir), ["zone_id", "event_time"])
+    decoded = _decoded(spark, data_dir, ["zone_id", "event_time"])
     return topic_health.lateness_losses(decoded, (0, 1, 5, 15, 60))
 
 
@@ -127,4 +127,8 @@ FROM judged GROUP BY allowance_minutes
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how late messages arrive in each hour, to watch the margin against the lateness limit."""
-    return estimates.delay_quantiles(decode_messages(tables.ride_messages(spark, data_dir), ["event_time"]))
+    return estimates.delay_quantiles(_decoded(spark, data_dir, ["event_time"]))
+
+
+def _decoded(spark: SparkSession, data_dir: str, fields: Sequence[str] = EVENT_FIELDS) -> DataFrame:
+    return decode_messages(tables.ride_messages(spark, data_dir, spread=True), fields)

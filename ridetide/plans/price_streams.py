@@ -96,7 +96,7 @@ def publish_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole chain: publish the archive, price it as a stream, and build the zone cards from the log."""
     output = scratch_path(spark, "chain")
     topic, log = FolderTopic(f"{output}/topic"), ResultLog(spark, f"{output}/log")
-    topic.publish(encode_events(tables.ride_events(spark, data_dir)))
+    topic.publish(encode_events(tables.ride_events(spark, data_dir, spread=True)))
     pricing_job(topic.stream(spark), log, f"{output}/checkpoint").drain()
     return as_cards(last_appended(log.read()), zone_order()).drop("batch_id")
 

@@ -6,6 +6,11 @@ from pyspark.sql.types import StructType
 
 SUCCESS = "_SUCCESS"
 
+# Spark gives a scan at most one task for this many bytes, although far fewer, once decompressed and parsed as
+# JSON, can keep a task busy for long enough to be worth starting.
+_SMALLEST_SPLIT = 4 << 20
+_BYTES_WORTH_A_TASK = 32 << 10
+
 
 class Folder:
     """A folder, reached through the session's Hadoop file system."""
@@ -27,6 +32,13 @@ class Folder:
         """Whether the path turns out to name a single file."""
         return self._fs.getFileStatus(self._hadoop_path(self.path)).isFile()
 
+    def size(self, up_to: int) -> int:
+        """The bytes stored here. Counting stops once they reach ``up_to``."""
+        total, files = 0, self._fs.listFiles(self._hadoop_path(self.path), True)
+        while total < up_to and files.hasNext():
+            total += files.next().getLen()
+        return total
+
     def find(self, pattern: str) -> list[str]:
         """Sorted relative paths that match a glob pattern; none if the folder is missing."""
         found = self._fs.globStatus(self._hadoop_path(self / pattern)) or []
@@ -61,3 +73,11 @@ def read_folders(spark: SparkSession, paths: list[str], schema: StructType, form
     if not paths:
         return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
     return spark.read.schema(schema).format(form).load(paths)
+
+
+def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
+    """Deal rows that were read from ``path`` out to the cores, if the scan is too small to use them all."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = Folder(rows.sparkSession, path).size(up_to=cores * _SMALLEST_SPLIT)
+    tasks = min(size // _BYTES_WORTH_A_TASK, cores)
+    return rows.repartition(tasks) if tasks > size // _SMALLEST_SPLIT + 1 else rows

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from ridetide.functions.clock import format_event_time
 from ridetide.functions.json_text import RECORD_FORMAT
 from ridetide.schemas import LOG_ROW, PRICE, PRICE_FIELDS
 from ridetide.sources.batch_log import BatchLog
@@ -18,7 +17,7 @@ class ResultLog(BatchLog):
 
     A line holds the price record exactly as dashboards get it, next to its batch's number and time::
 
-        {"batch_id":7,"written_at":"2025-03-15T00:05:01Z","price":{"window_start":...,"is_hotspot":true}}
+        {"batch_id":7,"written_at":"2025-03-15T00:05:01.250Z","price":{"window_start":...,"is_hotspot":true}}
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -29,11 +28,7 @@ class ResultLog(BatchLog):
         return self._visible(self._load_lines)
 
     def _save(self, rows: DataFrame, path: str) -> None:
-        entries = rows.select(
-            "batch_id",
-            F.concat(format_event_time("written_at"), F.lit("Z")).alias("written_at"),
-            F.struct(*PRICE_FIELDS).alias("price"),
-        )
+        entries = rows.select("batch_id", "written_at", F.struct(*PRICE_FIELDS).alias("price"))
         marked_writer(entries).options(**RECORD_FORMAT).json(path)
 
     def _load(self, paths: list[str]) -> DataFrame:

@@ -1,4 +1,8 @@
-"""The five input tables, each stored as ``<data_dir>/<name>.parquet`` (a file or a folder)."""
+"""The five input tables, each stored as ``<data_dir>/<name>.parquet`` (a file or a folder).
+
+Jobs that parse or write JSON for every row ask for a table with ``spread``, so that even one that is small on
+disk keeps every core busy. A large table is never shuffled for this.
+"""
 
 from collections.abc import Sequence
 
@@ -6,48 +10,48 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ridetide import schemas
+from ridetide.sources.files import spread_if_small
 from ridetide.sources.topics import ArchivedTopic
 
 
-def ride_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def ride_events(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
     """The archive of decoded events."""
-    return _read(spark, data_dir, "ride_events", schemas.RIDE_EVENT)
+    return read(spark, f"{data_dir}/ride_events.parquet", schemas.RIDE_EVENT, spread)
 
 
-def ride_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def ride_messages(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
     """Raw topic messages, as a consumer received them."""
-    return _read(spark, data_dir, "ride_messages", schemas.RIDE_MESSAGE)
+    return read(spark, f"{data_dir}/ride_messages.parquet", schemas.RIDE_MESSAGE, spread)
 
 
 def ride_message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw messages as a stream, from the start."""
-    return ArchivedTopic(_path(data_dir, "ride_messages")).stream(spark)
+    path = f"{data_dir}/ride_messages.parquet"
+    return spread_if_small(ArchivedTopic(path).stream(spark), path)
 
 
 def surge_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every price that a pricing stream emitted."""
-    return _read(spark, data_dir, "surge_log", schemas.LOG_ROW)
+    return read(spark, f"{data_dir}/surge_log.parquet", schemas.LOG_ROW)
 
 
-def log_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_objects(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
     """Older logs, kept as whole text objects."""
-    return _read(spark, data_dir, "log_objects", schemas.LOG_OBJECT)
+    return read(spark, f"{data_dir}/log_objects.parquet", schemas.LOG_OBJECT, spread)
 
 
 def board_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone cards that open dashboards show."""
-    return _read(spark, data_dir, "board_cards", schemas.BOARD_CARD)
+    return read(spark, f"{data_dir}/board_cards.parquet", schemas.BOARD_CARD)
+
+
+def read(spark: SparkSession, path: str, schema: StructType, spread: bool = False) -> DataFrame:
+    """Any Parquet table, by its declared schema."""
+    rows = spark.read.schema(schema).parquet(path)
+    return spread_if_small(rows, path) if spread else rows
 
 
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a new Parquet table and return it as read back. An existing path is an error, never replaced."""
     rows.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def _path(data_dir: str, name: str) -> str:
-    return f"{data_dir}/{name}.parquet"
-
-
-def _read(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(_path(data_dir, name))
+    return read(rows.sparkSession, path, rows.schema)

@@ -1,7 +1,7 @@
 """Topics of ride messages: a Kafka topic, a folder of JSON lines, or a Parquet archive of a topic.
 
-Each yields one row per message with the JSON text in ``payload``. Kafka and the archive also give the
-message's ``partition_id``, ``msg_offset`` and ``arrived_at``.
+Each yields one row per message: its ``partition_id``, ``msg_offset`` and ``arrived_at``, which a folder leaves
+null, and the JSON text in ``payload``.
 """
 
 import posixpath
@@ -39,8 +39,9 @@ class KafkaTopic:
         return {"kafka.bootstrap.servers": self.brokers, **delivery, **self.options}
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        """The topic's messages as a stream."""
-        return from_kafka_records(spark.readStream.format("kafka").options(**self.read_options()).load())
+        """The topic's messages as a stream, read by all cores however few partitions the topic has."""
+        reader = spark.readStream.format("kafka").option("minPartitions", spark.sparkContext.defaultParallelism)
+        return from_kafka_records(reader.options(**self.read_options()).load())
 
     def publish(self, messages: DataFrame) -> None:
         """Send each ``payload`` as an unkeyed UTF-8 message, straight from the executors."""
@@ -57,11 +58,11 @@ class FolderTopic:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The lines of all present and future files as a stream."""
-        return spark.readStream.options(**self.options).text(self.path).select(F.col("value").alias("payload"))
+        return _from_lines(spark.readStream.options(**self.options).text(self.path))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The messages published so far."""
-        return spark.read.text(self.path).select(F.col("value").alias("payload"))
+        return _from_lines(spark.read.text(self.path))
 
     def publish(self, messages: DataFrame) -> None:
         """Add each ``payload`` as a line of a new file."""
@@ -97,3 +98,7 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
         F.col("timestamp").alias("arrived_at"),
         F.col("value").cast("string").alias("payload"),
     )
+
+
+def _from_lines(lines: DataFrame) -> DataFrame:
+    return lines.select(F.col("value").alias("payload")).to(RIDE_MESSAGE)

@@ -55,7 +55,7 @@ def acceptances_job(
 
 def waiting_times(matches: BatchLog) -> DataFrame:
     """Each acceptance with the best request found for it and the wait between the two."""
-    return last_per_key(matches.read(), MESSAGE_KEY, ["requested_at"]).select(
+    return last_per_key(matches.read(), MESSAGE_KEY, ["requested_at", "batch_id"]).select(
         *MESSAGE_KEY,
         "rider_id",
         "driver_id",

@@ -27,12 +27,19 @@ def late_events_job(
 
 
 def lossless_pricing_job(
-    messages: DataFrame, log: ResultLog, late_log: BatchLog, checkpoint: str, rule: PricingRule = STANDARD_RULE
+    messages: DataFrame,
+    log: ResultLog,
+    late_log: BatchLog,
+    checkpoint: str,
+    rule: PricingRule = STANDARD_RULE,
+    preview_rows: int = 0,
+    strict_time: bool = False,
 ) -> StreamJob:
     """The pricing stream and its side output in one query, so every timed message counts in exactly one."""
-    prices = price_updates(decode_messages(messages, PRICING_INPUTS), rule).select(F.struct("*").alias("price"))
+    events = decode_messages(messages, PRICING_INPUTS, strict_time)
+    prices = price_updates(events, rule).select(F.struct("*").alias("price"))
     candidates = _candidates(messages, rule).select(F.struct("*").alias("message"))
-    sinks = {"price": log_sink(log), "message": _late_sink(late_log, checkpoint, rule)}
+    sinks = {"price": log_sink(log, preview_rows), "message": _late_sink(late_log, checkpoint, rule)}
 
     def route(rows: DataFrame, batch_id: int) -> None:
         with cached(rows):

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from ridetide.functions.clock import MINUTE, interval_text, micros
+from ridetide.functions.clock import MINUTE, interval_text
 from ridetide.functions.pricing import demand_count, summed_counts, supply_count
 from ridetide.operators.ordering import last_per_key
-from ridetide.operators.pricing import count_windows, price_counts, timed
+from ridetide.operators.pricing import count_windows, price_counts
 from ridetide.operators.wire import decode_messages
 from ridetide.rules import STANDARD_RULE, PricingRule
 from ridetide.schemas import EVENT_FIELDS, PRICE_KEY, PRICING_INPUTS, RIDE_EVENT
@@ -94,19 +94,15 @@ def board_job(
 
 
 def _in_windows(events: DataFrame, columns: Sequence[str], rule: PricingRule, slide: timedelta) -> DataFrame:
-    """The events' columns with a watermarked ``window``, and the ``rebase`` that gives its true start.
-
-    Spark's watermark starts at the epoch and would drop earlier times even in a first batch. Those are moved
-    forward by whole slides for the watermark's sake and moved back afterwards; for all others ``rebase`` is 0.
-    """
-    ticks = F.unix_micros("event_time")
-    clock = F.greatest(ticks, F.pmod(ticks, F.lit(micros(slide))))
-    clocked = timed(events).select(*columns, (ticks - clock).alias("rebase"), F.timestamp_micros(clock).alias("clock"))
-    window = F.window("clock", interval_text(rule.window), interval_text(slide))
-    return clocked.withWatermark("clock", interval_text(rule.lateness)).select(*columns, "rebase", window)
+    """The given columns of each event, once for each watermarked ``window`` that holds it."""
+    watermarked = events.withColumn("clock", F.col("event_time")).withWatermark("clock", interval_text(rule.lateness))
+    windowed = watermarked.select(*columns, F.window("clock", interval_text(rule.window), interval_text(slide)))
+    # The watermark starts at the epoch, so even a first batch would drop the windows of an unset clock that
+    # reads 1969. For the watermark's purposes such windows end just after the epoch.
+    bounds = F.struct("window.start", F.greatest("window.end", F.timestamp_seconds(F.lit(1))).alias("end"))
+    return windowed.select(*columns, bounds.alias("window", metadata=windowed.schema["window"].metadata))
 
 
 def _priced(windowed: DataFrame, rule: PricingRule) -> DataFrame:
-    counts = windowed.groupBy("window", "rebase", "zone_id").agg(demand_count(), supply_count())
-    start = F.timestamp_micros(F.unix_micros("window.start") + F.col("rebase"))
-    return price_counts(counts.withColumn("window_start", start).drop("window", "rebase"), rule)
+    counts = windowed.groupBy("window", "zone_id").agg(demand_count(), supply_count())
+    return price_counts(counts.withColumn("window_start", F.col("window.start")).drop("window"), rule)

@@ -1,4 +1,4 @@
-"""One Spark session for all tests, and the folder of sample tables."""
+"""One Spark session for all tests, and folders of input tables."""
 
 import os
 from pathlib import Path
@@ -7,6 +7,8 @@ import pytest
 
 from ridetide.session import local_session
 from ridetide.sources.scratch import release_scratch
+from tests.awkward_tables import awkward_tables
+from tests.helpers import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -21,3 +23,18 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root) -> str:
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))

@@ -1,7 +1,9 @@
 """Building small tables and comparing results."""
 
+import io
 import json
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -75,6 +77,13 @@ def records(rows: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row.values()) for row in _sorted(table).to_pylist()]
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """What ``explain`` prints for the rows."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def write_tables(folder: Path, **rows: Iterable[Mapping]) -> str:
     """Write the five input tables, leaving those that are not given empty."""
     for name, schema in TABLES.items():
