@@ -10,6 +10,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from ridetide.operators import board
+from ridetide.operators.legacy_logs import as_typed_log
+from ridetide.operators.log_history import log_pages
 from ridetide.operators.pricing import price_events
 from ridetide.operators.wire import encode_events
 from ridetide.plans import all_jobs
@@ -34,6 +36,7 @@ VIEWS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "leaderboard": lambda log: board.as_cards(board.newest_window(log), board.surge_order()),
     "table": board.table_by_zone,
     "table-by-surge": board.table_by_surge,
+    "json-pages": log_pages,
 }
 
 
@@ -72,7 +75,8 @@ def publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def view(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build one of the dashboard's views from a result log."""
-    rows = VIEWS[args.view](ResultLog(spark, args.log).read())
+    log = ResultLog(spark, args.log).read() if args.log else as_typed_log(tables.log_files(spark, args.legacy_log))
+    rows = VIEWS[args.view](log)
     _deliver(rows.orderBy(rows.columns[0]), args)
 
 
@@ -96,7 +100,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     try:
         args.command(spark, args)
     finally:
-        release_scratch(spark)
+        release_scratch()
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -132,7 +136,9 @@ def _parser() -> argparse.ArgumentParser:
 
     options = add(view, _result_options())
     options.add_argument("view", choices=VIEWS)
-    options.add_argument("--log", required=True, help="folder of the result log")
+    place = options.add_mutually_exclusive_group(required=True)
+    place.add_argument("--log", help="folder of the result log")
+    place.add_argument("--legacy-log", help="an older log's JSON file, or a folder of them")
 
     options = add(clear_log)
     options.add_argument("--log", required=True, help="folder of the result log")
@@ -155,7 +161,7 @@ def _topic_options(archive: bool) -> argparse.ArgumentParser:
         place.add_argument("--archive", help="Parquet table of messages")
     options.add_argument("--topic", default=DEFAULT_TOPIC, help="Kafka topic")
     options.add_argument(
-        "--option", nargs=2, action="append", default=[], metavar=("KEY", "VALUE"), help="passed on to Spark's connector"
+        "--option", nargs=2, action="append", default=[], metavar=("KEY", "VALUE"), help="passed on to the connector"
     )
     return options
 

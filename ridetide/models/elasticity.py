@@ -38,7 +38,7 @@ def price_elasticities(
         sums = _hold_fixed(sums, control, _VARIABLES[place + 1 :])
 
     freedom = F.col("window_count") - F.col("hour_count") - len(_CONTROLS) - 1
-    variation = F.when((_product("price", "price") > _NEGLIGIBLE) & (freedom >= MIN_FREEDOM), _product("price", "price"))
+    variation = F.when(freedom >= MIN_FREEDOM, _variation("price"))
     estimates = []
     for outcome in _OUTCOMES:
         slope = _product("price", outcome) / variation
@@ -88,13 +88,16 @@ def _within_hour_products(observations: DataFrame) -> DataFrame:
 
 def _hold_fixed(sums: DataFrame, control: str, rest: tuple[str, ...]) -> DataFrame:
     """One step of Gaussian elimination: take out of the other variables what the control explains."""
-    variation = F.when(_product(control, control) > _NEGLIGIBLE, _product(control, control))
     remaining = {}
     for one, other in combinations_with_replacement(rest, 2):
-        explained = _product(control, one) * _product(control, other) / variation
+        explained = _product(control, one) * _product(control, other) / _variation(control)
         remaining[f"{one}_x_{other}"] = _product(one, other) - F.coalesce(explained, F.lit(0.0))
     return sums.withColumns(remaining)
 
 
+def _variation(name: str) -> Column:
+    return F.when(_product(name, name) > _NEGLIGIBLE, _product(name, name))
+
+
 def _product(one: str, other: str) -> Column:
     return F.col(f"{one}_x_{other}")

@@ -69,7 +69,10 @@ def _silences(events: DataFrame, suspicion: Suspicion) -> DataFrame:
     )
     linked = with_previous(moments, ["driver_id"], ["event_time"], ["event_time", "idle", "cell"])
     gaps = linked.where(F.col("idle") & F.col("previous.idle")).select(
-        "driver_id", "previous.cell", F.col("previous.event_time").alias("left_at"), F.col("event_time").alias("back_at")
+        "driver_id",
+        "previous.cell",
+        F.col("previous.event_time").alias("left_at"),
+        F.col("event_time").alias("back_at"),
     )
     in_range = F.col("back_at").between(shifted("left_at", suspicion.shortest), shifted("left_at", suspicion.longest))
     return gaps.where(in_range & F.col("cell").isNotNull())
@@ -100,9 +103,8 @@ def _shared_runs(joint: DataFrame, suspicion: Suspicion) -> DataFrame:
     """Each driver's runs of successive joint silences, where enough other drivers have the same run."""
     in_order = Window.partitionBy("driver_id").orderBy("slot")
     places = range(suspicion.min_repeats)
-    runs = joint.select(
-        "driver_id", *[F.lead(F.struct("cell", "slot"), place).over(in_order).alias(f"step_{place}") for place in places]
-    ).dropna()
+    following = {f"step_{place}": F.lead(F.struct("cell", "slot"), place).over(in_order) for place in places}
+    runs = joint.withColumns(following).dropna()
     # A slot belongs to two pairs, so a run can be named in two ways per step; one bit picks each.
     named = runs.withColumn("bits", F.explode(F.sequence(F.lit(0), F.lit(2**suspicion.min_repeats - 1))))
     steps = [

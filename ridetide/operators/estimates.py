@@ -78,7 +78,9 @@ def heavy_pingers(events: DataFrame, min_share: float = 0.005) -> DataFrame:
     counts just those, with everyone else as one group, so the shuffle does not grow with the fleet.
     """
     pings = events.where(is_ping() & F.col("driver_id").isNotNull()).select("driver_id")
-    suspects = pings.freqItems(["driver_id"], min_share / 2).first()[0]
+    # One task merges the summaries of all others, so their number follows the cluster and not the data.
+    summarised = pings.coalesce(4 * events.sparkSession.sparkContext.defaultParallelism)
+    suspects = summarised.freqItems(["driver_id"], min_share / 2).first()[0]
     suspect = F.when(F.col("driver_id").isin(suspects), F.col("driver_id")).alias("driver_id")
     counts = pings.groupBy(suspect).agg(F.count("*").alias("ping_estimate"))
     totalled = counts.agg(

@@ -1,4 +1,4 @@
-"""Joins in which a null key matches a null key, since a missing zone is priced like any other zone."""
+"""Helpers for joins on zones."""
 
 import operator
 from collections.abc import Sequence
@@ -7,12 +7,30 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridetide.sources.scratch import materialize
+
+BROADCAST_BYTES = 128 << 20
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An ``inner``, ``left``, ``left_anti`` or ``full`` equi-join that keeps one copy of the key columns."""
+    """An ``inner``, ``left`` or ``full`` equi-join that keeps one copy of the key columns.
+
+    Null matches null, since a missing zone is priced like any other zone.
+    """
     other = {key: f"_right_{key}" for key in keys}
     matches = reduce(operator.and_, [F.col(key).eqNullSafe(F.col(other[key])) for key in keys])
     joined = left.join(right.withColumnsRenamed(other), matches, how)
     if how == "full":
         joined = joined.withColumns({key: F.coalesce(key, other[key]) for key in keys})
     return joined.drop(*other.values())
+
+
+def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Compute a lookup table and measure it. Within the limit it is broadcast, which spares the other side a shuffle.
+
+    Beyond the limit the join shuffles, and adaptive execution splits its hot keys.
+    """
+    stored = materialize(rows)
+    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in stored.dtypes if kind == "string"]
+    size = stored.agg(F.sum(sum(texts, F.lit(8 * (len(stored.columns) + 1))))).first()[0] or 0
+    return F.broadcast(stored) if size <= limit_bytes else stored

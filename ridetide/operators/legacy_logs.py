@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ridetide.functions.json_text import is_one_json_value, objects_in_array, trimmed
 from ridetide.operators.log_history import is_expired
-from ridetide.operators.ordering import last_per_key
+from ridetide.operators.ordering import last_per_key, number_rows
 from ridetide.rules import LOG_LIFETIME
 from ridetide.schemas import PRICE, PRICE_FIELDS, PRICE_KEY
 
@@ -42,6 +42,12 @@ def read_records(objects: DataFrame) -> DataFrame:
     return typed.select("object_path", "updated_at", "record_no", F.inline(F.array("price")))
 
 
+def as_typed_log(objects: DataFrame) -> DataFrame:
+    """The objects' records as log rows, for the dashboard's views. Each is a batch, numbered in stored order."""
+    numbered = number_rows(read_records(objects), ["updated_at", "object_path", "record_no"], "batch_id")
+    return numbered.select("batch_id", F.col("updated_at").alias("written_at"), *PRICE_FIELDS)
+
+
 def with_expiry(objects: DataFrame, as_of: Column, lifetime: timedelta = LOG_LIFETIME) -> DataFrame:
     """Add each object's ``body_bytes`` and whether it has ``expired``, going by its last write alone."""
     return objects.withColumns(

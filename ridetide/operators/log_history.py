@@ -13,6 +13,8 @@ from ridetide.operators.ordering import last_per_key, number_rows, with_previous
 from ridetide.rules import LOG_LIFETIME, STANDARD_RULE, PricingRule
 from ridetide.schemas import PRICE_FIELDS, PRICE_KEY, PRICE_VALUES
 
+PAGE_SIZE = 500
+
 _PRICE_TOLERANCE = 1e-9
 
 
@@ -91,7 +93,7 @@ def batch_arrays(log: DataFrame) -> DataFrame:
     return log.repartition("batch_id").groupBy("batch_id").agg(*_json_array(place))
 
 
-def log_pages(log: DataFrame, page_size: int) -> DataFrame:
+def log_pages(log: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """The whole log in log order, cut into JSON arrays of ``page_size`` records that a client can fetch in turn."""
     order = ["batch_id", "window_start", F.asc_nulls_last("zone_id")]
     numbered = number_rows(log.select("batch_id", *PRICE_FIELDS), order, "row_no")

@@ -128,8 +128,8 @@ def _answer_batches(batches: Iterator[pa.RecordBatch], reach: float, lifetime: i
         moment = rows["moment"].to_numpy()
         pings = rows["driver_id"].is_valid().to_numpy()
 
-        tree = PingTree(search[pings], place[pings], moment[pings], lifetime)
-        found, chord = tree.nearest(search[~pings], place[~pings], moment[~pings], reach)
+        tree = PingTree(search[pings], place[pings], moment[pings], lifetime, reach)
+        found, chord = tree.nearest(search[~pings], place[~pings], moment[~pings])
         drivers = rows["driver_id"].filter(pings).take(pa.array(found, mask=found < 0))
         answers = rows.select(_REQUEST).filter(~pings).append_column("driver_id", drivers)
         yield from answers.append_column("chord", pa.array(chord, mask=found < 0)).to_batches()

@@ -36,10 +36,12 @@ def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> Da
     spread = rows.withColumn("_input", F.spark_partition_id()).orderBy(*order, "_input").drop("_input")
     placed = materialize(spread.withColumn(name, F.monotonically_increasing_id()))
 
+    position = F.col(name).bitwiseAND((1 << _POSITION_BITS) - 1)
+    if len(placed.inputFiles()) <= 1:
+        return placed.withColumn(name, position + 1)
     partition = F.shiftright(name, _POSITION_BITS).cast("int")
     sizes = dict(placed.groupBy(partition).count().collect())
-    starts = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1))
-    position = F.col(name).bitwiseAND((1 << _POSITION_BITS) - 1)
+    starts = list(accumulate((sizes.get(number, 0) for number in range(max(sizes))), initial=1))
     return placed.withColumn(name, F.get(F.lit(starts), partition) + position)
 
 

@@ -5,8 +5,14 @@ from typing import NamedTuple
 import numpy as np
 
 _FAN_OUT = 4
-_CURVE_BITS = 20
-_REQUESTS_AT_ONCE = 8192
+_REQUESTS_AT_ONCE = 2048
+
+# The Z-order curve has this many bits per axis, and this many steps to the search's reach.
+_CURVE_BITS = 14
+_STEPS_PER_REACH = 512
+
+# How many pings on either side of a request along the curve give it a first answer to improve on.
+_FIRST_GUESSES = 4
 
 
 class _Level(NamedTuple):
@@ -18,7 +24,7 @@ class _Level(NamedTuple):
 
 
 class PingTree:
-    """One tree of bounding boxes per search, stored level by level.
+    """One tree of bounding boxes per search, stored level by level. Searches are numbered from 0.
 
     Moments are counted from the start of the search's slot. A ping of that slot serves every request from its
     moment on; a ping of the slot before has a negative moment and serves every request until ``lifetime``
@@ -26,12 +32,15 @@ class PingTree:
     the second is usable, and that ping also bounds the distance still worth looking at.
     """
 
-    def __init__(self, search: np.ndarray, place: np.ndarray, moment: np.ndarray, lifetime: int) -> None:
-        self._place = place
+    def __init__(self, search: np.ndarray, place: np.ndarray, moment: np.ndarray, lifetime: int, reach: float) -> None:
+        self._place, self._reach = place, reach
         self._serves_from = np.where(moment >= 0, moment, lifetime)
         self._serves_until = np.where(moment < 0, moment + lifetime, -1)
 
-        order = np.lexsort((_curve_position(place), search))
+        positions = self._curve_position(search, place)
+        self._order = order = np.argsort(positions)
+        self._positions = positions[order]
+
         level = _Level(place[order], place[order], order, order, np.zeros(len(order) + 1, dtype=np.int64))
         self._levels, owner = [level], search[order]
         while (owner[1:] == owner[:-1]).any():
@@ -47,32 +56,49 @@ class PingTree:
             owner = owner[starts]
         self._root_search = owner
 
-    def nearest(
-        self, search: np.ndarray, place: np.ndarray, moment: np.ndarray, reach: float
-    ) -> tuple[np.ndarray, np.ndarray]:
+    def nearest(self, search: np.ndarray, place: np.ndarray, moment: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each request, the index of its nearest usable ping (-1 if none is in reach) and the distance."""
-        found, best = np.full(len(search), -1), np.full(len(search), reach * reach)
+        found, best = np.full(len(search), -1), np.full(len(search), self._reach**2)
+
+        def offer(request: np.ndarray, ping: np.ndarray) -> np.ndarray:
+            now = moment[request]
+            usable = (self._serves_from[ping] <= now) | (self._serves_until[ping] >= now)
+            request, ping = request[usable], ping[usable]
+            squared = _squared_length(self._place.take(ping, axis=0) - place.take(request, axis=0))
+            np.minimum.at(best, request, squared)
+            leads = squared == best[request]
+            found[request[leads]] = ping[leads]
+            return usable
+
         hopeful = np.flatnonzero(np.isin(search, self._root_search))
         for start in range(0, len(hopeful), _REQUESTS_AT_ONCE):
             request = hopeful[start : start + _REQUESTS_AT_ONCE]
+            offer(request.repeat(2 * _FIRST_GUESSES), self._curve_neighbours(search[request], place[request]))
             box = np.searchsorted(self._root_search, search[request])
             for level in reversed(self._levels):
-                at, now = place[request], moment[request]
-                earliest, latest = level.earliest[box], level.latest[box]
-                begun = self._serves_from[earliest] <= now
-                usable = begun | (self._serves_until[latest] >= now)
-                ping = np.where(begun, earliest, latest)
-
-                squared = np.where(usable, _squared_length(self._place[ping] - at), np.inf)
-                np.minimum.at(best, request, squared)
-                leads = squared == best[request]
-                found[request[leads]] = ping[leads]
-
-                to_box = _squared_length(np.clip(at, level.low[box], level.high[box]) - at)
-                promising = usable & (to_box < best[request])
-                request, box = _descend(request[promising], box[promising], level.children)
+                at = place.take(request, axis=0)
+                closest = np.minimum(np.maximum(at, level.low.take(box, axis=0)), level.high.take(box, axis=0))
+                near = np.flatnonzero(_squared_length(closest - at) < best[request])
+                request, box = request[near], box[near]
+                earliest = level.earliest[box]
+                begun = self._serves_from[earliest] <= moment[request]
+                usable = offer(request, np.where(begun, earliest, level.latest[box]))
+                request, box = _descend(request[usable], box[usable], level.children)
         return found, np.sqrt(best)
 
+    def _curve_position(self, search: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """A sort key by search and then along a Z-order curve, which keeps nearby pings in the same boxes."""
+        steps = np.floor(place * (_STEPS_PER_REACH / self._reach)).astype(np.int64)
+        spaced = sum((steps & (1 << bit)) << (2 * bit) for bit in range(_CURVE_BITS))
+        return (search << (3 * _CURVE_BITS)) | spaced[:, 0] | (spaced[:, 1] << 1) | (spaced[:, 2] << 2)
+
+    def _curve_neighbours(self, search: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """For each request in turn, the pings of its own search that lie next to it on the curve."""
+        first, end = (np.searchsorted(self._positions, each << (3 * _CURVE_BITS)) for each in (search, search + 1))
+        middle = np.searchsorted(self._positions, self._curve_position(search, place))
+        around = middle[:, None] + np.arange(-_FIRST_GUESSES, _FIRST_GUESSES)
+        return self._order[np.clip(around, first[:, None], end[:, None] - 1).ravel()]
+
 
 def _squared_length(vectors: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", vectors, vectors)
@@ -88,12 +114,3 @@ def _descend(request: np.ndarray, box: np.ndarray, children: np.ndarray) -> tupl
     counts = children[box + 1] - children[box]
     first_child = np.repeat(children[box] - (np.cumsum(counts) - counts), counts)
     return np.repeat(request, counts), first_child + np.arange(counts.sum())
-
-
-def _curve_position(place: np.ndarray) -> np.ndarray:
-    """Position on a Z-order curve with steps of a decimetre, which keeps nearby pings in the same boxes."""
-    steps = np.floor(place * 10).astype(np.int64)
-    interleaved = np.zeros_like(steps)
-    for bit in range(_CURVE_BITS):
-        interleaved |= (steps & (1 << bit)) << (2 * bit)
-    return interleaved[:, 0] | (interleaved[:, 1] << 1) | (interleaved[:, 2] << 2)

@@ -1,4 +1,4 @@
-"""Following riders through the events: quotes, acceptances, trips and retries.
+"""Following people through the events: quotes, acceptances, trips, drivers' time and riders' retries.
 
 The stages of a ride share no id, so they are linked by person and time. Each link is a scan in time order and
 never a join of a person's events with one another, so a kiosk with millions of requests costs no more per row.
@@ -10,14 +10,15 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridetide.functions.clock import floor_time, seconds_between, shifted, slot_no
+from ridetide.functions.clock import floor_time, seconds_between, shifted, slot_no, utc_date
 from ridetide.functions.pricing import is_request, surge_tier
-from ridetide.operators.joins import join_null_safe
-from ridetide.operators.ordering import with_last_seen
+from ridetide.operators.joins import broadcast_if_small, join_null_safe
+from ridetide.operators.ordering import with_last_seen, with_previous
 from ridetide.operators.pricing import timed
-from ridetide.rules import ACCEPTED, COMPLETED, REQUEST, STANDARD_RULE, STARTED, PricingRule
+from ridetide.rules import ACCEPTED, COMPLETED, DRIVER_EVENT_TYPES, PING, REQUEST, STANDARD_RULE, STARTED, PricingRule
 from ridetide.schemas import MESSAGE_KEY, PRICE_KEY
 
+LONGEST_PING_GAP = timedelta(minutes=5)
 LONGEST_WAIT = timedelta(minutes=10)
 LONGEST_TRIP = timedelta(hours=3)
 RETRY_GAP = timedelta(minutes=2)
@@ -27,7 +28,7 @@ def quote_requests(events: DataFrame, prices: DataFrame, rule: PricingRule = STA
     """Each request with the price of its zone's window that ended last, or the floor if that had no events."""
     requests = timed(events).where(is_request()).select("request_id", "rider_id", "zone_id", "event_time")
     keyed = requests.withColumn("window_end", floor_time("event_time", rule.window))
-    quotes = prices.select("zone_id", "window_end", "surge_multiplier")
+    quotes = broadcast_if_small(prices.select("zone_id", "window_end", "surge_multiplier"))
     return join_null_safe(keyed, quotes, ["zone_id", "window_end"], "left").select(
         *requests.columns,
         F.coalesce("surge_multiplier", F.lit(rule.floor)).alias("quoted_multiplier"),
@@ -115,6 +116,33 @@ def assemble_trips(events: DataFrame, longest: timedelta = LONGEST_TRIP) -> Data
     return trips.withColumn("trip_status", status)
 
 
+def driver_time(events: DataFrame) -> DataFrame:
+    """Per UTC date and zone: the seconds that drivers spent waiting, fetching a rider and carrying one.
+
+    Each of a driver's events starts an activity that lasts until their next event, and counts where and when
+    it began. A wait of over five minutes without a ping, or an endless ride, means that the driver went offline.
+    """
+    activities = {
+        "waiting_seconds": ((PING, COMPLETED), LONGEST_PING_GAP),
+        "fetching_seconds": ((ACCEPTED,), LONGEST_TRIP),
+        "carrying_seconds": ((STARTED,), LONGEST_TRIP),
+    }
+    step = ["event_time", "event_type", "zone_id"]
+    usable = timed(events).where(F.col("driver_id").isNotNull() & F.col("event_type").isin(*DRIVER_EVENT_TYPES))
+    linked = with_previous(usable.select("driver_id", *step).distinct(), ["driver_id"], step, step)
+    spells = timed(linked.select("previous.*", seconds_between("previous.event_time", "event_time").alias("seconds")))
+
+    def total(started_by: Sequence[str], longest: timedelta) -> Column:
+        counts = F.col("event_type").isin(*started_by) & (F.col("seconds") <= longest.total_seconds())
+        return F.sum(F.when(counts, F.col("seconds")).otherwise(0.0))
+
+    totals = spells.groupBy(utc_date("event_time").alias("event_date"), "zone_id").agg(
+        *[total(*activity).alias(name) for name, activity in activities.items()]
+    )
+    busy = F.col("fetching_seconds") + F.col("carrying_seconds")
+    return totals.withColumn("busy_share", F.try_divide(busy, busy + F.col("waiting_seconds")))
+
+
 def retry_bursts(events: DataFrame, gap: timedelta = RETRY_GAP, min_requests: int = 3) -> DataFrame:
     """Runs of a rider's distinct request times with at most ``gap`` between neighbours.
 

@@ -11,6 +11,7 @@ from ridetide.functions.grid import is_grid_code
 from ridetide.functions.json_text import trimmed
 from ridetide.operators.ordering import with_previous
 from ridetide.operators.pricing import timed
+from ridetide.operators.wire import decode_messages
 from ridetide.rules import EVENT_TYPES, STANDARD_RULE, PricingRule
 from ridetide.schemas import MESSAGE_KEY
 from ridetide.sources.scratch import materialize
@@ -38,23 +39,25 @@ def rejection_reason() -> Column:
     )
 
 
-def load_verdicts(decoded: DataFrame) -> DataFrame:
-    """Per hourly load of decoded messages: whether it is ``accepted``, and otherwise its first bad time."""
-    offence = F.struct("arrived_at", *MESSAGE_KEY, "event_time_text")
-    offences = (
-        decoded.where(has_bad_time())
+def load_verdicts(messages: DataFrame) -> DataFrame:
+    """Per hourly load of messages: whether it is ``accepted``, and otherwise its first bad time."""
+    offence = F.when(has_bad_time(), F.struct("arrived_at", *MESSAGE_KEY, "event_time_text"))
+    loads = (
+        decode_messages(messages, ["event_time"])
         .groupBy(arrival_hour())
-        .agg(F.count("*").alias("bad_time_count"), F.min(offence)["event_time_text"].alias("first_bad_text"))
+        .agg(
+            F.count("*").alias("message_count"),
+            F.count_if(has_bad_time()).alias("bad_time_count"),
+            F.min(offence)["event_time_text"].alias("first_bad_text"),
+        )
     )
-    loads = decoded.groupBy(arrival_hour()).agg(F.count("*").alias("message_count"))
-    verdicts = loads.join(offences, "arrival_hour", "left").fillna(0, ["bad_time_count"])
-    return verdicts.withColumn("accepted", F.col("bad_time_count") == 0)
+    return loads.withColumn("accepted", F.col("bad_time_count") == 0)
 
 
-def accepted_loads(decoded: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The decoded messages of the loads that ``load_verdicts`` accepted."""
+def accepted_loads(messages: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The messages of the loads that ``load_verdicts`` accepted."""
     accepted = verdicts.where("accepted").select("arrival_hour")
-    return decoded.select("*", arrival_hour()).join(accepted, "arrival_hour", "left_semi")
+    return messages.select("*", arrival_hour()).join(accepted, "arrival_hour", "left_semi")
 
 
 def partition_audit(messages: DataFrame) -> DataFrame:

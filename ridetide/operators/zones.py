@@ -71,6 +71,33 @@ def price_repaired(events: DataFrame, rule: PricingRule = STANDARD_RULE) -> Data
     return price_counts(count_windows(repaired, rule.window, changed), rule).drop("window_end")
 
 
+def price_cliffs(prices: DataFrame, min_step: float = 1.0) -> DataFrame:
+    """How often a zone cost at least ``min_step`` more than the zone across one of its four borders.
+
+    Only windows in which both zones had a price are compared. ``cliff_requests`` are the dearer zone's
+    requests in those windows: riders who could have paid less by walking across.
+    """
+    cells = prices.where(grid.is_grid_code()).withColumns({"row": grid.grid_row(), "col": grid.grid_col()})
+    # On a grid of half steps, two neighbours name the same midpoint, so at most two prices meet at each.
+    midpoints = [
+        F.struct((2 * F.col("row") + north).alias("y"), (2 * F.col("col") + east).alias("x"))
+        for north, east in [(1, 0), (-1, 0), (0, 1), (0, -1)]
+    ]
+    side = F.struct("surge_multiplier", "zone_id", "demand_count")
+    borders = (
+        cells.select("window_start", side.alias("side"), F.inline(F.array(*midpoints)))
+        .groupBy("window_start", "y", "x")
+        .agg(F.max("side").alias("dear"), F.min("side").alias("cheap"))
+        .withColumn("step", F.col("dear.surge_multiplier") - F.col("cheap.surge_multiplier"))
+    )
+    cliffs = borders.where((F.col("step") >= min_step) & (F.col("step") > 0))
+    return cliffs.groupBy(F.col("dear.zone_id").alias("zone_id"), F.col("cheap.zone_id").alias("cheaper_zone")).agg(
+        F.count("*").alias("cliff_windows"),
+        F.sum("dear.demand_count").alias("cliff_requests"),
+        F.avg("step").alias("mean_step"),
+    )
+
+
 def _centre() -> list[Column]:
     return [grid.row_latitude("grid_row").alias("centre_lat"), grid.col_longitude("grid_col").alias("centre_lon")]
 

@@ -94,6 +94,20 @@ GROUP BY 1, 2
 """
 
 
+def border_price_cliffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zone borders across which the multiplier drops by 1 or more, where riders save by walking over."""
+    return zones.price_cliffs(price_events(tables.ride_events(spark, data_dir)))
+
+
+BORDER_PRICE_CLIFFS_SQL = f"""
+WITH {PRICES}, cells AS (SELECT *, {GRID_ROW} AS y, {GRID_COL} AS x FROM prices WHERE {ON_GRID})
+SELECT a.zone_id, b.zone_id AS cheaper_zone, count(*) AS cliff_windows, sum(a.demand_count)::BIGINT AS cliff_requests,
+       avg(a.surge_multiplier - b.surge_multiplier) AS mean_step
+FROM cells a JOIN cells b ON b.window_start = a.window_start AND abs(a.y - b.y) + abs(a.x - b.x) = 1
+WHERE a.surge_multiplier - b.surge_multiplier >= 1 GROUP BY ALL
+"""
+
+
 def hotspot_outbreaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hotspots that touch in space or time, joined into outbreaks that show how far and long a rush spread."""
     return outbreaks.hotspot_outbreaks(price_events(tables.ride_events(spark, data_dir)))

@@ -10,15 +10,16 @@ from ridetide.sources.scratch import scratch_path
 from ridetide.streaming.acceptances import MATCH, acceptances_job, waiting_times
 from ridetide.streaming.alerts import ALERT, alerts_job
 from ridetide.streaming.fleet import DRIVER_STATUS, SessionTable, current_status, status_job
-from ridetide.streaming.replay import Replay
+from ridetide.streaming.replay import equal_stretches, replaying
 
 
 def stream_hotspot_alerts(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """Follow the price log and raise an alert whenever a zone becomes, or stops being, a hotspot."""
     output = scratch_path(spark, "alerts")
     alerts = BatchLog(spark, f"{output}/alerts", ALERT)
-    replay = Replay.in_order_of(tables.surge_log(spark, data_dir), F.col("batch_id"), batches)
-    replay.play(alerts_job(replay.stream, alerts, f"{output}/checkpoint"))
+    rows = tables.surge_log(spark, data_dir)
+    with replaying(rows, equal_stretches(rows, F.col("batch_id"), batches)) as replay:
+        replay.play(alerts_job(replay.stream, alerts, f"{output}/checkpoint"))
     return alerts.read().select(ALERT.names).withColumnRenamed("price_batch_id", "batch_id")
 
 
@@ -79,8 +80,9 @@ def stream_driver_status(spark: SparkSession, data_dir: str, batches: int = 3) -
     """Track every driver's latest status and zone, as a live view of the fleet."""
     output = scratch_path(spark, "fleet")
     updates = BatchLog(spark, f"{output}/updates", DRIVER_STATUS)
-    replay = Replay.in_order_of(tables.ride_messages(spark, data_dir), F.unix_micros("arrived_at"), batches)
-    replay.play(status_job(replay.stream, updates, f"{output}/checkpoint"))
+    rows = tables.ride_messages(spark, data_dir)
+    with replaying(rows, equal_stretches(rows, F.unix_micros("arrived_at"), batches)) as replay:
+        replay.play(status_job(replay.stream, updates, f"{output}/checkpoint"))
     return current_status(updates)
 
 

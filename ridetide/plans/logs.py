@@ -66,7 +66,7 @@ FROM surge_log GROUP BY batch_id
 """
 
 
-def export_log_pages(spark: SparkSession, data_dir: str, page_size: int = 500) -> DataFrame:
+def export_log_pages(spark: SparkSession, data_dir: str, page_size: int = log_history.PAGE_SIZE) -> DataFrame:
     """The typed log in log order as JSON arrays of bounded size, however large the log or a batch is."""
     return log_history.log_pages(tables.surge_log(spark, data_dir), page_size)
 

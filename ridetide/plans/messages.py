@@ -37,10 +37,10 @@ FROM decoded
 
 def strict_time_gate(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Archive only the hourly loads in which every event time is readable, and say why others were refused."""
-    decoded = materialize(_decoded(spark, data_dir).drop("payload"))
-    verdicts = materialize(topic_health.load_verdicts(decoded))
-    events = topic_health.accepted_loads(decoded, verdicts).select(*MESSAGE_KEY, *EVENT_FIELDS)
-    tables.store(events, output or scratch_path(spark, "events"))
+    messages = tables.ride_messages(spark, data_dir, spread=True)
+    verdicts = materialize(topic_health.load_verdicts(messages))
+    events = decode_messages(topic_health.accepted_loads(messages, verdicts), strict_time=True)
+    tables.store(events.select(*MESSAGE_KEY, *EVENT_FIELDS), output or scratch_path(spark, "events"))
     return verdicts
 
 

@@ -10,17 +10,17 @@ from ridetide.functions.clock import HOUR, slot_no
 from ridetide.operators.board import as_cards, last_appended, zone_order
 from ridetide.operators.log_history import final_prices
 from ridetide.operators.wire import encode_events
-from ridetide.plans.shared_sql import COUNTS, DECODED, HOURLY_LATENESS, LABEL, PRICE_COLUMNS, PRICES, TIER
+from ridetide.plans.shared_sql import COUNTS, DECODED, HOURLY_LATENESS, LABEL, MULTIPLIER, PRICE_COLUMNS, PRICES, TIER
 from ridetide.schemas import PRICE, PRICE_FIELDS
 from ridetide.sources import tables
 from ridetide.sources.batch_log import BatchLog
 from ridetide.sources.result_log import ResultLog
-from ridetide.sources.scratch import scratch_path
+from ridetide.sources.scratch import scratch_path, temporary_path
 from ridetide.sources.topics import FolderTopic
 from ridetide.sources.versioned_table import VersionedTable
-from ridetide.streaming.late_events import LATE_MESSAGE, late_events_job
+from ridetide.streaming.late_events import LATE_MESSAGE, corrections, late_events_job, lossless_pricing_job
 from ridetide.streaming.pricing import board_job, closed_windows_job, deduplicated_job, pricing_job, sliding_job
-from ridetide.streaming.replay import Replay
+from ridetide.streaming.replay import equal_stretches, replaying
 from ridetide.streaming.sinks import PREVIEW_ROWS
 
 
@@ -43,8 +43,8 @@ def surge_stream_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the messages hour by hour through the pricing stream, and return every version that it logged."""
     output = scratch_path(spark, "changelog")
     log = ResultLog(spark, f"{output}/log")
-    replay = _hourly_replay(spark, data_dir)
-    replay.play(pricing_job(replay.stream, log, f"{output}/checkpoint"))
+    with replaying(tables.ride_messages(spark, data_dir), slot_no("arrived_at", HOUR)) as replay:
+        replay.play(pricing_job(replay.stream, log, f"{output}/checkpoint"))
     return log.read().select(F.col("batch_id").alias("batch_no"), *PRICE_FIELDS)
 
 
@@ -95,9 +95,11 @@ FROM (SELECT window_start, zone_id, {COUNTS} FROM kept GROUP BY ALL HAVING NOT b
 def publish_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole chain: publish the archive, price it as a stream, and build the zone cards from the log."""
     output = scratch_path(spark, "chain")
-    topic, log = FolderTopic(f"{output}/topic"), ResultLog(spark, f"{output}/log")
-    topic.publish(encode_events(tables.ride_events(spark, data_dir, spread=True)))
-    pricing_job(topic.stream(spark), log, f"{output}/checkpoint").drain()
+    log = ResultLog(spark, f"{output}/log")
+    with temporary_path(spark, "topic") as path:
+        topic = FolderTopic(path)
+        topic.publish(encode_events(tables.ride_events(spark, data_dir, spread=True)))
+        pricing_job(topic.stream(spark), log, f"{output}/checkpoint").drain()
     return as_cards(last_appended(log.read()), zone_order()).drop("batch_id")
 
 
@@ -162,8 +164,8 @@ def stream_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the messages hour by hour, keeping those that the pricing stream drops as too late."""
     output = scratch_path(spark, "late-events")
     late_log = BatchLog(spark, f"{output}/late", LATE_MESSAGE)
-    replay = _hourly_replay(spark, data_dir)
-    replay.play(late_events_job(replay.stream, late_log, f"{output}/checkpoint"))
+    with replaying(tables.ride_messages(spark, data_dir), slot_no("arrived_at", HOUR)) as replay:
+        replay.play(late_events_job(replay.stream, late_log, f"{output}/checkpoint"))
     late = late_log.read().withColumnRenamed("batch_id", "batch_no")
     return late.select("partition_id", "msg_offset", "batch_no", "event_type", "zone_id", "event_time", "window_start")
 
@@ -174,12 +176,34 @@ SELECT partition_id, msg_offset, batch_no, event_type, zone_id, event_time, wind
 """
 
 
+def late_event_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price the messages hour by hour, then add the late ones back to show which published prices were off."""
+    output = scratch_path(spark, "corrections")
+    log, late_log = ResultLog(spark, f"{output}/log"), BatchLog(spark, f"{output}/late", LATE_MESSAGE)
+    with replaying(tables.ride_messages(spark, data_dir), slot_no("arrived_at", HOUR)) as replay:
+        replay.play(lossless_pricing_job(replay.stream, log, late_log, f"{output}/checkpoint"))
+    return corrections(log, late_log)
+
+
+LATE_EVENT_CORRECTIONS_SQL = f"""
+WITH {DECODED}, {HOURLY_LATENESS}, published AS (
+    SELECT window_start AS start, zone_id AS zone, {MULTIPLIER} AS published_multiplier
+    FROM (SELECT window_start, zone_id, {COUNTS} FROM judged WHERE NOT is_late GROUP BY ALL)
+)
+SELECT {PRICE_COLUMNS}, late_count, published_multiplier
+FROM (SELECT window_start, zone_id, {COUNTS}, count(*) FILTER (is_late) AS late_count FROM judged GROUP BY ALL)
+LEFT JOIN published ON start = window_start AND zone IS NOT DISTINCT FROM zone_id
+WHERE late_count > 0
+"""
+
+
 def stream_board_upsert(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """Keep a table with one current price per zone, so that dashboards need not read the log."""
     output = scratch_path(spark, "board")
     board = VersionedTable(spark, f"{output}/board", PRICE)
-    replay = Replay.in_order_of(tables.ride_messages(spark, data_dir), F.unix_micros("arrived_at"), batches)
-    replay.play(board_job(replay.stream, board, f"{output}/checkpoint"))
+    rows = tables.ride_messages(spark, data_dir)
+    with replaying(rows, equal_stretches(rows, F.unix_micros("arrived_at"), batches)) as replay:
+        replay.play(board_job(replay.stream, board, f"{output}/checkpoint"))
     return board.read()
 
 
@@ -189,22 +213,15 @@ QUALIFY window_start = max(window_start) OVER (PARTITION BY zone_id)
 """
 
 
-def _hourly_replay(spark: SparkSession, data_dir: str) -> Replay:
-    return Replay(tables.ride_messages(spark, data_dir), slot_no("arrived_at", HOUR))
-
-
 def _price_in_two_runs(
     spark: SparkSession, data_dir: str, stop_at: datetime, in_between: Callable[[ResultLog], None] | None = None
 ) -> ResultLog:
     output = scratch_path(spark, "two-runs")
     log = ResultLog(spark, f"{output}/log")
-    replay = Replay(tables.ride_messages(spark, data_dir), F.col("arrived_at") >= stop_at)
-    job = pricing_job(replay.stream, log, f"{output}/checkpoint")
-
-    replay.deliver(0)
-    job.drain()
-    if in_between:
-        in_between(log)
-    replay.deliver(1)
-    job.drain()
+    with replaying(tables.ride_messages(spark, data_dir), F.col("arrived_at") >= stop_at) as replay:
+        job = pricing_job(replay.stream, log, f"{output}/checkpoint")
+        replay.play_one(0, job)
+        if in_between:
+            in_between(log)
+        replay.play_one(1, job)
     return log

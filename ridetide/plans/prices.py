@@ -163,7 +163,7 @@ SELECT * EXCLUDE (place) FROM blended
 
 
 def pricing_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What other price caps and hotspot thresholds would have done, to judge them before changing the rule."""
+    """What other price caps and hotspot thresholds would have done, to weigh them before changing the rule."""
     return price_variants.compare_rules(tables.ride_events(spark, data_dir), (2, 3, 5, 8), (1.5, 2, 3))
 
 

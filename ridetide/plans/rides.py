@@ -6,7 +6,6 @@ from ridetide.operators import nearest, rides
 from ridetide.operators.pricing import price_events
 from ridetide.plans.shared_sql import METRES, PRICES, TIER, VALID_POINT, WINDOW_START
 from ridetide.sources import tables
-from ridetide.sources.scratch import materialize
 
 _REQUESTS = f"""requests AS (
     SELECT *, {WINDOW_START} AS window_start FROM ride_events
@@ -17,7 +16,7 @@ _REQUESTS = f"""requests AS (
 def request_price_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request with the price of its zone's last finished window, using nothing from the future."""
     events = tables.ride_events(spark, data_dir)
-    return rides.quote_requests(events, materialize(price_events(events)))
+    return rides.quote_requests(events, price_events(events))
 
 
 REQUEST_PRICE_QUOTES_SQL = f"""
@@ -73,6 +72,27 @@ GROUP BY 1, 2, 3
 """
 
 
+def driver_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Supply as time rather than pings: how long drivers waited, fetched and carried, per day and zone."""
+    return rides.driver_time(tables.ride_events(spark, data_dir))
+
+
+DRIVER_UTILISATION_SQL = """
+WITH spells AS (
+    SELECT *, (epoch_us(lead(event_time) OVER (PARTITION BY driver_id ORDER BY event_time, kind, zone_id NULLS FIRST))
+               - epoch_us(event_time)) / 1e6 AS lasted
+    FROM (SELECT DISTINCT driver_id, event_time, event_type AS kind, zone_id FROM ride_events)
+    WHERE driver_id IS NOT NULL AND kind IN ('driver_available', 'ride_accepted', 'ride_started', 'ride_completed')
+)
+SELECT event_time::DATE AS event_date, zone_id,
+       sum(if(kind IN ('driver_available', 'ride_completed') AND lasted <= 300, lasted, 0)) AS waiting_seconds,
+       sum(if(kind = 'ride_accepted' AND lasted <= 10800, lasted, 0)) AS fetching_seconds,
+       sum(if(kind = 'ride_started' AND lasted <= 10800, lasted, 0)) AS carrying_seconds,
+       1 - waiting_seconds / nullif(waiting_seconds + fetching_seconds + carrying_seconds, 0) AS busy_share
+FROM spells WHERE lasted IS NOT NULL GROUP BY 1, 2
+"""
+
+
 def nearest_driver(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each request, the nearest driver who was available within 500 m in the five minutes before."""
     return nearest.nearest_drivers(tables.ride_events(spark, data_dir))

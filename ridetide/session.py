@@ -8,33 +8,37 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-_CHECKPOINTING = "org.apache.spark.sql.execution.streaming.checkpointing"
+_EVERYWHERE = {
+    # Recording the Python call site of every Column operation costs more than building the plan itself.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Enough for a stream to reuse all of one batch's generated code in the next.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Keeps a task's sketches per zone and day in a hash map; beyond this many Spark sorts the rows instead.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+}
+
+_ONE_MACHINE = {
+    "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # On a local disk the default manager starts several shell processes for each file it commits.
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 def cluster_session(app_name: str = "ridetide") -> SparkSession:
     """A session that takes its master and sizing from ``spark-submit`` or the site's defaults."""
-    return _builder(app_name).getOrCreate()
+    return SparkSession.builder.appName(app_name).config(map=_EVERYWHERE).getOrCreate()
 
 
 def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session sized for one machine, for development and tests."""
-    defaults = {
-        "spark.driver.memory": "8g",
-        "spark.sql.shuffle.partitions": "8",
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
-        # On a local disk the default manager starts several shell processes for each file it commits.
-        "spark.sql.streaming.checkpointFileManagerClass": (
-            f"{_CHECKPOINTING}.FileSystemBasedCheckpointFileManager"
-        ),
-    }
-    builder = _builder("ridetide").master(f"local[{cores}]")
-    return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
-
-
-def _builder(app_name: str) -> SparkSession.Builder:
-    # Recording the Python call site of every Column operation costs more than building the plan itself.
-    return SparkSession.builder.appName(app_name).config("spark.python.sql.dataFrameDebugging.enabled", "false")
+    builder = SparkSession.builder.appName("ridetide").master(f"local[{cores}]")
+    return builder.config(map={**_EVERYWHERE, **_ONE_MACHINE, **(settings or {})}).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -1,29 +1,23 @@
 """Append-only logs of numbered batches, in which a batch delivered twice is stored once.
 
-Executors write each delivery to its own folder, ``batches_<first>_<last>/<attempt>/``, which counts only once
+Executors write each delivery to its own folder, ``batches=<first>_<last>/attempt=<id>/``, which counts only once
 Spark has left its success marker. Readers therefore never see half a batch, an append costs the same however
 long the log is, and nothing stored is ever rewritten, so a bucket's age rule expires the log batch by batch.
 """
 
+import math
 import uuid
 from collections.abc import Callable
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
-from ridetide.sources.files import Folder, marked_writer, read_folders
+from ridetide.sources.files import Folder, marked_writer
 
 _CLEARED = "_cleared_through"
 
 
-class _Segment(NamedTuple):
-    first: int
-    last: int
-    path: str
-
-
 class BatchLog:
     """A Parquet log of rows with the given schema. Rows read from it also carry their ``batch_id``.
 
@@ -31,14 +25,13 @@ class BatchLog:
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
-        self._spark = spark
         self._folder = Folder(spark, path)
-        self._schema = StructType([*StructType().add("batch_id", "long"), *schema])
+        self._schema = StructType([StructField("batch_id", LongType()), *schema])
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Store one batch, unless an earlier attempt at it completed."""
-        if not self._folder.finished(f"batches_{batch_id}_{batch_id}/*"):
-            self._add_segment(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id, batch_id)
+        if not self._folder.finished(f"batches={batch_id}_{batch_id}/*"):
+            self._store(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id, batch_id)
 
     def append_batches(self, rows: DataFrame) -> None:
         """Store any number of whole batches, told apart by ``batch_id``, in one write.
@@ -47,53 +40,58 @@ class BatchLog:
         of batch numbers overlaps this one are read to find out.
         """
         first, last = _batch_range(rows)
-        if first is None:
-            return
-        overlapping = [part.path for part in self._segments() if part.first <= last and first <= part.last]
-        if overlapping:
+        if first is not None and (overlapping := self._deliveries(first, last)):
             rows = rows.join(self._load(overlapping).select("batch_id").distinct(), "batch_id", "left_anti")
             first, last = _batch_range(rows)
         if first is not None:
-            self._add_segment(rows.distinct(), first, last)
+            self._store(rows.distinct(), first, last)
+
+    def read(self, after_batch: int | None = None) -> DataFrame:
+        """The rows appended since the log was last cleared; none if it is missing.
 
-    def read(self) -> DataFrame:
-        """All rows appended since the log was last cleared; none if it is missing."""
-        return self._visible(self._load)
+        A reader that polls passes the last batch it has seen, and then no older file is listed or opened.
+        """
+        return self._visible(self._load, after_batch)
 
     def clear(self) -> None:
         """Empty the log for all readers at once, by marking every stored batch as cleared.
 
         A running stream is not disturbed, and a retry of a cleared batch does not bring it back.
         """
-        if segments := self._segments():
-            self._folder.mark(f"{_CLEARED}/{max(part.last for part in segments)}")
+        if deliveries := self._deliveries():
+            self._folder.mark(f"{_CLEARED}/{max(_range_of(name)[1] for name in deliveries)}")
 
     def is_new(self) -> bool:
         """Whether nothing has ever been stored here."""
-        return not self._folder.find("batches_*") and not self._folder.find(_CLEARED)
+        return not self._folder.find("batches=*") and not self._folder.find(_CLEARED)
 
-    def _visible(self, load: Callable[[list[str]], DataFrame]) -> DataFrame:
-        cleared = max((int(mark.split("/")[1]) for mark in self._folder.find(f"{_CLEARED}/*")), default=None)
-        if cleared is None:
-            return load([part.path for part in self._segments()])
-        rows = load([part.path for part in self._segments() if part.last > cleared])
-        return rows.where(F.col("batch_id") > cleared)
+    def _visible(self, load: Callable[[list[str]], DataFrame], after_batch: int | None) -> DataFrame:
+        limits = [int(mark.split("/")[1]) for mark in self._folder.find(f"{_CLEARED}/*")]
+        if after_batch is not None:
+            limits.append(after_batch)
+        if not limits:
+            return load(self._deliveries())
+        return load(self._deliveries(first=max(limits) + 1)).where(F.col("batch_id") > max(limits))
 
-    def _segments(self) -> list[_Segment]:
-        attempts = {}
-        for attempt in self._folder.finished("batches_*/*"):
-            _, first, last = attempt.split("/")[0].split("_")
-            attempts.setdefault((int(first), int(last)), self._folder / attempt)
-        return [_Segment(first, last, path) for (first, last), path in attempts.items()]
+    def _deliveries(self, first: float = -math.inf, last: float = math.inf) -> list[str]:
+        """One finished attempt at each delivery whose batch numbers reach into the given range."""
+        ranges = {name: _range_of(name) for name in self._folder.find("batches=*")}
+        wanted = [name for name, (lowest, highest) in ranges.items() if lowest <= last and first <= highest]
+        return [attempt for name in wanted for attempt in self._folder.finished(f"{name}/*")[:1]]
 
-    def _add_segment(self, rows: DataFrame, first: int, last: int) -> None:
-        self._save(rows, self._folder / f"batches_{first}_{last}/{uuid.uuid4().hex}")
+    def _store(self, rows: DataFrame, first: int, last: int) -> None:
+        self._save(rows, self._folder / f"batches={first}_{last}/attempt={uuid.uuid4()}")
 
     def _save(self, rows: DataFrame, path: str) -> None:
         marked_writer(rows.select(self._schema.names)).parquet(path)
 
-    def _load(self, paths: list[str]) -> DataFrame:
-        return read_folders(self._spark, paths, self._schema)
+    def _load(self, names: list[str]) -> DataFrame:
+        return self._folder.read(names, self._schema)
+
+
+def _range_of(delivery: str) -> tuple[int, int]:
+    first, last = delivery.split("/")[0].removeprefix("batches=").split("_")
+    return int(first), int(last)
 
 
 def _batch_range(rows: DataFrame) -> tuple[int | None, int | None]:

@@ -16,6 +16,7 @@ class Folder:
     """A folder, reached through the session's Hadoop file system."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         location = self._hadoop_path(str(path))
         self._fs = location.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -49,6 +50,13 @@ class Folder:
         """The matching subfolders in which a ``marked_writer`` has completed its write."""
         return [marker.removesuffix(f"/{SUCCESS}") for marker in self.find(f"{pattern}/{SUCCESS}")]
 
+    def read(self, names: list[str], schema: StructType, form: str = "parquet") -> DataFrame:
+        """The rows stored in the named subfolders; no names give no rows."""
+        if not names:
+            return self._spark.range(0).select(*[F.lit(None).cast(each.dataType).alias(each.name) for each in schema])
+        reader = self._spark.read.format(form).schema(schema).option("basePath", self.path)
+        return reader.load([self / name for name in names]).select(schema.names)
+
     def mark(self, name: str) -> None:
         """Leave an empty marker file, unless it is there already."""
         self._fs.createNewFile(self._hadoop_path(self / name))
@@ -68,13 +76,6 @@ def marked_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.mode("errorifexists").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
 
 
-def read_folders(spark: SparkSession, paths: list[str], schema: StructType, form: str = "parquet") -> DataFrame:
-    """The rows of the given folders; no folders give no rows."""
-    if not paths:
-        return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
-    return spark.read.schema(schema).format(form).load(paths)
-
-
 def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
     """Deal rows that were read from ``path`` out to the cores, if the scan is too small to use them all."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -31,7 +31,7 @@ class PriceTable:
 
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
         """All prices, or those of the given dates, opening no other date's files."""
-        return self._table.read(None if dates is None else {str(each) for each in dates}).select(*PRICE_FIELDS)
+        return self._table.read(dates).select(*PRICE_FIELDS)
 
     def read_with_actions(self, increment: str) -> DataFrame:
         """All prices with what the latest merge, named ``increment``, did: ``insert``, ``update`` or ``keep``."""
@@ -54,7 +54,7 @@ class PriceTable:
             return increment
 
         added = materialize(count_windows(decode_messages(messages, PRICING_INPUTS), rule.window))
-        dates = {row[0] for row in added.select(utc_date("window_start").cast("string")).distinct().collect()}
+        dates = {row[0] for row in added.select(utc_date("window_start")).distinct().collect()}
         stored = self._table.read(dates).select(added.columns)
         both = stored.withColumn("action", F.lit("keep")).union(added.withColumn("action", F.lit("insert")))
         action = F.when(F.count("*") > 1, "update").otherwise(F.min("action")).alias("action")

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructField, StructType
 from ridetide.functions.json_text import RECORD_FORMAT
 from ridetide.schemas import LOG_ROW, PRICE, PRICE_FIELDS
 from ridetide.sources.batch_log import BatchLog
-from ridetide.sources.files import marked_writer, read_folders
+from ridetide.sources.files import marked_writer
 
 _ENTRY = StructType([LOG_ROW["batch_id"], LOG_ROW["written_at"], StructField("price", PRICE)])
 
@@ -23,19 +23,19 @@ class ResultLog(BatchLog):
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path, LOG_ROW[1:])
 
-    def read_lines(self) -> DataFrame:
+    def read_lines(self, after_batch: int | None = None) -> DataFrame:
         """The rows of ``read``, each with the stored text of its price record in ``line``."""
-        return self._visible(self._load_lines)
+        return self._visible(self._load_lines, after_batch)
 
     def _save(self, rows: DataFrame, path: str) -> None:
         entries = rows.select("batch_id", "written_at", F.struct(*PRICE_FIELDS).alias("price"))
         marked_writer(entries).options(**RECORD_FORMAT).json(path)
 
-    def _load(self, paths: list[str]) -> DataFrame:
-        return read_folders(self._spark, paths, _ENTRY, "json").select("batch_id", "written_at", "price.*")
+    def _load(self, names: list[str]) -> DataFrame:
+        return self._folder.read(names, _ENTRY, "json").select("batch_id", "written_at", "price.*")
 
-    def _load_lines(self, paths: list[str]) -> DataFrame:
-        lines = read_folders(self._spark, paths, StructType().add("value", "string"), "text")
+    def _load_lines(self, names: list[str]) -> DataFrame:
+        lines = self._folder.read(names, StructType().add("value", "string"), "text")
         parsed = lines.select(
             F.from_json("value", _ENTRY).alias("entry"),
             F.regexp_extract("value", r'(?s)"price":(.*)\}', 1).alias("line"),

@@ -3,22 +3,35 @@
 They outlive any executor, so a lost machine never takes a finished step with it.
 """
 
+import posixpath
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ridetide.sources.files import Folder
 from ridetide.sources.tables import store
 
-_made_here: list[tuple[str, str]] = []
+_made_here: dict[str, Folder] = {}
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    parent, name = f"{_shared_folder(spark)}/ridetide", f"{purpose}-{uuid.uuid4().hex}"
-    _made_here.append((parent, name))
-    return f"{parent}/{name}"
+    """A path in the shared folder that nothing has used yet. It stays until ``release_scratch``."""
+    parent, name = Folder(spark, f"{_shared_folder(spark)}/ridetide"), f"{purpose}-{uuid.uuid4().hex}"
+    _made_here[name] = parent
+    return parent / name
+
+
+@contextmanager
+def temporary_path(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A scratch path that is released when the block ends, for copies that no result reads afterwards."""
+    path = scratch_path(spark, purpose)
+    try:
+        yield path
+    finally:
+        _release(posixpath.basename(path))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -30,11 +43,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return store(rows, scratch_path(rows.sparkSession, "step"))
 
 
-def release_scratch(spark: SparkSession) -> None:
+def release_scratch() -> None:
     """Remove the scratch folders that this process made. Call it once their results have been consumed."""
-    while _made_here:
-        parent, name = _made_here.pop()
-        Folder(spark, parent).remove_own(name)
+    for name in list(_made_here):
+        _release(name)
+
+
+def _release(name: str) -> None:
+    if name in _made_here:
+        _made_here.pop(name).remove_own(name)
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -40,6 +40,12 @@ def log_objects(spark: SparkSession, data_dir: str, spread: bool = False) -> Dat
     return read(spark, f"{data_dir}/log_objects.parquet", schemas.LOG_OBJECT, spread)
 
 
+def log_files(spark: SparkSession, path: str) -> DataFrame:
+    """Older logs where they lie, one file or a folder of them, with the columns of ``log_objects``."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    return files.select("path", "modificationTime", files["content"].cast("string")).toDF(*schemas.LOG_OBJECT.names)
+
+
 def board_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone cards that open dashboards show."""
     return read(spark, f"{data_dir}/board_cards.parquet", schemas.BOARD_CARD)

@@ -1,8 +1,8 @@
 """Parquet tables that can be updated from their own contents.
 
 Spark cannot overwrite a folder that it is reading, and an overwrite that fails halfway loses the table. So
-each change goes to a new folder, ``v<number>_<label>/``, which becomes current once Spark has left its success
-marker. The label records which change was applied, so a retried job can tell that it has nothing to do.
+each change goes to a new folder, ``version=<number>_<label>/``, which becomes current once Spark has left its
+success marker. The label records which change was applied, so a retried job can tell that it has nothing to do.
 """
 
 import re
@@ -11,7 +11,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ridetide.sources.files import Folder, marked_writer, read_folders
+from ridetide.sources.files import Folder, marked_writer
 
 
 class VersionedTable:
@@ -22,38 +22,35 @@ class VersionedTable:
             for, and the files of all others stay as they are.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, partition_by: str | None = None
-    ) -> None:
-        self._spark = spark
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: str | None = None) -> None:
         self._folder = Folder(spark, path)
         self._schema = schema
         self._partition_by = partition_by
         self._own_versions: list[str] = []
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+    def read(self, partitions: Collection[object] | None = None) -> DataFrame:
         """The current rows, or those of the partitions with the given values; none if the table is missing."""
-        wanted = [name for value, name in self._current().items() if partitions is None or value in partitions]
-        return read_folders(self._spark, [self._folder / name for name in wanted], self._schema)
+        current = self._current()
+        wanted = current.keys() if partitions is None else current.keys() & set(map(str, partitions))
+        return self._folder.read([current[value] for value in sorted(wanted)], self._schema)
 
     def write(self, rows: DataFrame, label: str) -> None:
         """Make the rows current, as the change called ``label``."""
-        if not re.fullmatch(r"[\w.-]+", label):
-            raise ValueError(f"A label holds only letters, digits, dots, hyphens and underscores: {label!r}")
-        number = 1 + max((int(name[1:].split("_")[0]) for name in self._folder.find("v[0-9]*_*")), default=0)
-        version = f"v{number:010d}_{label}"
+        if not re.fullmatch(r"[A-Za-z0-9-]+", label):
+            raise ValueError(f"A label holds only letters, digits and hyphens: {label!r}")
+        numbers = [int(name.removeprefix("version=").split("_")[0]) for name in self._folder.find("version=*")]
+        version = f"version={max(numbers, default=0) + 1:010d}_{label}"
         rows = rows.select(self._schema.names)
         if self._partition_by is None:
             writer = marked_writer(rows)
         else:
-            rows = rows.withColumn("part", rows[self._partition_by]).hint("rebalance", "part")
-            writer = marked_writer(rows).partitionBy("part")
+            writer = marked_writer(rows.hint("rebalance", self._partition_by)).partitionBy(self._partition_by)
         writer.parquet(self._folder / version)
         self._own_versions.append(version)
 
     def labels(self) -> list[str]:
         """The changes applied, oldest first."""
-        return [version.split("_", 1)[1] for version in self._folder.finished("v*")]
+        return [version.split("_")[1] for version in self._folder.finished("version=*")]
 
     def is_new(self) -> bool:
         """Whether no change has been applied yet."""
@@ -69,9 +66,9 @@ class VersionedTable:
 
     def _current(self) -> dict[str, str]:
         """The folder that holds each partition now. An unpartitioned table is one nameless partition."""
-        versions = self._folder.finished("v*")
+        versions = self._folder.finished("version=*")
         if self._partition_by is None:
-            return {"": version for version in versions}
+            return {"": versions[-1]} if versions else {}
         finished = set(versions)
-        folders = [name for name in self._folder.find("v*/part=*") if name.split("/")[0] in finished]
-        return {name.split("/part=")[1]: name for name in folders}
+        oldest_first = self._folder.find(f"version=*/{self._partition_by}=*")
+        return {name.split("=")[-1]: name for name in oldest_first if name.split("/")[0] in finished}

@@ -4,18 +4,20 @@ A per-key state function would hand all of a zone's rows in a batch to one task.
 each zone's newest row instead, kept in the checkpoint, so that a batch is ordinary distributed work.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ridetide.operators.joins import join_null_safe
-from ridetide.operators.ordering import last_per_key, with_previous
-from ridetide.schemas import LOG_ROW, PRICE_KEY
+from ridetide.functions import floor_div
+from ridetide.operators.ordering import last_per_key
+from ridetide.schemas import LOG_ROW
 from ridetide.sources.batch_log import BatchLog
 from ridetide.sources.versioned_table import VersionedTable
 from ridetide.streaming.job import StreamJob
 from ridetide.streaming.sinks import table_sink
 
+STRETCH_BATCHES = 16_384
+
 ALERT = (
     StructType()
     .add("zone_id", "string")
@@ -42,31 +44,32 @@ def alerts_job(log_rows: DataFrame, alerts: BatchLog, checkpoint: str) -> Stream
     return StreamJob(log_rows.select(_ZONE_STATE.names), table_sink(state, advance), checkpoint, [alerts])
 
 
-def hotspot_changes(known: DataFrame, rows: DataFrame) -> DataFrame:
+def hotspot_changes(known: DataFrame, rows: DataFrame, stretch: int = STRETCH_BATCHES) -> DataFrame:
     """The rows that change their zone's hotspot state, given each zone's ``known`` newest row so far.
 
-    A revision of a window counts only until a later window of the zone has appeared.
+    Each ``stretch`` of batch numbers is first thinned on its own, to the rows that open a window or differ
+    from the one before. No other row can raise an alert, whatever came earlier, so only those few meet by zone.
     """
-    position = F.struct("batch_id", "window_start")
-    both = known.withColumn("is_known", F.lit(True)).union(rows.withColumn("is_known", F.lit(False)))
-    windows = both.groupBy(*PRICE_KEY).agg(
-        F.min("batch_id").alias("first_batch"), F.max(F.when(F.col("is_known"), position)).alias("known_at")
-    )
-    newest_first = Window.partitionBy("zone_id").orderBy(F.desc("window_start"))
-    limits = windows.select(
-        *PRICE_KEY,
-        F.min("first_batch").over(newest_first.rowsBetween(Window.unboundedPreceding, -1)).alias("last_batch"),
-        F.max("known_at").over(Window.partitionBy("zone_id")).alias("known_at"),
-    )
-    superseded = (F.col("batch_id") > F.col("last_batch")) | (position < F.col("known_at"))
-    counted = join_null_safe(both.drop("is_known").distinct(), limits, PRICE_KEY).where(~superseded.eqNullSafe(True))
+    redelivered = F.col("batch_id") < known.agg(F.max("batch_id")).scalar()
+    fresh = rows.where(~redelivered.eqNullSafe(True)).distinct().withColumn("stretch", floor_div("batch_id", stretch))
+    in_stretch = Window.partitionBy("zone_id", "stretch").orderBy("batch_id", "window_start")
+    shown = F.struct("window_start", "is_hotspot")
+    compared = _without_old_windows(fresh, in_stretch).withColumn("before", F.lag(shown).over(in_stretch))
+    turns = compared.where(~shown.eqNullSafe(F.col("before"))).select(known.columns)
 
-    linked = with_previous(counted, ["zone_id"], ["batch_id", "window_start"], ["is_hotspot"])
-    changes = F.col("is_hotspot") != F.coalesce("previous.is_hotspot", F.lit(False))
-    return linked.where(changes & ~position.eqNullSafe(F.col("known_at"))).select(
+    both = known.withColumn("is_new", F.lit(False)).union(turns.withColumn("is_new", F.lit(True)))
+    in_zone = Window.partitionBy("zone_id").orderBy("is_new", "batch_id", "window_start")
+    states = _without_old_windows(both, in_zone).withColumn("was_hotspot", F.lag("is_hotspot", 1, False).over(in_zone))
+    return states.where(F.col("is_new") & (F.col("is_hotspot") != F.col("was_hotspot"))).select(
         "zone_id",
         F.col("batch_id").alias("price_batch_id"),
         "window_start",
         F.when(F.col("is_hotspot"), "start").otherwise("end").alias("alert"),
         "surge_multiplier",
     )
+
+
+def _without_old_windows(rows: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """Drop the revisions that come after a later window has appeared."""
+    reached = rows.withColumn("newest_window", F.max("window_start").over(in_order))
+    return reached.where(F.col("window_start") == F.col("newest_window")).drop("newest_window")

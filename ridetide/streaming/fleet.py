@@ -11,16 +11,15 @@ from ridetide.functions.clock import shifted, slot_no, utc_date
 from ridetide.functions.pricing import is_ping
 from ridetide.operators.ordering import last_per_key
 from ridetide.operators.pricing import timed
+from ridetide.operators.rides import LONGEST_PING_GAP
 from ridetide.operators.wire import decode_messages
 from ridetide.rules import DRIVER_EVENT_TYPES
 from ridetide.schemas import MESSAGE_KEY, PRICING_INPUTS
 from ridetide.sources.batch_log import BatchLog
 from ridetide.sources.versioned_table import VersionedTable
-from ridetide.streaming.job import LARGE_STATE, StreamJob
+from ridetide.streaming.job import StreamJob, large_state
 from ridetide.streaming.sinks import log_sink, table_sink
 
-SESSION_GAP = timedelta(minutes=5)
-
 DRIVER_STATUS = (
     StructType()
     .add("driver_id", "string")
@@ -51,7 +50,7 @@ def status_job(messages: DataFrame, updates: BatchLog, checkpoint: str) -> Strea
         latest["event_time"].alias("last_seen"),
         F.count("*").alias("event_count"),
     )
-    return StreamJob(drivers, log_sink(updates), checkpoint, [updates], settings=LARGE_STATE)
+    return StreamJob(drivers, log_sink(updates), checkpoint, [updates], large_state(messages.sparkSession))
 
 
 def current_status(updates: BatchLog) -> DataFrame:
@@ -67,7 +66,7 @@ class SessionTable:
     a ping of any age can extend or join sessions while a batch rewrites only the dates that it touches.
     """
 
-    def __init__(self, spark: SparkSession, path: str, gap: timedelta = SESSION_GAP) -> None:
+    def __init__(self, spark: SparkSession, path: str, gap: timedelta = LONGEST_PING_GAP) -> None:
         self._table = VersionedTable(spark, path, _DAY_SESSION, partition_by="ping_date")
         self._gap = gap
 
@@ -89,7 +88,7 @@ class SessionTable:
             F.max("event_time").alias("last_ping"),
             F.count("*").alias("ping_count"),
         )
-        dates = {row[0] for row in pings.select(F.col("ping_date").cast("string")).distinct().collect()}
+        dates = {row[0] for row in pings.select("ping_date").distinct().collect()}
         both = self._table.read(dates).union(spells.select(_DAY_SESSION.names))
         return self._joined(both, ["driver_id", "ping_date"])
 

@@ -2,14 +2,14 @@
 
 import threading
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ridetide.functions.clock import interval_text
-from ridetide.session import session_settings, shuffle_partitions
+from ridetide.session import session_settings
 from ridetide.sources.batch_log import BatchLog
 from ridetide.sources.files import Folder
 from ridetide.sources.versioned_table import VersionedTable
@@ -18,13 +18,8 @@ Sink = Callable[[DataFrame, int], None]
 
 IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
-# For state that grows with events or people rather than zones: kept off the heap, saved as changes only.
-LARGE_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_STATE_STORES = "spark.sql.shuffle.partitions"
+_STORE = "spark.sql.streaming.stateStore"
 
 
 @dataclass(frozen=True)
@@ -43,8 +38,8 @@ class StreamJob:
     sink: Sink
     checkpoint: str
     outputs: Sequence[BatchLog | VersionedTable] = ()
-    mode: str = "update"
     settings: Mapping[str, str] = field(default_factory=dict)
+    mode: str = "update"
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start the stream, with the arguments of ``DataStreamWriter.trigger`` if any."""
@@ -55,13 +50,8 @@ class StreamJob:
 
         writer = self.rows.writeStream.outputMode(self.mode).foreachBatch(self.sink)
         writer = writer.option("checkpointLocation", self.checkpoint)
-        defaults = {
-            # The first run fixes the number of state stores, and every batch commits each of them.
-            "spark.sql.shuffle.partitions": str(min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)),
-            # A batch without data is what closes windows and stores the watermark when the input pauses.
-            IDLE_BATCHES: "true",
-        }
-        with session_settings(spark, {**defaults, **self.settings}):
+        # A batch without data is what closes windows and stores the watermark when the input pauses.
+        with session_settings(spark, {IDLE_BATCHES: "true", **self.settings}):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def drain(self) -> None:
@@ -80,7 +70,7 @@ class StreamJob:
             with in_sink:
                 self.sink(rows, batch_id)
 
-        query = self.with_sink(guarded).start(processingTime=interval_text(every))
+        query = replace(self, sink=guarded).start(processingTime=interval_text(every))
         try:
             while not query.awaitTermination(1) and not stop.is_set():
                 pass
@@ -89,7 +79,24 @@ class StreamJob:
         finally:
             query.stop()
 
-    def with_sink(self, sink: Sink, settings: Mapping[str, str] | None = None) -> "StreamJob":
-        """The same job with another sink and, optionally, further settings."""
-        merged = {**self.settings, **(settings or {})}
-        return StreamJob(self.rows, sink, self.checkpoint, self.outputs, self.mode, merged)
+    def with_settings(self, settings: Mapping[str, str]) -> "StreamJob":
+        """The same job with further SQL settings."""
+        return replace(self, settings={**self.settings, **settings})
+
+
+def small_state(spark: SparkSession) -> dict[str, str]:
+    """Settings for state by zone and window, which stays small at any traffic.
+
+    The first run fixes the number of state stores, and each of them writes files in every batch.
+    """
+    return {_STATE_STORES: str(max(spark.sparkContext.defaultParallelism // 32, 2))}
+
+
+def large_state(spark: SparkSession) -> dict[str, str]:
+    """Settings for state that grows with events or people: a store per core, off the heap, saving only changes."""
+    return {
+        _STATE_STORES: str(spark.sparkContext.defaultParallelism),
+        f"{_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        f"{_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+        f"{_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+    }

@@ -5,14 +5,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ridetide.functions.clock import floor_time, micros
-from ridetide.operators.pricing import timed
+from ridetide.functions.pricing import summed_counts
+from ridetide.operators.log_history import final_prices
+from ridetide.operators.pricing import count_windows, price_counts, timed
 from ridetide.operators.wire import decode_messages
 from ridetide.rules import STANDARD_RULE, PricingRule
-from ridetide.schemas import PRICE, PRICING_INPUTS, RIDE_EVENT, RIDE_MESSAGE
+from ridetide.schemas import PRICE, PRICE_KEY, PRICING_INPUTS, RIDE_EVENT, RIDE_MESSAGE
 from ridetide.sources.batch_log import BatchLog
 from ridetide.sources.files import Folder
 from ridetide.sources.result_log import ResultLog
-from ridetide.streaming.job import Sink, StreamJob
+from ridetide.streaming.job import Sink, StreamJob, small_state
 from ridetide.streaming.pricing import price_updates
 from ridetide.streaming.sinks import cached, log_sink
 
@@ -46,7 +48,24 @@ def lossless_pricing_job(
             for kind, sink in sinks.items():
                 sink(rows.where(F.col(kind).isNotNull()).select(f"{kind}.*"), batch_id)
 
-    return StreamJob(prices.unionByName(candidates, allowMissingColumns=True), route, checkpoint, [log, late_log])
+    both = prices.unionByName(candidates, allowMissingColumns=True)
+    return StreamJob(both, route, checkpoint, [log, late_log], small_state(messages.sparkSession))
+
+
+def corrections(log: ResultLog, late_log: BatchLog, rule: PricingRule = STANDARD_RULE) -> DataFrame:
+    """The full price of each window that lost messages, beside the one published, if there was any."""
+    lost = count_windows(late_log.read(), rule.window, F.count("*").alias("late_count"))
+    totals = (
+        final_prices(log.read())
+        .unionByName(lost, allowMissingColumns=True)
+        .groupBy(*PRICE_KEY)
+        .agg(
+            *summed_counts(),
+            F.sum("late_count").alias("late_count"),
+            F.max("surge_multiplier").alias("published_multiplier"),
+        )
+    )
+    return price_counts(totals.where(F.col("late_count") > 0), rule)
 
 
 def _candidates(messages: DataFrame, rule: PricingRule) -> DataFrame:
@@ -55,7 +74,7 @@ def _candidates(messages: DataFrame, rule: PricingRule) -> DataFrame:
 
 
 def _late_sink(late_log: BatchLog, checkpoint: str, rule: PricingRule) -> Sink:
-    """Judge each batch as Spark does: by the newest event time up to the batch before the previous one.
+    """Decide lateness as Spark does: by the newest event time up to the batch before the previous one.
 
     That time is noted for every batch as the name of an empty file in the checkpoint.
     """

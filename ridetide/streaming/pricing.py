@@ -1,8 +1,9 @@
 """The pricing stream and its variants."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
@@ -17,7 +18,7 @@ from ridetide.schemas import EVENT_FIELDS, PRICE_KEY, PRICING_INPUTS, RIDE_EVENT
 from ridetide.sources.batch_log import BatchLog
 from ridetide.sources.result_log import ResultLog
 from ridetide.sources.versioned_table import VersionedTable
-from ridetide.streaming.job import LARGE_STATE, StreamJob
+from ridetide.streaming.job import StreamJob, large_state, small_state
 from ridetide.streaming.sinks import log_sink, table_sink
 
 
@@ -42,7 +43,7 @@ def pricing_job(
 ) -> StreamJob:
     """The main job: each batch appends the new totals and price of every window that it touched."""
     updates = price_updates(decode_messages(messages, PRICING_INPUTS, strict_time), rule)
-    return StreamJob(updates, log_sink(log, preview_rows), checkpoint, [log])
+    return StreamJob(updates, log_sink(log, preview_rows), checkpoint, [log], small_state(messages.sparkSession))
 
 
 def closed_windows_job(
@@ -50,7 +51,7 @@ def closed_windows_job(
 ) -> StreamJob:
     """Append each window's price just once, when the window closes."""
     prices = price_updates(decode_messages(messages, PRICING_INPUTS), rule)
-    return StreamJob(prices, log_sink(table), checkpoint, [table], mode="append")
+    return StreamJob(prices, log_sink(table), checkpoint, [table], small_state(messages.sparkSession), "append")
 
 
 def sliding_job(
@@ -58,7 +59,7 @@ def sliding_job(
 ) -> StreamJob:
     """Price overlapping windows, so that the price does not fall back at each window's edge."""
     updates = price_updates(decode_messages(messages, PRICING_INPUTS), rule, slide)
-    return StreamJob(updates, log_sink(log), checkpoint, [log])
+    return StreamJob(updates, log_sink(log), checkpoint, [log], small_state(messages.sparkSession))
 
 
 def deduplicated_job(
@@ -71,9 +72,11 @@ def deduplicated_job(
     """
     # State keys compare as bytes, and adding zero turns -0.0 into 0.0.
     by_value = {field.name: F.col(field.name) + 0.0 for field in RIDE_EVENT if field.dataType == DoubleType()}
-    events = decode_messages(messages).withColumns(by_value)
-    distinct = _in_windows(events, EVENT_FIELDS, rule, rule.window).dropDuplicates()
-    return StreamJob(_priced(distinct, rule), log_sink(log), checkpoint, [log], settings=LARGE_STATE)
+    events = decode_messages(messages).withColumns(by_value).select(*EVENT_FIELDS)
+    # A stream's deduplication does no work ahead of its shuffle, so a flood of one message would all reach one task.
+    thinned = events.mapInArrow(_without_copies, events.schema)
+    distinct = _in_windows(thinned, EVENT_FIELDS, rule, rule.window).dropDuplicates()
+    return StreamJob(_priced(distinct, rule), log_sink(log), checkpoint, [log], large_state(messages.sparkSession))
 
 
 def board_job(
@@ -93,6 +96,11 @@ def board_job(
     return StreamJob(events, table_sink(board, upserted), checkpoint, [board])
 
 
+def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+
 def _in_windows(events: DataFrame, columns: Sequence[str], rule: PricingRule, slide: timedelta) -> DataFrame:
     """The given columns of each event, once for each watermarked ``window`` that holds it."""
     watermarked = events.withColumn("clock", F.col("event_time")).withWatermark("clock", interval_text(rule.lateness))

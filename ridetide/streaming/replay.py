@@ -4,46 +4,39 @@ What a stream drops as late depends on where its batches were cut, so reproducin
 a job before it goes live, needs control over the cuts.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridetide.functions import floor_div
 from ridetide.sources.files import Folder
-from ridetide.sources.scratch import scratch_path
+from ridetide.sources.scratch import temporary_path
 from ridetide.streaming.job import IDLE_BATCHES, StreamJob
 
+# A table in time order leaves each delivery in few files. Small row groups let many tasks share one.
+_SPLIT_BYTES = str(256 << 10)
+
 
 class Replay:
-    """A table staged as numbered deliveries, which are handed to a file stream one at a time.
+    """A table staged in a new folder as numbered deliveries, which are handed to a file stream one at a time.
 
     The staging is one parallel write without a shuffle, and a delivery may have any number of files.
     """
 
-    def __init__(self, rows: DataFrame, delivery_no: Column) -> None:
+    def __init__(self, rows: DataFrame, delivery_no: Column, path: str) -> None:
         spark = rows.sparkSession
-        self._folder = Folder(spark, scratch_path(spark, "replay"))
-        staged = rows.withColumn("delivery", delivery_no.cast("long"))
-        staged.write.partitionBy("delivery").parquet(self._folder / "staged")
+        self._folder = Folder(spark, path)
+        writer = rows.withColumn("delivery", delivery_no.cast("long")).write.partitionBy("delivery")
+        writer.option("parquet.block.size", _SPLIT_BYTES).parquet(self._folder / "staged")
         self._waiting = sorted(int(name.split("=")[1]) for name in self._folder.find("staged/delivery=*"))
 
         Folder(spark, self._folder / "inbox").create()
         reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true")
         self.stream: DataFrame = reader.parquet(self._folder / "inbox")
 
-    @classmethod
-    def in_order_of(cls, rows: DataFrame, position: Column, deliveries: int) -> "Replay":
-        """Deliveries that cover equal stretches of an integer position. Equal positions stay together."""
-        first, last = rows.agg(F.min(position), F.max(position)).first()
-        if first is None:
-            return cls(rows, position)
-        return cls(rows, floor_div(position - first, (last - first) // deliveries + 1))
-
-    def deliver(self, delivery_no: int) -> None:
-        """Make one delivery visible to the stream. Call it only while the stream is not looking for input."""
-        if delivery_no in self._waiting:
-            self._folder.move(f"staged/delivery={delivery_no}", f"inbox/{delivery_no}")
-            self._waiting.remove(delivery_no)
-
     def play(self, job: StreamJob) -> None:
         """Run a job on ``stream`` with exactly one batch for each remaining delivery, in order."""
 
@@ -53,12 +46,39 @@ class Replay:
             self._deliver_next()
 
         self._deliver_next()
-        query = job.with_sink(paced, {IDLE_BATCHES: "false"}).start()
+        query = replace(_in_small_splits(job), sink=paced).with_settings({IDLE_BATCHES: "false"}).start()
         try:
             query.processAllAvailable()
         finally:
             query.stop()
 
+    def play_one(self, delivery_no: int, job: StreamJob) -> None:
+        """Start a job on ``stream``, give it one delivery as one batch, and stop it once it is idle."""
+        if delivery_no in self._waiting:
+            self._deliver(delivery_no)
+        _in_small_splits(job).drain()
+
     def _deliver_next(self) -> None:
         if self._waiting:
-            self.deliver(self._waiting[0])
+            self._deliver(self._waiting[0])
+
+    def _deliver(self, delivery_no: int) -> None:
+        self._folder.move(f"staged/delivery={delivery_no}", f"inbox/{delivery_no}")
+        self._waiting.remove(delivery_no)
+
+
+@contextmanager
+def replaying(rows: DataFrame, delivery_no: Column) -> Iterator[Replay]:
+    """A replay whose staged copy of the table lasts as long as the block."""
+    with temporary_path(rows.sparkSession, "replay") as path:
+        yield Replay(rows, delivery_no, path)
+
+
+def equal_stretches(rows: DataFrame, position: Column, count: int) -> Column:
+    """A delivery number that cuts the range of an integer position into ``count`` equal stretches."""
+    first, last = rows.agg(F.min(position), F.max(position)).first()
+    return position if first is None else floor_div(position - first, (last - first) // count + 1)
+
+
+def _in_small_splits(job: StreamJob) -> StreamJob:
+    return job.with_settings({"spark.sql.files.openCostInBytes": _SPLIT_BYTES})

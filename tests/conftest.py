@@ -17,7 +17,7 @@ def spark():
     session = local_session(settings={"spark.sql.session.timeZone": "America/St_Johns"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
-    release_scratch(session)
+    release_scratch()
 
 
 @pytest.fixture(scope="session")

@@ -7,7 +7,7 @@ from ridetide.plans.price_streams import PUBLISH_TO_DASHBOARD_SQL
 from ridetide.plans.prices import MERGE_TOPIC_INTO_PRICES_SQL
 from ridetide.sources.price_table import PriceTable
 from ridetide.sources.result_log import ResultLog
-from tests.helpers import assert_same_rows, run_sql
+from tests.helpers import assert_same_rows, records, run_sql
 
 
 @pytest.fixture
@@ -38,6 +38,14 @@ def test_backfill_and_merge(spark, data_dir, tmp_path):
     assert_same_rows(PriceTable(spark, str(tmp_path)).read().toArrow(), expected)
 
 
+def test_a_legacy_file_shows_each_zones_last_line(spark, tmp_path):
+    lines = [f'{{"zone_id": "{zone}", "surge_multiplier": {price}}}' for zone, price in ("B3", "A1", "B2")]
+    (tmp_path / "old.json").write_text("[]" + "\n".join(lines))
+    ridetide("view", "cards", "--legacy-log", tmp_path / "old.json", "--save", tmp_path / "cards")
+    cards = spark.read.parquet(str(tmp_path / "cards"))
+    assert records(cards, "card_no", "zone_id", "surge_label") == [(1, "A", "x1.00"), (2, "B", "x2.00")]
+
+
 def test_run_prints_a_job(spark, data_dir, capsys):
     ridetide("run", "active_zones", "--data-dir", data_dir)
     assert "first_written_at" in capsys.readouterr().out

@@ -17,7 +17,7 @@ from ridetide.plans.planning import TRAINING_ENDS
 from ridetide.plans.shared_sql import ON_GRID, PRICES
 from ridetide.schemas import PRICE
 from ridetide.sources import tables
-from tests.helpers import assert_same_rows, at, event, frame, log_row, records, run_sql
+from tests.helpers import assert_same_rows, at, event, frame, log_row, run_sql
 
 HELD_OUT_HOURS = f"""
 WITH requests AS (SELECT * FROM ride_events WHERE event_type = 'ride_request' AND {ON_GRID}), hours AS (
@@ -101,7 +101,8 @@ def test_a_planted_ring_is_found_and_innocent_patterns_are_not(spark):
 
     def silence(driver: str, day: int, hour: int, zone: str = "ZONE-C3", with_ride: bool = False) -> None:
         left = at(days=day, hours=hour, seconds=draw.uniform(-120, 120))
-        events.extend(event(left + timedelta(minutes=gap), "driver_available", zone, driver_id=driver) for gap in (0, 25))
+        for time in (left, left + timedelta(minutes=25)):
+            events.append(event(time, "driver_available", zone, driver_id=driver))
         if with_ride:
             events.append(event(left + timedelta(minutes=3), "ride_accepted", zone, driver_id=driver))
 

@@ -6,7 +6,6 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from ridetide.functions import grid
 from ridetide.functions.clock import utc_date, utc_hour, utc_weekday

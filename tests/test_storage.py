@@ -57,6 +57,14 @@ def test_a_batch_delivered_again_is_stored_once(spark, log, tmp_path):
     assert records(log.read()) == records(batches(spark, 1, 3, 5, 8, 9))
 
 
+def test_a_polling_reader_opens_only_newer_deliveries(spark, log):
+    for delivery in [(1,), (2, 3), (4,)]:
+        log.append_batches(batches(spark, *delivery))
+    newer = log.read(after_batch=2)
+    assert records(newer) == records(batches(spark, 3, 4))
+    assert not any("batches=1_1" in path for path in newer.inputFiles())
+
+
 def test_the_log_is_json_lines(spark, log, tmp_path):
     log.append_batch(frame(spark, [log_row(7, at(), 4, 2, None)], LOG_ROW), 7)
     (stored,) = [line for path in tmp_path.rglob("*.json") for line in path.read_text().splitlines()]
@@ -194,5 +202,5 @@ def test_scratch_tables_lie_in_the_shared_folder_until_released(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None)
     stored = Path(materialize(batches(spark, 1)).inputFiles()[0].removeprefix("file://"))
     assert stored.exists() and (shared is None or stored.is_relative_to(shared))
-    release_scratch(spark)
+    release_scratch()
     assert not stored.parent.exists() and stored.parent.parent.exists()

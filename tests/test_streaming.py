@@ -1,6 +1,7 @@
 """Streams fed batch by batch: lateness, restarts, retries and state that carries over."""
 
 import threading
+from dataclasses import replace
 from datetime import timedelta
 
 import pytest
@@ -14,10 +15,11 @@ from ridetide.schemas import LOG_ROW, PRICE, RIDE_MESSAGE
 from ridetide.sources import tables
 from ridetide.sources.batch_log import BatchLog
 from ridetide.sources.result_log import ResultLog
+from ridetide.sources.scratch import scratch_path
 from ridetide.sources.topics import FolderTopic
 from ridetide.sources.versioned_table import VersionedTable
 from ridetide.streaming.acceptances import MATCH, acceptances_job, waiting_times
-from ridetide.streaming.alerts import ALERT, alerts_job
+from ridetide.streaming.alerts import ALERT, alerts_job, hotspot_changes
 from ridetide.streaming.fleet import SessionTable
 from ridetide.streaming.late_events import LATE_MESSAGE, lossless_pricing_job
 from ridetide.streaming.pricing import board_job, closed_windows_job, deduplicated_job, pricing_job
@@ -32,22 +34,29 @@ def replay_of(spark, *deliveries) -> Replay:
         for number, events in enumerate(deliveries)
         for place, each in enumerate(events)
     ]
-    return Replay(frame(spark, messages, RIDE_MESSAGE), F.floor(F.col("msg_offset") / 100))
+    delivery_no = F.floor(F.col("msg_offset") / 100)
+    return Replay(frame(spark, messages, RIDE_MESSAGE), delivery_no, scratch_path(spark, "replay"))
+
+
+def folder_stream(spark, folder, events):
+    folder.mkdir()
+    (folder / "messages.txt").write_text("\n".join(map(payload, events)))
+    return FolderTopic(str(folder)).stream(spark)
 
 
 def requests_at(*minutes: float) -> list[dict]:
     return [event(at(each)) for each in minutes]
 
 
-def crash_after_sink(job) -> None:
-    """Run the next batch, and fail between its write and the checkpoint's commit."""
+def crash_after_sink(replay, job) -> None:
+    """Run the first delivery, and fail between its write and the checkpoint's commit."""
 
     def crashing(rows, batch_id):
         job.sink(rows, batch_id)
         raise OSError("lost power")
 
     with pytest.raises(StreamingQueryException, match="lost power"):
-        job.with_sink(crashing).drain()
+        replay.play_one(0, replace(job, sink=crashing))
 
 
 @pytest.fixture
@@ -72,10 +81,9 @@ def test_late_events_revise_a_window_until_it_closes(spark, log, checkpoint):
     ]
 
 
-def test_closed_windows_release_their_state(spark, log, checkpoint):
-    replay = replay_of(spark, requests_at(0, 5, 10, 60))
-    replay.deliver(0)
-    query = pricing_job(replay.stream, log, checkpoint).start(availableNow=True)
+def test_closed_windows_release_their_state(spark, log, checkpoint, tmp_path):
+    messages = folder_stream(spark, tmp_path / "topic", requests_at(0, 5, 10, 60))
+    query = pricing_job(messages, log, checkpoint).start(availableNow=True)
     query.awaitTermination()
     assert [progress.stateOperators[0].numRowsTotal for progress in query.recentProgress] == [4, 1]
 
@@ -83,11 +91,9 @@ def test_closed_windows_release_their_state(spark, log, checkpoint):
 def test_a_retried_batch_and_an_idle_restart_add_nothing(spark, log, checkpoint, tmp_path):
     replay = replay_of(spark, requests_at(1, 2), requests_at(3))
     job = pricing_job(replay.stream, log, checkpoint)
-    replay.deliver(0)
-    crash_after_sink(job)
-    job.drain()
-    replay.deliver(1)
+    crash_after_sink(replay, job)
     job.drain()
+    replay.play_one(1, job)
     job.drain()
     assert records(log.read(), "demand_count") == [(2,), (3,)]
     assert len(list(tmp_path.glob("log/*/*"))) == 2
@@ -98,10 +104,9 @@ def test_a_failed_log_write_fails_the_batch_and_loses_nothing(spark, checkpoint,
     obstacle.write_text("a file where the log needs a folder")
     log = ResultLog(spark, str(obstacle / "log"))
     replay = replay_of(spark, requests_at(1))
-    replay.deliver(0)
     job = pricing_job(replay.stream, log, checkpoint)
     with pytest.raises(StreamingQueryException):
-        job.drain()
+        replay.play_one(0, job)
     obstacle.unlink()
     job.drain()
     assert records(log.read(), "batch_id", "demand_count") == [(0, 1)]
@@ -121,15 +126,14 @@ def test_the_preview_prints_twenty_whole_rows(spark, log, checkpoint, capsys):
 
 
 def test_a_live_stream_finishes_its_batch_when_asked_to_stop(spark, log, checkpoint, tmp_path):
-    (tmp_path / "topic").mkdir()
-    (tmp_path / "topic" / "messages.txt").write_text(payload(event(at())))
-    job, stop = pricing_job(FolderTopic(str(tmp_path / "topic")).stream(spark), log, checkpoint), threading.Event()
+    job = pricing_job(folder_stream(spark, tmp_path / "topic", requests_at(0)), log, checkpoint)
+    stop = threading.Event()
 
     def interrupted(rows, batch_id):
         stop.set()
         job.sink(rows, batch_id)
 
-    job.with_sink(interrupted).run_until(stop, every=timedelta(seconds=1))
+    replace(job, sink=interrupted).run_until(stop, every=timedelta(seconds=1))
     assert not spark.streams.active
     assert records(log.read(), "demand_count") == [(1,)]
 
@@ -137,18 +141,15 @@ def test_a_live_stream_finishes_its_batch_when_asked_to_stop(spark, log, checkpo
 def test_the_side_output_holds_exactly_what_pricing_drops(spark, awkward_dir, log, checkpoint, tmp_path):
     late_log = BatchLog(spark, str(tmp_path / "late"), LATE_MESSAGE)
     messages = tables.ride_messages(spark, awkward_dir)
-    replay = Replay(messages, slot_no("arrived_at", 2 * HOUR) % 4)
+    replay = Replay(messages, slot_no("arrived_at", 2 * HOUR) % 4, str(tmp_path / "replay"))
     job = lossless_pricing_job(replay.stream, log, late_log, checkpoint)
-    replay.deliver(0)
-    job.drain()
+    replay.play_one(0, job)
     replay.play(job)
 
-    def demand(rows) -> int:
-        return sum(rows["demand_count"].to_pylist())
-
+    sent = run_sql(awkward_dir, price_streams.SURGE_STREAM_TO_LOG_SQL)["demand_count"].to_numpy().sum()
+    priced = final_prices(log.read()).toArrow()["demand_count"].to_numpy().sum()
     late = late_log.read()
-    lost = demand(run_sql(awkward_dir, price_streams.SURGE_STREAM_TO_LOG_SQL)) - demand(final_prices(log.read()).toArrow())
-    assert 0 < lost == late.where("event_type = 'ride_request'").count()
+    assert 0 < sent - priced == late.where("event_type = 'ride_request'").count()
     assert set(records(late, *RIDE_MESSAGE.names)) <= set(records(messages))
 
 
@@ -170,8 +171,7 @@ def test_the_board_takes_a_retried_batch_once_and_never_goes_back(spark, checkpo
     board = VersionedTable(spark, str(tmp_path / "board"), PRICE)
     replay = replay_of(spark, requests_at(60), requests_at(0, 0, 0, 61))
     job = board_job(replay.stream, board, checkpoint)
-    replay.deliver(0)
-    crash_after_sink(job)
+    crash_after_sink(replay, job)
     replay.play(job)
     assert records(board.read(), "window_start", "demand_count") == [(at(60), 2)]
 
@@ -180,16 +180,22 @@ def test_alerts_survive_a_crash_and_ignore_old_windows_and_redeliveries(spark, c
     hot, calm, hot_again = log_row(1, at(5), 9, 1), log_row(3, at(5), 9, 9), log_row(5, at(10), 3, 0)
     deliveries = [[hot, log_row(2, at(0), 1, 1)], [hot, calm], [hot, calm, log_row(4, at(0), 9, 1), hot_again]]
     rows = [{**row, "supply_count": number} for number, delivery in enumerate(deliveries) for row in delivery]
-    replay = Replay(frame(spark, rows, LOG_ROW), F.col("supply_count"))
+    replay = Replay(frame(spark, rows, LOG_ROW), F.col("supply_count"), str(tmp_path / "replay"))
     alerts = BatchLog(spark, str(tmp_path / "alerts"), ALERT)
     job = alerts_job(replay.stream, alerts, checkpoint)
-    replay.deliver(0)
-    crash_after_sink(job)
+    crash_after_sink(replay, job)
     job.drain()
     replay.play(job)
     assert records(alerts.read(), "price_batch_id", "alert") == [(1, "start"), (3, "end"), (5, "start")]
 
 
+@pytest.mark.parametrize("stretch", [1, 40])
+def test_alerts_do_not_depend_on_where_the_log_is_cut(spark, awkward_dir, stretch):
+    rows = tables.surge_log(spark, awkward_dir)
+    alerts = hotspot_changes(rows.limit(0), rows, stretch).withColumnRenamed("price_batch_id", "batch_id")
+    assert_same_rows(alerts.toArrow(), run_sql(awkward_dir, live_views.STREAM_HOTSPOT_ALERTS_SQL))
+
+
 def test_alerts_do_not_depend_on_where_the_stream_is_cut(spark, awkward_dir):
     alerts = live_views.stream_hotspot_alerts(spark, awkward_dir, batches=5)
     assert_same_rows(alerts.toArrow(), run_sql(awkward_dir, live_views.STREAM_HOTSPOT_ALERTS_SQL))
