@@ -24,6 +24,7 @@ from ridetide.sources.price_table import PriceTable
 from ridetide.sources.result_log import ResultLog
 from ridetide.sources.scratch import release_scratch
 from ridetide.sources.topics import DEFAULT_TOPIC, ArchivedTopic, FolderTopic, KafkaTopic, Source, Target
+from ridetide.streaming.job import request_stop
 from ridetide.streaming.late_events import LATE_MESSAGE, lossless_pricing_job
 from ridetide.streaming.pricing import pricing_job
 from ridetide.streaming.sinks import PREVIEW_ROWS, preview
@@ -41,7 +42,7 @@ VIEWS: dict[str, Callable[[DataFrame], DataFrame]] = {
 
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Price a stream of messages into a result log, until interrupted or terminated."""
+    """Price a stream of messages into a result log, until it is asked to stop."""
     messages, log = _source(args).stream(spark), ResultLog(spark, args.log)
     settings = {"rule": _rule(args), "preview_rows": args.preview, "strict_time": args.strict_time}
     if args.late_log:
@@ -52,10 +53,15 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.once:
         job.drain()
         return
-    stop = threading.Event()
+    signalled = threading.Event()
     for request in (signal.SIGINT, signal.SIGTERM):
-        signal.signal(request, lambda *_: stop.set())
-    job.run_until(stop, timedelta(seconds=args.every))
+        signal.signal(request, lambda *_: signalled.set())
+    job.run_until(signalled, timedelta(seconds=args.every))
+
+
+def stop(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Ask a running stream to finish its batch and stop, wherever it runs."""
+    request_stop(spark, args.checkpoint)
 
 
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -123,6 +129,9 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--preview", type=int, default=PREVIEW_ROWS, metavar="ROWS", help="rows to print per batch")
     options.add_argument("--strict-time", action="store_true", help="fail on an unreadable event time")
 
+    options = add(stop)
+    options.add_argument("--checkpoint", required=True, help="the stream's checkpoint folder")
+
     options = add(backfill, _rule_options())
     options.add_argument("--events", required=True, help="Parquet table of events")
     options.add_argument("--prices", required=True, help="folder of the price table")

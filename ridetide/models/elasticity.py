@@ -11,8 +11,8 @@ from ridetide.functions.clock import HOUR, slot_no, utc_hour
 from ridetide.rules import STANDARD_RULE, PricingRule
 from ridetide.sources.scratch import materialize
 
-_CONTROLS = ("demand_now", "supply_now", "demand_before", "supply_before")
 _OUTCOMES = ("demand", "supply")
+_CONTROLS = tuple(f"{name}_{aspect}" for name in _OUTCOMES for aspect in ("now", "curve", "before"))
 _VARIABLES = (*_CONTROLS, "price", *_OUTCOMES)
 
 # Variation below this is rounding noise.
@@ -61,6 +61,8 @@ def _observations(prices: DataFrame, ahead: int, rule: PricingRule) -> DataFrame
     for name in _OUTCOMES:
         variables[f"{name}_before"] = volume(name, -max(HOUR // rule.window, 1), -1)
         variables[f"{name}_now"] = F.log1p(f"{name}_count")
+        # Small counts carry over less than large ones. Without this term the price would be credited with that.
+        variables[f"{name}_curve"] = variables[f"{name}_now"] ** 2
         variables[name] = volume(name, 1, ahead)
     observed = numbered.where(grid.is_grid_code()).withColumns(variables)
     return observed.where(F.col("window_no") + ahead <= numbered.agg(F.max("window_no")).scalar())

@@ -4,6 +4,7 @@ import math
 from itertools import product
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,10 +15,11 @@ from ridetide.sources.scratch import materialize
 
 Point = tuple[float, float]
 
+_COORDINATES = ["pickup_lat", "pickup_lon"]
 _SOUTH_WEST = np.array([grid.SOUTH_EDGE, grid.WEST_EDGE]) / 1e6
 _NORTH_EAST = np.array([grid.NORTH_EDGE, grid.EAST_EDGE]) / 1e6
 _KM = np.array([grid.KM_PER_DEGREE_LAT, grid.KM_PER_DEGREE_LON])
-_PATCHES_PER_DEGREE = 500
+_PATCH_SIDE = 2_000
 
 
 def staging_points(events: DataFrame, count: int = 25, tolerance: float = 0.005) -> DataFrame:
@@ -86,18 +88,24 @@ def _worst_served(assigned: DataFrame, wanted: int) -> list[Point]:
 
 
 def _seed_centres(pickups: DataFrame, count: int) -> list[Point]:
-    patches = pickups.groupBy(*[F.floor(F.col(name) * _PATCHES_PER_DEGREE) for name in pickups.columns]).agg(
-        *[_mean(F.col(name)).alias(name) for name in pickups.columns], F.count("*").alias("requests")
+    patch = [grid.row_at("pickup_lat", _PATCH_SIDE).alias("row"), grid.col_at("pickup_lon", _PATCH_SIDE).alias("col")]
+    patches = pickups.groupBy(*patch).agg(
+        *[_mean(F.col(name)).alias(name) for name in _COORDINATES], F.count("*").alias("requests")
     )
-    summary = np.array(sorted(patches.select(*pickups.columns, "requests").collect())).reshape(-1, 3)
-    if len(summary) <= count:
-        return [tuple(point) for point in summary[:, :2].tolist()] or [tuple(_SOUTH_WEST.tolist())]
+    seeds = patches.groupBy().applyInPandas(lambda table: _cluster_patches(table, count), pickups.schema)
+    # Without pickups any one centre will do: it serves nobody, and so does not appear in the result.
+    return sorted(map(tuple, seeds.collect())) or [tuple(_SOUTH_WEST.tolist())]
 
-    points, weights = (summary[:, :2] - _SOUTH_WEST) * _KM, summary[:, 2]
+
+def _cluster_patches(patches: pd.DataFrame, count: int) -> pd.DataFrame:
+    patches = patches.sort_values(_COORDINATES)
+    if len(patches) <= count:
+        return patches[_COORDINATES]
+    points, weights = (patches[_COORDINATES].to_numpy() - _SOUTH_WEST) * _KM, patches["requests"].to_numpy()
     drawn = spread_seeds(points, weights, count, seed=0)
     # Starting also from an even lattice ensures that the result is never worse than that lattice.
     side = math.isqrt(count)
     lattice = (np.array(list(product(range(side), repeat=2))) + 0.5) / side * (_NORTH_EAST - _SOUTH_WEST) * _KM
     starts = [drawn, np.vstack([lattice, drawn[len(lattice) :]])]
     best = min((lloyd(points, weights, start, 1e-4) for start in starts), key=lambda clustering: clustering.cost)
-    return sorted(tuple(centre) for centre in (best.centres / _KM + _SOUTH_WEST).tolist())
+    return pd.DataFrame(best.centres / _KM + _SOUTH_WEST, columns=_COORDINATES)

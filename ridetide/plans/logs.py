@@ -10,7 +10,7 @@ from ridetide.plans.shared_sql import MULTIPLIER, PRICE_JSON
 from ridetide.schemas import LOG_OBJECT
 from ridetide.sources import tables
 from ridetide.sources.result_log import ResultLog
-from ridetide.sources.scratch import scratch_path
+from ridetide.sources.scratch import materialize, scratch_path
 from ridetide.sources.versioned_table import VersionedTable
 
 _SOUND_PARTS = r"""contents AS (
@@ -46,8 +46,9 @@ def append_log_batches(spark: SparkSession, data_dir: str, output: str | None =
     """
     rows = tables.surge_log(spark, data_dir)
     log = ResultLog(spark, output or scratch_path(spark, "log"))
-    log.append_batches(rows)
-    log.append_batches(rows.groupBy(rows.columns).count().where(F.col("count") > 1).drop("count"))
+    repeated = rows.groupBy(rows.columns).count().where(F.col("count") > 1).drop("count")
+    for delivery in (rows, materialize(repeated)):
+        log.append_batches(delivery)
     return log.read_lines().select("batch_id", "window_start", "zone_id", "line")
 
 

@@ -31,13 +31,17 @@ class Folder:
 
     def is_file(self) -> bool:
         """Whether the path turns out to name a single file."""
-        return self._fs.getFileStatus(self._hadoop_path(self.path)).isFile()
+        return self._fs.isFile(self._hadoop_path(self.path))
 
     def size(self, up_to: int) -> int:
-        """The bytes stored here. Counting stops once they reach ``up_to``."""
-        total, files = 0, self._fs.listFiles(self._hadoop_path(self.path), True)
-        while total < up_to and files.hasNext():
-            total += files.next().getLen()
+        """The bytes stored here, or in all that the path matches as a pattern. Counting stops at ``up_to``."""
+        total = 0
+        for match in self._fs.globStatus(self._hadoop_path(self.path)) or []:
+            files = self._fs.listFiles(match.getPath(), True)
+            while files.hasNext():
+                total += files.next().getLen()
+                if total >= up_to:
+                    return total
         return total
 
     def find(self, pattern: str) -> list[str]:

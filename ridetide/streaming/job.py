@@ -1,6 +1,7 @@
 """Starting, draining and stopping a checkpointed stream."""
 
 import threading
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import timedelta
@@ -21,6 +22,9 @@ IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 _STATE_STORES = "spark.sql.shuffle.partitions"
 _STORE = "spark.sql.streaming.stateStore"
 
+# A stream copies the session's settings as it starts, so two must not start at the same moment.
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -51,7 +55,7 @@ class StreamJob:
         writer = self.rows.writeStream.outputMode(self.mode).foreachBatch(self.sink)
         writer = writer.option("checkpointLocation", self.checkpoint)
         # A batch without data is what closes windows and stores the watermark when the input pauses.
-        with session_settings(spark, {IDLE_BATCHES: "true", **self.settings}):
+        with _starting, session_settings(spark, {IDLE_BATCHES: "true", **self.settings}):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def drain(self) -> None:
@@ -63,19 +67,27 @@ class StreamJob:
             query.stop()
 
     def run_until(self, stop: threading.Event, every: timedelta = timedelta(seconds=5)) -> None:
-        """Process new input at the given interval until ``stop`` is set; a sink at work may finish first."""
-        in_sink = threading.Lock()
-
-        def guarded(rows: DataFrame, batch_id: int) -> None:
-            with in_sink:
+        """Process new input at the given interval, until ``stop`` is set or someone calls ``request_stop``.
+
+        A sink that is at work may finish first.
+        """
+        requests = _stop_requests(self.rows.sparkSession, self.checkpoint)
+        answered = requests.find("*")
+        sink_idle = threading.Event()
+        sink_idle.set()
+
+        def watched(rows: DataFrame, batch_id: int) -> None:
+            sink_idle.clear()
+            try:
                 self.sink(rows, batch_id)
+            finally:
+                sink_idle.set()
 
-        query = replace(self, sink=guarded).start(processingTime=interval_text(every))
+        query = replace(self, sink=watched).start(processingTime=interval_text(every))
         try:
-            while not query.awaitTermination(1) and not stop.is_set():
-                pass
-            with in_sink:
-                pass
+            while not (query.awaitTermination(1) or stop.is_set() or requests.find("*") != answered):
+                continue
+            sink_idle.wait()
         finally:
             query.stop()
 
@@ -84,6 +96,11 @@ class StreamJob:
         return replace(self, settings={**self.settings, **settings})
 
 
+def request_stop(spark: SparkSession, checkpoint: str) -> None:
+    """Ask the job that is running on a checkpoint to stop, from any machine. Later runs are not affected."""
+    _stop_requests(spark, checkpoint).mark(uuid.uuid4().hex)
+
+
 def small_state(spark: SparkSession) -> dict[str, str]:
     """Settings for state by zone and window, which stays small at any traffic.
 
@@ -100,3 +117,7 @@ def large_state(spark: SparkSession) -> dict[str, str]:
         f"{_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
         f"{_STORE}.rocksdb.trackTotalNumberOfRows": "false",
     }
+
+
+def _stop_requests(spark: SparkSession, checkpoint: str) -> Folder:
+    return Folder(spark, f"{checkpoint}/stop_requests")

@@ -93,7 +93,7 @@ def board_job(
         return price_counts(last_per_key(totals, ["zone_id"], ["window_start"]), rule)
 
     events = decode_messages(messages, PRICING_INPUTS).select(*PRICING_INPUTS)
-    return StreamJob(events, table_sink(board, upserted), checkpoint, [board])
+    return StreamJob(events, table_sink(board, upserted, cache=False), checkpoint, [board])
 
 
 def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

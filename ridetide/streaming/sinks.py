@@ -1,7 +1,7 @@
 """Sinks that give the same outcome however often a batch is retried."""
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,13 +46,16 @@ def log_sink(log: BatchLog, preview_rows: int = 0) -> Sink:
     return append
 
 
-def table_sink(table: VersionedTable, updated: Callable[[DataFrame, int], DataFrame]) -> Sink:
-    """Write ``updated(rows, batch_id)`` to a table, unless the table has already taken that batch."""
+def table_sink(table: VersionedTable, updated: Callable[[DataFrame, int], DataFrame], cache: bool = True) -> Sink:
+    """Write ``updated(rows, batch_id)`` to a table, unless the table has already taken that batch.
+
+    Turn ``cache`` off if the update reads the batch only once.
+    """
 
     def upsert(rows: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id}"
         if label not in table.labels():
-            with cached(rows):
+            with cached(rows) if cache else nullcontext():
                 table.write(updated(rows, batch_id), label)
             table.drop_own_history(VERSIONS_KEPT)
 

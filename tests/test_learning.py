@@ -17,7 +17,9 @@ from ridetide.plans.planning import TRAINING_ENDS
 from ridetide.plans.shared_sql import ON_GRID, PRICES
 from ridetide.schemas import PRICE
 from ridetide.sources import tables
-from tests.helpers import assert_same_rows, at, event, frame, log_row, run_sql
+from tests.helpers import assert_same_rows, at, event, frame, log_row, records, run_sql
+
+ODD_EVENTS = [{}, event(None), event(at(days=-9000)), event(at(-5), zone=None), event(at(-5), zone="zone-a1")]
 
 HELD_OUT_HOURS = f"""
 WITH requests AS (SELECT * FROM ride_events WHERE event_type = 'ride_request' AND {ON_GRID}), hours AS (
@@ -50,6 +52,16 @@ def test_demand_forecast_against_last_weeks_mean(spark, data_root, scale, error_
     assert squared_error(forecast, "predicted_demand") <= error_limit * squared_error(truth, "weekly_mean")
 
 
+def test_demand_forecast_learns_each_zones_own_peak(spark):
+    peaks = {"ZONE-A1": 8, "ZONE-B2": 18}
+    events = [event(at(days=day, hours=hour), zone=zone) for day in range(-14, 0) for zone, hour in peaks.items()] * 40
+    forecast = forecast_demand(frame(spark, events + ODD_EVENTS), at(), horizon_hours=24)
+    predictions = records(forecast, "zone_id", "hour_start", "predicted_demand")
+    assert len(predictions) == 48
+    for zone, hour_start, predicted in predictions:
+        assert predicted == pytest.approx(40 * (hour_start.hour == peaks[zone]), abs=6)
+
+
 def test_demand_forecast_does_not_see_the_future(spark, sample_dir):
     events = tables.ride_events(spark, sample_dir)
     whole, past = (
@@ -69,6 +81,20 @@ def test_hotspot_forecast_ranks_held_out_windows_well(spark, data_root):
     assert scored.hotspot_probability.between(0, 1).all() and area_under_curve >= 0.72
 
 
+def test_hotspot_forecast_learns_how_long_a_rush_lasts(spark):
+    demands = {window: 6 if window % 50 < 12 else 1 for window in range(-600, 200)}
+    events = [event(at(5 * window)) for window, demand in demands.items() for _ in range(demand)]
+    forecast = forecast_hotspots(price_events(frame(spark, events + ODD_EVENTS)), at())
+    warned = [chance > 0.5 for _, chance in records(forecast, "window_start", "hotspot_probability")]
+    assert warned == [demands[window] == demands.get(window + 1) == 6 for window in range(200)]
+
+
+def test_hotspot_forecast_without_a_hotspot_to_learn_from(spark):
+    events = [event(at(5 * window)) for window in range(-9, 1)]
+    forecast = forecast_hotspots(price_events(frame(spark, events)), at())
+    assert records(forecast) == [(at(), "ZONE-A1", False, pytest.approx(0.1))]
+
+
 def test_hotspot_forecast_does_not_see_the_future(spark, sample_dir):
     events, now = tables.ride_events(spark, sample_dir), TRAINING_ENDS + timedelta(hours=13)
     whole, so_far = (
@@ -121,7 +147,8 @@ def test_a_planted_ring_is_found_and_innocent_patterns_are_not(spark):
         for zone in ("ZONE-C3", "ZONE-D4")
     ]
 
-    found = find_rings(frame(spark, events), frame(spark, prices, PRICE)).toPandas().set_index("driver_id")
+    found = find_rings(frame(spark, events * 2 + ODD_EVENTS), frame(spark, prices, PRICE)).toPandas()
+    found = found.set_index("driver_id")
     assert found.ring_id.dropna().to_dict() == {f"ring-{letter}": "ring-a" for letter in "abcd"}
     evidence = found[["silence_count", "rewarded_count", "joint_count", "ring_size"]]
     assert evidence.loc[["ring-a", "lunch-0", "loner", "passer-0-0"]].to_numpy().tolist() == [

@@ -3,22 +3,25 @@
 import json
 from datetime import date
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from ridetide.operators import board
+from ridetide.operators.joins import broadcast_if_small
 from ridetide.operators.pricing import price_events
 from ridetide.plans.dashboard import dashboard_refresh_merge
 from ridetide.plans.logs import expire_log_objects, log_retention, migrate_log_objects, serve_log_arrays
 from ridetide.plans.prices import merge_topic_into_prices, surge_backfill
 from ridetide.schemas import LOG_ROW, PRICE_VALUES, RIDE_MESSAGE
+from ridetide.session import session_settings
 from ridetide.sources import tables
 from ridetide.sources.price_table import PriceTable
 from ridetide.sources.result_log import ResultLog
-from ridetide.sources.scratch import materialize, release_scratch
+from ridetide.sources.scratch import materialize, release_scratch, scratch_path
 from ridetide.sources.versioned_table import VersionedTable
-from tests.helpers import at, event, frame, log_row, message, records, write_tables
+from tests.helpers import at, event, frame, log_row, message, physical_plan, records, write_tables
 
 
 def batches(spark, *numbers):
@@ -198,6 +201,19 @@ def test_an_existing_output_is_refused_and_left_alone(spark, tmp_path):
     assert (tmp_path / "precious.txt").read_text() == "keep"
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_path(cluster, "step")
+
+
+def test_a_lookup_table_is_broadcast_only_within_its_limit(spark):
+    rows = batches(spark, 1, 2)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plans = [physical_plan(rows.join(broadcast_if_small(rows, limit), "batch_id")) for limit in (1000, 100)]
+    assert ["BroadcastHashJoin" in plan for plan in plans] == [True, False]
+
+
 def test_scratch_tables_lie_in_the_shared_folder_until_released(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None)
     stored = Path(materialize(batches(spark, 1)).inputFiles()[0].removeprefix("file://"))

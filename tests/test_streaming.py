@@ -3,6 +3,7 @@
 import threading
 from dataclasses import replace
 from datetime import timedelta
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -21,6 +22,7 @@ from ridetide.sources.versioned_table import VersionedTable
 from ridetide.streaming.acceptances import MATCH, acceptances_job, waiting_times
 from ridetide.streaming.alerts import ALERT, alerts_job, hotspot_changes
 from ridetide.streaming.fleet import SessionTable
+from ridetide.streaming.job import request_stop
 from ridetide.streaming.late_events import LATE_MESSAGE, lossless_pricing_job
 from ridetide.streaming.pricing import board_job, closed_windows_job, deduplicated_job, pricing_job
 from ridetide.streaming.replay import Replay
@@ -125,19 +127,31 @@ def test_the_preview_prints_twenty_whole_rows(spark, log, checkpoint, capsys):
     assert log.read().count() == 25
 
 
-def test_a_live_stream_finishes_its_batch_when_asked_to_stop(spark, log, checkpoint, tmp_path):
+@pytest.mark.parametrize("from_elsewhere", [False, True])
+def test_a_live_stream_finishes_its_batch_when_asked_to_stop(spark, log, checkpoint, tmp_path, from_elsewhere):
     job = pricing_job(folder_stream(spark, tmp_path / "topic", requests_at(0)), log, checkpoint)
     stop = threading.Event()
+    ask = partial(request_stop, spark, checkpoint) if from_elsewhere else stop.set
 
     def interrupted(rows, batch_id):
-        stop.set()
+        ask()
         job.sink(rows, batch_id)
 
+    request_stop(spark, checkpoint)
     replace(job, sink=interrupted).run_until(stop, every=timedelta(seconds=1))
     assert not spark.streams.active
     assert records(log.read(), "demand_count") == [(1,)]
 
 
+def test_an_archive_in_many_files_is_resumed_as_it_grows(spark, tmp_path):
+    data_dir, output = tmp_path / "input tables", str(tmp_path / "stream output")
+    for offset in (1, 2):
+        arrival = frame(spark, [message(offset, event(at(offset)))], RIDE_MESSAGE)
+        arrival.write.mode("append").parquet(str(data_dir / "ride_messages.parquet"))
+        prices = price_streams.surge_stream_to_log(spark, str(data_dir), output)
+        assert records(prices, "demand_count") == [(offset,)]
+
+
 def test_the_side_output_holds_exactly_what_pricing_drops(spark, awkward_dir, log, checkpoint, tmp_path):
     late_log = BatchLog(spark, str(tmp_path / "late"), LATE_MESSAGE)
     messages = tables.ride_messages(spark, awkward_dir)
