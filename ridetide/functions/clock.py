@@ -34,9 +34,14 @@ def shifted(instant: ColumnOrName, span: timedelta) -> Column:
     return F.timestamp_micros(F.unix_micros(instant) + micros(span))
 
 
+def micros_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
+    """Elapsed microseconds as a double. Sums of these neither overflow nor, below 285 years, depend on order."""
+    return (F.unix_micros(later) - F.unix_micros(earlier)).cast("double")
+
+
 def seconds_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
     """Elapsed seconds, with fractions."""
-    return (F.unix_micros(later) - F.unix_micros(earlier)) / 1e6
+    return micros_between(earlier, later) / 1e6
 
 
 def floor_time(instant: ColumnOrName, span: timedelta) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridetide.functions import ColumnOrName
-from ridetide.functions.clock import utc_date
+from ridetide.functions.clock import micros_between, utc_date
 from ridetide.functions.display import hotspot_label, surge_label
 from ridetide.functions.pricing import surge_tier
 from ridetide.operators.joins import join_null_safe
@@ -147,7 +147,7 @@ def tier_display_time(log: DataFrame, until: Column, rule: PricingRule = STANDAR
     shown = linked.select(
         "zone_id",
         surge_tier(rule=rule).alias("tier"),
-        (F.unix_micros(F.coalesce("previous.written_at", until)) - F.unix_micros("written_at")).alias("micros"),
+        micros_between("written_at", F.coalesce("previous.written_at", until)).alias("micros"),
     )
     return shown.groupBy("zone_id", "tier").agg(
         F.count("*").alias("card_count"), (F.sum("micros") / 1e6).alias("shown_seconds")

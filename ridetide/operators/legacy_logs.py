@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ridetide.functions.json_text import is_one_json_value, objects_in_array, trimmed
 from ridetide.operators.log_history import is_expired
 from ridetide.operators.ordering import last_per_key, number_rows
+from ridetide.operators.wire import with_columns_once
 from ridetide.rules import LOG_LIFETIME
 from ridetide.schemas import PRICE, PRICE_FIELDS, PRICE_KEY
 
@@ -32,14 +33,8 @@ def read_records(objects: DataFrame) -> DataFrame:
     """One typed price per sound record, with its object's path and time and its ``record_no`` from 1."""
     texts = F.when(F.col("array").isNotNull(), objects_in_array("array")).otherwise(F.col("lines"))
     records = _sound_parts(objects).select("object_path", "updated_at", F.posexplode(texts).alias("place", "text"))
-    typed = records.withColumns(
-        {
-            "record_no": F.col("place").cast("long") + 1,
-            "price": F.from_json("text", PRICE, {"timeZone": "UTC"}),
-        }
-    )
-    # Behind a generator, filters on the fields cannot be pushed down and parse each record a second time.
-    return typed.select("object_path", "updated_at", "record_no", F.inline(F.array("price")))
+    typed = with_columns_once(records, {"price": F.from_json("text", PRICE, {"timeZone": "UTC"})})
+    return typed.select("object_path", "updated_at", (F.col("place").cast("long") + 1).alias("record_no"), "price.*")
 
 
 def as_typed_log(objects: DataFrame) -> DataFrame:

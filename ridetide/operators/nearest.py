@@ -34,7 +34,7 @@ def nearest_drivers(
     events: DataFrame,
     radius_m: float = 500.0,
     lookback: timedelta = timedelta(minutes=5),
-    search_rows: int = 500_000,
+    search_rows: int = 100_000,
 ) -> DataFrame:
     """Each request with the nearest driver who pinged within ``radius_m`` and at most ``lookback`` earlier.
 

@@ -7,9 +7,8 @@ import numpy as np
 _FAN_OUT = 4
 _REQUESTS_AT_ONCE = 2048
 
-# The Z-order curve has this many bits per axis, and this many steps to the search's reach.
+# Bits per axis of the Z-order curve. The search's number goes above them in the same 64-bit key.
 _CURVE_BITS = 14
-_STEPS_PER_REACH = 512
 
 # How many pings on either side of a request along the curve give it a first answer to improve on.
 _FIRST_GUESSES = 4
@@ -37,6 +36,8 @@ class PingTree:
         self._serves_from = np.where(moment >= 0, moment, lifetime)
         self._serves_until = np.where(moment < 0, moment + lifetime, -1)
 
+        # The curve's steps are quantiles, so it stays fine where pings crowd together.
+        self._steps = np.sort(place, axis=0)[:: len(place) // ((1 << _CURVE_BITS) - 1) + 1]
         positions = self._curve_position(search, place)
         self._order = order = np.argsort(positions)
         self._positions = positions[order]
@@ -88,9 +89,9 @@ class PingTree:
 
     def _curve_position(self, search: np.ndarray, place: np.ndarray) -> np.ndarray:
         """A sort key by search and then along a Z-order curve, which keeps nearby pings in the same boxes."""
-        steps = np.floor(place * (_STEPS_PER_REACH / self._reach)).astype(np.int64)
-        spaced = sum((steps & (1 << bit)) << (2 * bit) for bit in range(_CURVE_BITS))
-        return (search << (3 * _CURVE_BITS)) | spaced[:, 0] | (spaced[:, 1] << 1) | (spaced[:, 2] << 2)
+        steps = np.array([np.searchsorted(edges, axis) for edges, axis in zip(self._steps.T, place.T)])
+        x, y, z = sum((steps & (1 << bit)) << (2 * bit) for bit in range(_CURVE_BITS))
+        return (search << (3 * _CURVE_BITS)) | x | (y << 1) | (z << 2)
 
     def _curve_neighbours(self, search: np.ndarray, place: np.ndarray) -> np.ndarray:
         """For each request in turn, the pings of its own search that lie next to it on the curve."""

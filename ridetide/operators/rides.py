@@ -10,7 +10,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridetide.functions.clock import floor_time, seconds_between, shifted, slot_no, utc_date
+from ridetide.functions.clock import floor_time, micros, micros_between, shifted, slot_no, utc_date
 from ridetide.functions.pricing import is_request, surge_tier
 from ridetide.operators.joins import broadcast_if_small, join_null_safe
 from ridetide.operators.ordering import with_last_seen, with_previous
@@ -53,7 +53,7 @@ def acceptance_by_tier(
     windows = requests.groupBy(floor_time("event_time", rule.window).alias("window_start"), "zone_id").agg(
         F.sum("copies").alias("requests"),
         F.coalesce(F.sum(answered), F.lit(0)).alias("accepted"),
-        F.sum(answered * seconds_between("event_time", "accepted_at")).alias("waited"),
+        F.sum(answered * micros_between("event_time", "accepted_at")).alias("waited"),
     )
     tiers = prices.select(*PRICE_KEY, surge_tier(rule=rule).alias("tier"))
     return (
@@ -63,7 +63,7 @@ def acceptance_by_tier(
             F.sum("requests").alias("request_count"),
             F.sum("accepted").alias("accepted_count"),
             (F.sum("accepted") / F.sum("requests")).alias("acceptance_rate"),
-            F.try_divide(F.sum("waited"), F.sum("accepted")).alias("mean_wait_seconds"),
+            (F.try_divide(F.sum("waited"), F.sum("accepted")) / 1e6).alias("mean_wait_seconds"),
         )
     )
 
@@ -130,11 +130,11 @@ def driver_time(events: DataFrame) -> DataFrame:
     step = ["event_time", "event_type", "zone_id"]
     usable = timed(events).where(F.col("driver_id").isNotNull() & F.col("event_type").isin(*DRIVER_EVENT_TYPES))
     linked = with_previous(usable.select("driver_id", *step).distinct(), ["driver_id"], step, step)
-    spells = timed(linked.select("previous.*", seconds_between("previous.event_time", "event_time").alias("seconds")))
+    spells = timed(linked.select("previous.*", micros_between("previous.event_time", "event_time").alias("lasted")))
 
     def total(started_by: Sequence[str], longest: timedelta) -> Column:
-        counts = F.col("event_type").isin(*started_by) & (F.col("seconds") <= longest.total_seconds())
-        return F.sum(F.when(counts, F.col("seconds")).otherwise(0.0))
+        counts = F.col("event_type").isin(*started_by) & (F.col("lasted") <= micros(longest))
+        return F.sum(F.when(counts, F.col("lasted")).otherwise(0.0)) / 1e6
 
     totals = spells.groupBy(utc_date("event_time").alias("event_date"), "zone_id").agg(
         *[total(*activity).alias(name) for name, activity in activities.items()]

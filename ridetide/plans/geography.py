@@ -41,8 +41,8 @@ def zone_centres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ZONE_CENTRES_SQL = f"""
 WITH {GRID}
-SELECT *, {_CENTRE}, centre_lat - 0.005 AS min_lat, centre_lat + 0.005 AS max_lat,
-       centre_lon - 0.005 AS min_lon, centre_lon + 0.005 AS max_lon
+SELECT *, {_CENTRE}, round(centre_lat - 0.005, 3) AS min_lat, round(centre_lat + 0.005, 3) AS max_lat,
+       round(centre_lon - 0.005, 3) AS min_lon, round(centre_lon + 0.005, 3) AS max_lon
 FROM (SELECT DISTINCT zone_id FROM ride_events) LEFT JOIN grid USING (zone_id)
 """
 

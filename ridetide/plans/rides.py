@@ -88,7 +88,8 @@ SELECT event_time::DATE AS event_date, zone_id,
        sum(if(kind IN ('driver_available', 'ride_completed') AND lasted <= 300, lasted, 0)) AS waiting_seconds,
        sum(if(kind = 'ride_accepted' AND lasted <= 10800, lasted, 0)) AS fetching_seconds,
        sum(if(kind = 'ride_started' AND lasted <= 10800, lasted, 0)) AS carrying_seconds,
-       1 - waiting_seconds / nullif(waiting_seconds + fetching_seconds + carrying_seconds, 0) AS busy_share
+       (fetching_seconds + carrying_seconds) / nullif(fetching_seconds + carrying_seconds + waiting_seconds, 0)
+           AS busy_share
 FROM spells WHERE lasted IS NOT NULL GROUP BY 1, 2
 """
 

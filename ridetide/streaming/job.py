@@ -22,6 +22,13 @@ IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 _STATE_STORES = "spark.sql.shuffle.partitions"
 _STORE = "spark.sql.streaming.stateStore"
 
+# On a plain disk the default manager starts several shell processes for each file that it commits.
+_ON_DISK = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
+}
+
 # A stream copies the session's settings as it starts, so two must not start at the same moment.
 _starting = threading.Lock()
 
@@ -48,14 +55,16 @@ class StreamJob:
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start the stream, with the arguments of ``DataStreamWriter.trigger`` if any."""
         spark = self.rows.sparkSession
+        checkpoint = Folder(spark, self.checkpoint)
         # A new checkpoint numbers its batches from 0 again, and a used output would take them for retries.
-        if not Folder(spark, self.checkpoint).find("offsets") and not all(each.is_new() for each in self.outputs):
+        if not checkpoint.find("offsets") and not all(each.is_new() for each in self.outputs):
             raise ValueError(f"The output was written under another checkpoint than {self.checkpoint}.")
 
         writer = self.rows.writeStream.outputMode(self.mode).foreachBatch(self.sink)
         writer = writer.option("checkpointLocation", self.checkpoint)
         # A batch without data is what closes windows and stores the watermark when the input pauses.
-        with _starting, session_settings(spark, {IDLE_BATCHES: "true", **self.settings}):
+        defaults = {IDLE_BATCHES: "true", **(_ON_DISK if checkpoint.path.startswith("file:") else {})}
+        with _starting, session_settings(spark, {**defaults, **self.settings}):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def drain(self) -> None:

@@ -41,7 +41,10 @@ def pricing_job(
     preview_rows: int = 0,
     strict_time: bool = False,
 ) -> StreamJob:
-    """The main job: each batch appends the new totals and price of every window that it touched."""
+    """The main job: each batch appends the new totals and price of every window that it touched.
+
+    Messages are read by the declared ten-field schema, pruned to the three fields that a price depends on.
+    """
     updates = price_updates(decode_messages(messages, PRICING_INPUTS, strict_time), rule)
     return StreamJob(updates, log_sink(log, preview_rows), checkpoint, [log], small_state(messages.sparkSession))
 

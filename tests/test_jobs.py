@@ -4,6 +4,8 @@ Jobs without a statement have tests of their own; here they only have to cope wi
 """
 
 import inspect
+import re
+from pathlib import Path
 
 import pytest
 
@@ -28,3 +30,9 @@ def test_job(spark, request, tables, name):
     assert rows.num_rows > 0 or tables == "empty_dir"
     if STATEMENTS[name]:
         assert_same_rows(rows, run_sql(data_dir, STATEMENTS[name]))
+
+
+def test_the_catalogue_describes_every_job():
+    catalogue = (Path(__file__).parent.parent / "docs" / "jobs.md").read_text()
+    listed = dict(re.findall(r"^\| `(\w+)` \| (.*) \|$", catalogue, re.MULTILINE))
+    assert listed == {name: job.__doc__.splitlines()[0] for name, job in JOBS.items()}
