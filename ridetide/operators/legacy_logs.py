@@ -1,7 +1,8 @@
 """Older price logs, stored as whole text objects.
 
 A body is JSON lines or one JSON array, and either may follow a leftover ``[]`` from when the log was empty.
-Each body is taken apart inside its own row, so reading needs no shuffle and keeps the stored order.
+A body is taken apart inside its own row, without a shuffle, unless it is so long that its lines are better
+dealt out to many tasks.
 """
 
 from datetime import timedelta
@@ -9,30 +10,41 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridetide.functions.json_text import is_one_json_value, objects_in_array, trimmed
+from ridetide.functions.json_text import WHITE_SPACE, is_one_json_value, objects_in_array, trimmed
 from ridetide.operators.log_history import is_expired
 from ridetide.operators.ordering import last_per_key, number_rows
 from ridetide.operators.wire import with_columns_once
 from ridetide.rules import LOG_LIFETIME
 from ridetide.schemas import PRICE, PRICE_FIELDS, PRICE_KEY
+from ridetide.session import shuffle_partitions
 
 TYPED_LOG_ORIGIN = "surge_log"
 
+LONG_BODY_BYTES = 4 << 20
+
 
 def as_json_arrays(objects: DataFrame) -> DataFrame:
     """Each object as the valid JSON array that a dashboard fetches. Sound text is passed on unchanged."""
-    lines_as_array = F.concat(F.lit("["), F.array_join("lines", ","), F.lit("]"))
-    return _sound_parts(objects).select(
+    short, long = _sound_pieces(objects)
+    is_array = F.col("is_array")
+    array = F.coalesce(F.get("pieces", 0), F.lit("[]"))
+    joined_lines = F.concat(F.lit("["), F.array_join("pieces", ","), F.lit("]"))
+    count = F.when(is_array, F.json_array_length(array)).otherwise(F.array_size("pieces"))
+    return short.union(long).select(
         "object_path",
-        F.coalesce(F.json_array_length("array"), F.array_size("lines")).cast("long").alias("record_count"),
-        F.coalesce("array", lines_as_array).alias("json_array"),
+        count.cast("long").alias("record_count"),
+        F.when(is_array, array).otherwise(joined_lines).alias("json_array"),
     )
 
 
 def read_records(objects: DataFrame) -> DataFrame:
     """One typed price per sound record, with its object's path and time and its ``record_no`` from 1."""
-    texts = F.when(F.col("array").isNotNull(), objects_in_array("array")).otherwise(F.col("lines"))
-    records = _sound_parts(objects).select("object_path", "updated_at", F.posexplode(texts).alias("place", "text"))
+    texts = F.when(F.col("is_array"), objects_in_array(F.get("pieces", 0))).otherwise(F.col("pieces"))
+    short, long = (
+        part.select("object_path", "updated_at", F.posexplode(texts).alias("place", "text"))
+        for part in _sound_pieces(objects)
+    )
+    records = short.union(_dealt_out(long))
     typed = with_columns_once(records, {"price": F.from_json("text", PRICE, {"timeZone": "UTC"})})
     return typed.select("object_path", "updated_at", (F.col("place").cast("long") + 1).alias("record_no"), "price.*")
 
@@ -45,12 +57,7 @@ def as_typed_log(objects: DataFrame) -> DataFrame:
 
 def with_expiry(objects: DataFrame, as_of: Column, lifetime: timedelta = LOG_LIFETIME) -> DataFrame:
     """Add each object's ``body_bytes`` and whether it has ``expired``, going by its last write alone."""
-    return objects.withColumns(
-        {
-            "body_bytes": F.coalesce(F.octet_length("body"), F.lit(0)).cast("long"),
-            "expired": is_expired("updated_at", as_of, lifetime),
-        }
-    )
+    return objects.withColumns({"body_bytes": _body_bytes(), "expired": is_expired("updated_at", as_of, lifetime)})
 
 
 def merged_history(objects: DataFrame, log: DataFrame) -> DataFrame:
@@ -67,21 +74,34 @@ def merged_history(objects: DataFrame, log: DataFrame) -> DataFrame:
     return winners.select(*PRICE_FIELDS, "origin")
 
 
-def _sound_parts(objects: DataFrame) -> DataFrame:
-    """Add ``array``, the body if it is one valid array, and ``lines``, its valid object lines otherwise."""
-    content = F.col("content")
-    cleaned = objects.withColumn("content", trimmed(F.coalesce("body", F.lit(""))))
-    cleaned = cleaned.withColumn(
-        "content", F.when(content.startswith("[]"), trimmed(F.substr(content, F.lit(3)))).otherwise(content)
-    )
-    lines = F.filter(
-        F.transform(F.split(content, "\n"), lambda line: trimmed(line)),
-        lambda line: line.startswith("{") & is_one_json_value(line),
-    )
-    is_array = content.startswith("[")
-    return cleaned.withColumns(
-        {
-            "array": F.when(is_array & is_one_json_value(content), content),
-            "lines": F.when(is_array, F.array()).otherwise(lines),
-        }
+def _sound_pieces(objects: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The short and the long objects, with their valid ``pieces``: the body if it ``is_array``, else its lines."""
+    content, is_array = F.col("content"), F.col("is_array")
+    # Trimming the far end too would take eight times the body's size in memory; its pieces are trimmed instead.
+    after_leftover = F.ltrim(F.substr(content, F.lit(3)), F.lit(WHITE_SPACE))
+    cut = (
+        objects.withColumn("content", F.ltrim(F.coalesce("body", F.lit("")), F.lit(WHITE_SPACE)))
+        .withColumn("content", F.when(content.startswith("[]"), after_leftover).otherwise(content))
+        .withColumn("is_array", content.startswith("["))
+        .withColumn("pieces", F.when(is_array, F.array(content)).otherwise(F.split(content, "\n")))
     )
+
+    def is_sound(piece: Column) -> Column:
+        return (is_array | piece.startswith("{")) & is_one_json_value(piece)
+
+    identity, is_long = ["object_path", "updated_at", "is_array"], _body_bytes() > LONG_BODY_BYTES
+    checked_in_row = F.filter(F.transform("pieces", lambda piece: trimmed(piece)), is_sound)
+    short = cut.where(~is_long).select(*identity, checked_in_row.alias("pieces"))
+
+    pieces = _dealt_out(cut.where(is_long).select(*identity, F.posexplode("pieces").alias("place", "piece")))
+    in_order = F.sort_array(F.collect_list(F.when(is_sound(F.col("piece")), F.struct("place", "piece"))))
+    long = pieces.withColumn("piece", trimmed("piece")).groupBy(*identity).agg(in_order["piece"].alias("pieces"))
+    return short, long
+
+
+def _body_bytes() -> Column:
+    return F.coalesce(F.octet_length("body"), F.lit(0)).cast("long")
+
+
+def _dealt_out(pieces: DataFrame) -> DataFrame:
+    return pieces.repartition(shuffle_partitions(pieces.sparkSession), "object_path", "place")

@@ -57,7 +57,7 @@ APPEND_LOG_BATCHES_SQL = f"SELECT DISTINCT batch_id, window_start, zone_id, {PRI
 
 def export_log_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed log as one JSON array per batch, in log order."""
-    return log_history.batch_arrays(tables.surge_log(spark, data_dir))
+    return log_history.batch_arrays(tables.surge_log(spark, data_dir, spread=True))
 
 
 EXPORT_LOG_BATCHES_SQL = f"""

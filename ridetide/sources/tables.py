@@ -30,9 +30,9 @@ def ride_message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_if_small(ArchivedTopic(path).stream(spark), path)
 
 
-def surge_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def surge_log(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
     """Every version of every price that a pricing stream emitted."""
-    return read(spark, f"{data_dir}/surge_log.parquet", schemas.LOG_ROW)
+    return read(spark, f"{data_dir}/surge_log.parquet", schemas.LOG_ROW, spread)
 
 
 def log_objects(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:

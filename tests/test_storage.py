@@ -8,7 +8,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from ridetide.operators import board
+from ridetide.operators import board, legacy_logs
 from ridetide.operators.joins import broadcast_if_small
 from ridetide.operators.pricing import price_events
 from ridetide.plans.dashboard import dashboard_refresh_merge
@@ -194,6 +194,14 @@ def test_served_arrays_are_valid_and_serve_unchanged(spark, awkward_dir, tmp_pat
     assert records(serve_log_arrays(spark, write_tables(tmp_path, log_objects=again))) == served
 
 
+@pytest.mark.parametrize("reader", [legacy_logs.as_json_arrays, legacy_logs.read_records])
+def test_dealing_out_long_bodies_changes_nothing(spark, awkward_dir, monkeypatch, reader):
+    objects = tables.log_objects(spark, awkward_dir)
+    in_row = records(reader(objects))
+    monkeypatch.setattr(legacy_logs, "LONG_BODY_BYTES", 2)
+    assert records(reader(objects)) == in_row
+
+
 def test_an_existing_output_is_refused_and_left_alone(spark, tmp_path):
     (tmp_path / "precious.txt").write_text("keep")
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
