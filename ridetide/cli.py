@@ -70,7 +70,7 @@ def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def merge(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Add a table of messages to a price table; the same messages are never added twice."""
+    """Add a table of messages to a price table; running it again adds nothing."""
     PriceTable(spark, args.prices).merge_messages(tables.read(spark, args.messages, RIDE_MESSAGE), _rule(args))
 
 

@@ -57,7 +57,7 @@ class Folder:
     def read(self, names: list[str], schema: StructType, form: str = "parquet") -> DataFrame:
         """The rows stored in the named subfolders; no names give no rows."""
         if not names:
-            return self._spark.range(0).select(*[F.lit(None).cast(each.dataType).alias(each.name) for each in schema])
+            return no_rows(self._spark, schema)
         reader = self._spark.read.format(form).schema(schema).option("basePath", self.path)
         return reader.load([self / name for name in names]).select(schema.names)
 
@@ -80,6 +80,11 @@ def marked_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.mode("errorifexists").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table. Unlike one from ``createDataFrame``, reading it starts no Python workers."""
+    return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
+
+
 def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
     """Deal rows that were read from ``path`` out to the cores, if the scan is too small to use them all."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

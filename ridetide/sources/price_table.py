@@ -46,7 +46,8 @@ class PriceTable:
         """Add the messages' counts and price the affected windows afresh. Returns the increment's name.
 
         Only the dates that the messages fall on are read and written. The name is a fingerprint of the
-        messages' positions in the topic, so merging the same messages again does nothing.
+        messages' positions in the topic, so merging the same increment again does nothing. Different
+        increments must not share messages.
         """
         size, digest = messages.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64(*MESSAGE_KEY, "arrived_at")))).first()
         increment = f"merge-{size}-{digest}"

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ridetide import schemas
-from ridetide.sources.files import spread_if_small
+from ridetide.sources.files import Folder, no_rows, spread_if_small
 from ridetide.sources.topics import ArchivedTopic
 
 
@@ -41,7 +41,9 @@ def log_objects(spark: SparkSession, data_dir: str, spread: bool = False) -> Dat
 
 
 def log_files(spark: SparkSession, path: str) -> DataFrame:
-    """Older logs where they lie, one file or a folder of them, with the columns of ``log_objects``."""
+    """Older logs where they lie, one file or a folder of them, as ``log_objects``. A missing log has none."""
+    if not Folder(spark, path).size(up_to=1):
+        return no_rows(spark, schemas.LOG_OBJECT)
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
     return files.select("path", "modificationTime", files["content"].cast("string")).toDF(*schemas.LOG_OBJECT.names)
 

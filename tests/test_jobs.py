@@ -5,6 +5,7 @@ Jobs without a statement have tests of their own; here they only have to cope wi
 
 import inspect
 import re
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -18,18 +19,32 @@ STATEMENTS = {name: getattr(inspect.getmodule(job), f"{name.upper()}_SQL", None)
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+@pytest.fixture(scope="module")
+def outcomes(request, spark):
+    """The selected cases, started a few at a time: on small tables a single job leaves most cores idle."""
+
+    def run(name: str, data_dir: str):
+        result = JOBS[name](spark, data_dir)
+        return result, result.toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.originalname == "test_job"]
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            (case["tables"], case["name"]): pool.submit(run, case["name"], request.getfixturevalue(case["tables"]))
+            for case in cases
+        }
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", JOBS)
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
-def test_job(spark, request, tables, name):
-    data_dir = request.getfixturevalue(tables)
-    result = JOBS[name](spark, data_dir)
+def test_job(request, outcomes, tables, name):
+    result, rows = outcomes[tables, name].result()
     plan = physical_plan(result)
     assert not [step for step in UNSCALABLE_STEPS if step in plan]
-
-    rows = result.toArrow()
     assert rows.num_rows > 0 or tables == "empty_dir"
     if STATEMENTS[name]:
-        assert_same_rows(rows, run_sql(data_dir, STATEMENTS[name]))
+        assert_same_rows(rows, run_sql(request.getfixturevalue(tables), STATEMENTS[name]))
 
 
 def test_the_catalogue_describes_every_job():

@@ -57,6 +57,18 @@ def test_a_single_key_is_spread_over_the_tasks(rows):
     assert largest_task_share(with_last_seen(one_key, ["key"], ["id"], {"seen": F.col("major")})) < 0.3
 
 
+def test_results_are_the_same_after_shuffle_output_is_lost(spark, rows):
+    results = [
+        with_previous(rows, ["key"], ["id"], ["id"]),
+        with_last_seen(rows, ["key"], ["id"], {"seen": F.col("major")}),
+        number_rows(rows, ["major"], "row_no"),
+    ]
+    before = [Counter(result.collect()) for result in results]
+    shuffle_output = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
+    shuffle_output.removeOutputsOnHost(spark.conf.get("spark.driver.host"))
+    assert [Counter(result.collect()) for result in results] == before
+
+
 def test_number_rows_is_row_number_across_partitions(spark, rows):
     copies, order = rows.drop("id"), [F.desc_nulls_last("key"), F.col("major")]
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):

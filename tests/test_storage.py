@@ -46,6 +46,7 @@ def test_a_missing_log_is_empty_and_an_empty_delivery_leaves_it_missing(spark, l
     log.clear()
     assert log.read().dtypes == batches(spark).dtypes
     assert log.read().isEmpty() and not (tmp_path / "log").exists()
+    assert legacy_logs.read_records(tables.log_files(spark, str(tmp_path / "log"))).isEmpty()
 
 
 def test_a_batch_delivered_again_is_stored_once(spark, log, tmp_path):
