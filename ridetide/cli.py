@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridetide.operators import board
 from ridetide.operators.legacy_logs import as_typed_log
-from ridetide.operators.log_history import log_pages
+from ridetide.operators.log_history import compacted, log_pages
 from ridetide.operators.pricing import price_events
 from ridetide.operators.wire import encode_events
 from ridetide.plans import all_jobs
@@ -38,6 +38,7 @@ VIEWS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "table": board.table_by_zone,
     "table-by-surge": board.table_by_surge,
     "json-pages": log_pages,
+    "compacted": compacted,
 }
 
 

@@ -61,8 +61,7 @@ def staging_points(events: DataFrame, count: int = 25, tolerance: float = 0.005)
     )
 
 
-def _squared_km(one, other):
-    """Planar squared distance between two pairs of numbers or of columns."""
+def _squared_km(one: Point | tuple[Column, Column], other: Point) -> float | Column:
     north = (one[0] - other[0]) * grid.KM_PER_DEGREE_LAT
     east = (one[1] - other[1]) * grid.KM_PER_DEGREE_LON
     return north * north + east * east

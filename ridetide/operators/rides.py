@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridetide.functions.clock import floor_time, micros, micros_between, shifted, slot_no, utc_date
-from ridetide.functions.pricing import is_request, surge_tier
+from ridetide.functions.pricing import demand_count, is_request, surge_tier
 from ridetide.operators.joins import broadcast_if_small, join_null_safe
 from ridetide.operators.ordering import with_last_seen, with_previous
 from ridetide.operators.pricing import timed
@@ -41,17 +41,16 @@ def acceptance_by_tier(
 ) -> DataFrame:
     """By zone and price tier: how many requests their rider's next acceptance answered, and how fast."""
     usable = timed(events).where(F.col("rider_id").isNotNull() & F.col("event_type").isin(REQUEST, ACCEPTED))
-    moments = usable.groupBy("rider_id", "event_time", is_request().alias("asks"), "zone_id").agg(
-        F.count("*").alias("copies")
-    )
+    moments = usable.groupBy("rider_id", "event_time", "zone_id").agg(F.count("*").alias("events"), demand_count())
+    accepted_now = F.when(F.col("events") > F.col("demand_count"), F.col("event_time"))
     # Going backwards in time, an acceptance comes before the requests of the same instant.
-    backwards = [-F.unix_micros("event_time"), "asks", "zone_id"]
-    acceptance = {"accepted_at": F.when(~F.col("asks"), F.col("event_time"))}
-    requests = with_last_seen(moments, ["rider_id"], backwards, acceptance).where("asks")
+    backwards = [-F.unix_micros("event_time"), accepted_now.isNull(), "zone_id"]
+    linked = with_last_seen(moments, ["rider_id"], backwards, {"accepted_next": accepted_now})
+    requests = linked.where("demand_count > 0").withColumn("accepted_at", F.coalesce(accepted_now, "accepted_next"))
 
-    answered = F.when(F.col("accepted_at") <= shifted("event_time", within), F.col("copies"))
+    answered = F.when(F.col("accepted_at") <= shifted("event_time", within), F.col("demand_count"))
     windows = requests.groupBy(floor_time("event_time", rule.window).alias("window_start"), "zone_id").agg(
-        F.sum("copies").alias("requests"),
+        F.sum("demand_count").alias("requests"),
         F.coalesce(F.sum(answered), F.lit(0)).alias("accepted"),
         F.sum(answered * micros_between("event_time", "accepted_at")).alias("waited"),
     )

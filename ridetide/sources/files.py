@@ -85,9 +85,9 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
 
 
-def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
-    """Deal rows that were read from ``path`` out to the cores, if the scan is too small to use them all."""
+def spread_if_small(rows: DataFrame, *paths: str) -> DataFrame:
+    """Deal rows out to the cores if each of the paths that they are read from is too small to use them all."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = Folder(rows.sparkSession, path).size(up_to=cores * _SMALLEST_SPLIT)
+    size = max((Folder(rows.sparkSession, path).size(up_to=cores * _SMALLEST_SPLIT) for path in paths), default=0)
     tasks = min(size // _BYTES_WORTH_A_TASK, cores)
     return rows.repartition(tasks) if tasks > size // _SMALLEST_SPLIT + 1 else rows

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ridetide.schemas import RIDE_MESSAGE
 from ridetide.sources.files import Folder
 
+KAFKA_FORMAT = "kafka"
 DEFAULT_TOPIC = "topic1"
 
 
@@ -40,13 +41,13 @@ class KafkaTopic:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The topic's messages as a stream, read by all cores however few partitions the topic has."""
-        reader = spark.readStream.format("kafka").option("minPartitions", spark.sparkContext.defaultParallelism)
+        reader = spark.readStream.format(KAFKA_FORMAT).option("minPartitions", spark.sparkContext.defaultParallelism)
         return from_kafka_records(reader.options(**self.read_options()).load())
 
     def publish(self, messages: DataFrame) -> None:
         """Send each ``payload`` as an unkeyed UTF-8 message, straight from the executors."""
         values = messages.select(F.col("payload").alias("value"))
-        values.write.format("kafka").options(**self.write_options()).save()
+        values.write.format(KAFKA_FORMAT).options(**self.write_options()).mode("append").save()
 
 
 @dataclass(frozen=True)

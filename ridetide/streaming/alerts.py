@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ridetide.functions import floor_div
+from ridetide.operators.joins import join_null_safe
 from ridetide.operators.ordering import last_per_key
 from ridetide.schemas import LOG_ROW
 from ridetide.sources.batch_log import BatchLog
@@ -47,20 +48,29 @@ def alerts_job(log_rows: DataFrame, alerts: BatchLog, checkpoint: str) -> Stream
 def hotspot_changes(known: DataFrame, rows: DataFrame, stretch: int = STRETCH_BATCHES) -> DataFrame:
     """The rows that change their zone's hotspot state, given each zone's ``known`` newest row so far.
 
-    Each ``stretch`` of batch numbers is first thinned on its own, to the rows that open a window or differ
-    from the one before. No other row can raise an alert, whatever came earlier, so only those few meet by zone.
+    Rows are put in order only within each ``stretch`` of batch numbers. Just one summary of each run of versions
+    of a window then meets the zone's others, to find which runs count and what state each starts from.
     """
     redelivered = F.col("batch_id") < known.agg(F.max("batch_id")).scalar()
     fresh = rows.where(~redelivered.eqNullSafe(True)).distinct().withColumn("stretch", floor_div("batch_id", stretch))
     in_stretch = Window.partitionBy("zone_id", "stretch").orderBy("batch_id", "window_start")
-    shown = F.struct("window_start", "is_hotspot")
-    compared = _without_old_windows(fresh, in_stretch).withColumn("before", F.lag(shown).over(in_stretch))
-    turns = compared.where(~shown.eqNullSafe(F.col("before"))).select(known.columns)
-
-    both = known.withColumn("is_new", F.lit(False)).union(turns.withColumn("is_new", F.lit(True)))
-    in_zone = Window.partitionBy("zone_id").orderBy("is_new", "batch_id", "window_start")
-    states = _without_old_windows(both, in_zone).withColumn("was_hotspot", F.lag("is_hotspot", 1, False).over(in_zone))
-    return states.where(F.col("is_new") & (F.col("is_hotspot") != F.col("was_hotspot"))).select(
+    versions = _without_old_windows(fresh, in_stretch)
+
+    run = ["zone_id", "stretch", "window_start"]
+    runs = versions.groupBy(*run).agg(
+        *[F.min_by(name, "batch_id").alias(name) for name in ("batch_id", "surge_multiplier", "is_hotspot")],
+        F.max_by("is_hotspot", "batch_id").alias("ends_hot"),
+    )
+    both = runs.unionByName(known.withColumn("ends_hot", F.col("is_hotspot")), allowMissingColumns=True)
+    in_zone = Window.partitionBy("zone_id").orderBy(F.asc_nulls_first("stretch"), "window_start")
+    chained = _without_old_windows(both, in_zone).withColumn("was_hot", F.lag("ends_hot", 1, False).over(in_zone))
+    counted = chained.where(F.col("stretch").isNotNull())
+
+    changes = F.col("is_hotspot") != F.col("was_hot")
+    same_run = F.lag("window_start").over(in_stretch) == F.col("window_start")
+    flips = versions.withColumn("was_hot", F.when(same_run, F.lag("is_hotspot").over(in_stretch))).where(changes)
+    alerts = counted.where(changes).select(flips.columns).union(join_null_safe(flips, counted.select(*run), run))
+    return alerts.select(
         "zone_id",
         F.col("batch_id").alias("price_batch_id"),
         "window_start",

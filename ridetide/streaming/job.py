@@ -100,10 +100,6 @@ class StreamJob:
         finally:
             query.stop()
 
-    def with_settings(self, settings: Mapping[str, str]) -> "StreamJob":
-        """The same job with further SQL settings."""
-        return replace(self, settings={**self.settings, **settings})
-
 
 def request_stop(spark: SparkSession, checkpoint: str) -> None:
     """Ask the job that is running on a checkpoint to stop, from any machine. Later runs are not affected."""

@@ -12,12 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridetide.functions import floor_div
-from ridetide.sources.files import Folder
+from ridetide.sources.files import Folder, spread_if_small
 from ridetide.sources.scratch import temporary_path
 from ridetide.streaming.job import IDLE_BATCHES, StreamJob
 
 # A table in time order leaves each delivery in few files. Small row groups let many tasks share one.
-_SPLIT_BYTES = str(256 << 10)
+_ROW_GROUP_BYTES = 1 << 20
 
 
 class Replay:
@@ -30,12 +30,13 @@ class Replay:
         spark = rows.sparkSession
         self._folder = Folder(spark, path)
         writer = rows.withColumn("delivery", delivery_no.cast("long")).write.partitionBy("delivery")
-        writer.option("parquet.block.size", _SPLIT_BYTES).parquet(self._folder / "staged")
-        self._waiting = sorted(int(name.split("=")[1]) for name in self._folder.find("staged/delivery=*"))
+        writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(self._folder / "staged")
+        staged = self._folder.find("staged/delivery=*")
+        self._waiting = sorted(int(name.split("=")[1]) for name in staged)
 
         Folder(spark, self._folder / "inbox").create()
         reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true")
-        self.stream: DataFrame = reader.parquet(self._folder / "inbox")
+        self.stream = spread_if_small(reader.parquet(self._folder / "inbox"), *[self._folder / name for name in staged])
 
     def play(self, job: StreamJob) -> None:
         """Run a job on ``stream`` with exactly one batch for each remaining delivery, in order."""
@@ -46,7 +47,7 @@ class Replay:
             self._deliver_next()
 
         self._deliver_next()
-        query = replace(_in_small_splits(job), sink=paced).with_settings({IDLE_BATCHES: "false"}).start()
+        query = replace(job, sink=paced, settings={**job.settings, IDLE_BATCHES: "false"}).start()
         try:
             query.processAllAvailable()
         finally:
@@ -56,7 +57,7 @@ class Replay:
         """Start a job on ``stream``, give it one delivery as one batch, and stop it once it is idle."""
         if delivery_no in self._waiting:
             self._deliver(delivery_no)
-        _in_small_splits(job).drain()
+        job.drain()
 
     def _deliver_next(self) -> None:
         if self._waiting:
@@ -78,7 +79,3 @@ def equal_stretches(rows: DataFrame, position: Column, count: int) -> Column:
     """A delivery number that cuts the range of an integer position into ``count`` equal stretches."""
     first, last = rows.agg(F.min(position), F.max(position)).first()
     return position if first is None else floor_div(position - first, (last - first) // count + 1)
-
-
-def _in_small_splits(job: StreamJob) -> StreamJob:
-    return job.with_settings({"spark.sql.files.openCostInBytes": _SPLIT_BYTES})

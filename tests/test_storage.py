@@ -17,6 +17,7 @@ from ridetide.plans.prices import merge_topic_into_prices, surge_backfill
 from ridetide.schemas import LOG_ROW, PRICE_VALUES, RIDE_MESSAGE
 from ridetide.session import session_settings
 from ridetide.sources import tables
+from ridetide.sources.files import spread_if_small
 from ridetide.sources.price_table import PriceTable
 from ridetide.sources.result_log import ResultLog
 from ridetide.sources.scratch import materialize, release_scratch, scratch_path
@@ -210,6 +211,15 @@ def test_an_existing_output_is_refused_and_left_alone(spark, tmp_path):
     assert (tmp_path / "precious.txt").read_text() == "keep"
 
 
+def test_only_small_inputs_are_spread(spark, tmp_path):
+    rows = spark.range(10)
+    for name, size in [("small", 1 << 20), ("large", spark.sparkContext.defaultParallelism << 22)]:
+        with (tmp_path / name).open("wb") as file:
+            file.truncate(size)
+    assert "Exchange" in physical_plan(spread_if_small(rows, str(tmp_path / "small")))
+    assert spread_if_small(rows, str(tmp_path / "small"), str(tmp_path / "large")) is rows
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -1,4 +1,4 @@
-"""Encoding, decoding and the topics that carry messages. The broken payloads are made up for the tests."""
+"""Encoding, decoding and validating messages. The broken payloads are made up for the tests."""
 
 import json
 from collections import Counter
@@ -12,7 +12,6 @@ from ridetide.operators.wire import decode_messages, encode_events
 from ridetide.plans.messages import publish_ride_events, quarantine_messages, strict_time_gate
 from ridetide.schemas import EVENT_FIELDS, MESSAGE_KEY, PRICING_INPUTS, RIDE_MESSAGE
 from ridetide.sources import tables
-from ridetide.sources.topics import KafkaTopic, from_kafka_records
 from tests.helpers import at, event, frame, message, physical_plan, records, write_tables
 
 
@@ -98,17 +97,3 @@ def test_a_refused_load_writes_nothing(spark, tmp_path):
     verdicts = strict_time_gate(spark, write_tables(tmp_path, ride_messages=messages), str(tmp_path / "out"))
     assert records(verdicts) == [(at(0), 2, 1, "soon", False), (at(60), 2, 0, None, True)]
     assert records(spark.read.parquet(str(tmp_path / "out")), "msg_offset", "event_time") == [(60, at(60)), (61, None)]
-
-
-def test_kafka_options():
-    topic = KafkaTopic("broker.invalid:9092", "rides", {"kafka.security.protocol": "SSL"})
-    shared = {"kafka.bootstrap.servers": "broker.invalid:9092", "kafka.security.protocol": "SSL"}
-    assert topic.read_options() == {**shared, "subscribe": "rides", "startingOffsets": "earliest"}
-    assert topic.write_options() == {**shared, "topic": "rides", "kafka.acks": "all", "kafka.retries": "3"}
-
-
-def test_kafka_records_become_messages(spark):
-    schema = "key binary, value binary, partition int, offset long, timestamp timestamp"
-    messages = from_kafka_records(spark.createDataFrame([(None, '{"zone_id": "é"}'.encode(), 2, 9, at())], schema))
-    assert messages.schema == RIDE_MESSAGE
-    assert records(messages) == [(2, 9, at(), '{"zone_id": "é"}')]
