@@ -31,6 +31,7 @@ def price_elasticities(
     demand. This one holds the hour of day and the zone's demand and supply, in the window and in the hour
     before, fixed. What is left to vary the price is the floor and the cap of the rule itself. The figures are
     observational; each comes with a standard error, and is null where the price hardly varies on its own.
+    Where a zone's own figure is too uncertain, the ``city_`` columns, pooled over all zones, are the better guess.
     """
     ahead = max(horizon // rule.window, 1)
     sums = _within_hour_products(_observations(prices, ahead, rule))
@@ -46,7 +47,14 @@ def price_elasticities(
         # The horizons of neighbouring windows overlap, so only one in ``ahead`` counts as independent.
         error = F.sqrt(ahead * unexplained / (freedom * variation))
         estimates += [slope.alias(f"{outcome}_elasticity"), error.alias(f"{outcome}_std_error")]
-    return sums.select("zone_id", "window_count", "mean_multiplier", *estimates)
+    zones = materialize(sums.select("zone_id", "window_count", "mean_multiplier", *estimates))
+    return zones.withColumns({f"city_{outcome}_elasticity": _pooled(zones, outcome) for outcome in _OUTCOMES})
+
+
+def _pooled(zones: DataFrame, outcome: str) -> Column:
+    """The mean of the zones' estimates, each weighted by its precision."""
+    weight = F.try_divide(F.lit(1.0), F.col(f"{outcome}_std_error") ** 2)
+    return zones.agg(F.sum(weight * F.col(f"{outcome}_elasticity")) / F.sum(weight)).scalar()
 
 
 def _observations(prices: DataFrame, ahead: int, rule: PricingRule) -> DataFrame:

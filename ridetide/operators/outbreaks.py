@@ -23,6 +23,8 @@ def hotspot_outbreaks(
 
     Hotspots touch when their rows, columns and windows each differ by at most one.
     """
+    if block_length < 3:
+        raise ValueError("block_length must be at least 3, so that no node appears in more than two blocks")
     node = slot_no("window_start", rule.window) * grid.CELLS + grid.cell_no()
     hotspots = prices.where(F.col("is_hotspot") & grid.is_grid_code()).select(node.alias("node"))
     members = _components(_touching(materialize(hotspots)), block_length)

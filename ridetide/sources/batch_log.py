@@ -9,11 +9,11 @@ import math
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from ridetide.sources.files import Folder, marked_writer
+from ridetide.sources.files import Folder
 
 _CLEARED = "_cleared_through"
 
@@ -80,10 +80,10 @@ class BatchLog:
         return [attempt for name in wanted for attempt in self._folder.finished(f"{name}/*")[:1]]
 
     def _store(self, rows: DataFrame, first: int, last: int) -> None:
-        self._save(rows, self._folder / f"batches={first}_{last}/attempt={uuid.uuid4()}")
+        self._folder.write(f"batches={first}_{last}/attempt={uuid.uuid4()}", self._writer(rows))
 
-    def _save(self, rows: DataFrame, path: str) -> None:
-        marked_writer(rows.select(self._schema.names)).parquet(path)
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.select(self._schema.names).write.format("parquet")
 
     def _load(self, names: list[str]) -> DataFrame:
         return self._folder.read(names, self._schema)

@@ -51,9 +51,14 @@ class Folder:
         return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found)
 
     def finished(self, pattern: str) -> list[str]:
-        """The matching subfolders in which a ``marked_writer`` has completed its write."""
+        """The matching subfolders in which a ``write`` has completed."""
         return [marker.removesuffix(f"/{SUCCESS}") for marker in self.find(f"{pattern}/{SUCCESS}")]
 
+    def write(self, name: str, writer: DataFrameWriter) -> None:
+        """Save into a new subfolder and leave a success marker last, also where Spark's committer leaves none."""
+        writer.mode("errorifexists").save(self / name)
+        self.mark(f"{name}/{SUCCESS}")
+
     def read(self, names: list[str], schema: StructType, form: str = "parquet") -> DataFrame:
         """The rows stored in the named subfolders; no names give no rows."""
         if not names:
@@ -75,11 +80,6 @@ class Folder:
         self._fs.delete(self._hadoop_path(self / name), True)
 
 
-def marked_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer for a new folder that leaves a success marker last, whatever the cluster's default is."""
-    return rows.write.mode("errorifexists").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-
-
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table. Unlike one from ``createDataFrame``, reading it starts no Python workers."""
     return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema])

@@ -1,13 +1,12 @@
 """The result log: every price update that the stream emits, as JSON lines."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from ridetide.functions.json_text import RECORD_FORMAT
 from ridetide.schemas import LOG_ROW, PRICE, PRICE_FIELDS
 from ridetide.sources.batch_log import BatchLog
-from ridetide.sources.files import marked_writer
 
 _ENTRY = StructType([LOG_ROW["batch_id"], LOG_ROW["written_at"], StructField("price", PRICE)])
 
@@ -27,9 +26,9 @@ class ResultLog(BatchLog):
         """The rows of ``read``, each with the stored text of its price record in ``line``."""
         return self._visible(self._load_lines, after_batch)
 
-    def _save(self, rows: DataFrame, path: str) -> None:
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
         entries = rows.select("batch_id", "written_at", F.struct(*PRICE_FIELDS).alias("price"))
-        marked_writer(entries).options(**RECORD_FORMAT).json(path)
+        return entries.write.format("json").options(**RECORD_FORMAT)
 
     def _load(self, names: list[str]) -> DataFrame:
         return self._folder.read(names, _ENTRY, "json").select("batch_id", "written_at", "price.*")

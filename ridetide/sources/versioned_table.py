@@ -11,7 +11,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ridetide.sources.files import Folder, marked_writer
+from ridetide.sources.files import Folder
 
 
 class VersionedTable:
@@ -42,10 +42,10 @@ class VersionedTable:
         version = f"version={max(numbers, default=0) + 1:010d}_{label}"
         rows = rows.select(self._schema.names)
         if self._partition_by is None:
-            writer = marked_writer(rows)
+            writer = rows.write
         else:
-            writer = marked_writer(rows.hint("rebalance", self._partition_by)).partitionBy(self._partition_by)
-        writer.parquet(self._folder / version)
+            writer = rows.hint("rebalance", self._partition_by).write.partitionBy(self._partition_by)
+        self._folder.write(version, writer.format("parquet"))
         self._own_versions.append(version)
 
     def labels(self) -> list[str]:

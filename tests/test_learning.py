@@ -120,6 +120,7 @@ def test_planted_elasticities_are_recovered_despite_lasting_demand(spark):
             error = found.loc[zone, f"{name}_std_error"]
             assert error < 0.05 and abs(found.loc[zone, f"{name}_elasticity"] - effect) < 3 * error
     assert found.loc["ZONE-C3", ["demand_elasticity", "supply_elasticity"]].isna().all()
+    assert found.city_demand_elasticity.between(-0.4, 0).all() and found.city_supply_elasticity.between(0, 0.3).all()
 
 
 def test_a_planted_ring_is_found_and_innocent_patterns_are_not(spark):
