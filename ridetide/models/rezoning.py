@@ -74,6 +74,6 @@ def _divide(demand: np.ndarray, box: Box, zone_count: int) -> Iterator[Box]:
     first_count = min(max(round(below[last] * zone_count), 1), zone_count - 1)
 
     cut = box[axis].start + last + 1
-    halves = {(box[axis].start, cut): first_count, (cut, box[axis].stop): zone_count - first_count}
-    for ends, count in halves.items():
-        yield from _divide(demand, (slice(*ends), box[1]) if axis == 0 else (box[0], slice(*ends)), count)
+    lower, upper = slice(box[axis].start, cut), slice(cut, box[axis].stop)
+    for half, count in [(lower, first_count), (upper, zone_count - first_count)]:
+        yield from _divide(demand, (half, box[1]) if axis == 0 else (box[0], half), count)

@@ -52,10 +52,11 @@ def test_demand_forecast_against_last_weeks_mean(spark, data_root, scale, error_
     assert squared_error(forecast, "predicted_demand") <= error_limit * squared_error(truth, "weekly_mean")
 
 
-def test_demand_forecast_learns_each_zones_own_peak(spark):
+def test_demand_forecast_learns_each_zones_own_peak_but_no_single_rush(spark):
     peaks = {"ZONE-A1": 8, "ZONE-B2": 18}
     events = [event(at(days=day, hours=hour), zone=zone) for day in range(-14, 0) for zone, hour in peaks.items()] * 40
-    forecast = forecast_demand(frame(spark, events + ODD_EVENTS), at(), horizon_hours=24)
+    concert = [event(at(days=-6, hours=21))] * 2000
+    forecast = forecast_demand(frame(spark, events + concert + ODD_EVENTS), at(), horizon_hours=24)
     predictions = records(forecast, "zone_id", "hour_start", "predicted_demand")
     assert len(predictions) == 48
     for zone, hour_start, predicted in predictions:
