@@ -6,6 +6,7 @@ import signal
 import threading
 from collections.abc import Callable, Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +17,7 @@ from ridetide.operators.pricing import price_events
 from ridetide.operators.wire import encode_events
 from ridetide.plans import all_jobs
 from ridetide.rules import STANDARD_RULE, PricingRule
-from ridetide.schemas import RIDE_EVENT, RIDE_MESSAGE
+from ridetide.schemas import PRICE, RIDE_EVENT, RIDE_MESSAGE
 from ridetide.session import cluster_session, local_session
 from ridetide.sources import tables
 from ridetide.sources.batch_log import BatchLog
@@ -24,9 +25,12 @@ from ridetide.sources.price_table import PriceTable
 from ridetide.sources.result_log import ResultLog
 from ridetide.sources.scratch import release_scratch
 from ridetide.sources.topics import DEFAULT_TOPIC, ArchivedTopic, FolderTopic, KafkaTopic, Source, Target
-from ridetide.streaming.job import request_stop
+from ridetide.sources.versioned_table import VersionedTable
+from ridetide.streaming.acceptances import MATCH, acceptances_job
+from ridetide.streaming.fleet import DRIVER_STATUS, session_table, sessions_job, status_job
+from ridetide.streaming.job import StreamJob, request_stop
 from ridetide.streaming.late_events import LATE_MESSAGE, lossless_pricing_job
-from ridetide.streaming.pricing import pricing_job
+from ridetide.streaming.pricing import board_job, closed_windows_job, deduplicated_job, pricing_job, sliding_job
 from ridetide.streaming.sinks import PREVIEW_ROWS, preview
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
@@ -41,6 +45,17 @@ VIEWS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "compacted": compacted,
 }
 
+# For each kind of follower: how to open its output, and the job that writes to it.
+FOLLOWERS = {
+    "closed-windows": (partial(BatchLog, schema=PRICE), closed_windows_job),
+    "deduplicated": (ResultLog, deduplicated_job),
+    "sliding": (ResultLog, sliding_job),
+    "board": (partial(VersionedTable, schema=PRICE), board_job),
+    "driver-status": (partial(BatchLog, schema=DRIVER_STATUS), status_job),
+    "driver-sessions": (session_table, sessions_job),
+    "acceptances": (partial(BatchLog, schema=MATCH), acceptances_job),
+}
+
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Price a stream of messages into a result log, until it is asked to stop."""
@@ -51,13 +66,15 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
         job = lossless_pricing_job(messages, log, late_log, args.checkpoint, **settings)
     else:
         job = pricing_job(messages, log, args.checkpoint, **settings)
-    if args.once:
-        job.drain()
-        return
-    signalled = threading.Event()
-    for request in (signal.SIGINT, signal.SIGTERM):
-        signal.signal(request, lambda *_: signalled.set())
-    job.run_until(signalled, timedelta(seconds=args.every))
+    _keep_running(job, args)
+
+
+def follow(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep another kind of price, or a live view of the fleet, up to date from a stream of messages."""
+    if args.kind == "acceptances" and args.folder:
+        raise SystemExit("Acceptances are told apart by partition and offset, which a folder's messages lack.")
+    open_output, build_job = FOLLOWERS[args.kind]
+    _keep_running(build_job(_source(args).stream(spark), open_output(spark, args.output), args.checkpoint), args)
 
 
 def stop(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -121,15 +138,16 @@ def _parser() -> argparse.ArgumentParser:
         options.set_defaults(command=command)
         return options
 
-    options = add(stream, _topic_options(archive=True), _rule_options())
+    options = add(stream, _stream_options(), _rule_options())
     options.add_argument("--log", required=True, help="folder of the result log")
-    options.add_argument("--checkpoint", required=True, help="folder for the stream's position and counts")
     options.add_argument("--late-log", help="folder in which to keep the messages that come too late to count")
-    options.add_argument("--once", action="store_true", help="stop when the present backlog is done")
-    options.add_argument("--every", type=float, default=5, metavar="SECONDS", help="time between batches")
     options.add_argument("--preview", type=int, default=PREVIEW_ROWS, metavar="ROWS", help="rows to print per batch")
     options.add_argument("--strict-time", action="store_true", help="fail on an unreadable event time")
 
+    options = add(follow, _stream_options())
+    options.add_argument("kind", choices=FOLLOWERS)
+    options.add_argument("--output", required=True, help="folder of the log or table to keep")
+
     options = add(stop)
     options.add_argument("--checkpoint", required=True, help="the stream's checkpoint folder")
 
@@ -176,6 +194,14 @@ def _topic_options(archive: bool) -> argparse.ArgumentParser:
     return options
 
 
+def _stream_options() -> argparse.ArgumentParser:
+    options = _topic_options(archive=True)
+    options.add_argument("--checkpoint", required=True, help="folder for the stream's position and state")
+    options.add_argument("--once", action="store_true", help="stop when the present backlog is done")
+    options.add_argument("--every", type=float, default=5, metavar="SECONDS", help="time between batches")
+    return options
+
+
 def _rule_options() -> argparse.ArgumentParser:
     def minutes(text: str) -> timedelta:
         return timedelta(minutes=float(text))
@@ -209,6 +235,16 @@ def _rule(args: argparse.Namespace) -> PricingRule:
     return PricingRule(window=args.window, lateness=args.lateness, cap=args.cap, hotspot_above=args.hotspot_above)
 
 
+def _keep_running(job: StreamJob, args: argparse.Namespace) -> None:
+    if args.once:
+        job.drain()
+        return
+    signalled = threading.Event()
+    for request in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(request, lambda *_: signalled.set())
+    job.run_until(signalled, timedelta(seconds=args.every))
+
+
 def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
     if args.save:
         tables.store(rows, args.save)

@@ -7,9 +7,9 @@ from ridetide.plans.shared_sql import DECODED
 from ridetide.sources import tables
 from ridetide.sources.batch_log import BatchLog
 from ridetide.sources.scratch import scratch_path
+from ridetide.streaming import fleet
 from ridetide.streaming.acceptances import MATCH, acceptances_job, waiting_times
 from ridetide.streaming.alerts import ALERT, alerts_job
-from ridetide.streaming.fleet import DRIVER_STATUS, SessionTable, current_status, status_job
 from ridetide.streaming.replay import equal_stretches, replaying
 
 
@@ -37,9 +37,9 @@ QUALIFY is_hotspot <> lag(is_hotspot, 1, false) OVER (PARTITION BY zone_id ORDER
 def stream_driver_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Turn the ping stream into drivers' spells of availability, including those still going on."""
     output = output or scratch_path(spark, "sessions")
-    sessions = SessionTable(spark, f"{output}/sessions")
-    sessions.job(tables.ride_message_stream(spark, data_dir), f"{output}/checkpoint").drain()
-    return sessions.read()
+    sessions = fleet.session_table(spark, f"{output}/sessions")
+    fleet.sessions_job(tables.ride_message_stream(spark, data_dir), sessions, f"{output}/checkpoint").drain()
+    return fleet.whole_sessions(sessions)
 
 
 STREAM_DRIVER_SESSIONS_SQL = f"""
@@ -79,11 +79,11 @@ SELECT *, (epoch_us(accepted_at) - epoch_us(requested_at)) / 1e6 AS wait_seconds
 def stream_driver_status(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """Track every driver's latest status and zone, as a live view of the fleet."""
     output = scratch_path(spark, "fleet")
-    updates = BatchLog(spark, f"{output}/updates", DRIVER_STATUS)
+    updates = BatchLog(spark, f"{output}/updates", fleet.DRIVER_STATUS)
     rows = tables.ride_messages(spark, data_dir)
     with replaying(rows, equal_stretches(rows, F.unix_micros("arrived_at"), batches)) as replay:
-        replay.play(status_job(replay.stream, updates, f"{output}/checkpoint"))
-    return current_status(updates)
+        replay.play(fleet.status_job(replay.stream, updates, f"{output}/checkpoint"))
+    return fleet.current_status(updates)
 
 
 STREAM_DRIVER_STATUS_SQL = f"""

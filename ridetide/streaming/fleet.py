@@ -58,51 +58,53 @@ def current_status(updates: BatchLog) -> DataFrame:
     return last_per_key(updates.read(), ["driver_id"], ["batch_id"]).select(DRIVER_STATUS.names)
 
 
-class SessionTable:
-    """Drivers' runs of pings at most ``gap`` apart, including those still open.
+def session_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The table that ``sessions_job`` keeps: sessions cut at midnight, partitioned by date."""
+    return VersionedTable(spark, path, _DAY_SESSION, partition_by="ping_date")
 
-    Spark's streaming session windows either drop late pings and hold back open sessions, or keep and rewrite
-    all of history in every batch. This table is partitioned by date instead, with sessions cut at midnight, so
-    a ping of any age can extend or join sessions while a batch rewrites only the dates that it touches.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, gap: timedelta = LONGEST_PING_GAP) -> None:
-        self._table = VersionedTable(spark, path, _DAY_SESSION, partition_by="ping_date")
-        self._gap = gap
 
-    def job(self, messages: DataFrame, checkpoint: str) -> StreamJob:
-        """The stream that keeps the table up to date."""
-        events = timed(decode_messages(messages, ["driver_id", "event_type", "event_time"]))
-        pings = events.where(is_ping() & F.col("driver_id").isNotNull())
-        dated = pings.select("driver_id", "event_time", utc_date("event_time").alias("ping_date"))
-        return StreamJob(dated, table_sink(self._table, self._with_pings), checkpoint, [self._table])
+def sessions_job(
+    messages: DataFrame, table: VersionedTable, checkpoint: str, gap: timedelta = LONGEST_PING_GAP
+) -> StreamJob:
+    """Keep drivers' runs of pings at most ``gap`` apart, including those still open.
 
-    def read(self) -> DataFrame:
-        """All sessions, rejoined across midnight."""
-        return self._joined(self._table.read(), ["driver_id"])
+    Spark's streaming session windows either drop late pings and hold back open sessions, or keep and rewrite
+    all of history in every batch. Here a ping of any age can extend or join sessions, and a batch rewrites only
+    the dates that it touches.
+    """
 
-    def _with_pings(self, pings: DataFrame, _batch_id: int) -> DataFrame:
+    def with_pings(pings: DataFrame, _batch_id: int) -> DataFrame:
         # A slot as long as the gap cannot hold a break, so even a stuck device leaves one row per slot.
-        spells = pings.groupBy("driver_id", "ping_date", slot_no("event_time", self._gap)).agg(
+        spells = pings.groupBy("driver_id", "ping_date", slot_no("event_time", gap)).agg(
             F.min("event_time").alias("session_start"),
             F.max("event_time").alias("last_ping"),
             F.count("*").alias("ping_count"),
         )
-        dates = {row[0] for row in pings.select("ping_date").distinct().collect()}
-        both = self._table.read(dates).union(spells.select(_DAY_SESSION.names))
-        return self._joined(both, ["driver_id", "ping_date"])
-
-    def _joined(self, spells: DataFrame, keys: Sequence[str]) -> DataFrame:
-        in_order = Window.partitionBy(*keys).orderBy("session_start")
-        reached = F.max("last_ping").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        marked = spells.withColumn("breaks", F.col("session_start") > shifted(reached, self._gap))
-        return (
-            marked.withColumn("session_no", F.count_if("breaks").over(in_order))
-            .groupBy(*keys, "session_no")
-            .agg(
-                F.min("session_start").alias("session_start"),
-                F.max("last_ping").alias("last_ping"),
-                F.sum("ping_count").alias("ping_count"),
-            )
-            .drop("session_no")
+        dates = {row.ping_date for row in pings.select("ping_date").distinct().collect()}
+        return _joined(table.read(dates).union(spells.select(_DAY_SESSION.names)), ["driver_id", "ping_date"], gap)
+
+    events = timed(decode_messages(messages, ["driver_id", "event_type", "event_time"]))
+    usable = events.where(is_ping() & F.col("driver_id").isNotNull())
+    dated = usable.select("driver_id", "event_time", utc_date("event_time").alias("ping_date"))
+    return StreamJob(dated, table_sink(table, with_pings), checkpoint, [table])
+
+
+def whole_sessions(table: VersionedTable, gap: timedelta = LONGEST_PING_GAP) -> DataFrame:
+    """All stored sessions, rejoined across midnight."""
+    return _joined(table.read(), ["driver_id"], gap)
+
+
+def _joined(spells: DataFrame, keys: Sequence[str], gap: timedelta) -> DataFrame:
+    in_order = Window.partitionBy(*keys).orderBy("session_start")
+    reached = F.max("last_ping").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = spells.withColumn("breaks", F.col("session_start") > shifted(reached, gap))
+    return (
+        marked.withColumn("session_no", F.count_if("breaks").over(in_order))
+        .groupBy(*keys, "session_no")
+        .agg(
+            F.min("session_start").alias("session_start"),
+            F.max("last_ping").alias("last_ping"),
+            F.sum("ping_count").alias("ping_count"),
         )
+        .drop("session_no")
+    )

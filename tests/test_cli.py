@@ -2,7 +2,7 @@
 
 import pytest
 
-from ridetide.cli import main
+from ridetide.cli import FOLLOWERS, main
 from ridetide.plans.price_streams import PUBLISH_TO_DASHBOARD_SQL
 from ridetide.plans.prices import MERGE_TOPIC_INTO_PRICES_SQL
 from ridetide.sources.price_table import PriceTable
@@ -31,6 +31,19 @@ def test_publish_stream_view_and_clear(spark, data_dir, tmp_path):
     assert ResultLog(spark, str(tmp_path / "log")).read().isEmpty()
 
 
+@pytest.mark.parametrize("kind", FOLLOWERS)
+def test_follow_fills_its_output(spark, data_dir, tmp_path, kind):
+    source, output = ("--archive", data_dir / "ride_messages.parquet"), tmp_path / "output"
+    ridetide("follow", kind, *source, "--output", output, "--checkpoint", tmp_path / "state", "--once")
+    open_output, _ = FOLLOWERS[kind]
+    assert not open_output(spark, str(output)).read().isEmpty()
+
+
+def test_acceptances_cannot_be_followed_from_a_folder(spark, tmp_path):
+    with pytest.raises(SystemExit, match="offset"):
+        ridetide("follow", "acceptances", "--folder", tmp_path, "--output", tmp_path, "--checkpoint", tmp_path)
+
+
 def test_backfill_and_merge(spark, data_dir, tmp_path):
     ridetide("backfill", "--events", data_dir / "ride_events.parquet", "--prices", tmp_path)
     ridetide("merge", "--messages", data_dir / "ride_messages.parquet", "--prices", tmp_path)

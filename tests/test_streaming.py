@@ -21,7 +21,7 @@ from ridetide.sources.topics import FolderTopic
 from ridetide.sources.versioned_table import VersionedTable
 from ridetide.streaming.acceptances import MATCH, acceptances_job, waiting_times
 from ridetide.streaming.alerts import ALERT, alerts_job, hotspot_changes
-from ridetide.streaming.fleet import SessionTable
+from ridetide.streaming.fleet import session_table, sessions_job, whole_sessions
 from ridetide.streaming.job import request_stop
 from ridetide.streaming.late_events import LATE_MESSAGE, lossless_pricing_job
 from ridetide.streaming.pricing import board_job, closed_windows_job, deduplicated_job, pricing_job
@@ -219,10 +219,10 @@ def test_a_very_late_ping_joins_two_sessions_across_midnight(spark, checkpoint,
     def pings(*minutes):
         return [event(at(each), "driver_available", driver_id="d") for each in minutes]
 
-    sessions = SessionTable(spark, str(tmp_path / "sessions"))
+    sessions = session_table(spark, str(tmp_path / "sessions"))
     replay = replay_of(spark, pings(-8, 2, 2), pings(5000), pings(-3))
-    replay.play(sessions.job(replay.stream, checkpoint))
-    assert records(sessions.read()) == [("d", at(-8), at(2), 4), ("d", at(5000), at(5000), 1)]
+    replay.play(sessions_job(replay.stream, sessions, checkpoint))
+    assert records(whole_sessions(sessions)) == [("d", at(-8), at(2), 4), ("d", at(5000), at(5000), 1)]
 
 
 def test_acceptances_match_across_batches_in_either_order_until_released(spark, checkpoint, tmp_path):
