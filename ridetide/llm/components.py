@@ -1,0 +1,48 @@
+"""Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020), in DataFrame operations."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ridetide.llm.tables import Save
+
+
+def connected_components(links: DataFrame, save: Save) -> DataFrame:
+    """Give ``(node, component)`` for every node on a link ``(a, b)``; a component is named after one of its nodes.
+
+    In each step every node merges into its neighbour of least hash. The hash changes from step to step, so
+    that any graph, a long chain included, loses a fixed share of its nodes and the steps grow with the
+    logarithm of its size. A hub only ever meets a partial aggregate or a join that can be split.
+    """
+    links = save(_distinct(links))
+    merges = []
+    while not links.isEmpty():
+        merges.append(save(_least_neighbours(links, seed=len(merges))))
+        links = save(_distinct(relabel(relabel(links, "a", merges[-1]), "b", merges[-1])))
+    if not merges:
+        return links.toDF("node", "component")
+
+    labels = merges.pop()
+    while merges:
+        labels = relabel(merges.pop(), "component", labels)
+    return save(labels)
+
+
+def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+    """Replace the nodes in a column by their components. A node without one stands for itself."""
+    found = rows.join(labels.toDF("_node", "_component"), F.col(column) == F.col("_node"), "left")
+    return found.withColumn(column, F.coalesce("_component", column)).drop("_node", "_component")
+
+
+def _distinct(links: DataFrame) -> DataFrame:
+    ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return ordered.where(F.col("a") != F.col("b")).distinct()
+
+
+def _least_neighbours(links: DataFrame, seed: int) -> DataFrame:
+    rank_a, rank_b = F.xxhash64(F.lit(seed), "a"), F.xxhash64(F.lit(seed), "b")
+    offers = links.select(
+        F.explode(F.array("a", "b")).alias("node"),
+        F.when(rank_a <= rank_b, F.col("a")).otherwise(F.col("b")).alias("offer"),
+        F.least(rank_a, rank_b).alias("rank"),
+    )
+    return offers.groupBy("node").agg(F.min_by("offer", "rank").alias("component"))
