@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridetide.functions import floor_div, grid
+from ridetide.functions import grid
 from ridetide.functions.clock import EPOCH, HOUR, slot_no, slot_start, utc_hour, utc_weekday
 from ridetide.functions.pricing import is_request
 from ridetide.operators.pricing import timed
@@ -25,7 +25,7 @@ def forecast_demand(events: DataFrame, cut_off: datetime, horizon_hours: int = 7
     A prediction is the city's volume on that kind of day (weekday or weekend) in the last week, times the
     hour's share of such a day, times the zone's share of that hour. A zone's share starts from its share of
     all requests and follows its own pattern as far as its counts bear out, so quiet zones are not fitted to
-    noise. Shares weigh recent weeks most, which also silences events with implausibly old times.
+    noise. Every request counts. Shares weigh recent weeks most, which silences those with implausibly old times.
     """
     first_hour, past_the_hour = divmod(cut_off - EPOCH, HOUR)
     if past_the_hour:
@@ -38,7 +38,7 @@ def forecast_demand(events: DataFrame, cut_off: datetime, horizon_hours: int = 7
     history = hourly.where(hour_no < first_hour).withColumns(
         {"age": first_hour - hour_no, "hour": utc_hour(slot_start(hour_no, HOUR))}
     )
-    model = _fit(_without_one_off_rushes(history))
+    model = _fit(history)
     same_hour_of_day = F.sequence(
         first_hour + F.pmod(F.col("hour") - first_hour, F.lit(24)), F.lit(first_hour + horizon_hours + 24), F.lit(24)
     )
@@ -53,19 +53,6 @@ def forecast_demand(events: DataFrame, cut_off: datetime, horizon_hours: int = 7
     )
 
 
-def _without_one_off_rushes(history: DataFrame) -> DataFrame:
-    """Hold each count within chance of the zone's second highest at that hour of day.
-
-    A concert or a flood of resent requests would otherwise be predicted again every day. With under four days
-    to compare there is no telling a rush from the rule, so the counts then stay as they are.
-    """
-    same_hour = Window.partitionBy("hour", "zone_id").orderBy(F.desc("count"))
-    runner_up = F.lead("count", 1, 0).over(same_hour)
-    days = history.agg(F.count_distinct(floor_div("hour_no", 24))).scalar()
-    ceiling = F.when((F.row_number().over(same_hour) == 1) & (days >= 4), runner_up + 3 * F.sqrt(runner_up + 1))
-    return history.withColumn("count", F.least("count", ceiling))
-
-
 def _fit(history: DataFrame) -> DataFrame:
     """Expected requests for each zone, kind of day and hour of the day."""
     seen = history.select(

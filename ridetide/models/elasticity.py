@@ -1,5 +1,6 @@
 """How a zone's later demand and supply respond to its price."""
 
+import math
 from datetime import timedelta
 from itertools import combinations_with_replacement
 
@@ -8,97 +9,110 @@ from pyspark.sql import functions as F
 
 from ridetide.functions import grid
 from ridetide.functions.clock import HOUR, slot_no, utc_hour
+from ridetide.functions.pricing import demand_supply_ratio
 from ridetide.rules import STANDARD_RULE, PricingRule
 from ridetide.sources.scratch import materialize
 
 _OUTCOMES = ("demand", "supply")
-_CONTROLS = tuple(f"{name}_{aspect}" for name in _OUTCOMES for aspect in ("now", "curve", "before"))
+_CONTROLS = ("gap", "level", "level_squared", "gap_by_level", "demand_before", "supply_before")
 _VARIABLES = (*_CONTROLS, "price", *_OUTCOMES)
 
 # Variation below this is rounding noise.
 _NEGLIGIBLE = 1e-6
 
-# With fewer degrees of freedom a zone gets no estimate.
-MIN_FREEDOM = 20
-
 
 def price_elasticities(
-    prices: DataFrame, horizon: timedelta = timedelta(minutes=15), rule: PricingRule = STANDARD_RULE
+    prices: DataFrame,
+    horizon: timedelta = timedelta(minutes=15),
+    rule: PricingRule = STANDARD_RULE,
+    bandwidth: float = 0.3,
 ) -> DataFrame:
     """Per grid zone: the percentage change in demand and supply over ``horizon`` for a 1% higher multiplier.
 
-    High prices come with high demand, which tends to last, so a plain regression would find that prices raise
-    demand. This one holds the hour of day and the zone's demand and supply, in the window and in the hour
-    before, fixed. What is left to vary the price is the floor and the cap of the rule itself. The figures are
-    observational; each comes with a standard error, and is null where the price hardly varies on its own.
-    Where a zone's own figure is too uncertain, the ``city_`` columns, pooled over all zones, are the better guess.
+    The price is a function of demand over supply, so a regression over all windows credits it with whatever its
+    controls fit badly. But the price has a kink at the floor and at the cap, where the market itself has none.
+    This regression kink design takes the windows whose log ratio lies within ``bandwidth`` of either, the nearer
+    the heavier, and measures how the slope of the outcome changes there. It holds the hour of day, the level of
+    traffic and the hour before fixed.
+
+    An estimate is null only where the price does not vary on its own, and its standard error shows how far to
+    trust it. The ``city_`` columns pool all zones.
     """
     ahead = max(horizon // rule.window, 1)
-    sums = _within_hour_products(_observations(prices, ahead, rule))
+    observed = _observations(prices, ahead, rule)
+    sums = _within_hour_products(_near_kinks(observed, rule, bandwidth))
     for place, control in enumerate(_CONTROLS):
         sums = _hold_fixed(sums, control, _VARIABLES[place + 1 :])
+    kinks = materialize(sums)
 
-    freedom = F.col("window_count") - F.col("hour_count") - len(_CONTROLS) - 1
-    variation = F.when(freedom >= MIN_FREEDOM, _variation("price"))
-    estimates = []
+    variation, estimates = _variation("price"), {}
     for outcome in _OUTCOMES:
-        slope = _product("price", outcome) / variation
-        unexplained = F.greatest(_product(outcome, outcome) - slope * _product("price", outcome), F.lit(0.0))
+        covariation = F.when(variation.isNotNull(), _product("price", outcome))
+        unexplained = F.greatest(_product(outcome, outcome) - covariation**2 / variation, variation * 0)
         # The horizons of neighbouring windows overlap, so only one in ``ahead`` counts as independent.
-        error = F.sqrt(ahead * unexplained / (freedom * variation))
-        estimates += [slope.alias(f"{outcome}_elasticity"), error.alias(f"{outcome}_std_error")]
-    zones = materialize(sums.select("zone_id", "window_count", "mean_multiplier", *estimates))
-    return zones.withColumns({f"city_{outcome}_elasticity": _pooled(zones, outcome) for outcome in _OUTCOMES})
+        noise = ahead * unexplained / F.when(F.col("freedom") > 1, F.col("freedom") - 1)
+        pooled_noise = F.sum(noise * variation) / F.sum(F.when(noise.isNotNull(), variation))
+        estimates[f"{outcome}_elasticity"] = F.sum(covariation) / F.sum(variation)
+        estimates[f"{outcome}_std_error"] = F.sqrt(pooled_noise / F.sum(variation))
 
-
-def _pooled(zones: DataFrame, outcome: str) -> Column:
-    """The mean of the zones' estimates, each weighted by its precision."""
-    weight = F.try_divide(F.lit(1.0), F.col(f"{outcome}_std_error") ** 2)
-    return zones.agg(F.sum(weight * F.col(f"{outcome}_elasticity")) / F.sum(weight)).scalar()
+    zones = observed.groupBy("zone_id").agg(
+        F.count("*").alias("window_count"), F.avg("surge_multiplier").alias("mean_multiplier")
+    )
+    own = kinks.groupBy("zone_id").agg(*[value.alias(name) for name, value in estimates.items()])
+    city = kinks.agg(F.struct(*[value.alias(f"city_{name}") for name, value in estimates.items()])).scalar()
+    return zones.join(own, "zone_id", "left").withColumn("city", city).select("*", "city.*").drop("city")
 
 
 def _observations(prices: DataFrame, ahead: int, rule: PricingRule) -> DataFrame:
-    """The variables, as logarithms, of each window whose horizon lies inside the data."""
+    """Each window whose horizon lies inside the data, with the logarithms of the counts before and after it."""
     numbered = materialize(prices.withColumn("window_no", slot_no("window_start", rule.window)))
     timeline = Window.partitionBy("zone_id").orderBy("window_no")
 
     def volume(name: str, first: int, last: int) -> Column:
         return F.log1p(F.coalesce(F.sum(f"{name}_count").over(timeline.rangeBetween(first, last)), F.lit(0)))
 
-    variables = {"price": F.log("surge_multiplier")}
-    for name in _OUTCOMES:
-        variables[f"{name}_before"] = volume(name, -max(HOUR // rule.window, 1), -1)
-        variables[f"{name}_now"] = F.log1p(f"{name}_count")
-        # Small counts carry over less than large ones. Without this term the price would be credited with that.
-        variables[f"{name}_curve"] = variables[f"{name}_now"] ** 2
-        variables[name] = volume(name, 1, ahead)
-    observed = numbered.where(grid.is_grid_code()).withColumns(variables)
+    before = {f"{name}_before": volume(name, -max(HOUR // rule.window, 1), -1) for name in _OUTCOMES}
+    after = {name: volume(name, 1, ahead) for name in _OUTCOMES}
+    observed = numbered.where(grid.is_grid_code()).withColumns(before | after)
     return observed.where(F.col("window_no") + ahead <= numbered.agg(F.max("window_no")).scalar())
 
 
+def _near_kinks(observed: DataFrame, rule: PricingRule, bandwidth: float) -> DataFrame:
+    """The windows near each ``kink``, with their log ratio's ``gap`` from it and a triangular ``weight``."""
+    gap = F.log(demand_supply_ratio()) - F.col("kink")
+    level = (F.log1p("demand_count") + F.log1p("supply_count")) / 2
+    kinked = observed.withColumn("kink", F.explode(F.lit([math.log(rule.floor), math.log(rule.cap)])))
+    return kinked.where(F.abs(gap) < bandwidth).withColumns(
+        {
+            "weight": 1 - F.abs(gap) / bandwidth,
+            "price": F.log("surge_multiplier"),
+            "gap": gap,
+            "level": level,
+            "level_squared": level**2,
+            "gap_by_level": gap * level,
+        }
+    )
+
+
 def _within_hour_products(observations: DataFrame) -> DataFrame:
-    """Per zone, the sums of products of each two variables around their means for the hour of day."""
+    """Per zone and kink, the weighted sums of products of each two variables around their means for the hour of day."""
     pairs = {f"{one}_x_{other}": (one, other) for one, other in combinations_with_replacement(_VARIABLES, 2)}
-    hours = observations.groupBy("zone_id", utc_hour("window_start")).agg(
+    weight = F.col("weight")
+    hours = observations.groupBy("zone_id", "kink", utc_hour("window_start")).agg(
         F.count("*").alias("windows"),
-        F.sum("surge_multiplier").alias("multipliers"),
-        *[F.sum(name).alias(name) for name in _VARIABLES],
-        *[F.sum(F.col(one) * F.col(other)).alias(name) for name, (one, other) in pairs.items()],
+        F.sum(weight).alias("weight"),
+        *[F.sum(weight * F.col(name)).alias(name) for name in _VARIABLES],
+        *[F.sum(weight * F.col(one) * F.col(other)).alias(name) for name, (one, other) in pairs.items()],
     )
-    return hours.groupBy("zone_id").agg(
-        F.sum("windows").alias("window_count"),
-        F.count("*").alias("hour_count"),
-        (F.sum("multipliers") / F.sum("windows")).alias("mean_multiplier"),
-        *[
-            F.sum(F.col(name) - F.col(one) * F.col(other) / F.col("windows")).alias(name)
-            for name, (one, other) in pairs.items()
-        ],
+    return hours.groupBy("zone_id", "kink").agg(
+        F.sum(F.col("windows") - 1).alias("freedom"),
+        *[F.sum(F.col(name) - F.col(one) * F.col(other) / weight).alias(name) for name, (one, other) in pairs.items()],
     )
 
 
 def _hold_fixed(sums: DataFrame, control: str, rest: tuple[str, ...]) -> DataFrame:
     """One step of Gaussian elimination: take out of the other variables what the control explains."""
-    remaining = {}
+    remaining = {"freedom": F.col("freedom") - _variation(control).isNotNull().cast("int")}
     for one, other in combinations_with_replacement(rest, 2):
         explained = _product(control, one) * _product(control, other) / _variation(control)
         remaining[f"{one}_x_{other}"] = _product(one, other) - F.coalesce(explained, F.lit(0.0))

@@ -1,5 +1,6 @@
 """Rings of drivers who go silent together to lift the price, and come back once it has risen."""
 
+import math
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -7,8 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridetide.functions import grid
-from ridetide.functions.clock import shifted, slot_no
+from ridetide.functions.clock import HOUR, shifted, slot_no, slot_start
 from ridetide.functions.pricing import is_ping
+from ridetide.operators.components import connected_components
 from ridetide.operators.ordering import with_previous
 from ridetide.operators.pricing import timed
 from ridetide.rules import DRIVER_EVENT_TYPES, STANDARD_RULE, PricingRule
@@ -26,6 +28,9 @@ class Suspicion:
         together: Drivers who fall silent in one zone within this time always count as leaving together.
         min_drivers: How many must leave together.
         min_repeats: How many times running the same drivers must do so.
+        max_repeats: A run that could still be chance is followed for up to this many times.
+        false_alarm: The chance, at most, that a fleet of independent drivers of any size shows a ring.
+        bystanders: A run names its drivers only once fewer than this many are expected in it by chance.
     """
 
     shortest: timedelta = timedelta(minutes=10)
@@ -34,6 +39,9 @@ class Suspicion:
     together: timedelta = timedelta(minutes=5)
     min_drivers: int = 3
     min_repeats: int = 3
+    max_repeats: int = 6
+    false_alarm: float = 0.01
+    bystanders: float = 0.01
 
 
 def find_rings(
@@ -42,14 +50,16 @@ def find_rings(
     """The evidence on every driver who fell silent, with ``ring_id`` set for the members of a ring.
 
     ``rewarded_count`` counts silences during which the price rose, and ``joint_count`` those of them that
-    began together with others'. In a busy zone that happens by chance, but the same drivers doing it several
-    times running does not. Drivers are grouped by such runs directly, so no pairs of drivers are ever formed.
-    A ring is named after its first member. It is a lead to look into, not proof.
+    began together with others'. In a large fleet even whole runs of joint silences are shared by chance, so a run
+    counts only if far more drivers share it than the rates of silence at its times and places explain. Drivers are
+    grouped by runs directly, so no pairs of drivers are ever formed. A ring is named after its first member. It is
+    a lead to look into, not proof.
     """
-    silences = materialize(_priced(_silences(events, suspicion), prices, rule))
+    moments = materialize(_moments(events))
+    silences = materialize(_priced(_silences(moments, suspicion), prices, rule))
     is_rewarded = F.col("price_rise") >= suspicion.min_rise
     joint = materialize(_joint(silences.where(is_rewarded), suspicion))
-    members = _rings(materialize(_shared_runs(joint, suspicion)))
+    members = _rings(_unlikely_runs(joint, _walkouts(joint, moments, suspicion), suspicion))
 
     evidence = silences.groupBy("driver_id").agg(
         F.count("*").alias("silence_count"),
@@ -61,12 +71,16 @@ def find_rings(
     return evidence.join(joint_counts, "driver_id", "left").join(sized, "driver_id", "left").fillna(0)
 
 
-def _silences(events: DataFrame, suspicion: Suspicion) -> DataFrame:
-    """Gaps between two pings of a driver, the first on the grid, with no ride in between to explain them."""
+def _moments(events: DataFrame) -> DataFrame:
+    """Each time at which a driver was heard from, where, and whether only by pings."""
     usable = timed(events).where(F.col("driver_id").isNotNull() & F.col("event_type").isin(*DRIVER_EVENT_TYPES))
-    moments = usable.groupBy("driver_id", "event_time").agg(
+    return usable.groupBy("driver_id", "event_time").agg(
         F.bool_and(is_ping()).alias("idle"), F.min(grid.cell_no()).alias("cell")
     )
+
+
+def _silences(moments: DataFrame, suspicion: Suspicion) -> DataFrame:
+    """Gaps between two pings of a driver, the first on the grid, with no ride in between to explain them."""
     linked = with_previous(moments, ["driver_id"], ["event_time"], ["event_time", "idle", "cell"])
     gaps = linked.where(F.col("idle") & F.col("previous.idle")).select(
         "driver_id",
@@ -99,32 +113,54 @@ def _joint(rewarded: DataFrame, suspicion: Suspicion) -> DataFrame:
     return slotted.join(walkouts, ["cell", "slot"], "left_semi")
 
 
-def _shared_runs(joint: DataFrame, suspicion: Suspicion) -> DataFrame:
-    """Each driver's runs of successive joint silences, where enough other drivers have the same run."""
-    in_order = Window.partitionBy("driver_id").orderBy("slot")
-    places = range(suspicion.min_repeats)
-    following = {f"step_{place}": F.lead(F.struct("cell", "slot"), place).over(in_order) for place in places}
-    runs = joint.withColumns(following).dropna()
-    # A slot belongs to two pairs, so a run can be named in two ways per step; one bit picks each.
-    named = runs.withColumn("bits", F.explode(F.sequence(F.lit(0), F.lit(2**suspicion.min_repeats - 1))))
-    steps = [
-        (F.col(f"step_{place}.slot") - F.getbit("bits", F.lit(place))) * grid.CELLS + F.col(f"step_{place}.cell")
-        for place in places
-    ]
-    signed = named.select("driver_id", F.array(*steps).alias("run"))
-    shared = signed.groupBy("run").agg(F.count_distinct("driver_id").alias("drivers"))
-    return signed.join(shared.where(F.col("drivers") >= suspicion.min_drivers), "run", "left_semi")
-
-
-def _rings(runs: DataFrame) -> DataFrame:
-    """Join drivers who are linked by shared runs, passing the lowest id along until it stops spreading."""
-    members = runs.select("driver_id", F.col("driver_id").alias("ring_id"), F.lit(True).alias("moved")).distinct()
-    while not members.where("moved").isEmpty():
-        labelled = runs.join(members, "driver_id")
-        lowest = labelled.groupBy("run").agg(F.min("ring_id").alias("lowest"))
-        members = materialize(
-            labelled.join(lowest, "run")
-            .groupBy("driver_id")
-            .agg(F.min("lowest").alias("ring_id"), (F.min("lowest") < F.min("ring_id")).alias("moved"))
-        )
-    return members.drop("moved")
+def _walkouts(joint: DataFrame, moments: DataFrame, suspicion: Suspicion) -> DataFrame:
+    """Per zone and pair of slots: the drivers who left, and their ``rate`` among those seen there in two hours."""
+    paired = joint.withColumn("pair", F.explode(F.array(F.col("slot") - 1, "slot")))
+    leavers = paired.groupBy("cell", "pair").agg(F.count_distinct("driver_id").alias("leavers"))
+    hour = slot_no("event_time", HOUR)
+    seen = moments.select("driver_id", "cell", F.explode(F.array(hour - 1, hour)).alias("hour"))
+    present = seen.groupBy("cell", "hour").agg(F.count_distinct("driver_id").alias("present"))
+    dated = leavers.withColumn("hour", slot_no(slot_start("pair", suspicion.together), HOUR))
+    both = dated.join(present, ["cell", "hour"])
+    return materialize(both.select("cell", "pair", "leavers", (F.col("leavers") / F.col("present")).alias("rate")))
+
+
+def _unlikely_runs(joint: DataFrame, walkouts: DataFrame, suspicion: Suspicion) -> DataFrame:
+    """Link each driver ``a`` to the first driver ``b`` of every run of successive walkouts that chance cannot explain.
+
+    Runs grow one walkout at a time, for as long as enough drivers share them. Each leaver of the first would join
+    a later one at its rate, so ``m`` others follow a driver with a chance of at most ``expected ** m / m!``. That is
+    held against the number of runs tried: a slot lies in two pairs, so each step doubles them.
+    """
+    in_order = Window.partitionBy("driver_id").orderBy("slot").rowsBetween(0, suspicion.max_repeats - 1)
+    runs = joint.select("driver_id", F.collect_list(F.struct("cell", "slot")).over(in_order).alias("steps"))
+    runs = runs.withColumns({"run": F.lit(0), "expected": F.lit(None).cast("double")})
+    starts = max(joint.count(), 1) * (suspicion.max_repeats - suspicion.min_repeats + 1)
+
+    others = F.col("drivers") - 1
+    log_chance = others * (1 + F.log(F.col("expected") / others)) - F.log(2 * math.pi * others) / 2
+    links = joint.select(F.col("driver_id").alias("a"), F.col("driver_id").alias("b")).limit(0)
+    for length in range(1, suspicion.max_repeats + 1):
+        step = F.get("steps", length - 1)
+        pair = F.explode(F.array(step["slot"] - 1, step["slot"]))
+        named = runs.withColumn("cell", step["cell"]).withColumn("pair", pair).join(walkouts, ["cell", "pair"])
+        expected = F.coalesce(F.col("expected") * F.col("rate"), "leavers").alias("expected")
+        runs = named.select("driver_id", "steps", F.xxhash64("run", "cell", "pair").alias("run"), expected)
+        drivers = F.count_distinct("driver_id").alias("drivers")
+        sharing = runs.groupBy("run").agg(drivers, F.min("driver_id").alias("first"))
+        shared = materialize(runs.join(sharing.where(F.col("drivers") >= suspicion.min_drivers), "run"))
+
+        limit = math.log(suspicion.false_alarm / starts / 2**length) if length >= suspicion.min_repeats else -math.inf
+        unlikely = (log_chance < limit) & (F.col("expected") < suspicion.bystanders)
+        links = links.union(shared.where(unlikely).select("driver_id", "first"))
+        runs = shared.where(~unlikely)
+        if runs.isEmpty():
+            break
+    return links
+
+
+def _rings(links: DataFrame) -> DataFrame:
+    """The drivers who are connected by links, each with the lowest id among them."""
+    members = connected_components(links)
+    names = members.groupBy("component").agg(F.min("node").alias("ring_id"))
+    return members.join(names, "component").select(F.col("node").alias("driver_id"), "ring_id")

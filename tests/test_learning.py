@@ -4,6 +4,7 @@ import random
 from datetime import timedelta
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,11 +12,11 @@ from ridetide.models.demand import forecast_demand
 from ridetide.models.elasticity import price_elasticities
 from ridetide.models.hotspots import forecast_hotspots
 from ridetide.models.withholding import find_rings
-from ridetide.operators.pricing import price_events
+from ridetide.operators.pricing import price_counts, price_events
 from ridetide.plans import planning
 from ridetide.plans.planning import TRAINING_ENDS
 from ridetide.plans.shared_sql import ON_GRID, PRICES
-from ridetide.schemas import PRICE
+from ridetide.schemas import PRICE, PRICE_KEY
 from ridetide.sources import tables
 from tests.helpers import assert_same_rows, at, event, frame, log_row, records, run_sql
 
@@ -52,17 +53,25 @@ def test_demand_forecast_against_last_weeks_mean(spark, data_root, scale, error_
     assert squared_error(forecast, "predicted_demand") <= error_limit * squared_error(truth, "weekly_mean")
 
 
-def test_demand_forecast_learns_each_zones_own_peak_but_no_single_rush(spark):
+def test_demand_forecast_learns_each_zones_own_peak(spark):
     peaks = {"ZONE-A1": 8, "ZONE-B2": 18}
     events = [event(at(days=day, hours=hour), zone=zone) for day in range(-14, 0) for zone, hour in peaks.items()] * 40
-    concert = [event(at(days=-6, hours=21))] * 2000
-    forecast = forecast_demand(frame(spark, events + concert + ODD_EVENTS), at(), horizon_hours=24)
+    forecast = forecast_demand(frame(spark, events + ODD_EVENTS), at(), horizon_hours=24)
     predictions = records(forecast, "zone_id", "hour_start", "predicted_demand")
     assert len(predictions) == 48
     for zone, hour_start, predicted in predictions:
         assert predicted == pytest.approx(40 * (hour_start.hour == peaks[zone]), abs=6)
 
 
+def test_every_request_counts_in_the_forecast_and_a_stray_old_one_hardly_moves_it(spark):
+    def weekly_total(events: list[dict]) -> float:
+        return forecast_demand(frame(spark, events), at(), horizon_hours=168).agg(F.sum("predicted_demand")).first()[0]
+
+    three_days = [event(at(days=-day, hours=5 * day)) for day in (1, 2, 3)] * 70
+    assert weekly_total(three_days) == pytest.approx(210)
+    assert weekly_total([*three_days, event(at(days=-9000))]) == pytest.approx(210)
+
+
 def test_demand_forecast_does_not_see_the_future(spark, sample_dir):
     events = tables.ride_events(spark, sample_dir)
     whole, past = (
@@ -110,7 +119,7 @@ def test_planted_elasticities_are_recovered_despite_lasting_demand(spark):
     planted = {"ZONE-A1": (-0.4, 0.3), "ZONE-B2": (0.0, 0.0)}
     for zone, effects in planted.items():
         levels = np.zeros(2)
-        for window in range(6000):
+        for window in range(80_000):
             prices.append(log_row(0, at(5 * window), *np.rint(500 * np.exp(levels)).astype(int).tolist(), zone))
             levels = 0.7 * levels + np.array(effects) * np.log(prices[-1]["surge_multiplier"]) + noise.normal(0, 0.2, 2)
     prices += [log_row(0, at(5 * window), window % 3, 9, "ZONE-C3") for window in range(500)]
@@ -124,6 +133,44 @@ def test_planted_elasticities_are_recovered_despite_lasting_demand(spark):
     assert found.city_demand_elasticity.between(-0.4, 0).all() and found.city_supply_elasticity.between(0, 0.3).all()
 
 
+@pytest.mark.parametrize("requests", [3, 30, 300])
+def test_a_market_that_ignores_the_price_shows_no_elasticity(spark, requests):
+    noise, windows = np.random.default_rng(requests), 4032
+    zones = [f"ZONE-{row}{col}" for row in "ABCDE" for col in "12345"]
+    level, in_rush, counts = np.zeros(len(zones)), np.zeros(len(zones), bool), []
+    for _ in range(windows):
+        level = 0.9 * level + noise.normal(0, 0.2, len(zones))
+        in_rush = noise.random(len(zones)) < np.where(in_rush, 0.9, 0.02)
+        counts.append(noise.poisson(requests * np.exp([level + in_rush, level])))
+    demand, supply = np.hstack(counts)
+    starts = [at(5 * window) for window in range(windows) for _ in zones]
+    market = pa.table([starts, zones * windows, demand, supply], [*PRICE_KEY, "demand_count", "supply_count"])
+
+    found = price_elasticities(price_counts(spark.createDataFrame(market))).first()
+    for name in "demand", "supply":
+        assert abs(found[f"city_{name}_elasticity"]) < 3 * found[f"city_{name}_std_error"] < 0.6
+
+
+@pytest.mark.parametrize("drivers", [2_000, 20_000])
+def test_in_a_large_fleet_only_the_planted_ring_is_accused(spark, drivers):
+    noise = np.random.default_rng(drivers)
+    minutes = np.cumsum(noise.uniform(1, 110, (drivers, 16)), axis=1)
+    names = [f"driver-{number}" for number in range(drivers) for _ in range(16)]
+    turns = [150 * turn + away for turn in range(6) for away in (0, 20)]
+    names += [f"ring-{member}" for member in range(5) for _ in turns]
+    pings = pa.table({"driver_id": names, "minute": np.append(minutes, turns + noise.uniform(1, 4, (5, len(turns))))})
+    events = spark.createDataFrame(pings).withColumns(
+        {
+            "event_time": F.timestamp_seconds(at().timestamp() + 60 * F.col("minute")),
+            "event_type": F.lit("driver_available"),
+            "zone_id": F.lit("ZONE-A1"),
+        }
+    )
+    prices = [log_row(0, at(5 * window), 9, 3) for window in range(400) if window % 6 in (1, 2, 3)]
+    found = find_rings(events, frame(spark, prices, PRICE)).where("ring_id IS NOT NULL")
+    assert records(found, "driver_id", "ring_id") == [(f"ring-{member}", "ring-0") for member in range(5)]
+
+
 def test_a_planted_ring_is_found_and_innocent_patterns_are_not(spark):
     draw, events = random.Random(2), []
 
@@ -142,6 +189,8 @@ def test_a_planted_ring_is_found_and_innocent_patterns_are_not(spark):
             silence(f"busy-{number}", day, 18, with_ride=True)
             silence(f"passer-{day // 2}-{number}", day, 18)
         silence("loner", day, 18, "ZONE-D4")
+        steady = event(at(days=day, hours=18), "driver_available", "ZONE-C3")
+        events += [{**steady, "driver_id": f"steady-{number}"} for number in range(400)]
     prices = [
         log_row(0, at(minute, days=day, hours=18), 9, 3, zone)
         for day in range(6)
