@@ -3,6 +3,9 @@
 Joining requests to the pings around them would grow with the square of the traffic. Instead Spark sorts both
 into searches, one per time slot and tile of space, and each task answers its searches from a tree of boxes
 over the pings. A ping joins every search that it could matter to, so tile and slot borders hide nothing.
+
+A search that is too large for one task has its pings cut into compact blocks. A request asks the nearest block,
+and then only those whose bounding box could still beat that answer.
 """
 
 import math
@@ -12,12 +15,15 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridetide.functions import floor_div
 from ridetide.functions.clock import micros, slot_no
 from ridetide.functions.geo import EARTH_RADIUS_M, cartesian_m, is_valid_point
 from ridetide.functions.pricing import is_ping, is_request
+from ridetide.operators.joins import broadcast_if_small
+from ridetide.operators.ordering import number_rows
 from ridetide.operators.ping_tree import PingTree
 from ridetide.operators.pricing import timed
 from ridetide.session import shuffle_partitions
@@ -27,7 +33,11 @@ from ridetide.sources.scratch import materialize
 TILE_RADII = 16
 
 _AXES = ("x", "y", "z")
-_REQUEST = ("row_id", "request_id", "zone_id", "event_time", *_AXES)
+_REQUEST = ("row_id", "request_id", "zone_id", "event_time", *_AXES, "slot", "search")
+_BLOCK = ["search", "slot", "block"]
+
+# Steps per metre and bits per axis of the Z-order curve along which crowded pings are cut into blocks.
+_CURVE_STEPS, _CURVE_BITS = 64, 20
 
 
 def nearest_drivers(
@@ -39,9 +49,7 @@ def nearest_drivers(
     """Each request with the nearest driver who pinged within ``radius_m`` and at most ``lookback`` earlier.
 
     Args:
-        search_rows: About how many rows one search may hold. If any tile is busier, a first pass with much
-            smaller tiles settles the requests that have a driver close by, a second handles the rest, and
-            both split whatever is still too large. The result is the same either way.
+        search_rows: About how many rows a task searches at once. It changes no distance.
     """
     usable = is_valid_point() & (is_request() | (is_ping() & F.col("driver_id").isNotNull()))
     points = (
@@ -58,18 +66,11 @@ def nearest_drivers(
     )
     reach = 2 * EARTH_RADIUS_M * math.sin(radius_m / (2 * EARTH_RADIUS_M))
     searches = _into_searches(points, reach, lookback)
-    busiest = searches.groupBy("search").count().agg(F.max("count")).first()[0] or 0
-
-    if busiest <= search_rows:
-        answers = _answer(searches, reach, lookback)
-    else:
-        points = materialize(points.withColumn("row_id", F.monotonically_increasing_id()))
-        close_by = reach / (4 * math.sqrt(busiest / search_rows))
-        first = materialize(_answer_in_blocks(points, close_by, lookback, search_rows))
-        unanswered = first.where(F.col("driver_id").isNull()).select(points.columns)
-        rest = unanswered.union(points.where(F.col("driver_id").isNotNull()))
-        second = _answer_in_blocks(rest, reach, lookback, search_rows)
-        answers = first.where(F.col("driver_id").isNotNull()).union(second)
+    crowded = broadcast_if_small(searches.groupBy("search").count().where(F.col("count") > search_rows))
+    whole, cut = (searches.join(crowded, "search", how) for how in ("left_anti", "left_semi"))
+    answers = _answer(whole.withColumn("task", F.col("search")), reach, lookback)
+    if not crowded.isEmpty():
+        answers = answers.union(_answer_in_blocks(cut, reach, lookback, search_rows))
 
     distance = 2 * EARTH_RADIUS_M * F.asin(F.col("chord") / (2 * EARTH_RADIUS_M))
     return answers.select("request_id", "zone_id", "event_time", "driver_id", distance.alias("distance_m"))
@@ -88,41 +89,70 @@ def _into_searches(points: DataFrame, reach: float, lookback: timedelta) -> Data
     return spread.select(*points.columns, "slot", search.alias("search"))
 
 
-def _answer_in_blocks(points: DataFrame, reach: float, lookback: timedelta, search_rows: int) -> DataFrame:
-    """Split oversized searches: a request meets each block of pings in turn and keeps its best answer."""
-    searches = _into_searches(points, reach, lookback)
-    pings = F.col("driver_id").isNotNull()
-    sizes = searches.groupBy("search").agg(
-        (F.floor(F.count_if(~pings) / search_rows) + 1).alias("request_blocks"),
-        (F.floor(F.count_if(pings) / search_rows) + 1).alias("ping_blocks"),
+def _answer_in_blocks(searches: DataFrame, reach: float, lookback: timedelta, search_rows: int) -> DataFrame:
+    searches = materialize(searches.withColumn("row_id", F.monotonically_increasing_id()))
+    requests, pings = searches.where(F.isnull("driver_id")), searches.where(F.isnotnull("driver_id"))
+    pings = number_rows(pings, ["search", _curve_position(), "event_time"], "row_no")
+    pings = pings.select(*searches.columns, floor_div("row_no", search_rows).alias("block"))
+
+    moment = _moment(lookback)
+    boxes = broadcast_if_small(
+        pings.groupBy(*_BLOCK).agg(
+            *[F.min(axis).alias(f"low_{axis}") for axis in _AXES],
+            *[F.max(axis).alias(f"high_{axis}") for axis in _AXES],
+            F.min(F.when(moment >= 0, moment)).alias("serves_from"),
+            F.max(F.when(moment < 0, moment + micros(lookback))).alias("serves_until"),
+        )
     )
-    oversized = materialize(sizes.where(F.col("request_blocks") * F.col("ping_blocks") > 1))
-    sized = searches.join(oversized, "search", "left").fillna(1, ["request_blocks", "ping_blocks"])
-
-    own_blocks = F.when(pings, F.col("ping_blocks")).otherwise(F.col("request_blocks"))
-    other_blocks = F.when(pings, F.col("request_blocks")).otherwise(F.col("ping_blocks"))
-    copied = sized.withColumn("other", F.explode(F.sequence(F.lit(0), other_blocks - 1)))
-    own = F.pmod(F.xxhash64("row_id"), own_blocks)
-    block = F.when(pings, F.xxhash64("search", "other", own)).otherwise(F.xxhash64("search", own, "other"))
-
-    answers = _answer(copied.withColumn("search", block).select(searches.columns), reach, lookback)
-    return answers.groupBy(*_REQUEST).agg(
-        F.min_by("driver_id", "chord").alias("driver_id"), F.min("chord").alias("chord")
+    outside = [F.expr(f"greatest(low_{axis} - {axis}, {axis} - high_{axis}, 0)") for axis in _AXES]
+    gap = F.sqrt(sum(each * each for each in outside))
+    is_usable = ((F.col("serves_from") <= moment) | (F.col("serves_until") >= moment)) & (gap <= reach)
+
+    def asked(questions: DataFrame) -> DataFrame:
+        """Answer ``(request, block)`` rows. A block that many ask is copied once per ``search_rows`` of them."""
+        questions = materialize(questions.select(*_REQUEST, "block"))
+        copies = broadcast_if_small(questions.groupBy(*_BLOCK).agg(F.ceil(F.count("*") / search_rows).alias("copies")))
+        dealt = questions.join(copies, _BLOCK).withColumn("copy", F.pmod(F.xxhash64("row_id"), "copies"))
+        copied = pings.join(copies, _BLOCK).withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+        both = dealt.unionByName(copied, allowMissingColumns=True)
+        return _answer(both.withColumn("task", F.xxhash64(*_BLOCK, "copy")), reach, lookback)
+
+    in_reach = requests.join(boxes, ["search", "slot"]).where(is_usable)
+    nearest = materialize(in_reach.groupBy(*_REQUEST).agg(F.min_by("block", gap).alias("block")))
+    first = materialize(asked(nearest).join(nearest.select("row_id", F.col("block").alias("asked")), "row_id"))
+    could_beat = (F.col("block") != F.col("asked")) & F.coalesce(gap < F.col("chord") - 1e-9, F.lit(True))
+    second = asked(first.join(boxes, ["search", "slot"]).where(is_usable & could_beat))
+
+    offers = requests.unionByName(first.drop("asked").unionByName(second), allowMissingColumns=True)
+    best = F.min_by("driver_id", "chord").alias("driver_id"), F.min("chord").alias("chord")
+    return offers.groupBy(*_REQUEST).agg(*best)
+
+
+def _curve_position() -> Column:
+    bits = (
+        f"shiftleft(floor({axis} * {_CURVE_STEPS}) & {1 << bit}, {2 * bit + place})"
+        for place, axis in enumerate(_AXES)
+        for bit in range(_CURVE_BITS)
     )
+    return F.expr(" | ".join(bits))
+
+
+def _moment(lookback: timedelta) -> Column:
+    """Microseconds from the start of the search's slot."""
+    return F.unix_micros("event_time") - F.col("slot") * micros(lookback)
 
 
 def _answer(searches: DataFrame, reach: float, lookback: timedelta) -> DataFrame:
-    """Each request row with the ``driver_id`` and straight-line ``chord`` of its search's best ping."""
+    """Each request row with the ``driver_id`` and straight-line ``chord`` of the best ping with the same ``task``."""
     schema = searches.select(*_REQUEST, "driver_id", F.lit(None).cast("double").alias("chord")).schema
-    placed = searches.repartition(shuffle_partitions(searches.sparkSession), "search")
-    moment = F.unix_micros("event_time") - F.col("slot") * micros(lookback)
-    grouped = placed.sortWithinPartitions("search", "slot").withColumn("moment", moment)
+    placed = searches.repartition(shuffle_partitions(searches.sparkSession), "task")
+    grouped = placed.sortWithinPartitions("task", "slot").withColumn("moment", _moment(lookback))
     return grouped.mapInArrow(partial(_answer_batches, reach=reach, lifetime=micros(lookback)), schema)
 
 
 def _answer_batches(batches: Iterator[pa.RecordBatch], reach: float, lifetime: int) -> Iterator[pa.RecordBatch]:
     for rows in _whole_searches(batches):
-        keys = np.column_stack([rows["search"].to_numpy(), rows["slot"].to_numpy()])
+        keys = np.column_stack([rows["task"].to_numpy(), rows["slot"].to_numpy()])
         search = np.concatenate([[0], np.cumsum((keys[1:] != keys[:-1]).any(axis=1))])
         place = np.column_stack([rows[axis].to_numpy() for axis in _AXES])
         moment = rows["moment"].to_numpy()
@@ -139,7 +169,7 @@ def _whole_searches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Regroup sorted batches so that none ends in the middle of a search."""
     pending: list[pa.RecordBatch] = []
     for batch in batches:
-        search = batch["search"].to_numpy()
+        search = batch["task"].to_numpy()
         last_starts = int(np.searchsorted(search, search[-1]))
         if last_starts > 0:
             yield pa.Table.from_batches([*pending, batch.slice(0, last_starts)])

@@ -5,6 +5,7 @@ import random
 import pyarrow as pa
 import pytest
 
+from ridetide.operators import nearest
 from ridetide.operators.nearest import nearest_drivers
 from ridetide.plans.rides import NEAREST_CANDIDATES_SQL
 from ridetide.session import session_settings
@@ -61,6 +62,24 @@ def test_splitting_crowded_searches_changes_nothing(spark, request, tables_dir,
     assert_nearest(nearest_drivers(tables.ride_events(spark, data_dir), search_rows=search_rows).toArrow(), data_dir)
 
 
+def test_dense_crowds_that_lie_apart_send_rows_in_proportion(spark, monkeypatch):
+    draw, answer, sent = random.Random(1), nearest._answer, []
+    monkeypatch.setattr(nearest, "_answer", lambda rows, *rest: sent.append(rows.count()) or answer(rows, *rest))
+
+    def rows_sent(size: int) -> int:
+        sent.clear()
+        events = [
+            event(at(draw.uniform(0, 5)), kind, driver_id="d")
+            | {"pickup_lat": draw.gauss(lat, 1e-4), "pickup_lon": draw.gauss(-73.96, 1e-4)}
+            for kind, lat in (("ride_request", 40.770), ("driver_available", 40.773))
+            for _ in range(size)
+        ]
+        nearest_drivers(frame(spark, events), search_rows=250)
+        return sum(sent)
+
+    assert rows_sent(16_000) < 5 * rows_sent(4_000)
+
+
 def test_both_ends_of_the_lookback_count(spark):
     spot = {"pickup_lat": 40.75, "pickup_lon": -73.98}
     times = [at(1, microseconds=-1), at(1), at(6), at(6, microseconds=1)]
