@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from ridetide.functions.clock import DAY, floor_time, seconds_between, shifted, slot_no
 from ridetide.functions.geo import great_circle_m, is_valid_point
 from ridetide.functions.pricing import hotspot_flag, is_ping, is_request, surge_multiplier
+from ridetide.operators.joins import broadcast_if_small
 from ridetide.operators.ordering import with_previous
 from ridetide.operators.pricing import timed
 from ridetide.rules import PING, REQUEST, STANDARD_RULE, PricingRule
 from ridetide.schemas import EVENT_FIELDS, RIDE_EVENT
+from ridetide.sources.scratch import materialize
 
 
 def field_profile(events: DataFrame) -> DataFrame:
@@ -50,11 +52,11 @@ def distinct_events(events: DataFrame) -> DataFrame:
 
 def deduplicate(events: DataFrame) -> DataFrame:
     """``distinct_events``, flagging with ``id_clash`` the different events that share a request id."""
-    distinct = distinct_events(events)
-    # An id clashes when no single event accounts for all its copies. Put that way, both uses of the distinct
-    # events need the same columns, and Spark runs their shuffle only once.
-    per_id = distinct.groupBy("request_id").agg((F.sum("copy_count") > F.max("copy_count")).alias("id_clash"))
-    flagged = distinct.join(per_id.where("id_clash"), "request_id", "left")
+    distinct = materialize(distinct_events(events))
+    has_id = F.col("request_id").isNotNull()
+    per_id = distinct.where(has_id).groupBy("request_id").agg((F.count("*") > 1).alias("id_clash"))
+    flagged = distinct.where(has_id).join(broadcast_if_small(per_id.where("id_clash")), "request_id", "left")
+    flagged = flagged.unionByName(distinct.where(~has_id), allowMissingColumns=True)
     return flagged.select(*EVENT_FIELDS, "copy_count", F.col("id_clash").isNotNull().alias("id_clash"))
 
 

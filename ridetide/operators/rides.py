@@ -7,7 +7,7 @@ never a join of a person's events with one another, so a kiosk with millions of
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridetide.functions.clock import floor_time, micros, micros_between, shifted, slot_no, utc_date
@@ -17,6 +17,7 @@ from ridetide.operators.ordering import with_last_seen, with_previous
 from ridetide.operators.pricing import timed
 from ridetide.rules import ACCEPTED, COMPLETED, DRIVER_EVENT_TYPES, PING, REQUEST, STANDARD_RULE, STARTED, PricingRule
 from ridetide.schemas import MESSAGE_KEY, PRICE_KEY
+from ridetide.sources.scratch import materialize
 
 LONGEST_PING_GAP = timedelta(minutes=5)
 LONGEST_WAIT = timedelta(minutes=10)
@@ -145,8 +146,8 @@ def driver_time(events: DataFrame) -> DataFrame:
 def retry_bursts(events: DataFrame, gap: timedelta = RETRY_GAP, min_requests: int = 3) -> DataFrame:
     """Runs of a rider's distinct request times with at most ``gap`` between neighbours.
 
-    No run can break inside a slot as long as the gap. So each slot is first reduced to its first and last time
-    and its distinct zones, and only those summaries are put in order, however many requests the rider sent.
+    No run can break inside a slot as long as the gap. So each slot is first reduced to its first and last time,
+    and only those summaries are put in order, in ranges. Each request then finds its burst by rider and slot.
     """
     usable = timed(events).where(is_request() & F.col("rider_id").isNotNull())
     requests = usable.withColumn("slot", slot_no("event_time", gap))
@@ -155,20 +156,14 @@ def retry_bursts(events: DataFrame, gap: timedelta = RETRY_GAP, min_requests: in
         F.max("event_time").alias("last"),
         F.count_distinct("event_time").alias("times"),
     )
-    zones = requests.select("rider_id", "slot", "zone_id").where(F.col("zone_id").isNotNull()).distinct()
-
-    by_slot = Window.partitionBy("rider_id").orderBy("slot")
-    last_before = F.max("last").over(by_slot.rangeBetween(Window.unboundedPreceding, -1))
-    slots = times.unionByName(zones, allowMissingColumns=True)
-    marked = slots.withColumn("breaks", F.col("first") > shifted(last_before, gap))
-    bursts = (
-        marked.withColumn("burst_no", F.count_if("breaks").over(by_slot))
-        .groupBy("rider_id", "burst_no")
-        .agg(
-            F.min("first").alias("burst_start"),
-            F.max("last").alias("burst_end"),
-            F.sum("times").alias("request_count"),
-            F.count_distinct("zone_id").alias("zone_count"),
-        )
-    )
-    return bursts.where(F.col("request_count") >= min_requests).drop("burst_no")
+    linked = with_previous(materialize(times), ["rider_id"], ["slot"], ["last"])
+    opens = F.coalesce(F.col("first") > shifted("previous.last", gap), F.lit(True))
+    marked = materialize(linked.withColumn("opened", F.when(opens, F.col("first"))).drop("previous"))
+    slots = with_last_seen(marked, ["rider_id"], ["slot"], {"opened_before": F.col("opened")})
+    slots = materialize(slots.withColumn("burst_start", F.coalesce("opened", "opened_before")))
+
+    burst = ["rider_id", "burst_start"]
+    bursts = slots.groupBy(*burst).agg(F.max("last").alias("burst_end"), F.sum("times").alias("request_count"))
+    placed = requests.join(slots, ["rider_id", "slot"])
+    zones = placed.groupBy(*burst).agg(F.count_distinct("zone_id").alias("zone_count"))
+    return bursts.where(F.col("request_count") >= min_requests).join(zones, burst)
