@@ -5,7 +5,7 @@ import inspect
 import signal
 import threading
 from collections.abc import Callable, Sequence
-from datetime import timedelta
+from datetime import UTC, date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,11 +16,12 @@ from ridetide.operators.log_history import compacted, log_pages
 from ridetide.operators.pricing import price_events
 from ridetide.operators.wire import encode_events
 from ridetide.plans import all_jobs
-from ridetide.rules import STANDARD_RULE, PricingRule
+from ridetide.rules import LOG_LIFETIME, STANDARD_RULE, PricingRule
 from ridetide.schemas import PRICE, RIDE_EVENT, RIDE_MESSAGE
 from ridetide.session import cluster_session, local_session
 from ridetide.sources import tables
 from ridetide.sources.batch_log import BatchLog
+from ridetide.sources.log_files import read_log_files
 from ridetide.sources.price_table import PriceTable
 from ridetide.sources.result_log import ResultLog
 from ridetide.sources.scratch import release_scratch
@@ -74,7 +75,10 @@ def follow(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.kind == "acceptances" and args.folder:
         raise SystemExit("Acceptances are told apart by partition and offset, which a folder's messages lack.")
     open_output, build_job = FOLLOWERS[args.kind]
-    _keep_running(build_job(_source(args).stream(spark), open_output(spark, args.output), args.checkpoint), args)
+    offered = {"rule": _rule(args), "lateness": args.lateness}
+    settings = {name: value for name, value in offered.items() if name in inspect.signature(build_job).parameters}
+    messages, output = _source(args).stream(spark), open_output(spark, args.output)
+    _keep_running(build_job(messages, output, args.checkpoint, **settings), args)
 
 
 def stop(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -83,12 +87,17 @@ def stop(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Price an archive of events, replacing the dates that it covers in a price table."""
-    PriceTable(spark, args.prices).replace_dates(price_events(tables.read(spark, args.events, RIDE_EVENT), _rule(args)))
+    """Price an archive of events into a price table, replacing the windows that it covers."""
+    prices = price_events(tables.read(spark, args.events, RIDE_EVENT), _rule(args))
+    table = PriceTable(spark, args.prices)
+    if args.whole_dates:
+        table.replace_dates(prices, args.whole_dates, _rule(args))
+    else:
+        table.backfill(prices, _rule(args))
 
 
 def merge(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Add a table of messages to a price table; running it again adds nothing."""
+    """Add to a price table those of a table's messages that it has not counted yet."""
     PriceTable(spark, args.prices).merge_messages(tables.read(spark, args.messages, RIDE_MESSAGE), _rule(args))
 
 
@@ -99,7 +108,7 @@ def publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def view(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build one of the dashboard's views from a result log."""
-    log = ResultLog(spark, args.log).read() if args.log else as_typed_log(tables.log_files(spark, args.legacy_log))
+    log = ResultLog(spark, args.log).read() if args.log else as_typed_log(read_log_files(spark, args.legacy_log))
     rows = VIEWS[args.view](log)
     _deliver(rows.orderBy(rows.columns[0]), args)
 
@@ -109,6 +118,16 @@ def clear_log(spark: SparkSession, args: argparse.Namespace) -> None:
     ResultLog(spark, args.log).clear()
 
 
+def tidy(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Expire and roll up a result log. Print the folders of a log or price table that are no longer read."""
+    stored = ResultLog(spark, args.log) if args.log else PriceTable(spark, args.prices)
+    if args.log:
+        stored.expire(datetime.now(UTC) - timedelta(days=args.keep_days))
+        stored.roll_up()
+    for folder in stored.retired_folders():
+        print(folder)
+
+
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made job on a folder of input tables."""
     job = all_jobs()[args.job]
@@ -144,7 +163,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--preview", type=int, default=PREVIEW_ROWS, metavar="ROWS", help="rows to print per batch")
     options.add_argument("--strict-time", action="store_true", help="fail on an unreadable event time")
 
-    options = add(follow, _stream_options())
+    options = add(follow, _stream_options(), _rule_options())
     options.add_argument("kind", choices=FOLLOWERS)
     options.add_argument("--output", required=True, help="folder of the log or table to keep")
 
@@ -154,6 +173,9 @@ def _parser() -> argparse.ArgumentParser:
     options = add(backfill, _rule_options())
     options.add_argument("--events", required=True, help="Parquet table of events")
     options.add_argument("--prices", required=True, help="folder of the price table")
+    options.add_argument(
+        "--whole-dates", nargs="+", type=date.fromisoformat, metavar="DATE", help="replace just these dates, entirely"
+    )
 
     options = add(merge, _rule_options())
     options.add_argument("--messages", required=True, help="Parquet table of messages")
@@ -171,6 +193,12 @@ def _parser() -> argparse.ArgumentParser:
     options = add(clear_log)
     options.add_argument("--log", required=True, help="folder of the result log")
 
+    options = add(tidy)
+    place = options.add_mutually_exclusive_group(required=True)
+    place.add_argument("--log", help="folder of the result log")
+    place.add_argument("--prices", help="folder of the price table")
+    options.add_argument("--keep-days", type=float, default=LOG_LIFETIME.days, help="age at which log batches expire")
+
     jobs = all_jobs()
     listing = "\n".join(f"  {name}\n      {job.__doc__.splitlines()[0]}" for name, job in sorted(jobs.items()))
     options = add(run, _result_options(), epilog=f"jobs:\n{listing}", formatter_class=argparse.RawTextHelpFormatter)

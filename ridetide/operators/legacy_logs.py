@@ -1,15 +1,15 @@
 """Older price logs, stored as whole text objects.
 
 A body is JSON lines or one JSON array, and either may follow a leftover ``[]`` from when the log was empty.
-A body is taken apart inside its own row, without a shuffle, unless it is so long that its lines are better
-dealt out to many tasks.
+Its pieces are its lines, or the array as a whole.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridetide.functions import floor_div
 from ridetide.functions.json_text import WHITE_SPACE, is_one_json_value, objects_in_array, trimmed
 from ridetide.operators.log_history import is_expired
 from ridetide.operators.ordering import last_per_key, number_rows
@@ -17,47 +17,69 @@ from ridetide.operators.wire import with_columns_once
 from ridetide.rules import LOG_LIFETIME
 from ridetide.schemas import PRICE, PRICE_FIELDS, PRICE_KEY
 from ridetide.session import shuffle_partitions
+from ridetide.sources.scratch import materialize
 
 TYPED_LOG_ORIGIN = "surge_log"
 
-LONG_BODY_BYTES = 4 << 20
+# The lines of a body are checked and parsed in blocks of this many, which go to different tasks.
+BLOCK_LINES = 2048
 
 
 def as_json_arrays(objects: DataFrame) -> DataFrame:
-    """Each object as the valid JSON array that a dashboard fetches. Sound text is passed on unchanged."""
-    short, long = _sound_pieces(objects)
+    """Each object as the valid JSON array that a dashboard fetches. Sound text is passed on unchanged.
+
+    The result is one value per object, so this works inside each row and needs no shuffle.
+    """
     is_array = F.col("is_array")
+    sound = F.filter(F.transform("pieces", lambda piece: trimmed(piece)), _is_sound)
     array = F.coalesce(F.get("pieces", 0), F.lit("[]"))
     joined_lines = F.concat(F.lit("["), F.array_join("pieces", ","), F.lit("]"))
     count = F.when(is_array, F.json_array_length(array)).otherwise(F.array_size("pieces"))
-    return short.union(long).select(
+    checked = _with_pieces(objects).withColumn("pieces", sound)
+    return checked.select(
         "object_path",
         count.cast("long").alias("record_count"),
         F.when(is_array, array).otherwise(joined_lines).alias("json_array"),
     )
 
 
-def read_records(objects: DataFrame) -> DataFrame:
+def read_records(objects: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """One typed price per sound record, with its object's path and time and its ``record_no`` from 1."""
-    texts = F.when(F.col("is_array"), objects_in_array(F.get("pieces", 0))).otherwise(F.col("pieces"))
-    short, long = (
-        part.select("object_path", "updated_at", F.posexplode(texts).alias("place", "text"))
-        for part in _sound_pieces(objects)
-    )
-    records = short.union(_dealt_out(long))
-    typed = with_columns_once(records, {"price": F.from_json("text", PRICE, {"timeZone": "UTC"})})
-    return typed.select("object_path", "updated_at", (F.col("place").cast("long") + 1).alias("record_no"), "price.*")
+    pieces = _with_pieces(objects).select("*", F.posexplode_outer("pieces").alias("place", "piece"))
+    return records_in_pieces(pieces.withColumn("block", floor_div("place", block_lines)))
 
 
-def as_typed_log(objects: DataFrame) -> DataFrame:
-    """The objects' records as log rows, for the dashboard's views. Each is a batch, numbered in stored order."""
-    numbered = number_rows(read_records(objects), ["updated_at", "object_path", "record_no"], "batch_id")
+def records_in_pieces(pieces: DataFrame) -> DataFrame:
+    """``read_records`` from rows of ``(object_path, updated_at, is_array, block, place, piece)``.
+
+    Records are numbered within their block, and only the blocks' counts meet to find where each one starts.
+    """
+    block, piece = ["object_path", "block"], F.col("piece")
+    narrow = pieces.select(*block, "updated_at", "is_array", "place", trimmed(piece).alias("piece"))
+    dealt = narrow.repartition(shuffle_partitions(pieces.sparkSession), *block)
+    texts = F.when(_is_sound(piece), F.when(F.col("is_array"), objects_in_array(piece)).otherwise(F.array(piece)))
+    found = dealt.select(*block, "updated_at", "place", F.posexplode(texts).alias("element", "text"))
+    typed = with_columns_once(found, {"price": F.from_json("text", PRICE, {"timeZone": "UTC"})})
+    rank = F.row_number().over(Window.partitionBy(*block).orderBy("place", "element"))
+    records = materialize(typed.select(*block, "updated_at", rank.alias("rank"), "price.*"))
+
+    before = F.sum("count").over(Window.partitionBy("object_path").orderBy("block")) - F.col("count")
+    starts = records.groupBy(*block).count().select(*block, before.alias("before")).where(F.col("before") > 0)
+    record_no = (F.coalesce("before", F.lit(0)) + F.col("rank")).alias("record_no")
+    numbered = records.join(materialize(starts), block, "left")
+    return numbered.select("object_path", "updated_at", record_no, *PRICE_FIELDS)
+
+
+def as_typed_log(records: DataFrame) -> DataFrame:
+    """Records as log rows, for the dashboard's views. Each is a batch, numbered in stored order."""
+    numbered = number_rows(records, ["updated_at", "object_path", "record_no"], "batch_id")
     return numbered.select("batch_id", F.col("updated_at").alias("written_at"), *PRICE_FIELDS)
 
 
 def with_expiry(objects: DataFrame, as_of: Column, lifetime: timedelta = LOG_LIFETIME) -> DataFrame:
     """Add each object's ``body_bytes`` and whether it has ``expired``, going by its last write alone."""
-    return objects.withColumns({"body_bytes": _body_bytes(), "expired": is_expired("updated_at", as_of, lifetime)})
+    body_bytes = F.coalesce(F.octet_length("body"), F.lit(0)).cast("long")
+    return objects.withColumns({"body_bytes": body_bytes, "expired": is_expired("updated_at", as_of, lifetime)})
 
 
 def merged_history(objects: DataFrame, log: DataFrame) -> DataFrame:
@@ -74,34 +96,21 @@ def merged_history(objects: DataFrame, log: DataFrame) -> DataFrame:
     return winners.select(*PRICE_FIELDS, "origin")
 
 
-def _sound_pieces(objects: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The short and the long objects, with their valid ``pieces``: the body if it ``is_array``, else its lines."""
+def without_leftover(content: Column) -> Column:
+    """Text that has no white space at its start, less one leading ``[]`` and the white space after that."""
+    return F.when(content.startswith("[]"), F.ltrim(F.substr(content, F.lit(3)), F.lit(WHITE_SPACE))).otherwise(content)
+
+
+def _with_pieces(objects: DataFrame) -> DataFrame:
     content, is_array = F.col("content"), F.col("is_array")
     # Trimming the far end too would take eight times the body's size in memory; its pieces are trimmed instead.
-    after_leftover = F.ltrim(F.substr(content, F.lit(3)), F.lit(WHITE_SPACE))
-    cut = (
+    return (
         objects.withColumn("content", F.ltrim(F.coalesce("body", F.lit("")), F.lit(WHITE_SPACE)))
-        .withColumn("content", F.when(content.startswith("[]"), after_leftover).otherwise(content))
+        .withColumn("content", without_leftover(content))
         .withColumn("is_array", content.startswith("["))
         .withColumn("pieces", F.when(is_array, F.array(content)).otherwise(F.split(content, "\n")))
     )
 
-    def is_sound(piece: Column) -> Column:
-        return (is_array | piece.startswith("{")) & is_one_json_value(piece)
-
-    identity, is_long = ["object_path", "updated_at", "is_array"], _body_bytes() > LONG_BODY_BYTES
-    checked_in_row = F.filter(F.transform("pieces", lambda piece: trimmed(piece)), is_sound)
-    short = cut.where(~is_long).select(*identity, checked_in_row.alias("pieces"))
-
-    pieces = _dealt_out(cut.where(is_long).select(*identity, F.posexplode("pieces").alias("place", "piece")))
-    in_order = F.sort_array(F.collect_list(F.when(is_sound(F.col("piece")), F.struct("place", "piece"))))
-    long = pieces.withColumn("piece", trimmed("piece")).groupBy(*identity).agg(in_order["piece"].alias("pieces"))
-    return short, long
-
-
-def _body_bytes() -> Column:
-    return F.coalesce(F.octet_length("body"), F.lit(0)).cast("long")
-
 
-def _dealt_out(pieces: DataFrame) -> DataFrame:
-    return pieces.repartition(shuffle_partitions(pieces.sparkSession), "object_path", "place")
+def _is_sound(piece: Column) -> Column:
+    return (F.col("is_array") | piece.startswith("{")) & is_one_json_value(piece)

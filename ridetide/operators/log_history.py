@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridetide.functions import ColumnOrName, floor_div
+from ridetide.functions import ColumnOrName, as_column, floor_div
 from ridetide.functions.clock import shifted, utc_date
 from ridetide.functions.json_text import encode_price
 from ridetide.functions.pricing import hotspot_flag, surge_multiplier
@@ -23,9 +23,14 @@ def newest(rows: DataFrame, instant: str) -> Column:
     return rows.agg(F.max(instant)).scalar()
 
 
+def newest_as_constant(rows: DataFrame, instant: str) -> Column:
+    """The latest value of a column, computed at once, so that a comparison with it reaches the scan."""
+    return F.timestamp_micros(F.lit(rows.agg(F.unix_micros(F.max(instant))).first()[0]).cast("long"))
+
+
 def is_expired(written_at: ColumnOrName, as_of: Column, lifetime: timedelta = LOG_LIFETIME) -> Column:
     """Whether something has reached its lifetime by ``as_of``; exactly that age counts as expired."""
-    return shifted(written_at, lifetime) <= as_of
+    return as_column(written_at) <= shifted(as_of, -lifetime)
 
 
 def retained(log: DataFrame, as_of: Column, lifetime: timedelta = LOG_LIFETIME) -> DataFrame:

@@ -10,7 +10,7 @@ from ridetide.plans.shared_sql import MULTIPLIER, PRICE_JSON
 from ridetide.schemas import LOG_OBJECT
 from ridetide.sources import tables
 from ridetide.sources.result_log import ResultLog
-from ridetide.sources.scratch import materialize, scratch_path
+from ridetide.sources.scratch import scratch_path
 from ridetide.sources.versioned_table import VersionedTable
 
 _SOUND_PARTS = r"""contents AS (
@@ -41,13 +41,12 @@ _RECORDS = f"""{_SOUND_PARTS}, listed AS (
 def append_log_batches(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Deliver the typed log's batches to a JSON-lines log, which stores each once, and return its lines.
 
-    Deliveries are at least once. The batches that the typed log holds twice are delivered a second time, as
-    they were when it was written, and add nothing.
+    Deliveries are at least once. The last batch is delivered a second time, as after a crash, and adds nothing.
     """
     rows = tables.surge_log(spark, data_dir)
     log = ResultLog(spark, output or scratch_path(spark, "log"))
-    repeated = rows.groupBy(rows.columns).count().where(F.col("count") > 1).drop("count")
-    for delivery in (rows, materialize(repeated)):
+    last_batch = rows.agg(F.max("batch_id")).first()[0]
+    for delivery in (rows, rows.where(F.col("batch_id") == last_batch)):
         log.append_batches(delivery)
     return log.read_lines().select("batch_id", "window_start", "zone_id", "line")
 
@@ -85,7 +84,7 @@ def log_retention(
 ) -> DataFrame:
     """Copy the log rows under 30 days old at ``as_of``, by default the last write, to a new table."""
     log = tables.surge_log(spark, data_dir)
-    moment = F.lit(as_of) if as_of else log_history.newest(log, "written_at")
+    moment = F.lit(as_of) if as_of else log_history.newest_as_constant(log, "written_at")
     return tables.store(log_history.retained(log, moment), output or scratch_path(spark, "retained"))
 
 
@@ -160,7 +159,7 @@ FROM (SELECT *, coalesce(whole, concat('[', array_to_string(lines, ','), ']')) A
 
 def read_log_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the stored log objects, whatever their form, as typed rows."""
-    return legacy_logs.read_records(tables.log_objects(spark, data_dir, spread=True)).drop("updated_at")
+    return legacy_logs.read_records(tables.log_objects(spark, data_dir)).drop("updated_at")
 
 
 READ_LOG_OBJECTS_SQL = f"WITH {_RECORDS} SELECT * EXCLUDE (updated_at) FROM records"
@@ -171,7 +170,8 @@ def expire_log_objects(
 ) -> DataFrame:
     """Copy the log objects under 30 days old at ``as_of``, by default the last write, and report on them all."""
     objects = tables.log_objects(spark, data_dir)
-    judged = legacy_logs.with_expiry(objects, F.lit(as_of) if as_of else log_history.newest(objects, "updated_at"))
+    moment = F.lit(as_of) if as_of else log_history.newest_as_constant(objects, "updated_at")
+    judged = legacy_logs.with_expiry(objects, moment)
     tables.store(judged.where(~F.col("expired")).select(LOG_OBJECT.names), output or scratch_path(spark, "objects"))
     return judged.drop("body")
 
@@ -185,8 +185,7 @@ FROM log_objects
 
 def migrate_log_objects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the legacy and typed logs into a table with one price per window and zone. Safe to run again."""
-    objects = tables.log_objects(spark, data_dir, spread=True)
-    merged = legacy_logs.merged_history(objects, tables.surge_log(spark, data_dir))
+    merged = legacy_logs.merged_history(tables.log_objects(spark, data_dir), tables.surge_log(spark, data_dir))
     history = VersionedTable(spark, output or scratch_path(spark, "history"), merged.schema)
     history.write(merged, "migration")
     return history.read()

@@ -25,7 +25,7 @@ from ridetide.sources.scratch import scratch_path
 def surge_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Price the whole archive by the stream's rules and store the history by date. A rerun replaces it."""
     history = PriceTable(spark, output or scratch_path(spark, "prices"))
-    history.replace_dates(price_events(tables.ride_events(spark, data_dir)))
+    history.backfill(price_events(tables.ride_events(spark, data_dir)))
     return history.read()
 
 
@@ -36,8 +36,9 @@ def merge_topic_into_prices(spark: SparkSession, data_dir: str, output: str | No
     """Bring the archive's price history up to date with the messages, revising the windows they fall in."""
     history = PriceTable(spark, output or scratch_path(spark, "prices"))
     if history.is_new():
-        history.replace_dates(price_events(tables.ride_events(spark, data_dir)))
-    return history.read_with_actions(history.merge_messages(tables.ride_messages(spark, data_dir)))
+        history.backfill(price_events(tables.ride_events(spark, data_dir)))
+    history.merge_messages(tables.ride_messages(spark, data_dir))
+    return history.read_with_actions()
 
 
 MERGE_TOPIC_INTO_PRICES_SQL = f"""

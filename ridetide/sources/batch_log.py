@@ -1,97 +1,224 @@
 """Append-only logs of numbered batches, in which a batch delivered twice is stored once.
 
-Executors write each delivery to its own folder, ``batches=<first>_<last>/attempt=<id>/``, which counts only once
-Spark has left its success marker. Readers therefore never see half a batch, an append costs the same however
-long the log is, and nothing stored is ever rewritten, so a bucket's age rule expires the log batch by batch.
+Executors write each delivery to a folder of its own, which counts only once an empty marker of the same name
+exists. Readers therefore never see half a batch, and they find all deliveries by listing a few folders of markers,
+however long the log is. Rolling up, clearing and expiry add a marker that covers the earlier deliveries.
 """
 
-import math
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
+from itertools import takewhile
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from ridetide.functions.clock import EPOCH, micros
 from ridetide.sources.files import Folder
 
-_CLEARED = "_cleared_through"
+# A stream rolls this many appends into one delivery, and as many of those into one that is left as it is.
+ROLL_UP_EVERY = 64
+
+_APPENDED, _COVERING = "_appended", "_covering"
+_MARKERS_PER_FOLDER = 256
+_NO_BATCH = -(1 << 63)
+
+
+class Delivery(NamedTuple):
+    """What a marker's name says: which appends it stands for, their batches, and when the last was written.
+
+    ``kind`` is ``batch`` for one batch, ``batches`` for any number, and ``gone`` for cleared or expired ones.
+    """
+
+    first_append: int
+    last_append: int
+    first_batch: int
+    last_batch: int
+    written_us: int
+    kind: str
+    attempt: str
+
+    @classmethod
+    def parse(cls, path: str) -> "Delivery":
+        """Read the name of a marker or a folder."""
+        *numbers, kind, attempt = path.rpartition("=")[2].split("_")
+        return cls(*map(int, numbers), kind, attempt)
+
+    @property
+    def name(self) -> str:
+        """Names sort in the order of appending."""
+        return f"delivery={self.first_append:012d}_{'_'.join(map(str, self[1:]))}"
+
+    @property
+    def appends(self) -> int:
+        """How many appends it stands for."""
+        return self.last_append - self.first_append + 1
+
+    def covers(self, other: "Delivery") -> bool:
+        """Whether it stands for all of the other's appends."""
+        return self.first_append <= other.first_append and other.last_append <= self.last_append
 
 
 class BatchLog:
     """A Parquet log of rows with the given schema. Rows read from it also carry their ``batch_id``.
 
-    Batch numbers belong to one stream checkpoint, so a log has one writer and is tied to that checkpoint.
+    Batch numbers belong to one stream checkpoint, so one writer appends, and only an emptied log can take another
+    checkpoint. Anyone may read, clear, expire or roll up meanwhile.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
         self._folder = Folder(spark, path)
         self._schema = StructType([StructField("batch_id", LongType()), *schema])
+        self._own: dict[Delivery, str] = {}
+        self._replaced: set[Delivery] = set()
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Store one batch, unless an earlier attempt at it completed."""
-        if not self._folder.finished(f"batches={batch_id}_{batch_id}/*"):
-            self._store(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id, batch_id)
+        """Store a stream's next batch, unless an earlier attempt at it completed."""
+        last = self._current()[-1]
+        if batch_id > last.last_batch:
+            self._append(rows, last, batch_id, batch_id, "batch")
 
     def append_batches(self, rows: DataFrame) -> None:
         """Store any number of whole batches, told apart by ``batch_id``, in one write.
 
-        Repeated rows and batches that the log already holds are left out. Only stored deliveries whose range
-        of batch numbers overlaps this one are read to find out.
+        Repeated rows and batches that the log already holds are left out. Only the batch numbers of deliveries
+        whose range overlaps this one are read to find out.
         """
+        current = self._current()
+        rows = rows.where(F.col("batch_id") > current[0].last_batch)
         first, last = _batch_range(rows)
-        if first is not None and (overlapping := self._deliveries(first, last)):
-            rows = rows.join(self._load(overlapping).select("batch_id").distinct(), "batch_id", "left_anti")
+        if first is None:
+            return
+        if overlapping := [each for each in current[1:] if each.first_batch <= last and first <= each.last_batch]:
+            rows = rows.join(self._batch_ids(overlapping).distinct(), "batch_id", "left_anti")
             first, last = _batch_range(rows)
         if first is not None:
-            self._store(rows.distinct(), first, last)
+            self._append(rows.distinct(), current[-1], first, last, "batches")
 
     def read(self, after_batch: int | None = None) -> DataFrame:
-        """The rows appended since the log was last cleared; none if it is missing.
+        """The rows that have been neither cleared nor expired; none if the log is missing.
 
         A reader that polls passes the last batch it has seen, and then no older file is listed or opened.
         """
-        return self._visible(self._load, after_batch)
-
-    def clear(self) -> None:
-        """Empty the log for all readers at once, by marking every stored batch as cleared.
-
-        A running stream is not disturbed, and a retry of a cleared batch does not bring it back.
+        return self._visible(self._load, self._current(), after_batch)
+
+    def roll_up(self, below: int = ROLL_UP_EVERY**2, at_least: int = 2) -> bool:
+        """Rewrite the newest deliveries of under ``below`` appends each as one. False if they are too few."""
+        current = self._current()
+        small = list(takewhile(lambda each: each.appends < below, reversed(current[1:])))[::-1]
+        if len(small) < at_least:
+            return False
+        before = current[-len(small) - 1]
+        batches = min(each.first_batch for each in small), max(each.last_batch for each in small)
+        newest = max(each.written_us for each in small)
+        rolled = Delivery(before.last_append + 1, small[-1].last_append, *batches, newest, "batches", _attempt())
+        self._store(self._visible(self._load, [before, *small]), rolled, _COVERING)
+        return True
+
+    def roll_up_when_due(self) -> None:
+        """Keep a stream's deliveries few, at the cost of writing each row twice more, and free what it has replaced.
+
+        Folders are removed one roll-up after they went out of use, when the readers that were on them are done.
         """
-        if deliveries := self._deliveries():
-            self._folder.mark(f"{_CLEARED}/{max(_range_of(name)[1] for name in deliveries)}")
-
-    def is_new(self) -> bool:
-        """Whether nothing has ever been stored here."""
-        return not self._folder.find("batches=*") and not self._folder.find(_CLEARED)
+        if self.roll_up(below=ROLL_UP_EVERY, at_least=ROLL_UP_EVERY):
+            self.roll_up(below=ROLL_UP_EVERY**2, at_least=ROLL_UP_EVERY)
+            for delivery in self._replaced:
+                self._folder.remove_own(f"{self._own.pop(delivery)}/{delivery.name}")
+                self._folder.remove_own(delivery.name)
+            self._replaced = self._own.keys() - set(self._current())
 
-    def _visible(self, load: Callable[[list[str]], DataFrame], after_batch: int | None) -> DataFrame:
-        limits = [int(mark.split("/")[1]) for mark in self._folder.find(f"{_CLEARED}/*")]
-        if after_batch is not None:
-            limits.append(after_batch)
-        if not limits:
-            return load(self._deliveries())
-        return load(self._deliveries(first=max(limits) + 1)).where(F.col("batch_id") > max(limits))
-
-    def _deliveries(self, first: float = -math.inf, last: float = math.inf) -> list[str]:
-        """One finished attempt at each delivery whose batch numbers reach into the given range."""
-        ranges = {name: _range_of(name) for name in self._folder.find("batches=*")}
-        wanted = [name for name, (lowest, highest) in ranges.items() if lowest <= last and first <= highest]
-        return [attempt for name in wanted for attempt in self._folder.finished(f"{name}/*")[:1]]
-
-    def _store(self, rows: DataFrame, first: int, last: int) -> None:
-        self._folder.write(f"batches={first}_{last}/attempt={uuid.uuid4()}", self._writer(rows))
+    def clear(self) -> None:
+        """Empty the log for all readers at once. A running stream goes on, and its retries bring nothing back."""
+        self._cover(self._current())
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.select(self._schema.names).write.format("parquet")
+    def expire(self, cut_off: datetime) -> None:
+        """Take out the oldest deliveries, as far as all their rows were written at or before ``cut_off``."""
+        gone, *live = self._current()
+        self._cover([gone, *takewhile(lambda each: each.written_us <= micros(cut_off - EPOCH), live)])
 
-    def _load(self, names: list[str]) -> DataFrame:
-        return self._folder.read(names, self._schema)
+    def retired_folders(self) -> list[str]:
+        """The folders of rolled-up, cleared, expired and failed deliveries, which no new reader opens.
 
+        A writer removes those of its own run by itself. These others are left for their owner to delete.
+        """
+        current = self._current()
+        unused = sorted(set(map(Delivery.parse, self._folder.find("delivery=*"))) - set(current))
+        # A write that is still going on is not yet covered by anything.
+        return [self._folder / folder.name for folder in unused if any(each.covers(folder) for each in current)]
 
-def _range_of(delivery: str) -> tuple[int, int]:
-    first, last = delivery.split("/")[0].removeprefix("batches=").split("_")
-    return int(first), int(last)
+    def is_new(self) -> bool:
+        """Whether the log holds nothing, so that it may start over."""
+        return len(self._current()) == 1
+
+    def start_over(self) -> None:
+        """Let an emptied log take batch numbers from the beginning again."""
+        (gone,) = self._current()
+        if gone.last_batch != _NO_BATCH:
+            self._mark(gone._replace(last_append=gone.last_append + 1, last_batch=_NO_BATCH), _COVERING)
+
+    def _current(self) -> list[Delivery]:
+        """One entry for all that is gone, then the deliveries to read, oldest first."""
+        found = [Delivery.parse(name) for name in self._folder.find(f"{_COVERING}/delivery=*")]
+        settled = max((each.last_append for each in found), default=0)
+        for folder in self._folder.find(f"{_APPENDED}/*"):
+            if int(folder.split("/")[1]) >= settled // _MARKERS_PER_FOLDER:
+                found += map(Delivery.parse, self._folder.find(f"{folder}/delivery=*"))
+
+        nothing = Delivery(0, 0, _NO_BATCH, _NO_BATCH, 0, "gone", "0")
+        current = [max([nothing, *(each for each in found if each.kind == "gone")])]
+        for each in sorted(found, key=lambda each: (each.first_append, -each.last_append, each.attempt)):
+            if each.last_append > current[-1].last_append:
+                current.append(each)
+        return current
+
+    def _visible(
+        self, load: Callable[[Sequence[Delivery]], DataFrame], current: list[Delivery], after_batch: int | None = None
+    ) -> DataFrame:
+        """The rows of all entries but the first. A roll-up that raced with other upkeep overlaps its predecessor."""
+        after_batch = _NO_BATCH if after_batch is None else after_batch
+        wanted = [(before, each) for before, each in zip(current, current[1:]) if each.last_batch > after_batch]
+        rows = load([each for before, each in wanted if each.first_append > before.last_append])
+        for before, each in wanted:
+            if each.first_append <= before.last_append:
+                rows = rows.union(load([each]).where(F.col("batch_id") > before.last_batch))
+        return rows if after_batch == _NO_BATCH else rows.where(F.col("batch_id") > after_batch)
+
+    def _append(self, rows: DataFrame, last: Delivery, first_batch: int, last_batch: int, kind: str) -> None:
+        stamped = rows.agg(F.max(F.unix_micros("written_at"))).first()[0] if "written_at" in rows.columns else None
+        written_us = micros(datetime.now(UTC) - EPOCH) if stamped is None else stamped
+        number = last.last_append + 1
+        delivery = Delivery(number, number, first_batch, last_batch, written_us, kind, _attempt())
+        self._store(rows, delivery, f"{_APPENDED}/{number // _MARKERS_PER_FOLDER}")
+
+    def _cover(self, oldest: list[Delivery]) -> None:
+        if len(oldest) > 1:
+            last_batch = max(each.last_batch for each in oldest)
+            self._mark(oldest[0]._replace(last_append=oldest[-1].last_append, last_batch=last_batch), _COVERING)
+
+    def _store(self, rows: DataFrame, delivery: Delivery, markers: str) -> None:
+        self._write(rows, delivery)
+        self._mark(delivery, markers)
+        self._own[delivery] = markers
+
+    def _mark(self, delivery: Delivery, markers: str) -> None:
+        self._folder.mark(f"{markers}/{delivery.name}")
+
+    def _write(self, rows: DataFrame, delivery: Delivery) -> None:
+        if delivery.kind == "batch":
+            rows = rows.withColumn("batch_id", F.lit(delivery.first_batch).cast("long"))
+        rows.select(self._schema.names).write.parquet(self._folder / delivery.name)
+
+    def _load(self, deliveries: Sequence[Delivery]) -> DataFrame:
+        return self._folder.read([each.name for each in deliveries], self._schema)
+
+    def _batch_ids(self, deliveries: Sequence[Delivery]) -> DataFrame:
+        return self._load(deliveries).select("batch_id")
+
+
+def _attempt() -> str:
+    return uuid.uuid4().hex[:12]
 
 
 def _batch_range(rows: DataFrame) -> tuple[int | None, int | None]:

@@ -59,11 +59,11 @@ class Folder:
         writer.mode("errorifexists").save(self / name)
         self.mark(f"{name}/{SUCCESS}")
 
-    def read(self, names: list[str], schema: StructType, form: str = "parquet") -> DataFrame:
-        """The rows stored in the named subfolders; no names give no rows."""
+    def read(self, names: list[str], schema: StructType, form: str = "parquet", **options: str | bool) -> DataFrame:
+        """The rows stored in the named subfolders, with any ``key=value`` of their paths that the schema lists."""
         if not names:
             return no_rows(self._spark, schema)
-        reader = self._spark.read.format(form).schema(schema).option("basePath", self.path)
+        reader = self._spark.read.format(form).schema(schema).options(basePath=self.path, **options)
         return reader.load([self / name for name in names]).select(schema.names)
 
     def mark(self, name: str) -> None:
@@ -81,8 +81,8 @@ class Folder:
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty table. Unlike one from ``createDataFrame``, reading it starts no Python workers."""
-    return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
+    """A table that the planner knows to be empty. Unlike one from ``createDataFrame``, it starts no Python workers."""
+    return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
 
 
 def spread_if_small(rows: DataFrame, *paths: str) -> DataFrame:

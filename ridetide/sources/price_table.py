@@ -1,29 +1,41 @@
-"""The stored price history: one row per window and zone, partitioned by the UTC date of the window's start."""
+"""The stored price history: one row per window and zone, partitioned by the UTC date of the window's start.
 
+A row keeps its counts from the archive apart from those of merged messages, so that a backfill cannot erase a
+merge. Each version also lists the stretches of the topic that it has counted, so that no message counts twice.
+"""
+
+import uuid
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ridetide.functions.clock import utc_date
-from ridetide.functions.pricing import summed_counts
+from ridetide.operators.joins import broadcast_if_small
 from ridetide.operators.pricing import count_windows, price_counts
 from ridetide.operators.wire import decode_messages
 from ridetide.rules import STANDARD_RULE, PricingRule
-from ridetide.schemas import MESSAGE_KEY, PRICE, PRICE_FIELDS, PRICE_KEY, PRICING_INPUTS
+from ridetide.schemas import PRICE, PRICE_FIELDS, PRICE_KEY, PRICING_INPUTS
+from ridetide.sources.files import Folder
 from ridetide.sources.scratch import materialize
 from ridetide.sources.versioned_table import VersionedTable
 
-_STORED = StructType([*PRICE]).add("price_date", "date").add("changed_by", "string").add("action", "string")
+_ARCHIVED, _MERGED = ("archived_demand", "archived_supply"), ("merged_demand", "merged_supply")
+_COUNTS = [StructField(name, LongType()) for name in (*_ARCHIVED, *_MERGED)]
+_STORED = StructType([*PRICE, *_COUNTS]).add("price_date", "date")
+_STRETCH = StructType().add("topic_partition", "long").add("first_offset", "long").add("last_offset", "long")
+
+_NOTHING_MERGED = "none"
 
 
 class PriceTable:
-    """Prices that can be backfilled date by date and brought up to date with new messages."""
+    """Prices that can be backfilled and brought up to date with new messages, in any order and any number of times."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._table = VersionedTable(spark, path, _STORED, partition_by="price_date")
+        self._ledgers = Folder(spark, f"{path}/_merged")
 
     def is_new(self) -> bool:
         """Whether nothing has been stored yet."""
@@ -33,35 +45,85 @@ class PriceTable:
         """All prices, or those of the given dates, opening no other date's files."""
         return self._table.read(dates).select(*PRICE_FIELDS)
 
-    def read_with_actions(self, increment: str) -> DataFrame:
-        """All prices with what the latest merge, named ``increment``, did: ``insert``, ``update`` or ``keep``."""
-        action = F.when(F.col("changed_by") == increment, F.col("action")).otherwise("keep")
+    def read_with_actions(self) -> DataFrame:
+        """All prices with what merging did to the archive's row: ``insert``, ``update`` or ``keep``."""
+        changed = F.when(F.isnull("archived_demand"), "insert").otherwise("update")
+        action = F.when(F.isnull("merged_demand"), "keep").otherwise(changed)
         return self._table.read().select(*PRICE_FIELDS, action.alias("action"))
 
-    def replace_dates(self, prices: DataFrame) -> None:
-        """Replace every date that the prices cover, so running a backfill again adds nothing."""
-        self._write(prices.withColumn("action", F.lit("insert")), "backfill")
+    def backfill(self, prices: DataFrame, rule: PricingRule = STANDARD_RULE) -> None:
+        """Replace the archive's counts of exactly the windows and zones given. All other rows stay."""
+        if self.is_new():
+            self._write(_as_counts(prices, _ARCHIVED), rule, _NOTHING_MERGED)
+            return
+        newer = [F.max_by(name, "is_new").alias(name) for name in _ARCHIVED]
+        merged = [F.sum(name).alias(name) for name in _MERGED]
+        both = self._with_stored_dates(_as_counts(prices, _ARCHIVED))
+        self._write(both.groupBy(*PRICE_KEY).agg(*newer, *merged), rule, self._ledger())
 
-    def merge_messages(self, messages: DataFrame, rule: PricingRule = STANDARD_RULE) -> str:
-        """Add the messages' counts and price the affected windows afresh. Returns the increment's name.
+    def replace_dates(self, prices: DataFrame, dates: Collection[date], rule: PricingRule = STANDARD_RULE) -> None:
+        """Make the prices all that the given dates hold, once the archive has caught up with their merged messages.
 
-        Only the dates that the messages fall on are read and written. The name is a fingerprint of the
-        messages' positions in the topic, so merging the same increment again does nothing. Different
-        increments must not share messages.
+        Prices of other dates are ignored, and a date without prices stays as it is.
         """
-        size, digest = messages.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64(*MESSAGE_KEY, "arrived_at")))).first()
-        increment = f"merge-{size}-{digest}"
-        if increment in self._table.labels():
-            return increment
-
-        added = materialize(count_windows(decode_messages(messages, PRICING_INPUTS), rule.window))
-        dates = {row[0] for row in added.select(utc_date("window_start")).distinct().collect()}
-        stored = self._table.read(dates).select(added.columns)
-        both = stored.withColumn("action", F.lit("keep")).union(added.withColumn("action", F.lit("insert")))
-        action = F.when(F.count("*") > 1, "update").otherwise(F.min("action")).alias("action")
-        self._write(price_counts(both.groupBy(*PRICE_KEY).agg(*summed_counts(), action), rule), increment)
-        return increment
-
-    def _write(self, prices: DataFrame, label: str) -> None:
-        stamped = prices.withColumns({"price_date": utc_date("window_start"), "changed_by": F.lit(label)})
-        self._table.write(stamped, label)
+        on_dates = prices.where(utc_date("window_start").isin(*dates))
+        self._write(_as_counts(on_dates, _ARCHIVED), rule, self._ledger())
+
+    def merge_messages(self, messages: DataFrame, rule: PricingRule = STANDARD_RULE) -> None:
+        """Add the counts of the messages that are new, and price the affected windows afresh.
+
+        The messages must be all that each topic partition has from their least to their greatest offset; they
+        may overlap earlier increments in any way. Only the dates that new messages fall on are read and written.
+        """
+        counted = self._ledgers.read(self._ledgers.finished(self._ledger()), _STRETCH)
+        offered = messages.groupBy("partition_id").agg(F.min("msg_offset"), F.max("msg_offset"))
+        seen = (F.col("partition_id") == F.col("topic_partition")) & F.col("msg_offset").between(
+            F.col("first_offset"), F.col("last_offset")
+        )
+        fresh = messages.join(broadcast_if_small(counted), seen, "left_anti")
+        if fresh.isEmpty():
+            return
+
+        added = _as_counts(count_windows(decode_messages(fresh, PRICING_INPUTS), rule.window), _MERGED)
+        sums = [F.sum(name).alias(name) for name in (*_ARCHIVED, *_MERGED)]
+        # The ledger takes effect together with the version that is named after it.
+        ledger = uuid.uuid4().hex
+        self._ledgers.write(ledger, _joined_up(counted.union(offered)).write.format("parquet"))
+        self._write(self._with_stored_dates(added).groupBy(*PRICE_KEY).agg(*sums), rule, ledger)
+
+    def retired_folders(self) -> list[str]:
+        """The superseded versions, for their owner to delete."""
+        return self._table.retired_folders()
+
+    def _ledger(self) -> str:
+        return (self._table.last_label() or _NOTHING_MERGED).removeprefix("merged-")
+
+    def _with_stored_dates(self, counts: DataFrame) -> DataFrame:
+        counts = materialize(counts)
+        dates = {row[0] for row in counts.select(utc_date("window_start")).distinct().collect()}
+        stored = self._table.read(dates).select(counts.columns)
+        return stored.withColumn("is_new", F.lit(False)).union(counts.withColumn("is_new", F.lit(True)))
+
+    def _write(self, counts: DataFrame, rule: PricingRule, ledger: str) -> None:
+        totals = {
+            name: F.coalesce(archived, F.lit(0)) + F.coalesce(merged, F.lit(0))
+            for name, archived, merged in zip(("demand_count", "supply_count"), _ARCHIVED, _MERGED)
+        }
+        prices = price_counts(counts.withColumns(totals), rule)
+        self._table.write(prices.withColumn("price_date", utc_date("window_start")), f"merged-{ledger}")
+
+
+def _as_counts(windows: DataFrame, origin: tuple[str, str]) -> DataFrame:
+    """Window counts under the names of their origin, with nulls for the other."""
+    given = dict(zip(origin, (F.col("demand_count"), F.col("supply_count"))))
+    counts = [given.get(name, F.lit(None).cast("long")).alias(name) for name in (*_ARCHIVED, *_MERGED)]
+    return windows.select(*PRICE_KEY, *counts)
+
+
+def _joined_up(stretches: DataFrame) -> DataFrame:
+    """Merge the stretches that overlap or touch, so that following a growing topic leaves one per partition."""
+    in_order = Window.partitionBy("topic_partition").orderBy("first_offset", "last_offset")
+    reached = F.max("last_offset").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = stretches.withColumn("is_apart", F.col("first_offset") - 1 > reached)
+    islands = marked.withColumn("island", F.count_if("is_apart").over(in_order)).groupBy("topic_partition", "island")
+    return islands.agg(F.min("first_offset"), F.max("last_offset")).drop("island").toDF(*_STRETCH.names)

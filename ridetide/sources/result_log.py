@@ -1,42 +1,88 @@
 """The result log: every price update that the stream emits, as JSON lines."""
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import ArrayType, StructType
+
+from ridetide.functions.json_text import encode_price
+from ridetide.operators.wire import with_columns_once
+from ridetide.schemas import LOG_ROW, PRICE, PRICE_VALUES
+from ridetide.session import shuffle_partitions
+from ridetide.sources.batch_log import BatchLog, Delivery
 
-from ridetide.functions.json_text import RECORD_FORMAT
-from ridetide.schemas import LOG_ROW, PRICE, PRICE_FIELDS
-from ridetide.sources.batch_log import BatchLog
+# A file of several batches has at most two to the power of this many lines, so a task can read it as one value.
+_PAGE_BITS = 14
 
-_ENTRY = StructType([LOG_ROW["batch_id"], LOG_ROW["written_at"], StructField("price", PRICE)])
+_BATCH = ("batch_id", "written_at")
+_TEXT = StructType().add("value", "string").add("delivery", "string")
+_PAGE = StructType([*_TEXT]).add("page", "string")
+_RUN = StructType([LOG_ROW[name] for name in _BATCH]).add("count", "long")
+_INDEX = StructType().add("runs", ArrayType(_RUN)).add("page", "string").add("delivery", "string")
 
 
 class ResultLog(BatchLog):
-    """A batch log of prices and their ``written_at``, one JSON object per line.
+    """A batch log of prices and their ``written_at``. Each line is just the flat record that dashboards get::
 
-    A line holds the price record exactly as dashboards get it, next to its batch's number and time::
+        {"window_start":"2025-03-15T00:00:00.000Z","window_end":...,"surge_multiplier":2.5,"is_hotspot":true}
 
-        {"batch_id":7,"written_at":"2025-03-15T00:05:01.250Z","price":{"window_start":...,"is_hotspot":true}}
+    A single batch has its number and time in its folder's name. A delivery of several is cut into pages in log
+    order, and a small table beside them says how many lines of each page belong to which batch.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path, LOG_ROW[1:])
 
     def read_lines(self, after_batch: int | None = None) -> DataFrame:
-        """The rows of ``read``, each with the stored text of its price record in ``line``."""
-        return self._visible(self._load_lines, after_batch)
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        entries = rows.select("batch_id", "written_at", F.struct(*PRICE_FIELDS).alias("price"))
-        return entries.write.format("json").options(**RECORD_FORMAT)
-
-    def _load(self, names: list[str]) -> DataFrame:
-        return self._folder.read(names, _ENTRY, "json").select("batch_id", "written_at", "price.*")
-
-    def _load_lines(self, names: list[str]) -> DataFrame:
-        lines = self._folder.read(names, StructType().add("value", "string"), "text")
-        parsed = lines.select(
-            F.from_json("value", _ENTRY).alias("entry"),
-            F.regexp_extract("value", r'(?s)"price":(.*)\}', 1).alias("line"),
-        )
-        return parsed.select("entry.batch_id", "entry.written_at", "entry.price.*", "line")
+        """The rows of ``read``, each with its stored text in ``line``."""
+        return self._visible(self._load_lines, self._current(), after_batch)
+
+    def _write(self, rows: DataFrame, delivery: Delivery) -> None:
+        path = self._folder / delivery.name
+        in_batch = [F.col("window_start"), F.asc_nulls_last("zone_id"), "window_end", *PRICE_VALUES]
+        if delivery.kind == "batch":
+            rows.sortWithinPartitions(*in_batch).select(encode_price()).write.text(path)
+            return
+
+        tasks = min((rows.count() >> _PAGE_BITS) + 1, shuffle_partitions(rows.sparkSession))
+        # The sort is on all columns, so a lost partition comes back with each line on the same page.
+        placed = rows.repartitionByRange(tasks, *_BATCH, *in_batch).sortWithinPartitions(*_BATCH, *in_batch)
+        page = F.lpad(F.shiftright(F.monotonically_increasing_id(), _PAGE_BITS).cast("string"), 15, "0").alias("page")
+        place = F.monotonically_increasing_id().alias("place")
+        lines = placed.select(page, place, *_BATCH, encode_price().alias("line"))
+        lines.persist()
+        try:
+            lines.sortWithinPartitions("page", "place").select("page", "line").write.partitionBy("page").text(path)
+            runs = F.sort_array(F.collect_list(F.struct(*_RUN.names))).alias("runs")
+            lines.groupBy("page", *_BATCH).count().groupBy("page").agg(runs).write.parquet(f"{path}/_index/runs")
+        finally:
+            lines.unpersist()
+
+    def _load(self, deliveries: Sequence[Delivery]) -> DataFrame:
+        return self._load_lines(deliveries).drop("line")
+
+    def _load_lines(self, deliveries: Sequence[Delivery]) -> DataFrame:
+        lines = self._single_batches(deliveries)
+        if paged := [each.name for each in deliveries if each.kind == "batches"]:
+            pages = self._folder.read(paged, _PAGE, "text", wholetext=True)
+            pages = pages.join(self._index(paged), ["delivery", "page"])
+            owners = F.flatten(F.transform("runs", lambda run: F.array_repeat(run, run["count"].cast("int"))))
+            zipped = F.arrays_zip(owners.alias("run"), F.array_remove(F.split("value", "\n"), "").alias("line"))
+            lines = lines.union(pages.select(F.inline(zipped)).select("run.batch_id", "run.written_at", "line"))
+        return with_columns_once(lines, {"price": F.from_json("line", PRICE)}).select(*_BATCH, "price.*", "line")
+
+    def _batch_ids(self, deliveries: Sequence[Delivery]) -> DataFrame:
+        index = self._index([each.name for each in deliveries if each.kind == "batches"])
+        return self._single_batches(deliveries).select("batch_id").union(index.select(F.explode("runs.batch_id")))
+
+    def _single_batches(self, deliveries: Sequence[Delivery]) -> DataFrame:
+        def from_name(field: str) -> Column:
+            return F.split("delivery", "_")[Delivery._fields.index(field)].cast("long")
+
+        texts = self._folder.read([each.name for each in deliveries if each.kind == "batch"], _TEXT, "text")
+        written_at = F.timestamp_micros(from_name("written_us"))
+        return texts.select(from_name("first_batch"), written_at, "value").toDF(*_BATCH, "line")
+
+    def _index(self, names: list[str]) -> DataFrame:
+        return self._folder.read([f"{name}/_index/runs" for name in names], _INDEX)

@@ -52,9 +52,20 @@ class VersionedTable:
         """The changes applied, oldest first."""
         return [version.split("_")[1] for version in self._folder.finished("version=*")]
 
+    def last_label(self) -> str | None:
+        """The change applied last, found without looking into older versions."""
+        newest = self._newest()
+        return newest and newest.split("_")[1]
+
     def is_new(self) -> bool:
         """Whether no change has been applied yet."""
-        return not self.labels()
+        return self._newest() is None
+
+    def retired_folders(self) -> list[str]:
+        """The finished versions of which no new reader opens any part, for their owner to delete."""
+        finished = self._folder.finished("version=*")
+        in_use = {name.split("/")[0] for name in self._current().values()}
+        return [self._folder / version for version in finished[:-1] if version not in in_use]
 
     def drop_own_history(self, keep: int) -> None:
         """Remove superseded versions that this object wrote, leaving its newest ``keep`` for slow readers."""
@@ -66,9 +77,11 @@ class VersionedTable:
 
     def _current(self) -> dict[str, str]:
         """The folder that holds each partition now. An unpartitioned table is one nameless partition."""
-        versions = self._folder.finished("version=*")
         if self._partition_by is None:
-            return {"": versions[-1]} if versions else {}
-        finished = set(versions)
+            return {"": newest} if (newest := self._newest()) else {}
+        finished = set(self._folder.finished("version=*"))
         oldest_first = self._folder.find(f"version=*/{self._partition_by}=*")
         return {name.split("=")[-1]: name for name in oldest_first if name.split("/")[0] in finished}
+
+    def _newest(self) -> str | None:
+        return next((name for name in reversed(self._folder.find("version=*")) if self._folder.finished(name)), None)

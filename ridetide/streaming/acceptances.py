@@ -25,9 +25,10 @@ from ridetide.streaming.job import StreamJob
 from ridetide.streaming.sinks import table_sink
 
 _FIELDS = ("rider_id", "driver_id", "zone_id", "event_time", "event_type")
-_RECENT_EVENT = StructType([*[RIDE_MESSAGE[name] for name in MESSAGE_KEY], *[RIDE_EVENT[name] for name in _FIELDS]])
+_EVENT = StructType([*[RIDE_MESSAGE[name] for name in MESSAGE_KEY], *[RIDE_EVENT[name] for name in _FIELDS]])
+_RECENT_EVENT = StructType([*_EVENT, RIDE_MESSAGE["arrived_at"]])
 
-MATCH = _RECENT_EVENT[:-1].add("requested_at", "timestamp")
+MATCH = _EVENT[:-1].add("requested_at", "timestamp")
 
 
 def acceptances_job(
@@ -39,7 +40,8 @@ def acceptances_job(
 ) -> StreamJob:
     """Append each acceptance at once, and again if a better request for it arrives up to ``lateness`` late.
 
-    Events are released when they are too old to match anything that is not itself too late.
+    Events are released when they are too old to match anything that is not itself too late. An event advances
+    that clock no further than to its arrival, so a sender whose clock runs ahead releases nothing early.
     """
     recent = VersionedTable(messages.sparkSession, f"{checkpoint}/recent_events", _RECENT_EVENT)
 
@@ -47,7 +49,9 @@ def acceptances_job(
         pool = recent.read().withColumn("is_new", F.lit(False)).union(events.withColumn("is_new", F.lit(True)))
         news = match_acceptances(pool, within, ["is_new"]).where(F.col("is_new") | F.col("request.is_new"))
         matches.append_batch(news.withColumn("requested_at", F.col("request.event_time")), batch_id)
-        return pool.where(shifted("event_time", within + lateness) >= newest(pool, "event_time"))
+        matches.roll_up_when_due()
+        clock = newest(pool.withColumn("clock", F.least("event_time", "arrived_at")), "clock")
+        return pool.where(shifted("event_time", within + lateness) >= clock)
 
     events = timed(decode_messages(messages, _FIELDS)).where(takes_part_in_matching())
     return StreamJob(events.select(_RECENT_EVENT.names), table_sink(recent, advance), checkpoint, [matches])

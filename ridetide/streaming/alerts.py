@@ -34,12 +34,13 @@ _ZONE_STATE = StructType(
 
 
 def alerts_job(log_rows: DataFrame, alerts: BatchLog, checkpoint: str) -> StreamJob:
-    """Follow log rows that arrive in the order of their batches, and append each alert once."""
+    """Follow log rows, each zone's arriving in the order of its batches, and append each alert once."""
     state = VersionedTable(log_rows.sparkSession, f"{checkpoint}/zones", _ZONE_STATE)
 
     def advance(rows: DataFrame, batch_id: int) -> DataFrame:
         known = state.read()
         alerts.append_batch(hotspot_changes(known, rows), batch_id)
+        alerts.roll_up_when_due()
         return last_per_key(known.union(rows), ["zone_id"], ["window_start", "batch_id"])
 
     return StreamJob(log_rows.select(_ZONE_STATE.names), table_sink(state, advance), checkpoint, [alerts])
@@ -51,8 +52,11 @@ def hotspot_changes(known: DataFrame, rows: DataFrame, stretch: int = STRETCH_BA
     Rows are put in order only within each ``stretch`` of batch numbers. Just one summary of each run of versions
     of a window then meets the zone's others, to find which runs count and what state each starts from.
     """
-    redelivered = F.col("batch_id") < known.agg(F.max("batch_id")).scalar()
-    fresh = rows.where(~redelivered.eqNullSafe(True)).distinct().withColumn("stretch", floor_div("batch_id", stretch))
+    # Each zone is judged by its own progress, so it does not matter which zones' files come first.
+    position = F.struct("window_start", "batch_id")
+    placed = join_null_safe(rows, known.select("zone_id", position.alias("reached")), ["zone_id"], "left")
+    fresh = placed.where(F.col("reached").isNull() | (position > F.col("reached"))).select(rows.columns)
+    fresh = fresh.distinct().withColumn("stretch", floor_div("batch_id", stretch))
     in_stretch = Window.partitionBy("zone_id", "stretch").orderBy("batch_id", "window_start")
     versions = _without_old_windows(fresh, in_stretch)
 

@@ -57,8 +57,12 @@ class StreamJob:
         spark = self.rows.sparkSession
         checkpoint = Folder(spark, self.checkpoint)
         # A new checkpoint numbers its batches from 0 again, and a used output would take them for retries.
-        if not checkpoint.find("offsets") and not all(each.is_new() for each in self.outputs):
-            raise ValueError(f"The output was written under another checkpoint than {self.checkpoint}.")
+        if not checkpoint.find("offsets"):
+            if not all(each.is_new() for each in self.outputs):
+                raise ValueError(f"The output was written under another checkpoint than {self.checkpoint}.")
+            for log in self.outputs:
+                if isinstance(log, BatchLog):
+                    log.start_over()
 
         writer = self.rows.writeStream.outputMode(self.mode).foreachBatch(self.sink)
         writer = writer.option("checkpointLocation", self.checkpoint)

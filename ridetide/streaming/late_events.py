@@ -1,11 +1,13 @@
 """A side output for the messages that the pricing stream drops as too late. Spark itself only counts them."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ridetide.functions.clock import floor_time, micros
-from ridetide.functions.pricing import summed_counts
+from ridetide.functions.pricing import demand_count, summed_counts, supply_count
 from ridetide.operators.log_history import final_prices
 from ridetide.operators.pricing import count_windows, price_counts, timed
 from ridetide.operators.wire import decode_messages
@@ -14,18 +16,20 @@ from ridetide.schemas import PRICE, PRICE_KEY, PRICING_INPUTS, RIDE_EVENT, RIDE_
 from ridetide.sources.batch_log import BatchLog
 from ridetide.sources.files import Folder
 from ridetide.sources.result_log import ResultLog
-from ridetide.streaming.job import Sink, StreamJob, small_state
-from ridetide.streaming.pricing import price_updates
-from ridetide.streaming.sinks import cached, log_sink
+from ridetide.sources.versioned_table import VersionedTable
+from ridetide.streaming.job import Sink, StreamJob
+from ridetide.streaming.sinks import cached, log_sink, table_sink
 
 LATE_MESSAGE = StructType([*RIDE_MESSAGE, *[RIDE_EVENT[name] for name in PRICING_INPUTS], PRICE["window_start"]])
+_COUNTS = StructType([PRICE[name] for name in (*PRICE_KEY, "demand_count", "supply_count")])
 
 
 def late_events_job(
     messages: DataFrame, late_log: BatchLog, checkpoint: str, rule: PricingRule = STANDARD_RULE
 ) -> StreamJob:
     """Keep the messages that a pricing stream with the same batches would drop, without pricing anything."""
-    return StreamJob(_candidates(messages, rule), _late_sink(late_log, checkpoint, rule), checkpoint, [late_log])
+    sink = _sorting_sink(late_log, checkpoint, rule, lambda *_: None)
+    return StreamJob(_candidates(messages, rule), sink, checkpoint, [late_log])
 
 
 def lossless_pricing_job(
@@ -37,19 +41,25 @@ def lossless_pricing_job(
     preview_rows: int = 0,
     strict_time: bool = False,
 ) -> StreamJob:
-    """The pricing stream and its side output in one query, so every timed message counts in exactly one."""
-    events = decode_messages(messages, PRICING_INPUTS, strict_time)
-    prices = price_updates(events, rule).select(F.struct("*").alias("price"))
-    candidates = _candidates(messages, rule).select(F.struct("*").alias("message"))
-    sinks = {"price": log_sink(log, preview_rows), "message": _late_sink(late_log, checkpoint, rule)}
+    """The pricing stream and its side output in one query, so every timed message counts in exactly one.
+
+    Spark's own aggregate cannot hand out what it drops, so the open windows are a table in the checkpoint.
+    """
+    open_windows = VersionedTable(messages.sparkSession, f"{checkpoint}/open_windows", _COUNTS)
+    publish = log_sink(log, preview_rows)
 
-    def route(rows: DataFrame, batch_id: int) -> None:
-        with cached(rows):
-            for kind, sink in sinks.items():
-                sink(rows.where(F.col(kind).isNotNull()).select(f"{kind}.*"), batch_id)
+    def price(added: DataFrame, batch_id: int, is_closed: Column) -> None:
+        def totalled(counts: DataFrame, _batch_id: int) -> DataFrame:
+            known = open_windows.read().where(~is_closed).withColumn("touched", F.lit(False))
+            both = known.union(counts.withColumn("touched", F.lit(True)))
+            totals = both.groupBy(*PRICE_KEY).agg(*summed_counts(), F.max("touched").alias("touched"))
+            publish(price_counts(totals.where("touched").drop("touched"), rule), batch_id)
+            return totals
 
-    both = prices.unionByName(candidates, allowMissingColumns=True)
-    return StreamJob(both, route, checkpoint, [log, late_log], small_state(messages.sparkSession))
+        table_sink(open_windows, totalled, cache=False)(added, batch_id)
+
+    sink = _sorting_sink(late_log, checkpoint, rule, price)
+    return StreamJob(_candidates(messages, rule, strict_time), sink, checkpoint, [log, late_log])
 
 
 def corrections(log: ResultLog, late_log: BatchLog, rule: PricingRule = STANDARD_RULE) -> DataFrame:
@@ -68,33 +78,44 @@ def corrections(log: ResultLog, late_log: BatchLog, rule: PricingRule = STANDARD
     return price_counts(totals.where(F.col("late_count") > 0), rule)
 
 
-def _candidates(messages: DataFrame, rule: PricingRule) -> DataFrame:
-    events = timed(decode_messages(messages, PRICING_INPUTS))
+def _candidates(messages: DataFrame, rule: PricingRule, strict_time: bool = False) -> DataFrame:
+    events = timed(decode_messages(messages, PRICING_INPUTS, strict_time))
     return events.withColumn("window_start", floor_time("event_time", rule.window)).select(LATE_MESSAGE.names)
 
 
-def _late_sink(late_log: BatchLog, checkpoint: str, rule: PricingRule) -> Sink:
-    """Decide lateness as Spark does: by the newest event time up to the batch before the previous one.
+def _sorting_sink(
+    late_log: BatchLog, checkpoint: str, rule: PricingRule, take_counts: Callable[[DataFrame, int, Column], None]
+) -> Sink:
+    """Reduce each batch, in one pass, to its late messages and the window counts of the others.
 
-    That time is noted for every batch as the name of an empty file in the checkpoint.
+    Lateness is decided as Spark does: by the newest event time up to the batch before the previous one. That time
+    is noted as the name of an empty file in the checkpoint, until no retry can need it.
     """
+    own_notes: list[int] = []
 
-    def keep_late(messages: DataFrame, batch_id: int) -> None:
+    def sort(messages: DataFrame, batch_id: int) -> None:
         notes = Folder(messages.sparkSession, f"{checkpoint}/newest_event")
-        judged_by = _noted(notes, batch_id - 2)
         closes_at = F.unix_micros("window_start") + micros(rule.window + rule.lateness)
-        is_late = closes_at <= F.lit(judged_by)
-        with cached(messages):
-            newest, late_count = messages.agg(
-                F.greatest(F.max(F.unix_micros("event_time")), F.lit(_noted(notes, batch_id - 1))),
-                F.count_if(is_late),
-            ).first()
+        is_closed = (closes_at <= F.lit(_noted(notes, batch_id - 2))).eqNullSafe(True)
+        late = F.when(is_closed, F.struct(*LATE_MESSAGE.names)).alias("late")
+        counts = demand_count(), supply_count(), F.count("*").alias("copies"), F.max("event_time").alias("newest")
+
+        with cached(messages.groupBy(*PRICE_KEY, late).agg(*counts)) as reduced:
+            newest = F.greatest(F.unix_micros(F.max("newest")), F.lit(_noted(notes, batch_id - 1)))
+            newest, late_count = reduced.agg(newest, F.count("late")).first()
             if late_count:
-                late_log.append_batch(messages.where(is_late), batch_id)
-        if newest is not None:
+                copies = F.inline(F.array_repeat("late", F.col("copies").cast("int")))
+                late_log.append_batch(reduced.where(is_closed).select(copies), batch_id)
+                late_log.roll_up_when_due()
+            take_counts(reduced.where(~is_closed).select(_COUNTS.names), batch_id, is_closed)
+
+        if newest is not None and _noted(notes, batch_id) is None:
             notes.mark(f"{batch_id}/{newest}")
+            own_notes.append(batch_id)
+        while own_notes and own_notes[0] < batch_id - 2:
+            notes.remove_own(str(own_notes.pop(0)))
 
-    return keep_late
+    return sort
 
 
 def _noted(notes: Folder, batch_id: int) -> int | None:

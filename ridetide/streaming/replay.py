@@ -16,9 +16,6 @@ from ridetide.sources.files import Folder, spread_if_small
 from ridetide.sources.scratch import temporary_path
 from ridetide.streaming.job import IDLE_BATCHES, StreamJob
 
-# A table in time order leaves each delivery in few files. Small row groups let many tasks share one.
-_ROW_GROUP_BYTES = 1 << 20
-
 
 class Replay:
     """A table staged in a new folder as numbered deliveries, which are handed to a file stream one at a time.
@@ -30,7 +27,7 @@ class Replay:
         spark = rows.sparkSession
         self._folder = Folder(spark, path)
         writer = rows.withColumn("delivery", delivery_no.cast("long")).write.partitionBy("delivery")
-        writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(self._folder / "staged")
+        writer.parquet(self._folder / "staged")
         staged = self._folder.find("staged/delivery=*")
         self._waiting = sorted(int(name.split("=")[1]) for name in staged)
 

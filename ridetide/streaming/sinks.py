@@ -4,7 +4,6 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ridetide.sources.batch_log import BatchLog
 from ridetide.sources.versioned_table import VersionedTable
@@ -41,7 +40,8 @@ def log_sink(log: BatchLog, preview_rows: int = 0) -> Sink:
             if preview_rows:
                 preview(rows, preview_rows)
             if has_rows:
-                log.append_batch(rows.withColumn("written_at", F.current_timestamp()), batch_id)
+                log.append_batch(rows, batch_id)
+                log.roll_up_when_due()
 
     return append
 
@@ -54,7 +54,7 @@ def table_sink(table: VersionedTable, updated: Callable[[DataFrame, int], DataFr
 
     def upsert(rows: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id}"
-        if label not in table.labels():
+        if label != table.last_label():
             with cached(rows) if cache else nullcontext():
                 table.write(updated(rows, batch_id), label)
             table.drop_own_history(VERSIONS_KEPT)

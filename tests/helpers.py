@@ -1,11 +1,11 @@
 """Building small tables and comparing results."""
 
-import io
 import json
-from collections.abc import Iterable, Mapping
-from contextlib import redirect_stdout
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
@@ -78,10 +78,17 @@ def records(rows: DataFrame, *columns: str) -> list[tuple]:
 
 
 def physical_plan(rows: DataFrame) -> str:
-    """What ``explain`` prints for the rows."""
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain("formatted")
-    return printed.getvalue()
+    """What ``explain`` would print for the rows. Capturing the print itself is not safe with several threads."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
+@contextmanager
+def written_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Gather the plan of every DataFrame that is written during the block, by any thread or stream."""
+    plans, kind = [], type(spark.range(0))
+    original = kind.write.fget
+    with patch.object(kind, "write", property(lambda rows: plans.append(physical_plan(rows)) or original(rows))):
+        yield plans
 
 
 def write_tables(folder: Path, **rows: Iterable[Mapping]) -> str:

@@ -1,13 +1,16 @@
 """The command line, from publishing events to viewing and clearing the log."""
 
+from datetime import UTC, datetime, timedelta
+
 import pytest
 
 from ridetide.cli import FOLLOWERS, main
 from ridetide.plans.price_streams import PUBLISH_TO_DASHBOARD_SQL
 from ridetide.plans.prices import MERGE_TOPIC_INTO_PRICES_SQL
+from ridetide.schemas import LOG_ROW
 from ridetide.sources.price_table import PriceTable
 from ridetide.sources.result_log import ResultLog
-from tests.helpers import assert_same_rows, records, run_sql
+from tests.helpers import assert_same_rows, at, frame, log_row, records, run_sql
 
 
 @pytest.fixture
@@ -39,6 +42,24 @@ def test_follow_fills_its_output(spark, data_dir, tmp_path, kind):
     assert not open_output(spark, str(output)).read().isEmpty()
 
 
+def test_follow_prices_by_the_given_rule(spark, data_dir, tmp_path):
+    source, output = ("--archive", data_dir / "ride_messages.parquet"), tmp_path / "output"
+    rule = "--window", 360, "--cap", 1.5
+    ridetide("follow", "board", *source, *rule, "--output", output, "--checkpoint", tmp_path / "state", "--once")
+    board = FOLLOWERS["board"][0](spark, str(output)).read()
+    assert max(records(board, "surge_multiplier")) == (1.5,)
+
+
+def test_tidy_expires_and_rolls_up_and_names_what_can_go(spark, tmp_path, capsys):
+    log = ResultLog(spark, str(tmp_path))
+    for number, age in enumerate((31, 29, 0)):
+        written_at = datetime.now(UTC) - timedelta(days=age)
+        log.append_batch(frame(spark, [log_row(number, at(), 1, 1, written_at=written_at)], LOG_ROW), number)
+    ridetide("tidy", "--log", tmp_path)
+    assert records(log.read(), "batch_id") == [(1,), (2,)]
+    assert capsys.readouterr().out.count("/delivery=") == 3
+
+
 def test_acceptances_cannot_be_followed_from_a_folder(spark, tmp_path):
     with pytest.raises(SystemExit, match="offset"):
         ridetide("follow", "acceptances", "--folder", tmp_path, "--output", tmp_path, "--checkpoint", tmp_path)

@@ -11,7 +11,7 @@ from pathlib import Path
 import pytest
 
 from ridetide.plans import all_jobs
-from tests.helpers import assert_same_rows, physical_plan, run_sql
+from tests.helpers import assert_same_rows, physical_plan, run_sql, written_plans
 
 JOBS = all_jobs()
 STATEMENTS = {name: getattr(inspect.getmodule(job), f"{name.upper()}_SQL", None) for name, job in JOBS.items()}
@@ -20,7 +20,13 @@ UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPyt
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark):
+def stored_steps(spark):
+    with written_plans(spark) as plans:
+        yield plans
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, stored_steps):
     """The selected cases, started a few at a time: on small tables a single job leaves most cores idle."""
 
     def run(name: str, data_dir: str):
@@ -47,6 +53,12 @@ def test_job(request, outcomes, tables, name):
         assert_same_rows(rows, run_sql(request.getfixturevalue(tables), STATEMENTS[name]))
 
 
+def test_no_job_stores_the_result_of_an_unscalable_step(outcomes, stored_steps):
+    for outcome in outcomes.values():
+        outcome.result()
+    assert not [plan for plan in stored_steps for step in UNSCALABLE_STEPS if step in plan]
+
+
 def test_the_catalogue_describes_every_job():
     catalogue = (Path(__file__).parent.parent / "docs" / "jobs.md").read_text()
     listed = dict(re.findall(r"^\| `(\w+)` \| (.*) \|$", catalogue, re.MULTILINE))

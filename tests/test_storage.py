@@ -14,15 +14,16 @@ from ridetide.operators.pricing import price_events
 from ridetide.plans.dashboard import dashboard_refresh_merge
 from ridetide.plans.logs import expire_log_objects, log_retention, migrate_log_objects, serve_log_arrays
 from ridetide.plans.prices import merge_topic_into_prices, surge_backfill
-from ridetide.schemas import LOG_ROW, PRICE_VALUES, RIDE_MESSAGE
+from ridetide.schemas import LOG_ROW, PRICE_FIELDS, PRICE_VALUES, RIDE_MESSAGE
 from ridetide.session import session_settings
-from ridetide.sources import tables
-from ridetide.sources.files import spread_if_small
+from ridetide.sources import batch_log, result_log, tables
+from ridetide.sources.files import Folder, spread_if_small
+from ridetide.sources.log_files import read_log_files
 from ridetide.sources.price_table import PriceTable
 from ridetide.sources.result_log import ResultLog
 from ridetide.sources.scratch import materialize, release_scratch, scratch_path
 from ridetide.sources.versioned_table import VersionedTable
-from tests.helpers import at, event, frame, log_row, message, physical_plan, records, write_tables
+from tests.helpers import at, event, frame, log_row, message, physical_plan, records, write_tables, written_plans
 
 
 def batches(spark, *numbers):
@@ -47,7 +48,7 @@ def test_a_missing_log_is_empty_and_an_empty_delivery_leaves_it_missing(spark, l
     log.clear()
     assert log.read().dtypes == batches(spark).dtypes
     assert log.read().isEmpty() and not (tmp_path / "log").exists()
-    assert legacy_logs.read_records(tables.log_files(spark, str(tmp_path / "log"))).isEmpty()
+    assert read_log_files(spark, str(tmp_path / "log")).isEmpty()
 
 
 def test_a_batch_delivered_again_is_stored_once(spark, log, tmp_path):
@@ -72,15 +73,77 @@ def test_a_polling_reader_opens_only_newer_deliveries(spark, log):
 
 def test_the_log_is_json_lines(spark, log, tmp_path):
     log.append_batch(frame(spark, [log_row(7, at(), 4, 2, None)], LOG_ROW), 7)
-    (stored,) = [line for path in tmp_path.rglob("*.json") for line in path.read_text().splitlines()]
+    (stored,) = [line for path in tmp_path.rglob("part-*") for line in path.read_text().splitlines()]
     record = (
         '{"window_start":"2025-03-15T00:00:00.000Z","window_end":"2025-03-15T00:05:00.000Z",'
         '"demand_count":4,"supply_count":2,"surge_multiplier":2.0,"is_hotspot":false}'
     )
-    assert record in stored and json.loads(stored)["batch_id"] == 7
+    assert stored == record
     assert records(log.read_lines(), "batch_id", "line") == [(7, record)]
 
 
+def test_a_bulk_append_is_a_few_files_of_flat_records_in_log_order(spark, log, tmp_path, monkeypatch):
+    monkeypatch.setattr(result_log, "_PAGE_BITS", 5)
+    log.append_batches(batches(spark, *range(200)))
+    log.append_batch(batches(spark, 200), 200)
+    assert records(log.read()) == records(batches(spark, *range(201)))
+    assert len(list(tmp_path.rglob("part-*.txt"))) < 30
+
+    as_files = read_log_files(spark, str(tmp_path / "log"))
+    assert records(as_files, *PRICE_FIELDS) == records(log.read(), *PRICE_FIELDS)
+    in_stored_order = records(as_files, "object_path", "record_no", "demand_count")
+    assert [row[-1] for row in in_stored_order] == sorted(2 * [*range(201)])
+
+
+def test_a_stream_rolls_up_its_batches_and_frees_them(spark, log, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_log, "ROLL_UP_EVERY", 2)
+    for number in range(9):
+        slow_reader = log.read()
+        log.append_batch(batches(spark, number), number)
+        log.roll_up_when_due()
+        assert slow_reader.count() == 2 * number
+    log.append_batch(batches(spark, 7), 7)
+    assert records(log.read()) == records(batches(spark, *range(9)))
+    assert len(list(tmp_path.glob("log/delivery=*"))) == 3 + len(log.retired_folders()) < 9
+
+
+def test_listings_do_not_grow_with_the_log(spark, log, monkeypatch):
+    monkeypatch.setattr(ResultLog, "_write", lambda *_: None)
+    monkeypatch.setattr(ResultLog, "_load", lambda _, deliveries: spark.range(len(deliveries)))
+    listed, find, no_time = [], Folder.find, spark.range(1)
+    monkeypatch.setattr(batch_log, "ROLL_UP_EVERY", 8)
+    monkeypatch.setattr(batch_log, "_MARKERS_PER_FOLDER", 16)
+    for number in range(150):
+        log.append_batch(no_time, number)
+        log.roll_up_when_due()
+    monkeypatch.setattr(Folder, "find", lambda folder, pattern: listed.append(pattern) or find(folder, pattern))
+    assert log.read().count() == 2 + 2 + 6 and len(listed) <= 4
+
+
+def test_no_row_doubles_when_upkeep_races_or_fails(spark, log, tmp_path, monkeypatch):
+    other, write = ResultLog(spark, str(tmp_path / "log")), ResultLog._write
+    for number in range(2):
+        log.append_batch(batches(spark, number), number)
+    seen_by_clearer = other._current()
+    log.append_batch(batches(spark, 2), 2)
+
+    def written_but_unmarked(self, rows, delivery):
+        write(self, rows, delivery)
+        assert records(other.read()) == records(batches(spark, 0, 1, 2)) and not other.retired_folders()
+
+    monkeypatch.setattr(ResultLog, "_write", written_but_unmarked)
+    assert log.roll_up() and records(other.read()) == records(batches(spark, 0, 1, 2))
+    other._cover(seen_by_clearer)
+    assert records(log.read()) == records(batches(spark, 2))
+
+
+def test_expiry_retires_the_oldest_deliveries(spark, log):
+    for number in range(3):
+        log.append_batch(batches(spark, number), number)
+    log.expire(at(1))
+    assert records(log.read()) == records(batches(spark, 2)) and len(log.retired_folders()) == 2
+
+
 def test_a_failed_append_is_invisible_and_can_be_retried(spark, log):
     with pytest.raises(Exception, match="disk full"):
         log.append_batch(failing(batches(spark, 1)), 1)
@@ -132,13 +195,13 @@ def test_a_backfill_run_again_replaces_its_rows_and_reads_by_date(spark, sample_
 
 def test_a_merge_rewrites_only_the_dates_it_touches_and_only_once(spark, tmp_path):
     history = PriceTable(spark, str(tmp_path))
-    history.replace_dates(price_events(frame(spark, [event(at(days=-1)), event(at(0)), event(at(5))])))
+    history.backfill(price_events(frame(spark, [event(at(days=-1)), event(at(0)), event(at(5))])))
     untouched = history.read([date(2025, 3, 14)]).inputFiles()
 
     increment = frame(spark, [message(1, event(at(1))), message(2, event(at(10)))], RIDE_MESSAGE)
     for _ in range(2):
-        merged = history.read_with_actions(history.merge_messages(increment))
-        assert records(merged, "window_start", "demand_count", "action") == [
+        history.merge_messages(increment)
+        assert records(history.read_with_actions(), "window_start", "demand_count", "action") == [
             (at(days=-1), 1, "keep"),
             (at(0), 2, "update"),
             (at(5), 1, "keep"),
@@ -150,6 +213,37 @@ def test_a_merge_rewrites_only_the_dates_it_touches_and_only_once(spark, tmp_pat
     assert (at(0), 3, True) in records(history.read(), "window_start", "demand_count", "is_hotspot")
 
 
+def topic(spark, *offsets):
+    return frame(spark, [message(each, event(at()), partition=each % 2) for each in offsets], RIDE_MESSAGE)
+
+
+def test_overlapping_increments_count_each_message_once(spark, tmp_path):
+    history = PriceTable(spark, str(tmp_path))
+    for offsets, demand in (range(4), 4), (range(8), 8), (range(14, 18), 12), (range(20), 20):
+        history.merge_messages(topic(spark, *offsets))
+        assert records(history.read(), "demand_count") == [(demand,)]
+
+
+def test_a_second_backfill_keeps_what_was_merged(spark, tmp_path):
+    history, archive = PriceTable(spark, str(tmp_path)), price_events(frame(spark, [event(at())]))
+    for _ in range(2):
+        history.backfill(archive)
+        history.merge_messages(topic(spark, 1, 2, 3, 4))
+        assert records(history.read_with_actions(), "demand_count", "action") == [(5, "update")]
+    assert len(history.retired_folders()) == 2
+
+    history.replace_dates(price_events(frame(spark, [event(at())] * 5 + [event(at(-1))])), [date(2025, 3, 15)])
+    history.merge_messages(topic(spark, 1, 2, 3, 4, 5))
+    assert records(history.read(), "demand_count") == [(6,)]
+
+
+def test_a_straggler_leaves_the_other_rows_of_its_day_alone(spark, tmp_path):
+    history = PriceTable(spark, str(tmp_path))
+    history.backfill(price_events(frame(spark, [event(at(-60)), event(at(-60), zone=None), event(at(0))])))
+    history.backfill(price_events(frame(spark, [event(at(-1)), event(at(0)), event(at(0))])))
+    assert records(history.read(), "window_start", "demand_count") == [(at(-60), 1)] * 2 + [(at(-5), 1), (at(0), 2)]
+
+
 @pytest.mark.parametrize("job", [merge_topic_into_prices, migrate_log_objects])
 def test_running_a_job_again_changes_nothing(spark, awkward_dir, tmp_path, job):
     assert records(job(spark, awkward_dir, str(tmp_path))) == records(job(spark, awkward_dir, str(tmp_path)))
@@ -183,6 +277,12 @@ def test_retention_takes_exactly_thirty_days_as_expired(spark, tmp_path):
     assert records(kept, "batch_id") == [(1,)]
 
 
+def test_the_retention_cut_off_reaches_the_scan(spark, sample_dir):
+    with written_plans(spark) as plans:
+        log_retention(spark, sample_dir)
+    assert "GreaterThan(written_at," in plans[0]
+
+
 def test_surviving_objects_are_copied_unchanged(spark, awkward_dir, tmp_path):
     expire_log_objects(spark, awkward_dir, str(tmp_path / "kept"))
     young = [row for row in records(tables.log_objects(spark, awkward_dir)) if row[1] > at(days=-30)]
@@ -196,12 +296,28 @@ def test_served_arrays_are_valid_and_serve_unchanged(spark, awkward_dir, tmp_pat
     assert records(serve_log_arrays(spark, write_tables(tmp_path, log_objects=again))) == served
 
 
-@pytest.mark.parametrize("reader", [legacy_logs.as_json_arrays, legacy_logs.read_records])
-def test_dealing_out_long_bodies_changes_nothing(spark, awkward_dir, monkeypatch, reader):
+def test_bodies_are_scanned_once_and_their_blocks_change_nothing(spark, awkward_dir):
     objects = tables.log_objects(spark, awkward_dir)
-    in_row = records(reader(objects))
-    monkeypatch.setattr(legacy_logs, "LONG_BODY_BYTES", 2)
-    assert records(reader(objects)) == in_row
+    with written_plans(spark) as plans:
+        in_small_blocks = legacy_logs.read_records(objects, block_lines=2)
+    assert "".join(plans).count("body:string") == 1 and "collect_list" not in "".join(plans)
+    assert records(in_small_blocks) == records(legacy_logs.read_records(objects))
+
+
+def test_files_give_the_same_records_as_objects(spark, awkward_dir, tmp_path):
+    objects = tables.log_objects(spark, awkward_dir).withColumn("object_path", F.md5("object_path"))
+    for name, body in records(objects, "object_path", "body"):
+        (tmp_path / name).write_bytes((body or "").encode())
+    from_files = read_log_files(spark, str(tmp_path)).withColumn("object_path", F.right("object_path", F.lit(32)))
+    assert records(from_files.drop("updated_at")) == records(legacy_logs.read_records(objects).drop("updated_at"))
+
+
+def test_one_large_file_is_split_over_tasks_and_keeps_its_order(spark, tmp_path):
+    (tmp_path / "log.json").write_text("[]" + "".join(f'{{"demand_count":{n}}}\n\n' for n in range(1, 20_001)))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "50k"}), written_plans(spark) as plans:
+        found = read_log_files(spark, str(tmp_path / "log.json"))
+    assert "Scan text" in plans[0]
+    assert records(found, "record_no", "demand_count") == [(n, n) for n in range(1, 20_001)]
 
 
 def test_an_existing_output_is_refused_and_left_alone(spark, tmp_path):

@@ -24,15 +24,15 @@ from ridetide.streaming.alerts import ALERT, alerts_job, hotspot_changes
 from ridetide.streaming.fleet import session_table, sessions_job, whole_sessions
 from ridetide.streaming.job import request_stop
 from ridetide.streaming.late_events import LATE_MESSAGE, lossless_pricing_job
-from ridetide.streaming.pricing import board_job, closed_windows_job, deduplicated_job, pricing_job
+from ridetide.streaming.pricing import board_job, closed_windows_job, deduplicated_job, pricing_job, sliding_job
 from ridetide.streaming.replay import Replay
-from tests.helpers import assert_same_rows, at, event, frame, log_row, message, payload, records, run_sql
+from tests.helpers import assert_same_rows, at, event, frame, log_row, message, payload, physical_plan, records, run_sql
 
 
 def replay_of(spark, *deliveries) -> Replay:
-    """One delivery for each list of events."""
+    """One delivery for each list of events, which arrive at their own time unless they say otherwise."""
     messages = [
-        message(100 * number + place, each)
+        message(100 * number + place, each, each.get("arrived_at", each["event_time"]))
         for number, events in enumerate(deliveries)
         for place, each in enumerate(events)
     ]
@@ -98,7 +98,7 @@ def test_a_retried_batch_and_an_idle_restart_add_nothing(spark, log, checkpoint,
     replay.play_one(1, job)
     job.drain()
     assert records(log.read(), "demand_count") == [(2,), (3,)]
-    assert len(list(tmp_path.glob("log/*/*"))) == 2
+    assert len(list(tmp_path.glob("log/delivery=*"))) == 2
 
 
 def test_a_failed_log_write_fails_the_batch_and_loses_nothing(spark, checkpoint, tmp_path):
@@ -120,6 +120,37 @@ def test_a_used_log_refuses_a_new_checkpoint(spark, log, checkpoint):
         pricing_job(replay_of(spark).stream, log, checkpoint).drain()
 
 
+def test_a_window_returns_in_full_after_a_clear_and_a_cleared_log_takes_a_new_checkpoint(spark, log, tmp_path):
+    replay = replay_of(spark, requests_at(1, 2, 6), requests_at(3))
+    job = pricing_job(replay.stream, log, str(tmp_path / "first"))
+    replay.play_one(0, job)
+    log.clear()
+    replay.play_one(1, job)
+    assert records(log.read(), "window_start", "demand_count") == [(at(0), 3)]
+
+    log.clear()
+    pricing_job(replay.stream, log, str(tmp_path / "second")).drain()
+    assert records(log.read(), "batch_id", "demand_count") == [(0, 1), (0, 3)]
+
+
+def test_sliding_windows_start_every_minute(spark, log, checkpoint):
+    replay = replay_of(spark, requests_at(0, 2))
+    replay.play(sliding_job(replay.stream, log, checkpoint))
+    expected = [(at(minute), demand) for minute, demand in zip(range(-4, 3), [1, 1, 2, 2, 2, 1, 1])]
+    assert records(log.read(), "window_start", "demand_count") == expected
+
+
+def test_the_lossless_stream_logs_what_the_plain_one_does_and_parses_once(spark, log, checkpoint, tmp_path):
+    late_log = BatchLog(spark, str(tmp_path / "late"), LATE_MESSAGE)
+    replay = replay_of(spark, *[requests_at(*each) for each in [(1, 2, 2), (9.5,), (0.5,), (10,), (3,), (4,)]])
+    job = lossless_pricing_job(replay.stream, log, late_log, checkpoint)
+    assert physical_plan(job.rows).count(") StreamingRelation") == 1
+    replay.play(job)
+    assert records(log.read(), "batch_id", "demand_count") == [(0, 3), (1, 1), (2, 4), (3, 1), (4, 5)]
+    assert records(late_log.read(), "batch_id", "event_time") == [(5, at(4))]
+    assert len(list(tmp_path.glob("checkpoint/newest_event/*"))) == 3
+
+
 def test_the_preview_prints_twenty_whole_rows(spark, log, checkpoint, capsys):
     replay = replay_of(spark, [event(at(), zone=f"{'long' * 20}-{number}") for number in range(25)])
     replay.play(pricing_job(replay.stream, log, checkpoint, preview_rows=20))
@@ -203,6 +234,12 @@ def test_alerts_survive_a_crash_and_ignore_old_windows_and_redeliveries(spark, c
     assert records(alerts.read(), "price_batch_id", "alert") == [(1, "start"), (3, "end"), (5, "start")]
 
 
+def test_a_zone_whose_rows_come_after_another_zones_later_ones_still_alerts(spark):
+    known = frame(spark, [log_row(9, at(40), 1, 1, "ZONE-A1")], LOG_ROW)
+    rows = frame(spark, [log_row(2, at(5), 9, 1, "ZONE-B2"), log_row(2, at(5), 9, 1, "ZONE-A1")], LOG_ROW)
+    assert records(hotspot_changes(known, rows), "zone_id", "alert") == [("ZONE-B2", "start")]
+
+
 @pytest.mark.parametrize("stretch", [1, 40])
 def test_alerts_do_not_depend_on_where_the_log_is_cut(spark, awkward_dir, stretch):
     rows = tables.surge_log(spark, awkward_dir)
@@ -242,3 +279,11 @@ def test_acceptances_match_across_batches_in_either_order_until_released(spark,
     replay.play(acceptances_job(replay.stream, matches, checkpoint))
     waits = records(waiting_times(matches), "rider_id", "wait_seconds")
     assert waits == [("early", 600.0), ("forgotten", None), ("revised", 60.0)]
+
+
+def test_a_clock_that_runs_ahead_releases_nobodys_requests(spark, checkpoint, tmp_path):
+    matches = BatchLog(spark, str(tmp_path / "matches"), MATCH)
+    ahead = event(at(60), rider_id="wrong clock", arrived_at=at(0))
+    replay = replay_of(spark, [event(at(0), rider_id="r"), ahead], [event(at(1), "ride_accepted", rider_id="r")])
+    replay.play(acceptances_job(replay.stream, matches, checkpoint))
+    assert records(waiting_times(matches), "wait_seconds") == [(60.0,)]
