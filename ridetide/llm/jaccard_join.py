@@ -78,12 +78,14 @@ def _rank() -> Column:
 def _classes(docs: DataFrame, banding: Banding) -> DataFrame:
     rows = ids_and_texts(docs, _digest().alias("digest"))
     with working_tables() as save:
-        sketches = save(rows.mapInArrow(partial(_sketch, banding=banding), "doc_id long, digest binary, bytes long, buckets array<long>"))
+        schema = "doc_id long, digest binary, bytes long, buckets array<long>"
+        sketches = save(rows.mapInArrow(partial(_sketch, banding=banding), schema))
         own = [F.first(name).alias(name) for name in ("bytes", "buckets")]
         texts = save(sketches.groupBy("digest").agg(F.count("*").alias("copies"), F.min(_rank()).alias("first"), *own))
 
         tiles = _tile_pairs(rows, texts, banding, save).groupBy("leader", "tile_a", "tile_b")
-        found = save(tiles.applyInArrow(lambda pair: _compare(pair, banding), "digest binary, root binary, n_links long"))
+        schema = "digest binary, root binary, n_links long"
+        found = save(tiles.applyInArrow(lambda pair: _compare(pair, banding), schema))
         components = connected_components(found.select(F.col("digest").alias("a"), F.col("root").alias("b")), save)
 
         linked = texts.join(found.groupBy("digest").agg(F.sum("n_links").alias("n_links")), "digest", "left")
@@ -109,11 +111,13 @@ def _tile_pairs(rows: DataFrame, texts: DataFrame, banding: Banding, save: Save)
     members = save(led.agg(F.bit_or(band_bit).alias("led")).join(texts.drop("first"), "digest"))
 
     load = F.greatest(F.count("*") / banding.tile_texts, F.sum("bytes") / banding.tile_bytes)
-    tiled = members.join(save(members.groupBy("leader").agg(F.least(F.ceil(load), F.ceil(F.count("*") / 2)).alias("tiles"))), "leader")
+    tiles = F.least(F.ceil(load), F.ceil(F.count("*") / 2)).alias("tiles")
+    tiled = members.join(save(members.groupBy("leader").agg(tiles)), "leader")
     needed = sieved(rows.select("digest", "text"), members, ["digest"]).dropDuplicates(["digest"])
     tile, other = F.col("tile"), F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
     placed = tiled.join(needed, "digest").withColumn("tile", F.pmod(F.xxhash64("leader", "digest"), "tiles"))
-    placed = placed.withColumn("other", other).withColumns({"tile_a": F.least(tile, "other"), "tile_b": F.greatest(tile, "other")})
+    pair = {"tile_a": F.least(tile, "other"), "tile_b": F.greatest(tile, "other")}
+    placed = placed.withColumn("other", other).withColumns(pair)
     return placed.select("leader", "tile_a", "tile_b", "tile", "digest", "copies", "led", "buckets", "text")
 
 
@@ -168,7 +172,8 @@ def _compare(pair: pa.Table, banding: Banding) -> pa.Table:
     while (roots[a] != roots[b]).any():
         np.minimum.at(roots, np.maximum(roots[a], roots[b]), np.minimum(roots[a], roots[b]))
         roots = roots[roots]
-    return pa.table({"digest": pair["digest"], "root": pair["digest"].take(roots), "n_links": n_links}).filter(n_links > 0)
+    outcome = pa.table({"digest": pair["digest"], "root": pair["digest"].take(roots), "n_links": n_links})
+    return outcome.filter(n_links > 0)
 
 
 def _overlaps(texts: pa.Array, left: np.ndarray, right: np.ndarray, gram: int) -> tuple[np.ndarray, np.ndarray]:

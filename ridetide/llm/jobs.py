@@ -43,7 +43,9 @@ WITH hashed AS (
 )
 SELECT page_id, payload_bytes,
        array_to_string([
-           'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[1 + ((('0x' || substr(hex, 1 + i // 4 * 5, 5))::BIGINT >> (15 - i % 4 * 5)) & 31)]
+           'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[
+               1 + ((('0x' || substr(hex, 1 + i // 4 * 5, 5))::BIGINT >> (15 - i % 4 * 5)) & 31)
+           ]
            FOR i IN range(32)
        ], '') AS payload_digest,
        if(page_id IS NOT DISTINCT FROM first_id, 'response', 'revisit') AS record_type,
@@ -85,13 +87,18 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the personal data of every document, with counts and a digest of what the checked patterns found."""
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(entries, ",")
 
     docs = tables.documents(spark, data_dir)
     base = F.filter("spans", lambda span: span["by_pattern"])
-    counts = [(F.size(base) - F.size(F.array_remove(base["kind"], kind))).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS]
+    counts = [
+        (F.size(base) - F.size(F.array_remove(base["kind"], kind))).cast("long").alias(f"n_{kind}")
+        for kind in PATTERN_KINDS
+    ]
     found = pii.find_personal_data(docs, pii.train_field(docs))
-    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+    digest = F.sha2(listed(base), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, digest, listed(F.col("spans")).alias("spans"))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +116,9 @@ WITH split AS MATERIALIZED (
     SELECT row_no, doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place
     FROM split
 ), windows AS (
-    SELECT *, string_agg(word, ' ') OVER (PARTITION BY row_no ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS run
+    SELECT *, string_agg(word, ' ') OVER (
+        PARTITION BY row_no ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING
+    ) AS run
     FROM placed
 ), judged AS (
     SELECT *, coalesce(place + 12 <= n_words AND doc_id > min(doc_id) OVER (PARTITION BY run), false) AS is_repeat
@@ -135,7 +144,8 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that differ at most in ASCII case, and say which one of each group stays."""
     digest = F.sha2(fold_ascii(F.coalesce("text", F.lit(""))), 256)
-    judged = exact_duplicates(tables.documents(spark, data_dir).withColumn("text_sha256", digest), carry=["text_sha256"])
+    docs = tables.documents(spark, data_dir).withColumn("text_sha256", digest)
+    judged = exact_duplicates(docs, carry=["text_sha256"])
     return judged.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 

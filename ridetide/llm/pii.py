@@ -48,7 +48,8 @@ def train_field(docs: DataFrame, sample_texts: int = 1600, max_chars: int = 3000
 
     weights = mean["weight"].to_numpy().astype(np.float32).reshape(-1, len(LABELS))
     keys, is_pair = (mean[name].to_numpy()[:: len(LABELS)] for name in ("key", "is_pair"))
-    return skip_chain.Field(pd.Index(keys[~is_pair]), weights[~is_pair], weights[is_pair].reshape(-1, len(LABELS), len(LABELS)))
+    pairwise = weights[is_pair].reshape(-1, len(LABELS), len(LABELS))
+    return skip_chain.Field(pd.Index(keys[~is_pair]), weights[~is_pair], pairwise)
 
 
 def find_personal_data(docs: DataFrame, field: skip_chain.Field, min_confidence: float = 0.7) -> DataFrame:
@@ -83,10 +84,13 @@ def _fit_shard(shard: pa.Table, n_texts: int) -> pa.Table:
     weights = np.vstack([field.unary, *field.pairwise])
     row, label = np.indices(weights.shape).reshape(2, -1)
     keys = np.append(field.keys, np.arange(len(weights) - len(field.keys)))
-    return pa.table({"is_pair": row >= len(field.keys), "key": keys[row], "label": label, "weight": weights.ravel().astype(float)})
+    flat = weights.ravel().astype(float)
+    return pa.table({"is_pair": row >= len(field.keys), "key": keys[row], "label": label, "weight": flat})
 
 
-def _find(batches: Iterator[pa.RecordBatch], field: skip_chain.Field, min_confidence: float) -> Iterator[pa.RecordBatch]:
+def _find(
+    batches: Iterator[pa.RecordBatch], field: skip_chain.Field, min_confidence: float
+) -> Iterator[pa.RecordBatch]:
     for part in slices(batches):
         tokens = Tokens(part["text"])
         added, confidence = _labelled_runs(tokens, field.marginals(tokens.graph), min_confidence)
@@ -117,5 +121,6 @@ def _labelled_runs(tokens: Tokens, marginals: np.ndarray, min_confidence: float)
     continues = np.zeros(len(label) + 1, bool)
     continues[later] = label[earlier] == label[later]
     first, last = np.flatnonzero(~continues[:-1]), np.flatnonzero(~continues[1:])
-    runs = np.column_stack([label[first], tokens.words.starts[tokens.nodes[first]], tokens.words.ends[tokens.nodes[last]]])
+    starts, ends = tokens.words.starts[tokens.nodes], tokens.words.ends[tokens.nodes]
+    runs = np.column_stack([label[first], starts[first], ends[last]])
     return runs[label[first] > 0], np.minimum.reduceat(confidence, first)[label[first] > 0]

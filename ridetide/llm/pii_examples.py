@@ -43,7 +43,8 @@ def plant(carrier: str, random: Random, values: int = 4) -> tuple[bytes, list[tu
     for label, shape, phrases in random.choices(PHRASES, k=values):
         value = _invent(shape, random)
         before, after = random.choice(phrases).split("{}")
-        repeats = [("", _variant(value, shape, random), random.choice(["", "", ".", ","])) for _ in range(random.randrange(4))]
+        marks = random.choices(["", "", ".", ","], k=random.randrange(4))
+        repeats = [("", _variant(value, shape, random), mark) for mark in marks]
         for mention in (before, value, after), *repeats:
             parts.insert(random.randint(0, len(parts)), (*mention, label))
 

@@ -32,7 +32,8 @@ class Tokens:
 
         shape = self._starts_with_capital().astype(np.int64)
         inner_capitals = capitals[words.in_word[capitals - 1] & ~np.isin(capitals, words.bounds)]
-        for flag, places in (_DIGIT, digits), (_AT, ats[words.in_word[ats]]), (_JOINER, joiners), (_INNER_CAPITAL, inner_capitals):
+        holders = {_DIGIT: digits, _AT: ats[words.in_word[ats]], _JOINER: joiners, _INNER_CAPITAL: inner_capitals}
+        for flag, places in holders.items():
             shape[np.searchsorted(words.starts, places, "right") - 1] |= flag
         self.matched = self.labels_of(self.found)
         self.nodes = np.flatnonzero((shape & (_CAPITAL | _DIGIT) > 0) | (self.matched > 0))

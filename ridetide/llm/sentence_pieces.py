@@ -26,7 +26,9 @@ from ridetide.llm.words import code_points, decoded, slices
 _SLICE_BYTES = 4 << 20
 
 
-def encode(docs: DataFrame, model: PieceModel, carry: Sequence[str] = ("doc_id",), chunk_chars: int = 1 << 15) -> DataFrame:
+def encode(
+    docs: DataFrame, model: PieceModel, carry: Sequence[str] = ("doc_id",), chunk_chars: int = 1 << 15
+) -> DataFrame:
     """Give the ``carry`` columns of every row and the ``token_ids`` of its whole text, without start or end marks.
 
     A null or empty text has no ids. Rows are told apart by position, so ids may be null or repeated. The result
@@ -52,7 +54,8 @@ def decode(token_ids: Column, model: PieceModel) -> Column:
     undoes encoding up to the model's normalisation, in which U+2581 is the same as a blank.
     """
     surfaces = F.split(F.lit(",".join(surface.hex() for surface in model.surfaces)), ",")
-    in_hex = F.array_join(F.transform(token_ids, lambda number: F.get(surfaces, number)), "", model.surfaces[model.unknown].hex())
+    pieces = F.transform(token_ids, lambda number: F.get(surfaces, number))
+    in_hex = F.array_join(pieces, "", model.surfaces[model.unknown].hex())
     text = F.make_valid_utf8(F.unhex(in_hex).cast("string"))
     return F.regexp_extract(text, r"(?s)\A ?(.*)", 1) if model.adds_blank else text
 
@@ -86,7 +89,8 @@ def _settled_chunks(rows: DataFrame, model: PieceModel, chunk_chars: int) -> Dat
     chunks = save_result(numbered.mapInArrow(partial(_cut, model=model, chunk_chars=chunk_chars), schema))
     chunks = chunks.repartition("doc", "chunk")
 
-    matrices = chunks.mapInArrow(partial(_transfer, model=model), "doc long, chunk int, matrix array<double>, overhangs array<int>")
+    schema = "doc long, chunk int, matrix array<double>, overhangs array<int>"
+    matrices = chunks.mapInArrow(partial(_transfer, model=model), schema)
     states = matrices.groupBy("doc").applyInArrow(_scan, "doc long, chunk int, skip int, overhang int")
     start = F.col("start") + F.col("skip")
     text = F.substring("text", start + 1, F.col("end") + F.col("overhang") - start)

@@ -39,7 +39,9 @@ class Field:
         return _softmax(beliefs)
 
 
-def propagate(evidence: np.ndarray, edges: tuple, pairwise: np.ndarray, sweeps: int = MAX_SWEEPS) -> tuple[np.ndarray, list]:
+def propagate(
+    evidence: np.ndarray, edges: tuple, pairwise: np.ndarray, sweeps: int = MAX_SWEEPS
+) -> tuple[np.ndarray, list[np.ndarray]]:
     """Sum-product message passing. Returns log-beliefs and, per kind of edge, the messages forward and backward.
 
     A sweep renews only the messages of nodes whose belief has just moved, and the last one finds none.
@@ -64,7 +66,9 @@ def propagate(evidence: np.ndarray, edges: tuple, pairwise: np.ndarray, sweeps:
     return beliefs, messages
 
 
-def fit(graph: Graph, labels: np.ndarray, n_labels: int, keys: pd.Index, steps: int = 60, penalty: float = 0.1) -> Field:
+def fit(
+    graph: Graph, labels: np.ndarray, n_labels: int, keys: pd.Index, steps: int = 60, penalty: float = 0.1
+) -> Field:
     """Maximise the penalised conditional likelihood with Adam, taking expected counts from loopy beliefs."""
     rows = keys.get_indexer(graph.features.ravel()).reshape(graph.features.shape)
     truth = np.eye(n_labels, dtype=np.float32)[:, labels]

@@ -88,7 +88,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, block_windows: i
         references = blocks.select(*_BLOCK, "text").toDF("ref_doc", "ref_block", "reference")
         pairs = routes.join(blocks, _BLOCK).join(references, ["ref_doc", "ref_block"])
         spans = pairs.mapInArrow(partial(_parse, **sizes), "doc_id long, text_hash long, start long, end long")
-        found = save_result(spans.groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
+        gathered = F.collect_set(F.struct("start", "end")).alias("spans")
+        found = save_result(spans.groupBy("doc_id", "text_hash").agg(gathered))
 
     schema = "doc_id long, text string, n_words long, n_removed long, spans array<struct<start: long, end: long>>"
     unordered = rows.where(F.col("doc_id").isNull())

@@ -69,7 +69,8 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, ca
     )
     with working_tables() as save:
         first = F.min(F.struct(F.isnull("page_id"), "page_id", "url")).alias("first")
-        groups = rows.where(F.length("payload") >= min_revisit_bytes).groupBy("sha1").agg(first, F.count("*").alias("n"))
+        long_enough = rows.where(F.length("payload") >= min_revisit_bytes)
+        groups = long_enough.groupBy("sha1").agg(first, F.count("*").alias("n"))
         original = [F.col("first.page_id").alias("first_id"), F.col("first.url").alias("first_url")]
         repeated = save(groups.where(F.col("n") > 1).select("sha1", *original))
 
@@ -105,7 +106,7 @@ def resolve_revisits(records: DataFrame, shared: Iterable[str] = ("payload",)) -
     records, shared = save_result(records), list(shared)
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     responses = records.where(F.col("record_type") == "response").dropDuplicates(["record_id"])
-    originals = responses.select(F.col("record_id").alias("refers_to_record"), F.col("page_id").alias("refers_to"), *shared)
+    originals = responses.select("record_id", "page_id", *shared).toDF("refers_to_record", "refers_to", *shared)
     revisits = records.where(is_revisit).drop(*shared)
     wanted = originals.join(revisits.select("refers_to_record").distinct(), "refers_to_record", "left_semi")
     resolved = revisits.join(save_result(wanted), "refers_to_record", "left")
