@@ -80,7 +80,7 @@ def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> Dat
         places = save(relabel(lines.select("line", F.struct("doc", "number").alias("place")), "line", groups))
         firsts = places.groupBy("line").agg(F.min("place").alias("first"), F.count("*").alias("copies"))
         later = places.join(save(firsts.where(F.col("copies") > 1)), "line").where(F.col("place") != F.col("first"))
-        removals = save_result(later.groupBy("place.doc").agg(F.collect_list("place.number").alias("removed")))
+        removals = save_result(later.groupBy("place.doc").agg(F.collect_set("place.number").alias("removed")))
 
     text, parts = F.col("row.text"), F.col("parts")
     marked = rows.join(removals, "doc", "left").withColumn("parts", F.split(text, "\n"))
