@@ -6,7 +6,6 @@ Only DataFrame operations are used. The index follows Manku, Jain and Das Sarma
 import operator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,23 +26,29 @@ _WORDS_PER_SUM = 127
 class LineMatching:
     """When two normalised lines are linked.
 
-    Their 64-bit SimHashes are cut into ``blocks`` blocks and must agree in ``key_blocks`` of them, which is
-    certain if at most ``blocks - key_blocks`` bits differ, and must differ in at most ``max_bits``. Then their
-    edit similarity in words, one minus the distance over the longer length, must reach ``similarity``.
-
-    Unrelated lines start to share buckets at about ``2 ** (64 * key_blocks / blocks)`` distinct lines. Three key
-    blocks of six suit billions of lines, and five of eight a trillion, with the same guarantee.
+    Their 64-bit SimHashes must agree under one of the ``masks``, which is certain if at most ``sure_bits`` bits
+    differ, and must differ in at most ``max_bits``. Then their edit similarity in words, one minus the distance
+    over the longer length, must reach ``similarity``. Each further sure bit doubles the size of the index.
     """
 
     similarity: float = 0.8
-    blocks: int = 5
-    key_blocks: int = 2
+    sure_bits: int = 3
     max_bits: int = 10
 
     def masks(self) -> list[int]:
-        """For each choice of key blocks, their bits as a signed 64-bit number."""
-        blocks = [sum(1 << bit for bit in range(block, 64, self.blocks)) for block in range(self.blocks)]
-        return [(sum(chosen) + 2**63) % 2**64 - 2**63 for chosen in combinations(blocks, self.key_blocks)]
+        """The sets of blocks on which lines are joined, as signed 64-bit numbers.
+
+        The hash is cut into ``2 ** sure_bits`` blocks, the corners of a binary cube. Any ``sure_bits`` corners lie
+        in one hyperplane, so the other half of the blocks is untouched. Keys of half the hash keep unrelated lines
+        apart, and these halves are far fewer than all choices of blocks.
+        """
+        corners = 1 << self.sure_bits
+        halves = (
+            sum(1 << bit for bit in range(64) if (bit % corners & normal).bit_count() % 2 == side)
+            for normal in range(1, corners)
+            for side in (0, 1)
+        )
+        return [(half + 2**63) % 2**64 - 2**63 for half in halves]
 
     def allowed_edits(self, words_a: Column, words_b: Column) -> Column:
         """The largest edit distance at which lines of these lengths are still similar."""
