@@ -20,6 +20,7 @@ TILE_LINES = 512
 # Adding hashes under this mask counts eight of their bits at once, each in its own byte, up to 127 words.
 _BYTE_LANES = 0x0101010101010101
 _WORDS_PER_SUM = 127
+_HALF_LANES = 0x0000000100000001
 
 
 @dataclass(frozen=True)
@@ -111,10 +112,11 @@ def simhashes(lines: DataFrame) -> DataFrame:
     lanes = [F.sum(F.shiftright(F.xxhash64("word"), lane).bitwiseAND(_BYTE_LANES)).alias(f"lane{lane}") for lane in range(8)]
     batch = F.call_function("div", F.col("place"), F.lit(_WORDS_PER_SUM))
     sums = votes.groupBy("line", "n_words", batch).agg(F.count("*").alias("voters"), *lanes)
-    bits = (
-        f"if(2 * sum(shiftright(lane{bit % 8}, {bit - bit % 8}) & 255) > sum(voters), shiftleft(1L, {bit}), 0L)"
-        for bit in range(64)
-    )
+    # Two counts share each sum, which keeps the generated code small enough to be compiled. The offset carries a
+    # count into the 31st bit of its half exactly if it is a majority.
+    offset = f"({2**30 - 1} - sum(voters) div 2) * {_HALF_LANES}"
+    counts = (f"sum(shiftright(lane{bit % 8}, {bit - bit % 8}) & {255 * _HALF_LANES})" for bit in range(32))
+    bits = (f"shiftleft(shiftright({count} + {offset}, 30) & {_HALF_LANES}, {bit})" for bit, count in enumerate(counts))
     return sums.groupBy("line", "n_words").agg(F.expr(" | ".join(bits)).alias("simhash"))
 
 
