@@ -77,8 +77,9 @@ def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> Dat
     """
     doc = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", F.xxhash64("text").alias("text_hash"))
     rows = docs.select(packed(docs.columns).alias("row"), doc.alias("doc"))
-    raw = docs.select(doc.alias("doc"), "text").select("doc", F.posexplode(F.split("text", "\n")).alias("number", "raw"))
-    worded = raw.where(F.col("raw").rlike(r"[\p{L}\p{N}]")).select("doc", "number", normalise(F.col("raw")).alias("words"))
+    texts = docs.select(doc.alias("doc"), "text")
+    raw = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("number", "words"))
+    worded = raw.where(F.col("words").rlike(r"[\p{L}\p{N}]")).withColumn("words", normalise(F.col("words")))
 
     with working_tables() as save:
         lines = save(worded.withColumn("line", F.xxhash64("words")))
@@ -92,7 +93,7 @@ def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> Dat
     marked = rows.join(removals, "doc", "left").withColumn("parts", F.split(text, "\n"))
     kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), "removed"), lambda number: parts[number])
     rewritten = marked.select(
-        F.col("row").withField("text", F.when(F.isnull("removed"), text).otherwise(F.array_join(kept, "\n"))).alias("row"),
+        F.col("row").withField("text", F.coalesce(F.array_join(kept, "\n"), text)).alias("row"),
         F.coalesce(F.array_size(parts), F.lit(0)).cast("long").alias("n_lines"),
         F.coalesce(F.array_size("removed"), F.lit(0)).cast("long").alias("n_removed"),
     )
@@ -109,7 +110,8 @@ def simhashes(lines: DataFrame) -> DataFrame:
     words = split.select("line", F.size("words").alias("n_words"), F.array_distinct("words").alias("distinct"))
     votes = words.select("line", "n_words", F.posexplode_outer("distinct").alias("place", "word"))
 
-    lanes = [F.sum(F.shiftright(F.xxhash64("word"), lane).bitwiseAND(_BYTE_LANES)).alias(f"lane{lane}") for lane in range(8)]
+    hashed = F.xxhash64("word")
+    lanes = [F.sum(F.shiftright(hashed, lane).bitwiseAND(_BYTE_LANES)).alias(f"lane{lane}") for lane in range(8)]
     batch = F.call_function("div", F.col("place"), F.lit(_WORDS_PER_SUM))
     sums = votes.groupBy("line", "n_words", batch).agg(F.count("*").alias("voters"), *lanes)
     # Two counts share each sum, which keeps the generated code small enough to be compiled. The offset carries a
@@ -132,7 +134,8 @@ def _similar_groups(lines: DataFrame, matching: LineMatching, save: Save) -> Dat
     entries = entries.select(bucket.alias("bucket"), "table", "sketch")
     members = save(sieved(entries, entries.groupBy("bucket").count().where(F.col("count") > 1), ["bucket"]))
 
-    families = connected_components(_verified(_pairs_with_leaders(members, matching, save), lines, matching, save), save)
+    spokes = _verified(_pairs_with_leaders(members, matching, save), lines, matching, save)
+    families = connected_components(spokes, save)
     grouped = save(relabel(members.withColumn("group", F.col("sketch.line")), "group", families))
     bridges = _verified(_pairs_across_groups(grouped, matching, save), lines, matching, save)
     unions = connected_components(relabel(relabel(bridges, "a", families), "b", families), save)
@@ -156,13 +159,15 @@ def _pairs_across_groups(members: DataFrame, matching: LineMatching, save: Save)
         ((F.count("*") > 1) & (F.sum("size") > 2)).alias("is_open"),
     )
     rest = members.join(save(buckets.where("is_open")), "bucket").where(F.col("sketch.line") != F.col("leader"))
-    rest = save(rest.select("bucket", "table", "tiles", "sketch", "group", (F.col("group") != F.col("largest")).alias("outside")))
+    outside = (F.col("group") != F.col("largest")).alias("outside")
+    rest = save(rest.select("bucket", "table", "tiles", "sketch", "group", outside))
 
     a = rest.where("outside").withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).alias("a")
     b = rest.withColumn("tile", F.pmod("sketch.line", "tiles")).alias("b")
     # Two lines may share several buckets. They are paired in the first of them only.
     differing = F.col("a.sketch.simhash").bitwiseXOR(F.col("b.sketch.simhash"))
-    not_earlier = [(F.col("a.table") <= table) | (differing.bitwiseAND(mask) != 0) for table, mask in enumerate(matching.masks())]
+    masks = enumerate(matching.masks())
+    not_earlier = [(F.col("a.table") <= table) | (differing.bitwiseAND(mask) != 0) for table, mask in masks]
     once = ~F.col("b.outside") | (F.col("a.group") < F.col("b.group"))
     wanted = reduce(operator.and_, [once, matching.may_match(F.col("a.sketch"), F.col("b.sketch")), *not_earlier])
     pairs = a.join(b, ["bucket", "tile"]).where(wanted)
@@ -173,7 +178,7 @@ def _verified(pairs: DataFrame, lines: DataFrame, matching: LineMatching, save:
     """The pairs that are similar enough. Each word is hashed to one character, so ``levenshtein`` counts words."""
     pairs = save(pairs)
     needed = sieved(lines, pairs.select(F.explode(F.array("a", "b")).alias("line")), ["line"]).dropDuplicates(["line"])
-    points = F.transform(F.split("words", " "), lambda word: F.lpad(F.hex(F.xxhash64(word).bitwiseAND(0xFFFFF) + 0x10000), 8, "0"))
+    points = F.transform(F.split("words", " "), _as_code_point)
     spelled = save(needed.select("line", F.decode(F.unhex(F.array_join(points, "")), "UTF-32").alias("spelling")))
 
     a, b = F.col("spelling_a"), F.col("spelling_b")
@@ -182,3 +187,8 @@ def _verified(pairs: DataFrame, lines: DataFrame, matching: LineMatching, save:
     similar = a.startswith(b) | b.startswith(a)
     distance = F.call_function("levenshtein", a, b, matching.allowed_edits(F.length(a), F.length(b)))
     return both.where(similar | (distance >= 0)).select("a", "b")
+
+
+def _as_code_point(word: Column) -> Column:
+    """One of the million code points beyond the basic plane, as hexadecimal UTF-32."""
+    return F.lpad(F.hex(F.xxhash64(word).bitwiseAND(0xFFFFF) + 0x10000), 8, "0")
