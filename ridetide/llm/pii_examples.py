@@ -38,8 +38,12 @@ PHRASES = (
 
 
 def plant(carrier: str, random: Random, values: int = 4) -> tuple[bytes, list[tuple[str, int, int]]]:
-    """The carrier with values planted between its words, and their ``(label, start, end)`` in bytes."""
-    parts = [(word, "", "", "none") for word in carrier.split(" ")]
+    """The carrier with values planted between its words, and their ``(label, start, end)`` in bytes.
+
+    The carrier's own long numbers and keys are left out: nobody has labelled them, and they may well be private.
+    """
+    harmless = (word for word in carrier.split(" ") if len(word) < 8 or set(digits).isdisjoint(word))
+    parts = [(word, "", "", "none") for word in harmless]
     for label, shape, phrases in random.choices(PHRASES, k=values):
         value = _invent(shape, random)
         before, after = random.choice(phrases).split("{}")

@@ -129,6 +129,12 @@ def test_held_out_plantings_are_found_and_clean_documents_left_alone(spark, fiel
     assert len(found & truth) > 0.9 * len(found) and len(found & truth) > 0.85 * len(truth)
 
 
+def test_unlabelled_secrets_in_the_corpus_are_found_and_not_learned_as_harmless(spark, field, sample_dir):
+    leaking = tables.documents(spark, sample_dir).where("text RLIKE 'token = \"[0-9a-f]{40}'")
+    found = [{span.kind for span in row.spans} for row in find_personal_data(leaking, field).collect()]
+    assert found and all("secret" in kinds for kinds in found)
+
+
 def test_odd_rows_have_no_spans(spark, field):
     rows = find_personal_data(with_clashing_columns(corpus(spark, odd_documents())), field).collect()
     assert [row.spans for row in rows] == [[]] * len(odd_documents())
