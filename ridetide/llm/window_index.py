@@ -1,10 +1,10 @@
 """An index of every window of words in a corpus, which finds the block of an earlier document that also has it.
 
 A corpus has as many windows as words, and a Spark row for each would outweigh the text several times. So the
-entries of one hash bucket travel together, about eleven bytes each, and one task merges a bucket at a time.
+entries of one hash bucket travel in packets, about eleven bytes each, and one task merges a bucket at a time.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -20,6 +20,14 @@ from ridetide.session import shuffle_partitions
 _BUCKET_BYTES = 4 << 20
 _SLICE_BYTES = 2 << 20
 
+# Entries are dealt into at most this many packets at a time, or a large corpus would give each a packet of its own.
+# With more buckets they go to a range of buckets first, as in a radix sort. Two steps serve over 200 TB of text.
+FAN_OUT = 8192
+
+Pack = Callable[[np.ndarray, np.ndarray, np.ndarray], pa.RecordBatch]
+
+_PACKET = "bucket long, sender long, least_doc long, prints binary, docs binary, blocks binary"
+
 
 def earlier_blocks(docs: DataFrame, window: int, block_windows: int) -> DataFrame:
     """``(doc_id, block, ref_doc, ref_block)``: for each window that an earlier document has, one block with it.
@@ -31,15 +39,22 @@ def earlier_blocks(docs: DataFrame, window: int, block_windows: int) -> DataFram
     buckets = max(text_bytes // _BUCKET_BYTES, 4 * shuffle_partitions(docs.sparkSession))
     # What a task sends depends on which rows it sees together, so a retry has to see them in the same order.
     in_order = docs.select("doc_id", "text").sortWithinPartitions("doc_id", "text")
-    packets = in_order.mapInArrow(
-        partial(_pack, window=window, block_windows=block_windows, buckets=buckets),
-        "bucket long, least_doc long, prints binary, docs binary, blocks binary",
-    )
+    stride = -(-buckets // FAN_OUT)
+    pack = partial(_packets, buckets=buckets, stride=stride)
+    packets = in_order.mapInArrow(partial(_index, window=window, block_windows=block_windows, pack=pack), _PACKET)
+    while stride > 1:
+        share, stride = F.pmod("sender", F.lit(stride)), -(-stride // FAN_OUT)
+        packets = _repacked(packets.withColumn("share", share), partial(_packets, buckets=buckets, stride=stride))
     routes = packets.groupBy("bucket").applyInArrow(_route, "doc_id long, block long, ref_doc long, ref_block long")
     return routes.distinct()
 
 
-def _pack(batches: Iterator[pa.RecordBatch], window: int, block_windows: int, buckets: int) -> Iterator[pa.RecordBatch]:
+def _repacked(packets: DataFrame, pack: Pack) -> DataFrame:
+    """Deal each range's entries out more finely, in shares of about one bucket's size."""
+    return packets.groupBy("bucket", "share").applyInArrow(lambda own: pa.table(pack(*_entries(own))), _PACKET)
+
+
+def _index(batches: Iterator[pa.RecordBatch], window: int, block_windows: int, pack: Pack) -> Iterator[pa.RecordBatch]:
     for part in slices(batches, _SLICE_BYTES):
         words = Words(part["text"])
         firsts, prints = words.windows(words.hashes(), window)
@@ -48,21 +63,33 @@ def _pack(batches: Iterator[pa.RecordBatch], window: int, block_windows: int, bu
         row = words.owner[firsts]
         block = (firsts - words.firsts[row]) // block_windows
         once = ~pd.Index(prints + mix(row << 32 | block)).duplicated()
-        prints, doc, block = _salted(prints[once], part["doc_id"].to_numpy()[row[once]], block[once])
-
-        bucket = (prints % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-        order = np.argsort(bucket, kind="stable")
-        bucket = bucket[order].astype(np.int64)
-        bounds = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1))
-        yield pa.record_batch(
-            {
-                "bucket": bucket[bounds[:-1]],
-                "least_doc": np.full(len(bounds) - 1, doc.min()),
-                "prints": byte_strings(prints[order], bounds).cast(pa.binary()),
-                "docs": _narrowed((doc - doc.min()).view(np.uint64)[order], bounds),
-                "blocks": _narrowed(block[order], bounds),
-            }
-        )
+        yield pack(*_salted(prints[once], part["doc_id"].to_numpy()[row[once]], block[once]))
+
+
+def _packets(prints: np.ndarray, doc: np.ndarray, block: np.ndarray, buckets: int, stride: int) -> pa.RecordBatch:
+    """One packet for each range of ``stride`` buckets. ``sender`` is a hash that does not depend on their order."""
+    bucket = (prints % np.uint64(buckets)).astype(np.min_scalar_type(buckets)) // stride
+    order = np.argsort(bucket, kind="stable")
+    bucket = bucket[order].astype(np.int64)
+    bounds = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1))
+    return pa.record_batch(
+        {
+            "bucket": bucket[bounds[:-1]],
+            "sender": np.full(len(bounds) - 1, prints.view(np.int64).sum()),
+            "least_doc": np.full(len(bounds) - 1, doc.min()),
+            "prints": byte_strings(prints[order], bounds).cast(pa.binary()),
+            "docs": _narrowed((doc - doc.min()).view(np.uint64)[order], bounds),
+            "blocks": _narrowed(block[order], bounds),
+        }
+    )
+
+
+def _entries(packets: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The fingerprint, document and block of every entry in the packets."""
+    data, bounds = utf8(packets["prints"].combine_chunks())
+    counts = np.diff(bounds) // 8
+    doc = _widened(packets["docs"], counts) + np.repeat(packets["least_doc"].to_numpy(), counts)
+    return data.view(np.uint64), doc, _widened(packets["blocks"], counts)
 
 
 def _salted(prints: np.ndarray, doc: np.ndarray, block: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -82,11 +109,8 @@ def _salted(prints: np.ndarray, doc: np.ndarray, block: np.ndarray) -> tuple[np.
 
 
 def _route(packets: pa.Table) -> pa.Table:
-    data, bounds = utf8(packets["prints"].combine_chunks())
-    counts = np.diff(bounds) // 8
-    doc = _widened(packets["docs"], counts) + np.repeat(packets["least_doc"].to_numpy(), counts)
-    block = _widened(packets["blocks"], counts)
-    _, first_doc, first_block = _earliest(data.view(np.uint64), doc, block)
+    prints, doc, block = _entries(packets)
+    _, first_doc, first_block = _earliest(prints, doc, block)
     routes = pa.table({"doc_id": doc, "block": block, "ref_doc": first_doc, "ref_block": first_block})
     return routes.filter(doc > first_doc)
 

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from ridetide.llm import window_index
 from ridetide.llm.substring_dedup import ReferenceBlock, remove_repeated_passages
 from tests.llm.corpora import corpus, odd_documents, prose, with_clashing_columns
 
@@ -42,8 +43,9 @@ def test_a_match_that_greedy_parsing_cuts_in_two_is_found():
     assert list(ReferenceBlock(b"a b c x b c d e".split()).duplicate_spans(b"a b c d e".split(), 4)) == [(1, 5)]
 
 
-@pytest.mark.parametrize("window, block_windows", [(13, 256), (13, 7), (3, 300)])
-def test_removals_equal_brute_force(spark, window, block_windows):
+@pytest.mark.parametrize("window, block_windows, fan_out", [(13, 256, 8192), (13, 7, 3), (3, 300, 8192)])
+def test_removals_equal_brute_force(spark, monkeypatch, window, block_windows, fan_out):
+    monkeypatch.setattr(window_index, "FAN_OUT", fan_out)
     random = Random(1)
     common = prose(random, 15)
     rows = [(random.randrange(20, 10**6), " ".join(random.choices("ab", k=random.randrange(60)))) for _ in range(200)]
