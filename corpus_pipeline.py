@@ -48,8 +48,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its SentencePiece ``token_ids`` and their number."""
-    encoded = sentence_pieces.encode(docs, standard_piece_model(), carry=["doc_id", "lang", "source", "n_chars"])
+    """Replace each text by its SentencePiece ``token_ids``. Sorting by ``position`` gives the order of the mix."""
+    placed = tables.with_stored_position(docs, COLUMNS)
+    encoded = sentence_pieces.encode(placed, standard_piece_model(), carry=placed.drop("text").columns)
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 

@@ -3,9 +3,11 @@
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ridetide.operators.joins import broadcast_if_small
 from ridetide.session import session_settings
 from ridetide.sources.scratch import scratch_path, temporary_path
 from ridetide.sources.tables import store
@@ -45,6 +47,22 @@ def unpacked(rows: DataFrame, struct: str, *added: str) -> DataFrame:
     return rows.select(*[F.col(struct).getField(name).alias(name) for name in names], *added)
 
 
+def with_stored_position(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The given columns, and each row's ``position`` from 0 in its Parquet table, taking files in name order.
+
+    This is how a sort order outlives being written and read again. Rows that are not read from files have none.
+    """
+    try:
+        stored = rows.metadataColumn("_metadata")
+        placed = rows.select(*columns, stored["file_path"].alias("file"), stored["row_index"].alias("index"))
+    except AnalysisException:
+        return rows.select(*columns, F.lit(None).cast("long").alias("position"))
+    # Part numbers outgrow their five digits, so shorter names come first.
+    before = F.sum("count").over(Window.orderBy(F.length("file"), "file")) - F.col("count")
+    starts = broadcast_if_small(placed.groupBy("file").count().select("file", before.alias("before")))
+    return placed.join(starts, "file").select(*columns, (F.col("before") + F.col("index")).alias("position"))
+
+
 def save_result(rows: DataFrame) -> DataFrame:
     """Store rows in the shared scratch folder, where they stay until ``release_scratch``."""
     return _save(rows, scratch_path(rows.sparkSession, "corpus"))

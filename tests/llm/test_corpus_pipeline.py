@@ -39,6 +39,13 @@ def test_every_stage_copes_with_odd_rows_of_its_own(spark, odd_corpus_dir):
         assert name == "sentencepiece" or result.dtypes == tables.documents(spark, odd_corpus_dir).dtypes
 
 
+def test_the_order_of_the_mix_survives_encoding(spark):
+    rows = [(n, "word " * (9000 if n % 50 == 0 else n)) for n in range(200)]
+    stored = tables.save_result(corpus(spark, rows).repartitionByRange(5, "doc_id").sortWithinPartitions("doc_id"))
+    encoded = corpus_pipeline.encode_pieces(spark, stored, "")
+    assert dict(encoded.select("doc_id", "position").collect()) == {n: n for n in range(200)}
+
+
 def test_unlabelled_documents_are_not_all_rejected(spark):
     docs = corpus(spark, [(1, "some words"), (2, "42"), (3, None)])
     assert [row.doc_id for row in corpus_pipeline.keep_known_languages(spark, docs, "").collect()] == [1]
