@@ -16,10 +16,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridetide.llm.components import connected_components, relabel
 from ridetide.llm.sieve import sieved
 from ridetide.llm.tables import Save, ids_and_texts, packed, save_result, unpacked, working_tables
 from ridetide.llm.words import Words, mix, slices
+from ridetide.operators.components import connected_components, relabel
 
 _GRAMS_AT_A_TIME = 4096
 

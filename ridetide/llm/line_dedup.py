@@ -10,9 +10,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridetide.llm.components import connected_components, relabel
 from ridetide.llm.sieve import sieved
 from ridetide.llm.tables import Save, packed, save_result, unpacked, working_tables
+from ridetide.operators.components import connected_components, relabel
 
 # A bucket with more lines than this is compared on several tasks.
 TILE_LINES = 512

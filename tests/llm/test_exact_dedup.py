@@ -1,14 +1,11 @@
-"""Exact groups, and the sieve and components that several operators share."""
+"""Exact groups, and the sieve that several operators share."""
 
 from collections import Counter
-from random import Random
 
 from pyspark.sql import functions as F
 
-from ridetide.llm.components import connected_components
 from ridetide.llm.exact_dedup import exact_duplicates
 from ridetide.llm.sieve import sieved
-from ridetide.llm.tables import working_tables
 from tests.llm.corpora import corpus, with_clashing_columns
 
 
@@ -33,14 +30,3 @@ def test_the_sieve_passes_every_listed_key_and_few_others(spark):
     passed = sieved(rows, rows.where("id % 10 = 0"), ["id"]).groupBy(F.col("id") % 10 == 0).count()
     counts = dict(passed.collect())
     assert counts[True] == 20_000 and counts.get(False, 0) < 200
-
-
-def test_a_long_chain_and_a_hub_contract_in_few_steps(spark):
-    chain = Random(1).sample(range(1000), 1000)
-    links = [*zip(chain, chain[1:]), *[(5000, leaf) for leaf in range(5001, 7000)], (9000, 9001), (9001, 9000), (9, 9)]
-    saved = []
-    with working_tables() as save:
-        rows = spark.createDataFrame(links, "a long, b long")
-        labels = dict(connected_components(rows, lambda step: saved.append(step) or save(step)).collect())
-    assert sorted(Counter(labels.values()).values()) == [2, 1000, 2000]
-    assert all(labels[component] == component for component in labels.values()) and len(saved) < 40
