@@ -75,10 +75,13 @@ class BatchLog:
         self._replaced: set[Delivery] = set()
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Store a stream's next batch, unless an earlier attempt at it completed."""
-        last = self._current()[-1]
-        if batch_id > last.last_batch:
-            self._append(rows, last, batch_id, batch_id, "batch")
+        """Store one batch, unless an earlier attempt at it completed."""
+        current = self._current()
+        around = [each for each in current if each.first_batch <= batch_id <= each.last_batch]
+        if any(each.kind != "batches" for each in around):
+            return
+        if not around or self._batch_ids(around).where(F.col("batch_id") == batch_id).isEmpty():
+            self._append(rows, current[-1], batch_id, batch_id, "batch")
 
     def append_batches(self, rows: DataFrame) -> None:
         """Store any number of whole batches, told apart by ``batch_id``, in one write.
