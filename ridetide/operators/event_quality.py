@@ -13,7 +13,6 @@ from ridetide.operators.ordering import with_previous
 from ridetide.operators.pricing import timed
 from ridetide.rules import PING, REQUEST, STANDARD_RULE, PricingRule
 from ridetide.schemas import EVENT_FIELDS, RIDE_EVENT
-from ridetide.sources.scratch import materialize
 
 
 def field_profile(events: DataFrame) -> DataFrame:
@@ -52,11 +51,13 @@ def distinct_events(events: DataFrame) -> DataFrame:
 
 def deduplicate(events: DataFrame) -> DataFrame:
     """``distinct_events``, flagging with ``id_clash`` the different events that share a request id."""
-    distinct = materialize(distinct_events(events))
-    has_id = F.col("request_id").isNotNull()
-    per_id = distinct.where(has_id).groupBy("request_id").agg((F.count("*") > 1).alias("id_clash"))
-    flagged = distinct.where(has_id).join(broadcast_if_small(per_id.where("id_clash")), "request_id", "left")
-    flagged = flagged.unionByName(distinct.where(~has_id), allowMissingColumns=True)
+    content = F.xxhash64(*EVENT_FIELDS, *[F.isnull(name) for name in EVENT_FIELDS])
+    # Events without an id match nothing, and the salt keeps them from all going to one task for that.
+    salt = F.when(F.isnull("request_id"), content).otherwise(0).alias("salt")
+    with_id = events.where(F.isnotnull("request_id"))
+    per_id = with_id.groupBy("request_id", salt).agg((F.min(content) != F.max(content)).alias("id_clash"))
+    clashes = broadcast_if_small(per_id.where("id_clash"))
+    flagged = distinct_events(events).select("*", salt).join(clashes, ["request_id", "salt"], "left")
     return flagged.select(*EVENT_FIELDS, "copy_count", F.col("id_clash").isNotNull().alias("id_clash"))
 
 

@@ -82,7 +82,7 @@ class Folder:
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table that the planner knows to be empty. Unlike one from ``createDataFrame``, it starts no Python workers."""
-    return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
+    return spark.range(1).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
 
 
 def spread_if_small(rows: DataFrame, *paths: str) -> DataFrame:
