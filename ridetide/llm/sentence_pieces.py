@@ -7,7 +7,7 @@ cut, and each chunk is then traced back on its own. The chunks of one giant docu
 """
 
 from collections.abc import Iterator, Sequence
-from functools import partial, reduce
+from functools import lru_cache, partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -123,12 +123,17 @@ def _cut(batches: Iterator[pa.RecordBatch], model: PieceModel, chunk_chars: int)
 
 def _transfer(batches: Iterator[pa.RecordBatch], model: PieceModel) -> Iterator[pa.RecordBatch]:
     lattice = Lattice(model)
+
+    # A long run of one character has the most states and no forced cut, but all its chunks are the same.
+    @lru_cache(maxsize=32)
+    def summary(text: str, start: int, end: int) -> tuple[np.ndarray, np.ndarray]:
+        points = code_points(text)
+        _, overhangs = lattice.boundary_states(points, end)
+        return lattice.transfer_matrix(points, start, end).ravel(), overhangs.astype(np.int32)
+
     for part in slices(batches):
-        matrices, overhangs = [], []
-        for text, start, end in zip(decoded(part["text"]), part["start"].to_pylist(), part["end"].to_pylist()):
-            points = code_points(text)
-            matrices.append(lattice.transfer_matrix(points, start, end).ravel())
-            overhangs.append(lattice.boundary_states(points, end)[1].astype(np.int32))
+        summaries = map(summary, decoded(part["text"]), part["start"].to_pylist(), part["end"].to_pylist())
+        matrices, overhangs = zip(*summaries)
         yield pa.record_batch({"doc": part["doc"], "chunk": part["chunk"], "matrix": matrices, "overhangs": overhangs})
 
 
