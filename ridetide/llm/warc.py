@@ -122,8 +122,8 @@ def _write_archive(batches: Iterator[pa.RecordBatch], folder: str, date: str) ->
     name = f"part-{task.partitionId():06d}.warc.gz"
     unfinished = f"{root}/.{name}.{task.taskAttemptId()}"
     with files.open_output_stream(unfinished, compression=None, buffer_size=1 << 20) as archive:
-        sizes = (archive.write(_page_record(page, date)) for page in chain([first], pages))
-        count = sum(1 for _ in sizes)
+        for count, page in enumerate(chain([first], pages), 1):
+            archive.write(_page_record(page, date))
     files.move(unfinished, f"{root}/{name}")
     yield pa.record_batch({"records": [count]})
 
