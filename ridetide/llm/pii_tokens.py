@@ -30,10 +30,11 @@ class Tokens:
         capitals = np.flatnonzero(_between(data, "A", "Z"))
         self.found = self._match_patterns(np.concatenate([digits, ats]))
 
-        shape = self._starts_with_capital().astype(np.int64)
-        inner_capitals = capitals[words.in_word[capitals - 1] & ~np.isin(capitals, words.bounds)]
-        holders = {_DIGIT: digits, _AT: ats[words.in_word[ats]], _JOINER: joiners, _INNER_CAPITAL: inner_capitals}
-        for flag, places in holders.items():
+        shape = np.zeros(len(words.starts), np.int64)
+        upper = np.concatenate([capitals, _wide_capitals(data)])
+        is_initial = words.starts[np.searchsorted(words.starts, upper, "right") - 1] == upper
+        marks = {_DIGIT: digits, _AT: ats[words.in_word[ats]], _JOINER: joiners}
+        for flag, places in (marks | {_CAPITAL: upper[is_initial], _INNER_CAPITAL: upper[~is_initial]}).items():
             shape[np.searchsorted(words.starts, places, "right") - 1] |= flag
         self.matched = self.labels_of(self.found)
         self.nodes = np.flatnonzero((shape & (_CAPITAL | _DIGIT) > 0) | (self.matched > 0))
@@ -61,12 +62,6 @@ class Tokens:
             spans += [(LABELS.index(kind), bounds[text] + start, bounds[text] + end) for kind, start, end in found]
         return np.array(spans, np.int64).reshape(-1, 3)
 
-    def _starts_with_capital(self) -> np.ndarray:
-        """Right for code points of up to two bytes, which include Latin, Greek and Cyrillic."""
-        first = self.words.data[self.words.starts].astype(np.int64)
-        second = self.words.data.take(self.words.starts + 1, mode="clip") if len(first) else first
-        return _IS_UPPER[np.where(first < 0x80, first, (first & 31) << 6 | second & 63)] & (first < 0xE0)
-
     def _features(self, shape: np.ndarray, spelling: np.ndarray) -> np.ndarray:
         words, nodes = self.words, self.nodes
 
@@ -119,6 +114,12 @@ def _between(data: np.ndarray, first: str, last: str) -> np.ndarray:
     return (data >= ord(first)) & (data <= ord(last))
 
 
+def _wide_capitals(data: np.ndarray) -> np.ndarray:
+    """Where capitals of two bytes start, which include those of Latin, Greek and Cyrillic."""
+    leads = np.flatnonzero((data[:-1] > 0xC2) & (data[:-1] < 0xE0))
+    return leads[_IS_UPPER[(data[leads].astype(np.int64) & 31) << 6 | data[leads + 1] & 63]]
+
+
 def _in_token(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     inside = _between(data | 32, "a", "z") | _between(data, "0", "9") | (data >= 0x80)
     # UTF-8 sequences with these first bytes are punctuation and symbols: U+0080 to U+00BF, U+2000 to U+2FFF.
