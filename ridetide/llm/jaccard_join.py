@@ -2,6 +2,7 @@
 
 Identical texts are joined as one. The others are not paired in a shuffle: the members of a bucket travel to one
 task, in tiles if they are many, which compares them with a matrix product and returns just a row for each.
+A large family of close copies is known to be linked throughout by the triangle inequality, and is not compared.
 """
 
 from collections.abc import Iterator
@@ -13,7 +14,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from ridetide.llm.sieve import sieved
@@ -23,6 +24,9 @@ from ridetide.operators.components import connected_components, relabel
 
 _GRAMS_AT_A_TIME = 4096
 
+# This many texts of a crowded bucket vote on the n-grams of its centre.
+_VOTERS = 7
+
 
 @dataclass(frozen=True)
 class Banding:
@@ -83,9 +87,12 @@ def _classes(docs: DataFrame, banding: Banding) -> DataFrame:
         own = [F.first(name).alias(name) for name in ("bytes", "buckets")]
         texts = save(sketches.groupBy("digest").agg(F.count("*").alias("copies"), F.min(_rank()).alias("first"), *own))
 
-        tiles = _tile_pairs(rows, texts, banding, save).groupBy("leader", "tile_a", "tile_b")
+        members = _members(texts, save)
+        needed = save(sieved(rows.select("digest", "text"), members, ["digest"]).dropDuplicates(["digest"]))
+        cliques = _cliques(members, needed, banding, save)
+        tiles = _tile_pairs(members.join(cliques.drop("copies"), "digest", "left"), needed, banding, save)
         schema = "digest binary, root binary, n_links long"
-        found = save(tiles.applyInArrow(lambda pair: _compare(pair, banding), schema))
+        found = save(tiles.applyInArrow(lambda pair: _compare(pair, banding), schema).union(_within(cliques, save)))
         components = connected_components(found.select(F.col("digest").alias("a"), F.col("root").alias("b")), save)
 
         linked = texts.join(found.groupBy("digest").agg(F.sum("n_links").alias("n_links")), "digest", "left")
@@ -97,28 +104,62 @@ def _classes(docs: DataFrame, banding: Banding) -> DataFrame:
         return save_result(sketches.select("doc_id", "digest").join(classed.drop("class", "copies"), "digest"))
 
 
-def _tile_pairs(rows: DataFrame, texts: DataFrame, banding: Banding, save: Save) -> DataFrame:
-    """Send each text that shares a bucket to the tasks that compare it.
+def _members(texts: DataFrame, save: Save) -> DataFrame:
+    """A row for each text and each ``leader`` of the buckets that it shares.
 
-    Similar texts share many buckets, mostly with the same smallest member. Buckets with one such ``leader`` go to
-    the same tasks, so a text travels once per leader and not once per band. ``led`` has a bit for each such band.
+    Similar texts share many buckets, mostly with the same smallest member. Buckets with one such leader go to the
+    same tasks, so a text travels once per leader and not once per band. ``led`` has a bit for each such band.
     """
     entries = texts.select("digest", F.posexplode("buckets").alias("band", "bucket"))
     shared = entries.groupBy("bucket").agg(F.min(F.xxhash64("digest")).alias("leader"), F.count("*").alias("size"))
     shared = save(shared.where(F.col("size") > 1))
     band_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("band"))
     led = sieved(entries, shared, ["bucket"]).join(shared, "bucket").groupBy("leader", "digest")
-    members = save(led.agg(F.bit_or(band_bit).alias("led")).join(texts.drop("first"), "digest"))
+    return save(led.agg(F.bit_or(band_bit).alias("led")).join(texts.drop("first"), "digest"))
+
+
+def _tile_count(banding: Banding, counted: Column) -> Column:
+    """Aggregate: the tiles that the ``counted`` members fill."""
+    texts, size = F.count_if(counted), F.sum(F.when(counted, F.col("bytes")))
+    return F.ceil(F.least(F.greatest(texts / banding.tile_texts, size / banding.tile_bytes), texts / 2))
+
+
+def _cliques(members: DataFrame, needed: DataFrame, banding: Banding, save: Save) -> DataFrame:
+    """``(digest, copies, clique)`` of the texts that lie close to the centre of their most crowded leader's texts."""
+    crowded = members.groupBy("leader").agg(_tile_count(banding, F.lit(True)).alias("tiles")).where(F.col("tiles") > 1)
+    largest = F.max(F.struct("tiles", "leader", "copies")).alias("home")
+    homes = members.join(save(crowded), "leader").groupBy("digest").agg(largest).select("digest", "home.*")
+    homes = save(homes.join(needed, "digest"))
+
+    rank = F.row_number().over(Window.partitionBy("leader").orderBy("digest"))
+    voters = homes.withColumn("voter", rank).where(F.col("voter") <= _VOTERS)
+    on_all_tiles = voters.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    tiled = homes.withColumn("tile", F.pmod(F.xxhash64("digest"), "tiles")).unionByName(on_all_tiles, True)
+    schema = "digest binary, copies long, clique long"
+    return save(tiled.groupBy("leader", "tile").applyInArrow(lambda tile: _near_centre(tile, banding), schema))
+
+
+def _within(cliques: DataFrame, save: Save) -> DataFrame:
+    """What comparing the texts of each clique with one another would give."""
+    totals = save(cliques.groupBy("clique").agg(F.min("digest").alias("root"), F.sum("copies").alias("rows")))
+    return cliques.join(totals, "clique").select("digest", "root", F.col("rows") - F.col("copies"))
 
-    load = F.greatest(F.count("*") / banding.tile_texts, F.sum("bytes") / banding.tile_bytes)
-    tiles = F.least(F.ceil(load), F.ceil(F.count("*") / 2)).alias("tiles")
-    tiled = members.join(save(members.groupBy("leader").agg(tiles)), "leader")
-    needed = sieved(rows.select("digest", "text"), members, ["digest"]).dropDuplicates(["digest"])
-    tile, other = F.col("tile"), F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
-    placed = tiled.join(needed, "digest").withColumn("tile", F.pmod(F.xxhash64("leader", "digest"), "tiles"))
-    pair = {"tile_a": F.least(tile, "other"), "tile_b": F.greatest(tile, "other")}
-    placed = placed.withColumn("other", other).withColumns(pair)
-    return placed.select("leader", "tile_a", "tile_b", "tile", "digest", "copies", "led", "buckets", "text")
+
+def _tile_pairs(members: DataFrame, needed: DataFrame, banding: Banding, save: Save) -> GroupedData:
+    """Group the texts by the pairs of tiles to compare. Those of a leader's largest clique meet only the others."""
+    sizes = members.dropna(subset="clique").groupBy("leader", "clique").count()
+    cores = save(sizes.groupBy("leader").agg(F.max_by("clique", "count").alias("core")))
+    members, in_core = members.join(cores, "leader", "left"), (F.col("clique") == F.col("core")).eqNullSafe(True)
+    counts = _tile_count(banding, ~in_core).alias("outer"), _tile_count(banding, in_core).alias("inner")
+    tiled = members.join(save(members.groupBy("leader").agg(*counts).where(F.col("outer") > 0)), "leader")
+
+    draw, outer, inner = F.xxhash64("leader", "digest"), F.col("outer"), F.col("inner")
+    tile = F.when(in_core, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
+    partners = F.sequence(F.lit(0), F.when(in_core, outer).otherwise(outer + inner) - 1)
+    own = "leader", "digest", "copies", "clique", "led", "buckets", "text", tile.alias("tile")
+    placed = tiled.join(needed, "digest").select(*own, F.explode(partners).alias("other"))
+    paired = placed.withColumns({"tile_a": F.least("tile", "other"), "tile_b": F.greatest("tile", "other")})
+    return paired.groupBy("leader", "tile_a", "tile_b")
 
 
 def _grams(texts: pa.Array, gram: int) -> tuple[np.ndarray, np.ndarray]:
@@ -128,6 +169,12 @@ def _grams(texts: pa.Array, gram: int) -> tuple[np.ndarray, np.ndarray]:
     return words.owner[firsts], hashes
 
 
+def _gram_sets(texts: pa.Array, gram: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of an n-gram's number and a text that has it, sorted."""
+    owner, hashes = _grams(texts, gram)
+    return np.divmod(np.sort(pd.unique(pd.factorize(hashes)[0] * len(texts) + owner)), len(texts))
+
+
 def _sketch(batches: Iterator[pa.RecordBatch], banding: Banding) -> Iterator[pa.RecordBatch]:
     bands, rows = banding.shape()
     # The hashes are well mixed, so multiplying by an odd number reorders them as a random permutation would.
@@ -149,6 +196,16 @@ def _sketch(batches: Iterator[pa.RecordBatch], banding: Banding) -> Iterator[pa.
         )
 
 
+def _near_centre(tile: pa.Table, banding: Banding) -> pa.Table:
+    """Jaccard distance is a metric, so texts within half the allowed distance of any one set are all linked."""
+    is_voter = tile["voter"].is_valid().to_numpy()
+    column, owner = _gram_sets(tile["text"].combine_chunks(), banding.gram)
+    centre = 2 * np.bincount(column, is_voter[owner]) > is_voter.sum()
+    common, sizes = np.bincount(owner, centre[column]), np.bincount(owner)
+    is_near = 2 * common >= (1 + banding.threshold) * (sizes + centre.sum() - common)
+    return tile.select(["digest", "copies", "leader"]).rename_columns({"leader": "clique"}).filter(is_near & ~is_voter)
+
+
 def _compare(pair: pa.Table, banding: Banding) -> pa.Table:
     """For the linked texts of two tiles: a text of their connected group, and how many rows they are linked to."""
     tile, led, copies = (pair[name].to_numpy() for name in ("tile", "led", "copies"))
@@ -159,6 +216,8 @@ def _compare(pair: pa.Table, banding: Banding) -> pa.Table:
     buckets = pair["buckets"].combine_chunks().flatten().to_numpy().reshape(len(pair), -1)
     agree = buckets[left, None, :] == buckets[None, right, :]
     links = agree.any(axis=2) & (led[left, None] >> agree.argmax(axis=2) & 1 == 1)
+    clique = pair["clique"].combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()
+    links &= (clique[left, None] != clique[right]) | (clique[right] < 0)
     if tile_a == tile_b:
         links &= left[:, None] < right
     if links.any():
@@ -178,8 +237,7 @@ def _compare(pair: pa.Table, banding: Banding) -> pa.Table:
 
 def _overlaps(texts: pa.Array, left: np.ndarray, right: np.ndarray, gram: int) -> tuple[np.ndarray, np.ndarray]:
     """The size of each text's set of n-grams, and of the intersection of every left set with every right one."""
-    owner, hashes = _grams(texts, gram)
-    column, owner = np.divmod(np.sort(pd.unique(pd.factorize(hashes)[0] * len(texts) + owner)), len(texts))
+    column, owner = _gram_sets(texts, gram)
     sizes = np.bincount(owner, minlength=len(texts))
 
     is_shared = np.bincount(column) > 1

@@ -6,6 +6,7 @@ from random import Random
 
 import pytest
 
+from ridetide.llm import jaccard_join
 from ridetide.llm.jaccard_join import Banding, keep_one_per_class, similarity_classes
 from tests.llm.corpora import corpus, odd_documents, prose, with_clashing_columns, words
 
@@ -51,6 +52,21 @@ def test_classes_and_links_equal_brute_force(spark, tile_texts):
     assert Counter(map(tuple, found.collect())) == brute_force(rows)
 
 
+def test_a_large_family_of_close_copies_is_counted_without_pairing_its_tiles(spark, monkeypatch):
+    random, tile_pairs, sent = Random(4), jaccard_join._tile_pairs, []
+
+    def counted(*arguments):
+        tiles = tile_pairs(*arguments)
+        sent.extend(row["count"] for row in tiles.count().collect())
+        return tiles
+
+    monkeypatch.setattr(jaccard_join, "_tile_pairs", counted)
+    text = words(random, 150)
+    rows = [(n, " ".join([*text[: n % 150], f"edit{n}", *text[n % 150 + 1 :]])) for n in range(3000)]
+    found = similarity_classes(corpus(spark, rows), Banding(tile_texts=50)).drop("doc_id").distinct()
+    assert [tuple(row) for row in found.collect()] == [(0, 3000, 2999)] and sum(sent) < 8 * len(rows)
+
+
 def test_pairs_right_at_the_threshold_are_found_and_those_just_below_are_not(spark):
     random, rows = Random(2), []
     for n in range(1000):
