@@ -4,6 +4,7 @@ Only DataFrame operations are used. The index follows Manku, Jain and Das Sarma
 """
 
 import operator
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from ridetide.llm.sieve import sieved
 from ridetide.llm.tables import Save, packed, save_result, unpacked, working_tables
 from ridetide.operators.components import connected_components, relabel
+from ridetide.operators.wire import with_columns_once
 
 # A bucket with more lines than this is compared on several tasks.
 TILE_LINES = 512
@@ -183,10 +185,25 @@ def _verified(pairs: DataFrame, lines: DataFrame, matching: LineMatching, save:
 
     a, b = F.col("spelling_a"), F.col("spelling_b")
     both = pairs.join(spelled.toDF("a", "spelling_a"), "a").join(spelled.toDF("b", "spelling_b"), "b")
-    # A line that merely continues another is as far from it as their lengths, and those are already close.
-    similar = a.startswith(b) | b.startswith(a)
-    distance = F.call_function("levenshtein", a, b, matching.allowed_edits(F.length(a), F.length(b)))
-    return both.where(similar | (distance >= 0)).select("a", "b")
+    # What both lines begin or end with adds nothing to their distance, which takes quadratic time to find.
+    cut = with_columns_once(both, {"allowed": matching.allowed_edits(F.length(a), F.length(b))})
+    for end, other_end in (F.left, F.right), (F.right, F.left):
+        cut = with_columns_once(cut.drop("shared"), {"shared": _shared_length(a, b, end)})
+        rests = (other_end(line, F.length(line) - F.col("shared")) for line in (a, b))
+        cut = cut.withColumns(dict(zip(("spelling_a", "spelling_b"), rests)))
+    narrow, wide = (F.call_function("levenshtein", a, b, F.expr(band)) for band in ("least(allowed, 32)", "allowed"))
+    return cut.where((narrow >= 0) | (wide >= 0)).select("a", "b")
+
+
+def _shared_length(a: Column, b: Column, end: Callable[[Column, Column], Column]) -> Column:
+    """How many characters two texts have in common at one end, by binary search."""
+    shorter = F.least(F.length(a), F.length(b))
+
+    def extended(known: Column, bit: Column) -> Column:
+        tried = known + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(end(a, tried) == end(b, tried), tried).otherwise(known)
+
+    return F.least(F.aggregate(F.sequence(F.log2(shorter + 1).cast("int"), F.lit(0)), F.lit(0), extended), shorter)
 
 
 def _as_code_point(word: Column) -> Column:
