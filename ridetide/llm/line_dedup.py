@@ -19,6 +19,9 @@ from ridetide.operators.wire import with_columns_once
 # A bucket with more lines than this is compared on several tasks.
 TILE_LINES = 512
 
+# Words and the blanks between them. The middle class adds nothing but speed: Latin-1 is matched by a table lookup.
+_PHRASE = r"[\p{L}\p{M}\p{N}][a-z0-9 ß-öø-ÿ]*[\p{L}\p{M}\p{N} ]*"
+
 # Adding hashes under this mask counts eight of their bits at once, each in its own byte, up to 127 words.
 _BYTE_LANES = 0x0101010101010101
 _WORDS_PER_SUM = 127
@@ -65,7 +68,8 @@ class LineMatching:
 
 def normalise(line: Column) -> Column:
     """The line's runs of letters, marks and digits, in lower case, with one blank between them."""
-    return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{M}\p{N}]+", " "))
+    phrases = F.rtrim(F.array_join(F.regexp_extract_all(F.lower(line), F.lit(_PHRASE), 0), " "))
+    return F.when(phrases.contains("  "), F.regexp_replace(phrases, " +", " ")).otherwise(phrases)
 
 
 def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:

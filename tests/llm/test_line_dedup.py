@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from ridetide.llm.line_dedup import LineMatching, dedup_lines, simhashes
+from ridetide.llm.line_dedup import LineMatching, dedup_lines, normalise, simhashes
 from tests.llm.corpora import corpus, prose, with_clashing_columns, words
 
 
@@ -80,6 +80,18 @@ def test_a_large_family_of_variants_becomes_one_line(spark):
     assert kept_lines(spark, others + [f"{template} {n}" for n in range(3000)]) == [*others, f"{template} 0"]
 
 
+def test_giant_lines_that_differ_in_the_middle_are_compared_quickly(spark):
+    random = Random(3)
+    before, after = prose(random, 150_000), prose(random, 150_000)
+    assert kept_lines(spark, [f"{before} one {after}", f"{before} two more {after}"]) == [f"{before} one {after}"]
+
+
+def test_normalising_leaves_lower_case_words_and_single_blanks(spark):
+    lines = ["  Hello,  WORLD ! ", "a\tb\u00a0c—d", "ÉTÉ×2÷ß", "Ωμέγα हिन्दी x²", "..."]
+    found = corpus(spark, enumerate(lines)).orderBy("doc_id").select(normalise(F.col("text"))).collect()
+    assert [row[0] for row in found] == ["hello world", "a b c d", "été 2 ß", "ωμέγα हिन्दी x²", ""]
+
+
 def test_odd_rows_have_defined_results(spark):
     rows = [
         (None, "Share this page\nonly without an id"),
