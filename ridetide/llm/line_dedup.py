@@ -120,12 +120,18 @@ def simhashes(lines: DataFrame) -> DataFrame:
     lanes = [F.sum(F.shiftright(hashed, lane).bitwiseAND(_BYTE_LANES)).alias(f"lane{lane}") for lane in range(8)]
     batch = F.call_function("div", F.col("place"), F.lit(_WORDS_PER_SUM))
     sums = votes.groupBy("line", "n_words", batch).agg(F.count("*").alias("voters"), *lanes)
-    # Two counts share each sum, which keeps the generated code small enough to be compiled. The offset carries a
-    # count into the 31st bit of its half exactly if it is a majority.
-    offset = f"({2**30 - 1} - sum(voters) div 2) * {_HALF_LANES}"
-    counts = (f"sum(shiftright(lane{bit % 8}, {bit - bit % 8}) & {255 * _HALF_LANES})" for bit in range(32))
-    bits = (f"shiftleft(shiftright({count} + {offset}, 30) & {_HALF_LANES}, {bit})" for bit, count in enumerate(counts))
-    return sums.groupBy("line", "n_words").agg(F.expr(" | ".join(bits)).alias("simhash"))
+    # Two counts share each sum, which keeps the generated code small enough for the JVM to compile it.
+    counts = [F.sum(F.shiftright(f"lane{bit % 8}", bit - bit % 8).bitwiseAND(255 * _HALF_LANES)) for bit in range(32)]
+    totals = sums.groupBy("line", "n_words").agg(F.array(counts[::-1]).alias("counts"), F.sum("voters").alias("voters"))
+
+    # The offset carries a count into bit 30 of its half exactly if it is a majority.
+    offset = (2**30 - 1 - F.shiftright("voters", 1)) * _HALF_LANES
+
+    def with_next_bits(bits: Column, count: Column) -> Column:
+        return F.shiftleft(bits, 1).bitwiseOR(F.shiftright(count + offset, 30).bitwiseAND(_HALF_LANES))
+
+    simhash = F.aggregate("counts", F.lit(0).cast("long"), with_next_bits)
+    return totals.select("line", "n_words", simhash.alias("simhash"))
 
 
 def _similar_groups(lines: DataFrame, matching: LineMatching, save: Save) -> DataFrame:
