@@ -96,7 +96,8 @@ def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> Dat
         removals = save_result(later.groupBy("place.doc").agg(F.collect_set("place.number").alias("removed")))
 
     text, parts = F.col("row.text"), F.col("parts")
-    marked = rows.join(removals, "doc", "left").withColumn("parts", F.split(text, "\n"))
+    # A caller's filter on the new text would otherwise split the old one again for every line.
+    marked = with_columns_once(rows.join(removals, "doc", "left"), {"parts": F.split(text, "\n")})
     kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), "removed"), lambda number: parts[number])
     rewritten = marked.select(
         F.col("row").withField("text", F.coalesce(F.array_join(kept, "\n"), text)).alias("row"),

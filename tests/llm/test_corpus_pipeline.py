@@ -46,6 +46,12 @@ def test_the_order_of_the_mix_survives_encoding(spark):
     assert dict(encoded.select("doc_id", "position").collect()) == {n: n for n in range(200)}
 
 
+def test_a_document_of_very_many_lines_is_rewritten_in_linear_time(spark):
+    lines = [f"line{number}" for number in range(100_000)]
+    docs = corpus(spark, [(1, "\n".join([*lines, lines[0]]))])
+    assert corpus_pipeline.drop_repeated_lines(spark, docs, "").first().text.splitlines() == lines
+
+
 def test_unlabelled_documents_are_not_all_rejected(spark):
     docs = corpus(spark, [(1, "some words"), (2, "42"), (3, None)])
     assert [row.doc_id for row in corpus_pipeline.keep_known_languages(spark, docs, "").collect()] == [1]
