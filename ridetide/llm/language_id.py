@@ -130,7 +130,8 @@ def identify_languages(docs: DataFrame, prototypes: Prototypes, carry: list[str]
     Only ``text`` is looked at, so repeated rows get the same answer. A tie goes to the language that sorts first.
     A null text, a text without letters, and any text if no language was learned, get ``und`` and 0.
     """
-    rows = docs.select(packed(carry or docs.columns).alias("row"), F.coalesce("text", F.lit("")).alias("text"))
+    carry = carry or docs.columns
+    rows = docs.select(packed(carry).alias("row"), *({"text"} - set(carry)))
     schema = StructType([rows.schema["row"]]).add("lang_pred", "string").add("score", "double")
     return unpacked(rows.mapInArrow(partial(_compare, prototypes=prototypes), schema), "row", "lang_pred", "score")
 
@@ -150,6 +151,11 @@ def _bundle_languages(batches: Iterator[pa.RecordBatch], space: Space) -> Iterat
 def _compare(batches: Iterator[pa.RecordBatch], prototypes: Prototypes) -> Iterator[pa.RecordBatch]:
     names = pa.array([*prototypes.languages, UNDETERMINED])
     directions = prototypes.vectors / np.linalg.norm(prototypes.vectors.astype(float), axis=1, keepdims=True)
+    # A text that is carried along comes only once, inside its row.
+    batches = (
+        batch if "text" in batch.column_names else batch.append_column("text", batch["row"].field("text"))
+        for batch in batches
+    )
     # A profile is far larger than a short text, so the rows at hand are limited as well as their bytes.
     parts = (part.slice(at, 1024) for part in slices(batches) for at in range(0, len(part), 1024))
     for part in parts:

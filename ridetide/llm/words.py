@@ -31,8 +31,8 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def decoded(texts: pa.Array) -> list[str]:
-    """The texts as strings. Bytes that are no valid UTF-8 become U+FFFD."""
-    return [raw.decode(errors="replace") for raw in texts.cast(pa.large_binary()).to_pylist()]
+    """The texts as strings, null being empty. Bytes that are no valid UTF-8 become U+FFFD."""
+    return [(raw or b"").decode(errors="replace") for raw in texts.cast(pa.large_binary()).to_pylist()]
 
 
 def code_points(text: str) -> np.ndarray:
