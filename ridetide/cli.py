@@ -21,7 +21,8 @@ from ridetide.schemas import PRICE, RIDE_EVENT, RIDE_MESSAGE
 from ridetide.session import cluster_session, local_session
 from ridetide.sources import tables
 from ridetide.sources.batch_log import BatchLog
-from ridetide.sources.log_files import read_log_files
+from ridetide.sources.feed import write_feed
+from ridetide.sources.log_files import import_log_file, read_log_files
 from ridetide.sources.price_table import PriceTable
 from ridetide.sources.result_log import ResultLog
 from ridetide.sources.scratch import release_scratch
@@ -113,6 +114,16 @@ def view(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(rows.orderBy(rows.columns[0]), args)
 
 
+def feed(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the lines of a result log as the JSON array that dashboards poll, in ordered pieces."""
+    write_feed(ResultLog(spark, args.log), args.output)
+
+
+def import_log(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy one log file of JSON lines, of any size, to a typed table that keeps its line order."""
+    import_log_file(spark, args.file, args.output)
+
+
 def clear_log(spark: SparkSession, args: argparse.Namespace) -> None:
     """Empty a result log. A running stream keeps its counts and goes on appending."""
     ResultLog(spark, args.log).clear()
@@ -122,8 +133,7 @@ def tidy(spark: SparkSession, args: argparse.Namespace) -> None:
     """Expire and roll up a result log. Print the folders of a log or price table that are no longer read."""
     stored = ResultLog(spark, args.log) if args.log else PriceTable(spark, args.prices)
     if args.log:
-        stored.expire(datetime.now(UTC) - timedelta(days=args.keep_days))
-        stored.roll_up()
+        stored.upkeep(args.as_of or datetime.now(UTC), timedelta(days=args.keep_days))
     for folder in stored.retired_folders():
         print(folder)
 
@@ -190,6 +200,14 @@ def _parser() -> argparse.ArgumentParser:
     place.add_argument("--log", help="folder of the result log")
     place.add_argument("--legacy-log", help="an older log's JSON file, or a folder of them")
 
+    options = add(feed)
+    options.add_argument("--log", required=True, help="folder of the result log")
+    options.add_argument("--output", required=True, help="new folder for the pieces of the array")
+
+    options = add(import_log)
+    options.add_argument("--file", required=True, help="the log file")
+    options.add_argument("--output", required=True, help="new folder for the Parquet table")
+
     options = add(clear_log)
     options.add_argument("--log", required=True, help="folder of the result log")
 
@@ -198,6 +216,7 @@ def _parser() -> argparse.ArgumentParser:
     place.add_argument("--log", help="folder of the result log")
     place.add_argument("--prices", help="folder of the price table")
     options.add_argument("--keep-days", type=float, default=LOG_LIFETIME.days, help="age at which log batches expire")
+    options.add_argument("--as-of", type=_instant, metavar="TIME", help="when to judge ages, in UTC; by default now")
 
     jobs = all_jobs()
     listing = "\n".join(f"  {name}\n      {job.__doc__.splitlines()[0]}" for name, job in sorted(jobs.items()))
@@ -250,6 +269,11 @@ def _result_options() -> argparse.ArgumentParser:
     return options
 
 
+def _instant(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
 def _source(args: argparse.Namespace) -> Source:
     return ArchivedTopic(args.archive, dict(args.option)) if args.archive else _target(args)
 

@@ -1,16 +1,18 @@
 """Jobs that store, serve, expire, migrate and audit price logs, typed and legacy."""
 
-from datetime import datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridetide.functions.clock import EPOCH
 from ridetide.operators import legacy_logs, log_history
+from ridetide.operators.joins import broadcast_if_small
 from ridetide.plans.shared_sql import MULTIPLIER, PRICE_JSON
-from ridetide.schemas import LOG_OBJECT
+from ridetide.schemas import LOG_OBJECT, PRICE_KEY
 from ridetide.sources import tables
 from ridetide.sources.result_log import ResultLog
-from ridetide.sources.scratch import scratch_path
+from ridetide.sources.scratch import materialize, scratch_path
 from ridetide.sources.versioned_table import VersionedTable
 
 _SOUND_PARTS = r"""contents AS (
@@ -54,6 +56,56 @@ def append_log_batches(spark: SparkSession, data_dir: str, output: str | None =
 APPEND_LOG_BATCHES_SQL = f"SELECT DISTINCT batch_id, window_start, zone_id, {PRICE_JSON} AS line FROM surge_log"
 
 
+def maintain_live_log(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    clear_at: datetime = datetime(2025, 1, 24, tzinfo=UTC),
+    as_of: datetime | None = None,
+) -> DataFrame:
+    """Take a new live log through a clearing and its upkeep, and report what it still stores of each batch.
+
+    The typed log's batches from before ``clear_at`` are delivered and cleared, then the rest are delivered. Upkeep
+    runs at ``as_of``, by default the last write. A batch is as old as its latest row.
+    """
+    log = ResultLog(spark, f"{output or scratch_path(spark, 'upkeep')}/log")
+    if not log.is_new():
+        raise ValueError(f"{output} already holds a log, which this job would clear.")
+    rows, written_at = tables.surge_log(spark, data_dir), F.col("written_at")
+    delivered = rows.select("batch_id", written_at, *PRICE_KEY).distinct().groupBy("batch_id")
+    batches = materialize(delivered.agg(F.max(written_at).alias("written_at"), F.count("*").alias("delivered_rows")))
+    as_of = as_of or EPOCH + timedelta(microseconds=batches.agg(F.max(F.unix_micros(written_at))).first()[0] or 0)
+
+    early = broadcast_if_small(batches.where(written_at < clear_at).select("batch_id"))
+    log.start_over()
+    log.append_batches(rows.join(early, "batch_id", "left_semi"))
+    log.clear()
+    log.free_own()
+    log.start_over()
+    log.append_batches(rows.join(early, "batch_id", "left_anti"))
+    log.upkeep(as_of)
+
+    sizes = F.count("*").alias("stored_rows"), F.sum(F.octet_length("line")).alias("line_bytes")
+    report = batches.join(log.read_lines().groupBy("batch_id").agg(*sizes), "batch_id", "left").fillna(0)
+    expired = log_history.is_expired(written_at, F.lit(as_of))
+    outcome = F.when(written_at < clear_at, "cleared").when(expired, "expired").otherwise("kept").alias("outcome")
+    return report.select("batch_id", written_at, outcome, "delivered_rows", "stored_rows", "line_bytes")
+
+
+MAINTAIN_LIVE_LOG_SQL = f"""
+WITH batches AS (
+    SELECT batch_id, max(written_at) AS written_at, count(*) AS delivered_rows, sum(strlen({PRICE_JSON})) AS bytes
+    FROM (SELECT DISTINCT * FROM surge_log) GROUP BY batch_id
+)
+SELECT batch_id, written_at,
+       CASE WHEN written_at < TIMESTAMPTZ '2025-01-24 00:00:00+00' THEN 'cleared'
+            WHEN written_at <= newest - INTERVAL 720 HOUR THEN 'expired' ELSE 'kept' END AS outcome,
+       delivered_rows, if(outcome = 'kept', delivered_rows, 0) AS stored_rows,
+       if(outcome = 'kept', bytes, 0)::BIGINT AS line_bytes
+FROM (SELECT *, max(written_at) OVER () AS newest FROM batches)
+"""
+
+
 def export_log_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed log as one JSON array per batch, in log order."""
     return log_history.batch_arrays(tables.surge_log(spark, data_dir, spread=True))

@@ -10,10 +10,21 @@ from ridetide.functions.clock import HOUR, slot_no
 from ridetide.operators.board import as_cards, last_appended, zone_order
 from ridetide.operators.log_history import final_prices
 from ridetide.operators.wire import encode_events
-from ridetide.plans.shared_sql import COUNTS, DECODED, HOURLY_LATENESS, LABEL, MULTIPLIER, PRICE_COLUMNS, PRICES, TIER
+from ridetide.plans.shared_sql import (
+    COUNTS,
+    DECODED,
+    HOURLY_LATENESS,
+    LABEL,
+    MULTIPLIER,
+    PRICE_COLUMNS,
+    PRICE_JSON,
+    PRICES,
+    TIER,
+)
 from ridetide.schemas import PRICE, PRICE_FIELDS
 from ridetide.sources import tables
 from ridetide.sources.batch_log import BatchLog
+from ridetide.sources.feed import write_feed
 from ridetide.sources.result_log import ResultLog
 from ridetide.sources.scratch import scratch_path, temporary_path
 from ridetide.sources.topics import FolderTopic
@@ -41,10 +52,7 @@ SELECT {PRICE_COLUMNS} FROM (SELECT window_start, zone_id, {COUNTS} FROM timed G
 
 def surge_stream_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the messages hour by hour through the pricing stream, and return every version that it logged."""
-    output = scratch_path(spark, "changelog")
-    log = ResultLog(spark, f"{output}/log")
-    with replaying(tables.ride_messages(spark, data_dir), slot_no("arrived_at", HOUR)) as replay:
-        replay.play(pricing_job(replay.stream, log, f"{output}/checkpoint"))
+    log = _price_hour_by_hour(spark, data_dir, scratch_path(spark, "changelog"))
     return log.read().select(F.col("batch_id").alias("batch_no"), *PRICE_FIELDS)
 
 
@@ -59,6 +67,21 @@ SELECT batch_no, {PRICE_COLUMNS} FROM totals
 """
 
 
+def stream_to_dashboard_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Price the messages hour by hour into a log, and pass its lines on as the JSON array that dashboards poll."""
+    output = output or scratch_path(spark, "feed")
+    log = _price_hour_by_hour(spark, data_dir, output)
+    log.free_own()
+    return write_feed(log, f"{output}/feed").withColumnRenamed("batch_id", "batch_no")
+
+
+STREAM_TO_DASHBOARD_FEED_SQL = f"""
+SELECT row_number() OVER (ORDER BY batch_no, window_start, zone_id NULLS LAST) AS record_no, batch_no,
+       {PRICE_JSON} AS line
+FROM ({SURGE_STREAM_CHANGELOG_SQL})
+"""
+
+
 def surge_stream_restart(
     spark: SparkSession, data_dir: str, stop_at: datetime = datetime(2025, 3, 15, 3, 2, tzinfo=UTC)
 ) -> DataFrame:
@@ -213,6 +236,13 @@ QUALIFY window_start = max(window_start) OVER (PARTITION BY zone_id)
 """
 
 
+def _price_hour_by_hour(spark: SparkSession, data_dir: str, output: str) -> ResultLog:
+    log = ResultLog(spark, f"{output}/log")
+    with replaying(tables.ride_messages(spark, data_dir), slot_no("arrived_at", HOUR)) as replay:
+        replay.play(pricing_job(replay.stream, log, f"{output}/checkpoint"))
+    return log
+
+
 def _price_in_two_runs(
     spark: SparkSession, data_dir: str, stop_at: datetime, in_between: Callable[[ResultLog], None] | None = None
 ) -> ResultLog:

@@ -6,16 +6,18 @@ however long the log is. Rolling up, clearing and expiry add a marker that cover
 """
 
 import uuid
-from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
-from itertools import takewhile
+from collections.abc import Callable, Iterable, Sequence
+from datetime import UTC, datetime, timedelta
+from itertools import pairwise, takewhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from ridetide.functions.clock import EPOCH, micros
+from ridetide.operators.joins import broadcast_if_small
+from ridetide.rules import LOG_LIFETIME
 from ridetide.sources.files import Folder
 
 # A stream rolls this many appends into one delivery, and as many of those into one that is left as it is.
@@ -24,18 +26,21 @@ ROLL_UP_EVERY = 64
 _APPENDED, _COVERING = "_appended", "_covering"
 _MARKERS_PER_FOLDER = 256
 _NO_BATCH = -(1 << 63)
+_NEVER = (1 << 63) - 1
 
 
 class Delivery(NamedTuple):
-    """What a marker's name says: which appends it stands for, their batches, and when the last was written.
+    """A marker's name: which appends it stands for, their batches, and when the oldest and newest were written.
 
     ``kind`` is ``batch`` for one batch, ``batches`` for any number, and ``gone`` for cleared or expired ones.
+    A delivery whose batches all expired before those of an earlier one keeps its place, without batches or a folder.
     """
 
     first_append: int
     last_append: int
     first_batch: int
     last_batch: int
+    oldest_us: int
     written_us: int
     kind: str
     attempt: str
@@ -80,8 +85,9 @@ class BatchLog:
         around = [each for each in current if each.first_batch <= batch_id <= each.last_batch]
         if any(each.kind != "batches" for each in around):
             return
-        if not around or self._batch_ids(around).where(F.col("batch_id") == batch_id).isEmpty():
-            self._append(rows, current[-1], batch_id, batch_id, "batch")
+        if not around or self._batches(around).where(F.col("batch_id") == batch_id).isEmpty():
+            stamped = rows.agg(_written_us(rows)).first()[0] if "written_at" in rows.columns else _now_us()
+            self._append(rows, current[-1], (batch_id, batch_id, stamped, stamped), "batch")
 
     def append_batches(self, rows: DataFrame) -> None:
         """Store any number of whole batches, told apart by ``batch_id``, in one write.
@@ -91,14 +97,14 @@ class BatchLog:
         """
         current = self._current()
         rows = rows.where(F.col("batch_id") > current[0].last_batch)
-        first, last = _batch_range(rows)
-        if first is None:
+        if not (extent := _extent(_batch_times(rows))):
             return
+        first, last, *_ = extent
         if overlapping := [each for each in current[1:] if each.first_batch <= last and first <= each.last_batch]:
-            rows = rows.join(self._batch_ids(overlapping).distinct(), "batch_id", "left_anti")
-            first, last = _batch_range(rows)
-        if first is not None:
-            self._append(rows.distinct(), current[-1], first, last, "batches")
+            rows = rows.join(self._batches(overlapping).select("batch_id").distinct(), "batch_id", "left_anti")
+            extent = _extent(_batch_times(rows))
+        if extent:
+            self._append(rows.distinct(), current[-1], extent, "batches")
 
     def read(self, after_batch: int | None = None) -> DataFrame:
         """The rows that have been neither cleared nor expired; none if the log is missing.
@@ -115,8 +121,8 @@ class BatchLog:
             return False
         before = current[-len(small) - 1]
         batches = min(each.first_batch for each in small), max(each.last_batch for each in small)
-        newest = max(each.written_us for each in small)
-        rolled = Delivery(before.last_append + 1, small[-1].last_append, *batches, newest, "batches", _attempt())
+        times = min(each.oldest_us for each in small), max(each.written_us for each in small)
+        rolled = Delivery(before.last_append + 1, small[-1].last_append, *batches, *times, "batches", _attempt())
         self._store(self._visible(self._load, [before, *small]), rolled, _COVERING)
         return True
 
@@ -127,9 +133,7 @@ class BatchLog:
         """
         if self.roll_up(below=ROLL_UP_EVERY, at_least=ROLL_UP_EVERY):
             self.roll_up(below=ROLL_UP_EVERY**2, at_least=ROLL_UP_EVERY)
-            for delivery in self._replaced:
-                self._folder.remove_own(f"{self._own.pop(delivery)}/{delivery.name}")
-                self._folder.remove_own(delivery.name)
+            self._free(self._replaced & self._own.keys())
             self._replaced = self._own.keys() - set(self._current())
 
     def clear(self) -> None:
@@ -137,9 +141,33 @@ class BatchLog:
         self._cover(self._current())
 
     def expire(self, cut_off: datetime) -> None:
-        """Take out the oldest deliveries, as far as all their rows were written at or before ``cut_off``."""
+        """Take out the batches whose latest row was written at or before ``cut_off``.
+
+        Only a delivery that holds batches from both sides of that time is read and rewritten. In a log whose rows
+        have no ``written_at``, such a delivery stays whole until its newest batch expires.
+        """
+        cut_us = micros(cut_off - EPOCH)
         gone, *live = self._current()
-        self._cover([gone, *takewhile(lambda each: each.written_us <= micros(cut_off - EPOCH), live)])
+        self._cover([gone, *takewhile(lambda each: each.written_us <= cut_us, live)])
+        for before, each in pairwise(self._current()):
+            if each.oldest_us <= cut_us and "written_at" in self._schema.names:
+                self._trim(before, each, cut_us)
+
+    def upkeep(self, as_of: datetime, lifetime: timedelta = LOG_LIFETIME) -> None:
+        """Expire the batches that have reached their lifetime, roll up the others, and ``free_own``.
+
+        Each step takes effect by one marker, so upkeep can be interrupted anywhere, and repeated.
+        """
+        self.expire(as_of - lifetime)
+        self.roll_up()
+        self.free_own()
+
+    def free_own(self) -> None:
+        """Remove at once the cleared, expired and replaced deliveries that this object wrote.
+
+        A reader that is still on one of them fails and has to start again.
+        """
+        self._free(self._own.keys() - set(self._current()))
 
     def retired_folders(self) -> list[str]:
         """The folders of rolled-up, cleared, expired and failed deliveries, which no new reader opens.
@@ -169,9 +197,10 @@ class BatchLog:
             if int(folder.split("/")[1]) >= settled // _MARKERS_PER_FOLDER:
                 found += map(Delivery.parse, self._folder.find(f"{folder}/delivery=*"))
 
-        nothing = Delivery(0, 0, _NO_BATCH, _NO_BATCH, 0, "gone", "0")
+        nothing = Delivery(0, 0, _NO_BATCH, _NO_BATCH, 0, 0, "gone", "0")
         current = [max([nothing, *(each for each in found if each.kind == "gone")])]
-        for each in sorted(found, key=lambda each: (each.first_append, -each.last_append, each.attempt)):
+        # Of deliveries for the same appends, the one from which most has expired counts.
+        for each in sorted(found, key=lambda one: (one.first_append, -one.last_append, -one.oldest_us, one.attempt)):
             if each.last_append > current[-1].last_append:
                 current.append(each)
         return current
@@ -181,27 +210,39 @@ class BatchLog:
     ) -> DataFrame:
         """The rows of all entries but the first. A roll-up that raced with other upkeep overlaps its predecessor."""
         after_batch = _NO_BATCH if after_batch is None else after_batch
-        wanted = [(before, each) for before, each in zip(current, current[1:]) if each.last_batch > after_batch]
+        wanted = [(before, each) for before, each in pairwise(current) if each.last_batch > after_batch]
         rows = load([each for before, each in wanted if each.first_append > before.last_append])
         for before, each in wanted:
             if each.first_append <= before.last_append:
                 rows = rows.union(load([each]).where(F.col("batch_id") > before.last_batch))
         return rows if after_batch == _NO_BATCH else rows.where(F.col("batch_id") > after_batch)
 
-    def _append(self, rows: DataFrame, last: Delivery, first_batch: int, last_batch: int, kind: str) -> None:
-        stamped = rows.agg(F.max(F.unix_micros("written_at"))).first()[0] if "written_at" in rows.columns else None
-        written_us = micros(datetime.now(UTC) - EPOCH) if stamped is None else stamped
+    def _append(self, rows: DataFrame, last: Delivery, extent: tuple[int, ...], kind: str) -> None:
         number = last.last_append + 1
-        delivery = Delivery(number, number, first_batch, last_batch, written_us, kind, _attempt())
+        delivery = Delivery(number, number, *extent, kind, _attempt())
         self._store(rows, delivery, f"{_APPENDED}/{number // _MARKERS_PER_FOLDER}")
 
+    def _trim(self, before: Delivery, delivery: Delivery, cut_us: int) -> None:
+        times = _batch_times(self._visible(self._batches, [before, delivery]))
+        young = broadcast_if_small(times.where(F.col("written_us") > cut_us))
+        extent = _extent(young) or (_NO_BATCH, _NO_BATCH, _NEVER, cut_us)
+        rows = self._visible(self._load, [before, delivery]).join(young, "batch_id", "left_semi")
+        trimmed = Delivery(delivery.first_append, delivery.last_append, *extent, "batches", _attempt())
+        self._store(rows, trimmed, _COVERING)
+
+    def _free(self, deliveries: Iterable[Delivery]) -> None:
+        for delivery in deliveries:
+            self._folder.remove_own(f"{self._own.pop(delivery)}/{delivery.name}")
+            self._folder.remove_own(delivery.name)
+
     def _cover(self, oldest: list[Delivery]) -> None:
         if len(oldest) > 1:
             last_batch = max(each.last_batch for each in oldest)
             self._mark(oldest[0]._replace(last_append=oldest[-1].last_append, last_batch=last_batch), _COVERING)
 
     def _store(self, rows: DataFrame, delivery: Delivery, markers: str) -> None:
-        self._write(rows, delivery)
+        if delivery.last_batch != _NO_BATCH:
+            self._write(rows, delivery)
         self._mark(delivery, markers)
         self._own[delivery] = markers
 
@@ -216,13 +257,30 @@ class BatchLog:
     def _load(self, deliveries: Sequence[Delivery]) -> DataFrame:
         return self._folder.read([each.name for each in deliveries], self._schema)
 
-    def _batch_ids(self, deliveries: Sequence[Delivery]) -> DataFrame:
-        return self._load(deliveries).select("batch_id")
+    def _batches(self, deliveries: Sequence[Delivery]) -> DataFrame:
+        """Rows that hold each ``batch_id`` of the deliveries, with each of its ``written_at`` if the log has them."""
+        return self._load(deliveries)
 
 
 def _attempt() -> str:
     return uuid.uuid4().hex[:12]
 
 
-def _batch_range(rows: DataFrame) -> tuple[int | None, int | None]:
-    return tuple(rows.agg(F.min("batch_id"), F.max("batch_id")).first())
+def _now_us() -> int:
+    return micros(datetime.now(UTC) - EPOCH)
+
+
+def _written_us(rows: DataFrame) -> Column:
+    """Aggregate: the latest ``written_at``, or else the present time."""
+    stamps = [F.max(F.unix_micros("written_at"))] if "written_at" in rows.columns else []
+    return F.coalesce(*stamps, F.lit(_now_us())).alias("written_us")
+
+
+def _batch_times(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("batch_id").agg(_written_us(rows))
+
+
+def _extent(batch_times: DataFrame) -> tuple[int, ...]:
+    """The first and last batch number and the oldest and newest time; empty if there is no batch."""
+    ends = batch_times.agg(*[end(name) for name in ("batch_id", "written_us") for end in (F.min, F.max)]).first()
+    return () if ends[0] is None else tuple(ends)

@@ -1,5 +1,7 @@
 """Listing and marking folders on any file system that Spark can reach (HDFS, an object store, a disk)."""
 
+from contextlib import closing
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -70,6 +72,11 @@ class Folder:
         """Leave an empty marker file, unless it is there already."""
         self._fs.createNewFile(self._hadoop_path(self / name))
 
+    def write_text(self, name: str, text: str) -> None:
+        """Write a short text as a new UTF-8 file."""
+        with closing(self._fs.create(self._hadoop_path(self / name), False)) as file:
+            file.write(text.encode())
+
     def move(self, name: str, new_name: str) -> None:
         """Move one entry of this folder to another place inside it."""
         if not self._fs.rename(self._hadoop_path(self / name), self._hadoop_path(self / new_name)):

@@ -1,15 +1,45 @@
 """Price logs as files of JSON, read where they lie. A file of lines is split over tasks, whatever its size."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ridetide.functions import floor_div
-from ridetide.functions.json_text import trimmed
+from ridetide.functions.json_text import is_one_json_value, trimmed
 from ridetide.operators.joins import broadcast_if_small
 from ridetide.operators.legacy_logs import BLOCK_LINES, read_records, records_in_pieces, without_leftover
-from ridetide.schemas import LOG_OBJECT
+from ridetide.operators.wire import with_columns_once
+from ridetide.schemas import LOG_OBJECT, PRICE, PRICE_FIELDS
 from ridetide.sources.files import Folder, no_rows
-from ridetide.sources.scratch import materialize
+from ridetide.sources.scratch import materialize, temporary_path
+from ridetide.sources.tables import store
+
+IMPORTED_RECORD = StructType([StructField("record_no", LongType()), StructField("line_no", LongType()), *PRICE])
+
+
+def import_log_file(spark: SparkSession, path: str, output: str) -> DataFrame:
+    """Copy one file of JSON lines, of any size, to a new table of typed prices, and return that table.
+
+    ``line_no`` counts all lines from 1, and ``record_no`` those that are one valid JSON object; the others are
+    skipped. Only line feeds end lines, and a ``[]`` that opens the file is ignored. A missing file has no records.
+
+    The file is read once, in splits, and only the counts of the splits meet to find where each one starts.
+    """
+    file = Folder(spark, path)
+    if not file.size(up_to=1):
+        return store(no_rows(spark, IMPORTED_RECORD), output)
+    if not file.is_file():
+        raise ValueError(f"{path} is not a single file.")
+
+    with temporary_path(spark, "lines") as scratch:
+        lines = store(_parsed_lines(spark, path), scratch)
+        shifts = lines.groupBy("split").agg(
+            _shift("rank", F.count_if("is_record")).alias("record_shift"),
+            _shift("place", F.count("*")).alias("line_shift"),
+        )
+        records = lines.where("is_record").join(broadcast_if_small(shifts), "split")
+        numbers = F.col("rank") + F.col("record_shift"), F.col("place") + F.col("line_shift")
+        return store(records.select(*numbers, *PRICE_FIELDS).toDF(*IMPORTED_RECORD.names), output)
 
 
 def read_log_files(spark: SparkSession, path: str) -> DataFrame:
@@ -42,3 +72,22 @@ def read_log_files(spark: SparkSession, path: str) -> DataFrame:
     arrays = lines.where("is_array").groupBy("object_path", "updated_at", "is_array").agg(body.alias("piece"))
     pieces = lines.where(~F.col("is_array")).unionByName(arrays, allowMissingColumns=True)
     return records_in_pieces(pieces.withColumn("block", F.struct("split", floor_div("place", BLOCK_LINES))))
+
+
+def _parsed_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line's price. Within a ``split``, lines have consecutive ``place``s and records consecutive ``rank``s."""
+    value, text, counter = F.col("value"), F.col("text"), F.monotonically_increasing_id()
+    split = F.col("_metadata.file_block_start").alias("split")
+    lines = spark.read.text(path, lineSep="\n").select(split, counter.alias("place"), value)
+    # Spark reads a file's longest splits first and otherwise keeps their order, so the first line is numbered 0.
+    opens_file = (F.col("split") == 0) & (F.col("place") == 0)
+    lines = lines.withColumn("text", trimmed(F.when(opens_file, without_leftover(value)).otherwise(value)))
+    checked = with_columns_once(lines, {"is_record": text.startswith("{") & is_one_json_value(text)})
+    price = F.from_json(F.when(F.col("is_record"), text), PRICE, {"timeZone": "UTC"})
+    typed = with_columns_once(checked, {"price": price}).select("split", "place", "is_record", "price.*")
+    return typed.sortWithinPartitions("split", F.desc("is_record"), "place").withColumn("rank", counter)
+
+
+def _shift(counter: str, size: Column) -> Column:
+    """Aggregate by split: what to add to a counter so that it goes on from the ``size`` of all earlier splits."""
+    return F.sum(size).over(Window.orderBy("split")) - size - F.min(counter) + 1

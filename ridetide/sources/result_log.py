@@ -72,9 +72,9 @@ class ResultLog(BatchLog):
             lines = lines.union(pages.select(F.inline(zipped)).select("run.batch_id", "run.written_at", "line"))
         return with_columns_once(lines, {"price": F.from_json("line", PRICE)}).select(*_BATCH, "price.*", "line")
 
-    def _batch_ids(self, deliveries: Sequence[Delivery]) -> DataFrame:
+    def _batches(self, deliveries: Sequence[Delivery]) -> DataFrame:
         index = self._index([each.name for each in deliveries if each.kind == "batches"])
-        return self._single_batches(deliveries).select("batch_id").union(index.select(F.explode("runs.batch_id")))
+        return self._single_batches(deliveries).select(*_BATCH).union(index.select(F.inline("runs")).select(*_BATCH))
 
     def _single_batches(self, deliveries: Sequence[Delivery]) -> DataFrame:
         def from_name(field: str) -> Column:
