@@ -22,10 +22,9 @@ TILE_LINES = 512
 # Words and the blanks between them. The middle class adds nothing but speed: Latin-1 is matched by a table lookup.
 _PHRASE = r"[\p{L}\p{M}\p{N}][a-z0-9 ß-öø-ÿ]*[\p{L}\p{M}\p{N} ]*"
 
-# Adding hashes under this mask counts eight of their bits at once, each in its own byte, up to 127 words.
-_BYTE_LANES = 0x0101010101010101
-_WORDS_PER_SUM = 127
-_HALF_LANES = 0x0000000100000001
+# A shorter line has too few words to overflow a signed 16-bit count.
+_GIANT_LINE_BYTES = 2**16 - 1
+_SIGN_BIT = -(2**63)
 
 
 @dataclass(frozen=True)
@@ -110,29 +109,27 @@ def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> Dat
 def simhashes(lines: DataFrame) -> DataFrame:
     """``(line, n_words, simhash)`` of each distinct ``(line, words)``: every bit by majority of its words' hashes.
 
-    A word votes once however often it occurs, or function words would make all long lines alike. The one shuffle
-    is that which finds the distinct lines; both sums reuse its partitioning.
+    A word votes once however often it occurs, or function words would make all long lines alike. A line is shuffled
+    once, to find the distinct ones; the vote reuses that partitioning.
     """
-    split = lines.dropDuplicates(["line"]).select("line", F.split("words", " ").alias("words"))
-    words = split.select("line", F.size("words").alias("n_words"), F.array_distinct("words").alias("distinct"))
-    votes = words.select("line", "n_words", F.posexplode_outer("distinct").alias("place", "word"))
-
-    hashed = F.xxhash64("word")
-    lanes = [F.sum(F.shiftright(hashed, lane).bitwiseAND(_BYTE_LANES)).alias(f"lane{lane}") for lane in range(8)]
-    batch = F.call_function("div", F.col("place"), F.lit(_WORDS_PER_SUM))
-    sums = votes.groupBy("line", "n_words", batch).agg(F.count("*").alias("voters"), *lanes)
-    # Two counts share each sum, which keeps the generated code small enough for the JVM to compile it.
-    counts = [F.sum(F.shiftright(f"lane{bit % 8}", bit - bit % 8).bitwiseAND(255 * _HALF_LANES)) for bit in range(32)]
-    totals = sums.groupBy("line", "n_words").agg(F.array(counts[::-1]).alias("counts"), F.sum("voters").alias("voters"))
+    is_giant = F.octet_length("words") >= _GIANT_LINE_BYTES
+    return _majorities(lines.where(~is_giant), count_bits=16).union(_majorities(lines.where(is_giant), count_bits=32))
 
-    # The offset carries a count into bit 30 of its half exactly if it is a majority.
-    offset = (2**30 - 1 - F.shiftright("voters", 1)) * _HALF_LANES
 
-    def with_next_bits(bits: Column, count: Column) -> Column:
-        return F.shiftleft(bits, 1).bitwiseOR(F.shiftright(count + offset, 30).bitwiseAND(_HALF_LANES))
-
-    simhash = F.aggregate("counts", F.lit(0).cast("long"), with_next_bits)
-    return totals.select("line", "n_words", simhash.alias("simhash"))
+def _majorities(lines: DataFrame, count_bits: int) -> DataFrame:
+    """``simhashes`` by sums of masked hashes, each of which holds several counts of ``count_bits`` side by side."""
+    split = lines.dropDuplicates(["line"]).select("line", F.split("words", " ").alias("words"))
+    words = split.select("line", F.size("words").alias("n_words"), F.array_distinct("words").alias("distinct"))
+    votes = words.select("line", "n_words", F.explode_outer("distinct").alias("word"))
+    votes = votes.withColumn("hash", F.xxhash64("word"))
+
+    ones, top = sum(1 << bit for bit in range(0, 64, count_bits)), count_bits - 1
+    lanes = [F.sum(F.shiftright("hash", lane).bitwiseAND(ones)) for lane in range(count_bits)]
+    # The offset carries a count into its top bit exactly if it is a majority. Flipping the sign avoids an overflow.
+    offset = ((2**top - 1 - F.shiftright(F.count("*"), 1)) * ones).bitwiseXOR(_SIGN_BIT)
+    majorities = [F.shiftright((counts + offset).bitwiseXOR(_SIGN_BIT), top).bitwiseAND(ones) for counts in lanes]
+    simhash = reduce(lambda bits, lane: F.shiftleft(bits, 1).bitwiseOR(lane), reversed(majorities))
+    return votes.groupBy("line", "n_words").agg(simhash.alias("simhash"))
 
 
 def _similar_groups(lines: DataFrame, matching: LineMatching, save: Save) -> DataFrame:

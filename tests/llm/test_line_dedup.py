@@ -46,6 +46,7 @@ def kept_lines(spark, lines: list[str], matching: LineMatching = LineMatching())
 
 def test_simhashes_equal_their_definition(spark):
     lines = [prose(Random(size), size) for size in (1, 2, 7, 127, 128, 1000)] + ["the the the end"]
+    lines += [" ".join(map(str, range(size))) for size in (12_000, 13_000, 70_000)]
     found = simhashes(spark.createDataFrame(enumerate(lines), "line long, words string")).orderBy("line").collect()
     assert [row.n_words for row in found] == [len(line.split()) for line in lines]
     assert [row.simhash % 2**64 for row in found] == [simhash(line) for line in lines]
