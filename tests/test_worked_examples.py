@@ -165,3 +165,43 @@ def test_a_late_event_is_counted_but_does_not_move_a_driver_back(spark, tmp_path
     ]
     status = stream_driver_status(spark, write_tables(tmp_path, ride_messages=messages))
     assert records(status, "driver_id", "zone_id", "last_seen", "event_count") == [("d", "B", at(9), 3)]
+
+
+def test_the_heatmap_sums_each_zones_hour(prices):
+    columns = "zone_id", "hour_of_day", "window_count", "demand_count", "hotspot_share", "mean_multiplier"
+    assert records(price_reports.weekly_heatmap(prices), *columns) == [
+        ("ZONE-A1", 0, 5, 28, 0.6, 2.9),
+        (None, 0, 1, 2, 0.0, 2.0),
+    ]
+
+
+def test_the_response_to_a_tier_counts_a_missing_window_as_empty(prices):
+    assert records(price_reports.response_by_tier(prices, max_lag=1).where("lag_windows = 1")) == [
+        (ACTIVE, 1, 4, 2.75, 1.0),
+        (ELEVATED, 1, 1, 0.0, 0.0),
+        (NORMAL, 1, 1, 6.0, 2.0),
+    ]
+
+
+def test_the_field_profile_does_not_count_null_as_a_value(spark):
+    events = frame(spark, [*(event(at(), zone=zone) for zone in ("A", "A", "a", None)), event(at(), None, None)])
+    assert records(event_quality.field_profile(events).where("field_name = 'zone_id'")) == [
+        ("ride_request", "zone_id", 4, 1, 2),
+        (None, "zone_id", 1, 1, 0),
+    ]
+
+
+def test_a_request_is_answered_only_by_a_later_acceptance_of_its_rider(spark, prices):
+    requests = [event(at(minute), rider_id=rider) for minute, rider in [(1, "a"), (2, "b"), (6, "c")]]
+    accepted = [event(at(minute), "ride_accepted", rider_id=rider) for minute, rider in [(3, "a"), (1, "b")]]
+    assert records(rides.acceptance_by_tier(frame(spark, requests + accepted), prices)) == [
+        ("ZONE-A1", ACTIVE, 1, 0, 0.0, None),
+        ("ZONE-A1", NORMAL, 2, 1, 0.5, 120.0),
+    ]
+
+
+def test_a_drivers_time_leaves_out_a_long_silence(spark):
+    steps = {0: "driver_available", 2: "ride_accepted", 3: "ride_started", 8: "ride_completed", 30: "driver_available"}
+    events = frame(spark, [event(at(minute), kind, driver_id="d") for minute, kind in steps.items()])
+    columns = "waiting_seconds", "fetching_seconds", "carrying_seconds", "busy_share"
+    assert records(rides.driver_time(events), *columns) == [(120.0, 60.0, 300.0, 0.75)]
