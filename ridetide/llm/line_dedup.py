@@ -1,6 +1,8 @@
-"""Fuzzy line deduplication: SimHash, pigeonhole blocks, edit similarity and connected groups.
+"""Fuzzy line deduplication: prefix filters on word n-grams, edit similarity and connected groups.
 
-Only DataFrame operations are used. The index follows Manku, Jain and Das Sarma (2007).
+Only DataFrame operations are used, and no filter loses a similar pair. An edit spoils only the n-grams that touch
+it, so a line has few that a similar line lacks. If all lines sort their n-grams in one order, similar lines therefore
+share one near the front (Chaudhuri, Ganti and Kaushik, 2006; Xiao, Wang and Lin, 2008).
 """
 
 import operator
@@ -8,10 +10,10 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridetide.llm.sieve import sieved
+from ridetide.llm.sieve import sieved, with_sieve
 from ridetide.llm.tables import Save, packed, save_result, unpacked, working_tables
 from ridetide.operators.components import connected_components, relabel
 from ridetide.operators.wire import with_columns_once
@@ -22,47 +24,40 @@ TILE_LINES = 512
 # Words and the blanks between them. The middle class adds nothing but speed: Latin-1 is matched by a table lookup.
 _PHRASE = r"[\p{L}\p{M}\p{N}][a-z0-9 ß-öø-ÿ]*[\p{L}\p{M}\p{N} ]*"
 
-# A shorter line has too few words to overflow a signed 16-bit count.
-_GIANT_LINE_BYTES = 2**16 - 1
-_SIGN_BIT = -(2**63)
+# Screening reads this many n-grams beyond those that edits can spoil, so that one chance match keeps no line.
+_WITNESSES = 4
 
 
 @dataclass(frozen=True)
 class LineMatching:
     """When two normalised lines are linked.
 
-    Their 64-bit SimHashes must agree under one of the ``masks``, which is certain if at most ``sure_bits`` bits
-    differ, and must differ in at most ``max_bits``. Then their edit similarity in words, one minus the distance
-    over the longer length, must reach ``similarity``. Each further sure bit doubles the size of the index.
+    Their edit similarity in words, one minus the distance over the longer length, must reach ``similarity``.
     """
 
     similarity: float = 0.8
-    sure_bits: int = 3
-    max_bits: int = 10
-
-    def masks(self) -> list[int]:
-        """The sets of blocks on which lines are joined, as signed 64-bit numbers.
-
-        The hash is cut into ``2 ** sure_bits`` blocks, the corners of a binary cube. Any ``sure_bits`` corners lie
-        in one hyperplane, so the other half of the blocks is untouched. Keys of half the hash keep unrelated lines
-        apart, and these halves are far fewer than all choices of blocks.
-        """
-        corners = 1 << self.sure_bits
-        halves = (
-            sum(1 << bit for bit in range(64) if (bit % corners & normal).bit_count() % 2 == side)
-            for normal in range(1, corners)
-            for side in (0, 1)
-        )
-        return [(half + 2**63) % 2**64 - 2**63 for half in halves]
+
+    def __post_init__(self) -> None:
+        if not 0 < self.similarity <= 1:
+            raise ValueError("similarity must be above 0 and at most 1")
 
     def allowed_edits(self, words_a: Column, words_b: Column) -> Column:
         """The largest edit distance at which lines of these lengths are still similar."""
         return F.floor(F.greatest(words_a, words_b) * (1 - self.similarity) + 1e-9).cast("int")
 
+    def gram_size(self, wanted: int) -> int:
+        """The most words, up to ``wanted``, that n-grams can have if similar lines are always to share one."""
+        return max(size for size in range(1, wanted + 1) if size * (1 - self.similarity) <= 1)
+
+    def spoilable(self, n_words: Column, size: int) -> Column:
+        """The most n-grams of a line that a similar line, longer or shorter, can lack."""
+        return F.floor(size * (n_words * (1 - self.similarity) + 1e-9)).cast("int")
+
     def may_match(self, a: Column, b: Column) -> Column:
-        """What the sketches of two lines can tell without their words."""
-        close = F.bit_count(a["simhash"].bitwiseXOR(b["simhash"])) <= self.max_bits
-        return close & (F.abs(a["n_words"] - b["n_words"]) <= self.allowed_edits(a["n_words"], b["n_words"]))
+        """Whether two lines can be similar if each has ``rank`` n-grams before the first that they share."""
+        edits, longer = self.allowed_edits(a["n_words"], b["n_words"]), F.greatest(a["n_words"], b["n_words"])
+        spoiled = longer - F.least(a["n_words"] - a["rank"], b["n_words"] - b["rank"])
+        return (F.abs(a["n_words"] - b["n_words"]) <= edits) & (spoiled <= edits * self.gram_size(2))
 
 
 def normalise(line: Column) -> Column:
@@ -106,30 +101,66 @@ def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> Dat
     return unpacked(rewritten, "row", "n_lines", "n_removed")
 
 
-def simhashes(lines: DataFrame) -> DataFrame:
-    """``(line, n_words, simhash)`` of each distinct ``(line, words)``: every bit by majority of its words' hashes.
+def _with_grams(lines: DataFrame, size: int) -> DataFrame:
+    """``(line, n_words, grams)``: a hash of each run of ``size`` words, also of those that overhang an end.
 
-    A word votes once however often it occurs, or function words would make all long lines alike. A line is shuffled
-    once, to find the distinct ones; the vote reuses that partitioning.
+    A word's length leads its hash, so that runs of long words, which tend to be rare, sort first.
     """
-    is_giant = F.octet_length("words") >= _GIANT_LINE_BYTES
-    return _majorities(lines.where(~is_giant), count_bits=16).union(_majorities(lines.where(is_giant), count_bits=32))
 
+    def hashed(word: Column) -> Column:
+        length = F.least(F.octet_length(word), F.lit(255)).cast("long")
+        return F.shiftrightunsigned(F.xxhash64(word), 28) - F.shiftleft(length, 36)
+
+    def gram(start: Column) -> Column:
+        parts = (F.get("hashes", start + at) * F.lit(31 + at).cast("long") for at in range(size))
+        # An array that is known to hold no null is sorted as plain numbers.
+        return F.coalesce(reduce(operator.add, parts), zero)
+
+    zero, n_words = F.lit(0).cast("long"), F.size("hashes") - 2 * (size - 1)
+    margin = F.array_repeat(zero, size - 1)
+    padded = lines.select("line", F.concat(margin, F.transform(F.split("words", " "), hashed), margin).alias("hashes"))
+    grams = F.transform(F.sequence(F.lit(0), F.size("hashes") - size), gram)
+    return padded.select("line", n_words.alias("n_words"), grams.alias("grams"))
+
+
+def _repeated(rows: DataFrame, key: str) -> DataFrame:
+    return rows.groupBy(key).count().where(F.col("count") > 1)
 
-def _majorities(lines: DataFrame, count_bits: int) -> DataFrame:
-    """``simhashes`` by sums of masked hashes, each of which holds several counts of ``count_bits`` side by side."""
-    split = lines.dropDuplicates(["line"]).select("line", F.split("words", " ").alias("words"))
-    words = split.select("line", F.size("words").alias("n_words"), F.array_distinct("words").alias("distinct"))
-    votes = words.select("line", "n_words", F.explode_outer("distinct").alias("word"))
-    votes = votes.withColumn("hash", F.xxhash64("word"))
 
-    ones, top = sum(1 << bit for bit in range(0, 64, count_bits)), count_bits - 1
-    lanes = [F.sum(F.shiftright("hash", lane).bitwiseAND(ones)) for lane in range(count_bits)]
-    # The offset carries a count into its top bit exactly if it is a majority. Flipping the sign avoids an overflow.
-    offset = ((2**top - 1 - F.shiftright(F.count("*"), 1)) * ones).bitwiseXOR(_SIGN_BIT)
-    majorities = [F.shiftright((counts + offset).bitwiseXOR(_SIGN_BIT), top).bitwiseAND(ones) for counts in lanes]
-    simhash = reduce(lambda bits, lane: F.shiftleft(bits, 1).bitwiseOR(lane), reversed(majorities))
-    return votes.groupBy("line", "n_words").agg(simhash.alias("simhash"))
+def _distinct_lines(lines: DataFrame, save: Save) -> DataFrame:
+    """Each line once. Only the words of those that may be repeated are shuffled."""
+    marked = with_sieve(lines, save(_repeated(lines, "line")), ["line"], "repeated")
+    once = save(marked.where("repeated").drop("repeated").dropDuplicates(["line"]))
+    return marked.where(~F.col("repeated")).drop("repeated").union(once)
+
+
+def _screened(lines: DataFrame, matching: LineMatching, save: Save) -> DataFrame:
+    """The distinct lines without those whose first n-grams recur too seldom for any other line to be similar."""
+    size, n_words = matching.gram_size(3), F.col("n_words")
+    spoilable = matching.spoilable(n_words, size)
+    prefixes = _with_grams(lines, size).withColumn("grams", F.slice(F.sort_array("grams"), 1, spoilable + _WITNESSES))
+    entries = prefixes.select("line", "n_words", F.explode_outer("grams").alias("gram"))
+    # Nearly all n-grams are unique, so counting them before the shuffle would only widen it.
+    recurring = save(_repeated(entries.select("gram").repartition("gram"), "gram").select("gram"))
+    hits = sieved(entries, recurring, ["gram"]).join(recurring, "gram", "left_semi").groupBy("line", "n_words").count()
+    needed = F.least(F.lit(_WITNESSES), n_words + (size - 1) - spoilable)
+    return save(sieved(lines, save(hits.where(F.col("count") >= needed)), ["line"]))
+
+
+def _bucket_members(lines: DataFrame, matching: LineMatching, save: Save) -> DataFrame:
+    """``(bucket, sketch)`` for the rarest n-grams of each line, one more than edits can spoil.
+
+    Similar lines always share a bucket. Unique n-grams come first in the order, but need none.
+    """
+    size, n_words = matching.gram_size(2), F.col("n_words")
+    entries = _with_grams(lines, size).select("line", "n_words", F.explode_outer("grams").alias("bucket"))
+    counts = save(_repeated(entries, "bucket"))
+    counted = sieved(entries, counts, ["bucket"]).join(counts, "bucket")
+    from_last = F.row_number().over(Window.partitionBy("line").orderBy(F.desc("count"), "bucket"))
+    ranked = counted.withColumn("rank", n_words + (size - 1) - from_last)
+    prefixes = ranked.where(F.col("rank") <= matching.spoilable(n_words, size))
+    members = prefixes.groupBy("line", "n_words", "bucket").agg(F.min("rank").alias("rank"))
+    return save(members.select("bucket", F.struct("line", "n_words", "rank").alias("sketch")))
 
 
 def _similar_groups(lines: DataFrame, matching: LineMatching, save: Save) -> DataFrame:
@@ -138,11 +169,8 @@ def _similar_groups(lines: DataFrame, matching: LineMatching, save: Save) -> Dat
     First each line meets only the leader of each of its buckets, which joins a family of any size in linear time.
     Then the lines outside a bucket's largest group meet the rest of it, so that no link between groups is missed.
     """
-    masks, sketch = F.lit(matching.masks()), F.struct("line", "n_words", "simhash").alias("sketch")
-    entries = save(simhashes(lines)).select(sketch, F.posexplode(masks).alias("table", "mask"))
-    bucket = F.xxhash64("table", F.col("sketch.simhash").bitwiseAND(F.col("mask")))
-    entries = entries.select(bucket.alias("bucket"), "table", "sketch")
-    members = save(sieved(entries, entries.groupBy("bucket").count().where(F.col("count") > 1), ["bucket"]))
+    lines = _screened(_distinct_lines(lines, save), matching, save)
+    members = _bucket_members(lines, matching, save)
 
     spokes = _verified(_pairs_with_leaders(members, matching, save), lines, matching, save)
     families = connected_components(spokes, save)
@@ -170,24 +198,19 @@ def _pairs_across_groups(members: DataFrame, matching: LineMatching, save: Save)
     )
     rest = members.join(save(buckets.where("is_open")), "bucket").where(F.col("sketch.line") != F.col("leader"))
     outside = (F.col("group") != F.col("largest")).alias("outside")
-    rest = save(rest.select("bucket", "table", "tiles", "sketch", "group", outside))
+    rest = save(rest.select("bucket", "tiles", "sketch", "group", outside))
 
     a = rest.where("outside").withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).alias("a")
     b = rest.withColumn("tile", F.pmod("sketch.line", "tiles")).alias("b")
-    # Two lines may share several buckets. They are paired in the first of them only.
-    differing = F.col("a.sketch.simhash").bitwiseXOR(F.col("b.sketch.simhash"))
-    masks = enumerate(matching.masks())
-    not_earlier = [(F.col("a.table") <= table) | (differing.bitwiseAND(mask) != 0) for table, mask in masks]
     once = ~F.col("b.outside") | (F.col("a.group") < F.col("b.group"))
-    wanted = reduce(operator.and_, [once, matching.may_match(F.col("a.sketch"), F.col("b.sketch")), *not_earlier])
-    pairs = a.join(b, ["bucket", "tile"]).where(wanted)
-    return pairs.select(F.col("a.sketch.line").alias("a"), F.col("b.sketch.line").alias("b"))
+    pairs = a.join(b, ["bucket", "tile"]).where(once & matching.may_match(F.col("a.sketch"), F.col("b.sketch")))
+    return pairs.select(F.col("a.sketch.line").alias("a"), F.col("b.sketch.line").alias("b")).distinct()
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, matching: LineMatching, save: Save) -> DataFrame:
     """The pairs that are similar enough. Each word is hashed to one character, so ``levenshtein`` counts words."""
     pairs = save(pairs)
-    needed = sieved(lines, pairs.select(F.explode(F.array("a", "b")).alias("line")), ["line"]).dropDuplicates(["line"])
+    needed = sieved(lines, pairs.select(F.explode(F.array("a", "b")).alias("line")), ["line"])
     points = F.transform(F.split("words", " "), _as_code_point)
     spelled = save(needed.select("line", F.decode(F.unhex(F.array_join(points, "")), "UTF-32").alias("spelling")))
 

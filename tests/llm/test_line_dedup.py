@@ -1,22 +1,16 @@
 """Line groups equal brute force over all pairs of lines."""
 
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
-from ridetide.llm.line_dedup import LineMatching, dedup_lines, normalise, simhashes
+from ridetide.llm.line_dedup import LineMatching, dedup_lines, normalise
 from tests.llm.corpora import corpus, prose, with_clashing_columns, words
 
 
-def simhash(line: str) -> int:
-    hashes = [xxh64_intdigest(word.encode(), 42) for word in set(line.split())]
-    return sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes))
-
-
 def edit_distance(a: list[str], b: list[str]) -> int:
     row = list(range(len(b) + 1))
     for x in a:
@@ -27,16 +21,14 @@ def edit_distance(a: list[str], b: list[str]) -> int:
 
 
 def first_of_each_group(lines: list[str], matching: LineMatching) -> list[str]:
-    hashes = {line: simhash(line) for line in lines}
-    group = {line: number for number, line in enumerate(hashes)}
-    for a, b in combinations(hashes, 2):
-        differing, longer = hashes[a] ^ hashes[b], max(len(a.split()), len(b.split()))
-        if differing.bit_count() > matching.max_bits or all(differing & mask for mask in matching.masks()):
-            continue
+    distinct = list(dict.fromkeys(lines))
+    group = {line: number for number, line in enumerate(distinct)}
+    for a, b in combinations(distinct, 2):
+        longer = max(len(a.split()), len(b.split()))
         if group[a] != group[b] and 1 - edit_distance(a.split(), b.split()) / longer >= matching.similarity - 1e-9:
             low, high = sorted((group[a], group[b]))
             group = {line: low if number == high else number for line, number in group.items()}
-    return [line for number, line in enumerate(hashes) if group[line] == number]
+    return [line for number, line in enumerate(distinct) if group[line] == number]
 
 
 def kept_lines(spark, lines: list[str], matching: LineMatching = LineMatching()) -> list[str]:
@@ -44,27 +36,36 @@ def kept_lines(spark, lines: list[str], matching: LineMatching = LineMatching())
     return [line for row in dedup_lines(docs, matching).orderBy("doc_id").collect() for line in row.text.splitlines()]
 
 
-def test_simhashes_equal_their_definition(spark):
-    lines = [prose(Random(size), size) for size in (1, 2, 7, 127, 128, 1000)] + ["the the the end"]
-    lines += [" ".join(map(str, range(size))) for size in (12_000, 13_000, 70_000)]
-    found = simhashes(spark.createDataFrame(enumerate(lines), "line long, words string")).orderBy("line").collect()
-    assert [row.n_words for row in found] == [len(line.split()) for line in lines]
-    assert [row.simhash % 2**64 for row in found] == [simhash(line) for line in lines]
+def test_every_pair_at_the_threshold_is_merged_and_none_beyond_it(spark):
+    random, lines, expected = Random(4), [], []
+    for size, kind, beyond in product((5, 6, 9, 10, 14, 15, 20, 57, 100, 200), ("change", "drop", "mix"), (0, 1)):
+        original = words(random, size)
+        edited, edits = list(original), size // 5 + beyond
+        # Edits that lie evenly apart spoil the most n-grams.
+        for number in reversed(range(edits)):
+            at = 1 + number * size // edits
+            edited[at : at + 1] = words(random, {"change": 1, "drop": 0, "mix": number % 2}[kind])
+        pair = random.sample([" ".join(original), " ".join(edited)], 2)
+        lines += pair
+        expected += pair[: 1 + beyond]
+    assert kept_lines(spark, lines) == expected
 
 
-def test_any_three_differing_bits_leave_a_whole_mask_untouched():
-    masks = LineMatching().masks()
-    for bits in combinations(range(64), 3):
-        assert any(sum(1 << bit for bit in bits) & mask == 0 for mask in masks)
+@pytest.mark.parametrize("similarity, vocabulary", [(0.8, 3), (0.6, 6), (0.4, 25)])
+def test_short_lines_of_few_different_words_equal_brute_force(spark, similarity, vocabulary):
+    random, matching = Random(5), LineMatching(similarity)
+    known = words(random, vocabulary)
+    lines = [" ".join(random.choices(known, k=random.randint(1, 12))) for _ in range(200)]
+    assert kept_lines(spark, lines, matching) == first_of_each_group(lines, matching)
 
 
-@pytest.mark.parametrize("matching", [LineMatching(), LineMatching(0.9, sure_bits=5, max_bits=20)])
+@pytest.mark.parametrize("matching", [LineMatching(), LineMatching(0.9)])
 def test_groups_equal_brute_force(spark, matching):
     random, lines = Random(1), []
     for _ in range(12):
         line = words(random, random.randint(8, 50))
         for _ in range(25):
-            # Edits make chains of similar lines. Shuffling keeps the SimHash but starts another group.
+            # Edits make chains of similar lines. Shuffling keeps the words but starts another group.
             at = random.randrange(len(line))
             line[at : at + random.randrange(2)] = words(random, random.randrange(2))
             if random.random() < 0.15:
