@@ -31,6 +31,16 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert all(row.n_chars == len(texts[row.doc_id]) and row.n_tokens == len(row.token_ids) for row in result)
 
 
+def test_a_near_copy_with_edits_in_several_lines_leaves_no_fragment(spark):
+    random = Random(2)
+    lines = [words(random, size) for size in (40, 10, 15, 20, 30, 60)]
+    edited = [lines[0], *([word if at % 8 != 3 else "edit" for at, word in enumerate(line)] for line in lines[1:])]
+    original, copy = ("\n".join(map(" ".join, text)) for text in (lines, edited))
+    cleaned = corpus_pipeline.drop_repeated_lines(spark, corpus(spark, [(1, original), (2, copy)]), "")
+    left = corpus_pipeline.drop_near_copies(spark, tables.save_result(cleaned), "")
+    assert [(row.doc_id, row.text) for row in left.collect()] == [(1, original)]
+
+
 def test_every_stage_copes_with_odd_rows_of_its_own(spark, odd_corpus_dir):
     docs = with_clashing_columns(corpus(spark, odd_documents()))
     for name, stage in corpus_pipeline.STAGES:
