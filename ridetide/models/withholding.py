@@ -3,6 +3,7 @@
 import math
 from dataclasses import dataclass
 from datetime import timedelta
+from itertools import count
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,7 +29,6 @@ class Suspicion:
         together: Drivers who fall silent in one zone within this time always count as leaving together.
         min_drivers: How many must leave together.
         min_repeats: How many times running the same drivers must do so.
-        max_repeats: A run that could still be chance is followed for up to this many times.
         false_alarm: The chance, at most, that a fleet of independent drivers of any size shows a ring.
         bystanders: A run names its drivers only once fewer than this many are expected in it by chance.
     """
@@ -39,7 +39,6 @@ class Suspicion:
     together: timedelta = timedelta(minutes=5)
     min_drivers: int = 3
     min_repeats: int = 3
-    max_repeats: int = 6
     false_alarm: float = 0.01
     bystanders: float = 0.01
 
@@ -128,35 +127,59 @@ def _walkouts(joint: DataFrame, moments: DataFrame, suspicion: Suspicion) -> Dat
 def _unlikely_runs(joint: DataFrame, walkouts: DataFrame, suspicion: Suspicion) -> DataFrame:
     """Link each driver ``a`` to the first driver ``b`` of every run of successive walkouts that chance cannot explain.
 
-    Runs grow one walkout at a time, for as long as enough drivers share them. Each leaver of the first would join
-    a later one at its rate, so ``m`` others follow a driver with a chance of at most ``expected ** m / m!``. That is
-    held against the number of runs tried: a slot lies in two pairs, so each step doubles them.
+    Runs grow one walkout at a time, until they are decided or too few drivers share them. Each leaver of the first
+    would join a later one at its rate, so ``m`` others follow a driver with a chance of at most ``expected ** m / m!``.
+    That is held against the number of runs tried: a slot lies in two pairs, so each step doubles them.
     """
-    in_order = Window.partitionBy("driver_id").orderBy("slot").rowsBetween(0, suspicion.max_repeats - 1)
-    runs = joint.select("driver_id", F.collect_list(F.struct("cell", "slot")).over(in_order).alias("steps"))
-    runs = runs.withColumns({"run": F.lit(0), "expected": F.lit(None).cast("double")})
-    starts = max(joint.count(), 1) * (suspicion.max_repeats - suspicion.min_repeats + 1)
+    in_order = Window.partitionBy("driver_id").orderBy("slot", "cell")
+    numbered = joint.withColumn("step", F.row_number().over(in_order))
+    paired = numbered.withColumn("pair", F.explode(F.array(F.col("slot") - 1, "slot")))
+    steps = materialize(paired.join(walkouts, ["cell", "pair"]))
+    runs = numbered.select("driver_id", "step", F.lit(0).alias("run"), F.lit(None).cast("double").alias("expected"))
+    starts = max(joint.count(), 1)
 
     others = F.col("drivers") - 1
     log_chance = others * (1 + F.log(F.col("expected") / others)) - F.log(2 * math.pi * others) / 2
     links = joint.select(F.col("driver_id").alias("a"), F.col("driver_id").alias("b")).limit(0)
-    for length in range(1, suspicion.max_repeats + 1):
-        step = F.get("steps", length - 1)
-        pair = F.explode(F.array(step["slot"] - 1, step["slot"]))
-        named = runs.withColumn("cell", step["cell"]).withColumn("pair", pair).join(walkouts, ["cell", "pair"])
+    for length in count(1):
         expected = F.coalesce(F.col("expected") * F.col("rate"), "leavers").alias("expected")
-        runs = named.select("driver_id", "steps", F.xxhash64("run", "cell", "pair").alias("run"), expected)
-        drivers = F.count_distinct("driver_id").alias("drivers")
-        sharing = runs.groupBy("run").agg(drivers, F.min("driver_id").alias("first"))
-        shared = materialize(runs.join(sharing.where(F.col("drivers") >= suspicion.min_drivers), "run"))
+        named = runs.join(steps, ["driver_id", "step"])
+        runs = named.select("driver_id", "step", F.xxhash64("run", "cell", "pair").alias("run"), expected)
+        shared = materialize(runs.join(_shared_runs(runs, suspicion), "run"))
 
-        limit = math.log(suspicion.false_alarm / starts / 2**length) if length >= suspicion.min_repeats else -math.inf
-        unlikely = (log_chance < limit) & (F.col("expected") < suspicion.bystanders)
+        unlikely = (log_chance < _log_limit(length, starts, suspicion)) & (F.col("expected") < suspicion.bystanders)
         links = links.union(shared.where(unlikely).select("driver_id", "first"))
-        runs = shared.where(~unlikely)
+        runs = shared.where(~unlikely).withColumn("step", F.col("step") + 1)
         if runs.isEmpty():
-            break
-    return links
+            return links
+
+
+def _shared_runs(runs: DataFrame, suspicion: Suspicion) -> DataFrame:
+    """``(run, drivers, first)`` of the runs that enough drivers share.
+
+    Runs that have brought the same drivers to the same silences go on alike. Only the least likely of them is kept,
+    as it is decided first; otherwise their number could double with every walkout.
+    """
+    sharing = runs.groupBy("run").agg(
+        F.count_distinct("driver_id").alias("drivers"),
+        F.min("driver_id").alias("first"),
+        F.min("expected").alias("expected"),
+        F.bit_xor(F.xxhash64("driver_id", "step")).alias("silences"),
+    )
+    alike = sharing.where(F.col("drivers") >= suspicion.min_drivers).groupBy("drivers", "first", "silences")
+    return alike.agg(F.min_by("run", F.struct("expected", "run")).alias("run")).drop("silences")
+
+
+def _log_limit(length: int, starts: int, suspicion: Suspicion) -> float:
+    """The logarithm of the chance below which a run of this length is not put down to luck.
+
+    The first four lengths get a quarter of ``false_alarm`` each, and later ones a ninth, a sixteenth and so on. That
+    sums to under 1.4, which keeps the bound because a run is counted among the starts of two or more drivers.
+    """
+    if length < suspicion.min_repeats:
+        return -math.inf
+    share = 1 / max(length - suspicion.min_repeats - 1, 2) ** 2
+    return math.log(suspicion.false_alarm * share / starts) - length * math.log(2)
 
 
 def _rings(links: DataFrame) -> DataFrame:

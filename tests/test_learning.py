@@ -171,6 +171,22 @@ def test_in_a_large_fleet_only_the_planted_ring_is_accused(spark, drivers):
     assert records(found, "driver_id", "ring_id") == [(f"ring-{member}", "ring-0") for member in range(5)]
 
 
+def test_long_running_rings_that_are_a_large_part_of_their_zones_are_named(spark):
+    fleets, events, prices = {"ZONE-A1": (5, 15), "ZONE-B2": (100, 500), "ZONE-C3": (12, 20)}, [], []
+    for zone, (members, present) in fleets.items():
+        for day in range(30):
+            prices += [log_row(0, at(minute, days=day), 9, 3, zone) for minute in (10, 15, 20)]
+            events += [
+                event(at(minute, days=day), "driver_available", zone, driver_id=f"{zone}-{number}")
+                for number in range(present)
+                for minute in ((1, 26) if number < members else (1,))
+            ]
+    found = find_rings(frame(spark, events), frame(spark, prices, PRICE))
+    assert dict(found.select("driver_id", "ring_id").collect()) == {
+        f"{zone}-{number}": f"{zone}-0" for zone, (members, _) in fleets.items() for number in range(members)
+    }
+
+
 def test_a_planted_ring_is_found_and_innocent_patterns_are_not(spark):
     draw, events = random.Random(2), []
 
