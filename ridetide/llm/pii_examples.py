@@ -34,8 +34,21 @@ PHRASES = (
     ("none", "name", ("{}", "with {}", "of {}", "Title: {}", "see {}.", "die {}", "la {}", "and {}")),
     ("none", "key", ("{}", "commit {}", "checksum: {}", 'build = "{}"', "version={}", "it is {}")),
     ("none", "number", ("{}", "order {}", "ISBN {}", "part number {}", "total: {}", "No. {}")),
+    ("secret", "letters", ("password: {}", "secret: {}", "api_key={}", "password={}")),
+    ("none", "word", ("the password {}", "password is {}", "a secret {}", "the token {}", "call {}", "contact {}")),
 )
 
+# What stands before a private value. A known name needs no introduction.
+INTRODUCTIONS = sorted(
+    phrase.split("{}")[0]
+    for label, shape, phrases in PHRASES
+    for phrase in phrases
+    if label != "none" and shape != "known name" and phrase != "{}"
+)
+
+# Letters of Hebrew, Arabic, Devanagari, Chinese and Korean.
+_CASELESS = range(0x5D0, 0x5EB), range(0x628, 0x63B), range(0x915, 0x93A), range(0x4E00, 0x9FA6), range(0xAC00, 0xD7A4)
+
 
 def plant(carrier: str, random: Random, values: int = 4) -> tuple[bytes, list[tuple[str, int, int]]]:
     """The carrier with values planted between its words, and their ``(label, start, end)`` in bytes.
@@ -45,7 +58,8 @@ def plant(carrier: str, random: Random, values: int = 4) -> tuple[bytes, list[tu
     harmless = (word for word in carrier.split(" ") if len(word) < 8 or set(digits).isdisjoint(word))
     parts = [(word, "", "", "none") for word in harmless]
     for label, shape, phrases in random.choices(PHRASES, k=values):
-        value = _invent(shape, random)
+        caseless = (label, shape) == ("name", "name") and random.random() < 0.2
+        value = _invent("caseless" if caseless else shape, random)
         before, after = random.choice(phrases).split("{}")
         marks = random.choices(["", "", ".", ","], k=random.randrange(4))
         repeats = [("", _variant(value, shape, random), mark) for mark in marks]
@@ -81,6 +95,12 @@ def _invent(shape: str, random: Random) -> str:
             return " ".join(_word(random).title() for _ in range(random.choice((1, 2, 2, 3))))
         case "known name":
             return f"{random.choice(GIVEN_NAMES)} {_word(random).title()}"
+        case "caseless":
+            return "".join(map(chr, random.choices(random.choice(_CASELESS), k=random.randint(2, 5))))
+        case "word":
+            return _invent("caseless", random) if random.random() < 0.2 else _word(random)
+        case "letters":
+            return _word(random) + random.choice((str.title, str.lower))(_word(random))
         case "key":
             alphabet = digits + random.choice(("abcdef", ascii_letters, ascii_uppercase))
             return "".join(random.choices(alphabet, k=random.choice((7, 11, 19, 31, 39)))) + random.choice(digits)
@@ -97,10 +117,11 @@ def _invent(shape: str, random: Random) -> str:
 
 
 def _variant(value: str, shape: str, random: Random) -> str:
-    """A later mention: the same, in part, in capitals or with other separators."""
+    """A later mention: the same, in part, in another case or with other separators."""
     match shape:
         case "name" | "known name":
-            return random.choice((value, value, value.split()[0], value.split()[-1], value.upper()))
+            first, last = value.split()[0], value.split()[-1]
+            return random.choice((value, value, first, last, value.upper(), last.lower()))
         case "number" | "international":
             return value.split()[-1].replace("-", random.choice(("-", ".", "")))
         case "ip":

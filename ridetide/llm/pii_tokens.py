@@ -1,8 +1,12 @@
 """The tokens of some texts as the graph of a skip-chain CRF."""
 
+import re
+
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
+from ridetide.llm.pii_examples import INTRODUCTIONS
 from ridetide.llm.pii_patterns import PATTERN_KINDS, pattern_spans
 from ridetide.llm.skip_chain import Graph
 from ridetide.llm.words import Words, mix, ranges, span_hashes
@@ -10,16 +14,20 @@ from ridetide.llm.words import Words, mix, ranges, span_hashes
 # A label is a place in this list.
 LABELS = ("none", *PATTERN_KINDS, "name", "secret", "id")
 
-_CAPITAL, _DIGIT, _AT, _JOINER, _INNER_CAPITAL = 1, 2, 4, 8, 16
+_CAPITAL, _DIGIT, _AT, _JOINER, _INNER_CAPITAL, _CASELESS = 1, 2, 4, 8, 16, 32
 _IS_UPPER = np.array([chr(point).isupper() for point in range(0x800)])
 
+# The spellings of the words of each introducing phrase.
+_INTRODUCTIONS = [Words(pa.array([re.sub(r"[\W_]", " ", phrase.lower())])).hashes() for phrase in INTRODUCTIONS]
+
 
 class Tokens:
     """Tokens are runs of letters and digits, with any single ``.``, ``-`` or ``@`` inside them.
 
-    The ``nodes`` of the graph are the tokens that start with a capital, have a digit or lie in a pattern's span;
-    the plain words between them are never labelled and serve as context. ``found`` has those spans as rows of
-    ``(label, start, end)``, in bytes of all texts together.
+    The ``nodes`` of the graph are the tokens that start with a capital, have a digit, lie in a pattern's span or
+    follow an introducing phrase, and all that are similar to one of these in the same text. The words between them
+    serve as context. ``found`` has the patterns' spans as rows of ``(label, start, end)``, in bytes of all texts
+    together.
     """
 
     def __init__(self, texts: pa.Array) -> None:
@@ -36,14 +44,18 @@ class Tokens:
         marks = {_DIGIT: digits, _AT: ats[words.in_word[ats]], _JOINER: joiners}
         for flag, places in (marks | {_CAPITAL: upper[is_initial], _INNER_CAPITAL: upper[~is_initial]}).items():
             shape[np.searchsorted(words.starts, places, "right") - 1] |= flag
+        # From this first byte on, which is that of Hebrew, hardly any script has case.
+        shape[data[words.starts] >= 0xD7] |= _CASELESS
         self.matched = self.labels_of(self.found)
-        self.nodes = np.flatnonzero((shape & (_CAPITAL | _DIGIT) > 0) | (self.matched > 0))
 
         # Tokens are similar if they differ only in ASCII case, dots and hyphens.
         folded = data.copy()
         folded[capitals] += 32
         starts, ends = (edge - np.searchsorted(joiners, edge) for edge in (words.starts, words.ends))
         spelling = span_hashes(np.delete(folded, joiners), starts, ends)
+        marked = (shape & (_CAPITAL | _DIGIT) > 0) | (self.matched > 0) | self._introduced(spelling)
+        mentions = pd.Index(spelling + mix(words.owner))
+        self.nodes = np.flatnonzero(mentions.isin(mentions[marked]))
         self.graph = Graph(self._features(shape, spelling), (self._chain_edges(), self._skip_edges(shape, spelling)))
 
     def labels_of(self, spans: np.ndarray) -> np.ndarray:
@@ -62,6 +74,16 @@ class Tokens:
             spans += [(LABELS.index(kind), bounds[text] + start, bounds[text] + end) for kind, start, end in found]
         return np.array(spans, np.int64).reshape(-1, 3)
 
+    def _introduced(self, spelling: np.ndarray) -> np.ndarray:
+        """Which tokens come straight after an introducing phrase in their text."""
+        owner, introduced = self.words.owner, np.zeros(len(spelling), bool)
+        for phrase in _INTRODUCTIONS:
+            starts = np.flatnonzero(spelling[: -len(phrase)] == phrase[0])
+            whole = (spelling[starts[:, None] + np.arange(len(phrase))] == phrase).all(axis=1)
+            after = starts + len(phrase)
+            introduced[after[whole & (owner[starts] == owner[after])]] = True
+        return introduced
+
     def _features(self, shape: np.ndarray, spelling: np.ndarray) -> np.ndarray:
         words, nodes = self.words, self.nodes
 
@@ -73,7 +95,7 @@ class Tokens:
         after = np.append(words.data, np.uint8(0))[words.ends]
         after[words.ends == words.bounds[1:][words.owner]] = 0
         own, length = shape[nodes], (words.ends - words.starts)[nodes]
-        kind = np.where(own & _DIGIT, _DIGIT, own & (_CAPITAL | _INNER_CAPITAL))
+        kind = np.where(own & _DIGIT, _DIGIT, own & (_CAPITAL | _INNER_CAPITAL | _CASELESS))
         templates = (
             (self.matched[nodes],),
             (own, np.where(own & _DIGIT, np.frexp(length)[1], 0)),

@@ -101,6 +101,20 @@ def test_a_distant_bare_mention_is_found_only_through_its_skip_edge(spark, field
     assert added(spark, chain_only, text) == [("name", "Okafor")]
 
 
+@pytest.mark.parametrize(
+    "text, expected",
+    [
+        ("we asked Dr. Okafor about it and later okafor came back", [("name", "Okafor"), ("name", "okafor")]),
+        ("log in using password: correctHorse and wait", [("secret", "correctHorse")]),
+        ("we asked Dr. 王小明 about it and later 王小明 came back", [("name", "王小明")] * 2),
+        ("please contact us if the password is wrong or call home", []),
+    ],
+    ids=["lower case", "letters only", "script without case", "plain words"],
+)
+def test_values_need_no_capital_or_digit(spark, field, text, expected):
+    assert added(spark, field, text) == expected
+
+
 def test_values_are_told_apart_by_context_and_followed_through_other_separators(spark, field):
     text = (
         'set token = "9f8a7b6c5d4e3f2a1b0c9d8e7f6a5b4c" after commit 0a1b2c3d4e5f60718293a4b5c6d7e8f9 then '
