@@ -17,6 +17,7 @@ from ridetide.llm.sieve import sieved, with_sieve
 from ridetide.llm.tables import Save, packed, save_result, unpacked, working_tables
 from ridetide.operators.components import connected_components, relabel
 from ridetide.operators.wire import with_columns_once
+from ridetide.session import session_settings
 
 # A bucket with more lines than this is compared on several tasks.
 TILE_LINES = 512
@@ -24,8 +25,16 @@ TILE_LINES = 512
 # Words and the blanks between them. The middle class adds nothing but speed: Latin-1 is matched by a table lookup.
 _PHRASE = r"[\p{L}\p{M}\p{N}][a-z0-9 ß-öø-ÿ]*[\p{L}\p{M}\p{N} ]*"
 
-# Screening reads this many n-grams beyond those that edits can spoil, so that one chance match keeps no line.
-_WITNESSES = 4
+# Screening reads some n-grams beyond those that edits can spoil, so that a few chance matches keep no line.
+# A longer line has more such matches, and gets a further witness for every so many words.
+_WITNESSES = 3
+_WORDS_PER_WITNESS = 12
+
+# The set of a line's words is summed up in this many 64-bit masks.
+_MASKS = [f"mask_{number}" for number in range(8)]
+
+# The working tables hold the whole text once more, which Snappy leaves much larger.
+_COMPACT_TABLES = {"spark.sql.parquet.compression.codec": "zstd"}
 
 
 @dataclass(frozen=True)
@@ -59,6 +68,16 @@ class LineMatching:
         spoiled = longer - F.least(a["n_words"] - a["rank"], b["n_words"] - b["rank"])
         return (F.abs(a["n_words"] - b["n_words"]) <= edits) & (spoiled <= edits * self.gram_size(2))
 
+    def share_enough_words(self, a: Column, b: Column) -> Column:
+        """Whether two lines can be similar, given that a bit which only one has stands for a word the other lacks."""
+
+        def shared(own: Column, other: Column) -> Column:
+            lacking = (F.bit_count(own[mask].bitwiseAND(F.bitwise_not(other[mask]))) for mask in _MASKS)
+            return reduce(operator.sub, lacking, own["n_words"])
+
+        edits, longer = self.allowed_edits(a["n_words"], b["n_words"]), F.greatest(a["n_words"], b["n_words"])
+        return longer - F.least(shared(a, b), shared(b, a)) <= edits
+
 
 def normalise(line: Column) -> Column:
     """The line's runs of letters, marks and digits, in lower case, with one blank between them."""
@@ -81,9 +100,9 @@ def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> Dat
     raw = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("number", "words"))
     worded = raw.where(F.col("words").rlike(r"[\p{L}\p{N}]")).withColumn("words", normalise(F.col("words")))
 
-    with working_tables() as save:
-        lines = save(worded.withColumn("line", F.xxhash64("words")))
-        groups = _similar_groups(lines.select("line", "words"), matching, save)
+    with session_settings(docs.sparkSession, _COMPACT_TABLES), working_tables() as save:
+        lines = save(worded.withColumns({"line": F.xxhash64("words"), "serial": F.monotonically_increasing_id()}))
+        groups = _similar_groups(lines.select("line", "serial", "words"), matching, save)
         places = save(relabel(lines.select("line", F.struct("doc", "number").alias("place")), "line", groups))
         firsts = places.groupBy("line").agg(F.min("place").alias("first"), F.count("*").alias("copies"))
         later = places.join(save(firsts.where(F.col("copies") > 1)), "line").where(F.col("place") != F.col("first"))
@@ -102,7 +121,7 @@ def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> Dat
 
 
 def _with_grams(lines: DataFrame, size: int) -> DataFrame:
-    """``(line, n_words, grams)``: a hash of each run of ``size`` words, also of those that overhang an end.
+    """Add ``n_words`` and ``grams``: a hash of each run of ``size`` words, also of those that overhang an end.
 
     A word's length leads its hash, so that runs of long words, which tend to be rare, sort first.
     """
@@ -118,9 +137,9 @@ def _with_grams(lines: DataFrame, size: int) -> DataFrame:
 
     zero, n_words = F.lit(0).cast("long"), F.size("hashes") - 2 * (size - 1)
     margin = F.array_repeat(zero, size - 1)
-    padded = lines.select("line", F.concat(margin, F.transform(F.split("words", " "), hashed), margin).alias("hashes"))
+    padded = lines.withColumn("hashes", F.concat(margin, F.transform(F.split("words", " "), hashed), margin))
     grams = F.transform(F.sequence(F.lit(0), F.size("hashes") - size), gram)
-    return padded.select("line", n_words.alias("n_words"), grams.alias("grams"))
+    return padded.select(*lines.columns, n_words.alias("n_words"), grams.alias("grams"))
 
 
 def _repeated(rows: DataFrame, key: str) -> DataFrame:
@@ -134,77 +153,127 @@ def _distinct_lines(lines: DataFrame, save: Save) -> DataFrame:
     return marked.where(~F.col("repeated")).drop("repeated").union(once)
 
 
+def _witnesses(n_words: Column) -> Column:
+    return _WITNESSES + (n_words / _WORDS_PER_WITNESS).cast("int")
+
+
 def _screened(lines: DataFrame, matching: LineMatching, save: Save) -> DataFrame:
-    """The distinct lines without those whose first n-grams recur too seldom for any other line to be similar."""
+    """The distinct lines without those whose first n-grams recur too seldom for any other line to be similar.
+
+    The prefixes of two similar lines share as many n-grams as the shorter line has witnesses, repeats included.
+    """
     size, n_words = matching.gram_size(3), F.col("n_words")
     spoilable = matching.spoilable(n_words, size)
-    prefixes = _with_grams(lines, size).withColumn("grams", F.slice(F.sort_array("grams"), 1, spoilable + _WITNESSES))
-    entries = prefixes.select("line", "n_words", F.explode_outer("grams").alias("gram"))
-    # Nearly all n-grams are unique, so counting them before the shuffle would only widen it.
-    recurring = save(_repeated(entries.select("gram").repartition("gram"), "gram").select("gram"))
-    hits = sieved(entries, recurring, ["gram"]).join(recurring, "gram", "left_semi").groupBy("line", "n_words").count()
-    needed = F.least(F.lit(_WITNESSES), n_words + (size - 1) - spoilable)
-    return save(sieved(lines, save(hits.where(F.col("count") >= needed)), ["line"]))
+    length = F.least(spoilable + _witnesses(n_words), n_words + (size - 1))
+    prefix = F.array_distinct(F.slice(F.sort_array("grams"), 1, length))
+    shared = F.least(_witnesses(n_words * matching.similarity), length - spoilable)
+    needed = F.greatest(shared - (length - F.size("prefix")), F.lit(1))
+    prefixes = with_columns_once(_with_grams(lines, size), {"prefix": prefix}).withColumn("needed", needed)
+    entries = prefixes.select(F.explode("prefix").alias("gram"), "serial", "needed")
+    # This is the one shuffle with a row for most words. Five bytes of hash next to a serial number compress well.
+    entries = entries.withColumn("gram", F.shiftleft("gram", 24))
+    hits = entries.withColumn("lines", F.count("*").over(Window.partitionBy("gram"))).where(F.col("lines") > 1)
+    passed = save(hits.groupBy("serial", "needed").count().where(F.col("count") >= F.col("needed")).select("serial"))
+    return save(sieved(lines, passed, ["serial"]).join(passed, "serial", "left_semi").drop("serial"))
 
 
 def _bucket_members(lines: DataFrame, matching: LineMatching, save: Save) -> DataFrame:
-    """``(bucket, sketch)`` for the rarest n-grams of each line, one more than edits can spoil.
+    """``(bucket, sketch, leader)`` for the rarest n-grams of each line, one more than edits can spoil.
 
-    Similar lines always share a bucket. Unique n-grams come first in the order, but need none.
+    Similar lines always share a bucket, and need only the first that they share. So there is none for a unique
+    n-gram, nor for one whose lines all come from the same previous bucket.
+
+    The leader is the line with the fewest rarer n-grams. Having least wording of its own, it resembles most others.
     """
     size, n_words = matching.gram_size(2), F.col("n_words")
     entries = _with_grams(lines, size).select("line", "n_words", F.explode_outer("grams").alias("bucket"))
-    counts = save(_repeated(entries, "bucket"))
-    counted = sieved(entries, counts, ["bucket"]).join(counts, "bucket")
-    from_last = F.row_number().over(Window.partitionBy("line").orderBy(F.desc("count"), "bucket"))
-    ranked = counted.withColumn("rank", n_words + (size - 1) - from_last)
-    prefixes = ranked.where(F.col("rank") <= matching.spoilable(n_words, size))
-    members = prefixes.groupBy("line", "n_words", "bucket").agg(F.min("rank").alias("rank"))
-    return save(members.select("bucket", F.struct("line", "n_words", "rank").alias("sketch")))
+    counted = entries.join(save(_repeated(entries, "bucket")), "bucket")
+    from_last = Window.partitionBy("line").orderBy(F.desc("count"), "bucket")
+    rank = n_words + (size - 1) - F.row_number().over(from_last)
+    ranked = counted.withColumns({"rank": rank, "previous": F.coalesce(F.lead("bucket").over(from_last), "line")})
+    in_prefix = (F.col("rank") <= matching.spoilable(n_words, size)) & (F.col("previous") != F.col("bucket"))
+    sketch = F.struct("rank", "line", "n_words", "previous").alias("sketch")
+    members = save(ranked.where(in_prefix).select("bucket", sketch))
+
+    is_needed = F.min("sketch.previous") != F.max("sketch.previous")
+    buckets = members.groupBy("bucket").agg(F.min("sketch").alias("leader"), is_needed.alias("is_needed"))
+    return save(members.join(save(buckets.where("is_needed").drop("is_needed")), "bucket"))
 
 
 def _similar_groups(lines: DataFrame, matching: LineMatching, save: Save) -> DataFrame:
     """The connected groups of linked lines, as ``(node, component)``, without forming the pairs within a group.
 
     First each line meets only the leader of each of its buckets, which joins a family of any size in linear time.
-    Then the lines outside a bucket's largest group meet the rest of it, so that no link between groups is missed.
+    That leader may be no part of the family, so a second one is taken from the bucket's largest group.
+    Then the lines still outside that group meet the rest of the bucket, so that no link between groups is missed.
     """
     lines = _screened(_distinct_lines(lines, save), matching, save)
-    members = _bucket_members(lines, matching, save)
 
-    spokes = _verified(_pairs_with_leaders(members, matching, save), lines, matching, save)
-    families = connected_components(spokes, save)
-    grouped = save(relabel(members.withColumn("group", F.col("sketch.line")), "group", families))
-    bridges = _verified(_pairs_across_groups(grouped, matching, save), lines, matching, save)
-    unions = connected_components(relabel(relabel(bridges, "a", families), "b", families), save)
-    return save(relabel(families, "component", unions).union(unions).distinct())
+    def merged(groups: DataFrame, pairs: DataFrame) -> DataFrame:
+        links = _verified(pairs, lines, matching, save)
+        unions = connected_components(relabel(relabel(links, "a", groups), "b", groups), save)
+        return save(relabel(groups, "component", unions).union(unions).distinct())
+
+    members = _bucket_members(lines, matching, save)
+    groups = connected_components(_verified(_pairs_with_leaders(members, matching), lines, matching, save), save)
+    members = _open_buckets(members, groups, save)
+    groups = merged(groups, _pairs_with_leaders(members.where("outside"), matching))
+    members = _open_buckets(members, groups, save)
+    return groups if members.isEmpty() else merged(groups, _pairs_across_groups(members, lines, matching, save))
 
 
-def _pairs_with_leaders(members: DataFrame, matching: LineMatching, save: Save) -> DataFrame:
-    fields = [F.min_by(f"sketch.{name}", "sketch.line").alias(name) for name in members.schema["sketch"].dataType.names]
-    leaders = save(members.groupBy("bucket").agg(F.struct(*fields).alias("leader")))
+def _pairs_with_leaders(members: DataFrame, matching: LineMatching) -> DataFrame:
     own, leader = F.col("sketch"), F.col("leader")
-    pairs = members.join(leaders, "bucket").where((own["line"] != leader["line"]) & matching.may_match(own, leader))
+    pairs = members.where((own["line"] != leader["line"]) & matching.may_match(own, leader))
     return pairs.select(own["line"].alias("a"), leader["line"].alias("b")).distinct()
 
 
-def _pairs_across_groups(members: DataFrame, matching: LineMatching, save: Save) -> DataFrame:
-    sizes = members.groupBy("bucket", "group").agg(F.count("*").alias("size"), F.min("sketch.line").alias("least"))
+def _open_buckets(members: DataFrame, groups: DataFrame, save: Save) -> DataFrame:
+    """The members of the buckets that can still link two groups, once their leaders have met everyone and left.
+
+    Each has its ``group``, whether it is ``outside`` the bucket's largest, and a new ``leader`` from that one.
+    """
+    followers = members.where(F.col("sketch.line") != F.col("leader.line"))
+    grouped = save(relabel(followers.select("bucket", "sketch", F.col("sketch.line").alias("group")), "group", groups))
+    sizes = grouped.groupBy("bucket", "group").agg(
+        F.count("*").alias("size"),
+        F.min("sketch").alias("leader"),
+        F.min("sketch.previous").alias("low"),
+        F.max("sketch.previous").alias("high"),
+    )
     buckets = sizes.groupBy("bucket").agg(
-        F.max_by("group", "size").alias("largest"),
-        F.min("least").alias("leader"),
+        F.max(F.struct("size", "group", "leader")).alias("largest"),
         F.ceil(F.sum("size") / TILE_LINES).alias("tiles"),
-        ((F.count("*") > 1) & (F.sum("size") > 2)).alias("is_open"),
+        ((F.count("*") > 1) & (F.min("low") != F.max("high"))).alias("is_open"),
     )
-    rest = members.join(save(buckets.where("is_open")), "bucket").where(F.col("sketch.line") != F.col("leader"))
-    outside = (F.col("group") != F.col("largest")).alias("outside")
-    rest = save(rest.select("bucket", "tiles", "sketch", "group", outside))
+    rest = grouped.join(save(buckets.where("is_open")), "bucket")
+    outside = (F.col("group") != F.col("largest.group")).alias("outside")
+    return save(rest.select("bucket", "tiles", "sketch", "group", outside, "largest.leader"))
+
+
+def _pairs_across_groups(members: DataFrame, lines: DataFrame, matching: LineMatching, save: Save) -> DataFrame:
+    members = members.drop("leader").withColumn("line", F.col("sketch.line"))
+    rest = members.join(save(_word_sets(sieved(lines, members, ["line"]))), "line")
 
     a = rest.where("outside").withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).alias("a")
-    b = rest.withColumn("tile", F.pmod("sketch.line", "tiles")).alias("b")
+    b = rest.withColumn("tile", F.pmod("line", "tiles")).alias("b")
     once = ~F.col("b.outside") | (F.col("a.group") < F.col("b.group"))
-    pairs = a.join(b, ["bucket", "tile"]).where(once & matching.may_match(F.col("a.sketch"), F.col("b.sketch")))
-    return pairs.select(F.col("a.sketch.line").alias("a"), F.col("b.sketch.line").alias("b")).distinct()
+    unmet = F.col("a.sketch.previous") != F.col("b.sketch.previous")
+    close = matching.may_match(F.col("a.sketch"), F.col("b.sketch"))
+    alike = matching.share_enough_words(F.col("a.word_set"), F.col("b.word_set"))
+    pairs = a.join(b, ["bucket", "tile"]).where(once & unmet & close & alike)
+    return pairs.select(F.col("a.line").alias("a"), F.col("b.line").alias("b")).distinct()
+
+
+def _word_sets(lines: DataFrame) -> DataFrame:
+    """``(line, word_set)``: the number of its words, and masks in which each occurrence of a word sets one bit."""
+    words = lines.repartition("line").select("line", F.explode(F.split("words", " ")).alias("word"))
+    counted = words.groupBy("line", F.xxhash64("word").alias("word")).count()
+    numbered = counted.withColumn("occurrence", F.explode(F.sequence(F.lit(1), "count")))
+    places = numbered.select("line", F.pmod(F.hash("word", "occurrence"), F.lit(64 * len(_MASKS))).alias("place"))
+    number, bit = F.shiftright("place", 6), F.call_function("shiftleft", F.lit(1).cast("long"), F.col("place") % 64)
+    masks = (F.bit_or(F.when(number == at, bit).otherwise(0)).alias(mask) for at, mask in enumerate(_MASKS))
+    return places.groupBy("line").agg(F.struct(F.count("*").alias("n_words"), *masks).alias("word_set"))
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, matching: LineMatching, save: Save) -> DataFrame:

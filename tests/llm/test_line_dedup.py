@@ -3,10 +3,12 @@
 from collections import Counter
 from itertools import combinations, product
 from random import Random
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
+from ridetide.llm import line_dedup
 from ridetide.llm.line_dedup import LineMatching, dedup_lines, normalise
 from tests.llm.corpora import corpus, prose, with_clashing_columns, words
 
@@ -36,6 +38,13 @@ def kept_lines(spark, lines: list[str], matching: LineMatching = LineMatching())
     return [line for row in dedup_lines(docs, matching).orderBy("doc_id").collect() for line in row.text.splitlines()]
 
 
+def kept_lines_and_load(spark, lines: list[str], step: str) -> tuple[list[str], int]:
+    """The lines that stay, and how many rows the named step is given on the way."""
+    counts, original = [], getattr(line_dedup, step)
+    with patch.object(line_dedup, step, lambda rows, *more: counts.append(rows.count()) or original(rows, *more)):
+        return kept_lines(spark, lines), sum(counts)
+
+
 def test_every_pair_at_the_threshold_is_merged_and_none_beyond_it(spark):
     random, lines, expected = Random(4), [], []
     for size, kind, beyond in product((5, 6, 9, 10, 14, 15, 20, 57, 100, 200), ("change", "drop", "mix"), (0, 1)):
@@ -82,6 +91,17 @@ def test_a_large_family_of_variants_becomes_one_line(spark):
     assert kept_lines(spark, others + [f"{template} {n}" for n in range(3000)]) == [*others, f"{template} 0"]
 
 
+def test_lines_around_one_passage_are_not_measured_pair_by_pair(spark):
+    random = Random(6)
+    passage = prose(random, 60)
+    # Up to 15 words of their own, the lines are similar. From 16 on, they are not.
+    sizes = [*range(1, 41)] * 10
+    lines = [" ".join([*(f"w{number}x{at}" for at in range(size)), passage]) for number, size in enumerate(sizes)]
+    kept, measured = kept_lines_and_load(spark, lines, "_verified")
+    assert kept == [lines[0], *(line for line, size in zip(lines, sizes) if size > 15)]
+    assert measured < 25 * len(lines)
+
+
 def test_giant_lines_that_differ_in_the_middle_are_compared_quickly(spark):
     random = Random(3)
     before, after = prose(random, 150_000), prose(random, 150_000)
