@@ -27,8 +27,8 @@ _PHRASE = r"[\p{L}\p{M}\p{N}][a-z0-9 ß-öø-ÿ]*[\p{L}\p{M}\p{N} ]*"
 
 # Screening reads some n-grams beyond those that edits can spoil, so that a few chance matches keep no line.
 # A longer line has more such matches, and gets a further witness for every so many words.
-_WITNESSES = 3
-_WORDS_PER_WITNESS = 12
+_WITNESSES = 4
+_WORDS_PER_WITNESS = 8
 
 # The set of a line's words is summed up in this many 64-bit masks.
 _MASKS = [f"mask_{number}" for number in range(8)]

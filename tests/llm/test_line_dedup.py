@@ -102,6 +102,24 @@ def test_lines_around_one_passage_are_not_measured_pair_by_pair(spark):
     assert measured < 25 * len(lines)
 
 
+def test_long_lines_that_share_only_a_phrase_are_not_indexed(spark):
+    random = Random(7)
+    phrase = " ".join(word * 4 for word in words(random, 8))
+    lines = [f"{prose(random, 60)} {phrase} {prose(random, 60)}" for _ in range(100)]
+    assert kept_lines_and_load(spark, [*lines, f"{lines[0]} more"], "_bucket_members") == (lines, 2)
+
+
+def test_lines_of_unequal_length_are_merged_when_their_edits_fill_the_prefix(spark):
+    lines = []
+    for size, repeated in product(range(10, 125, 5), (False, True)):
+        # The edited words are the longest, so the n-grams that they spoil sort first.
+        common = [f"w{size}x{at % 5 if repeated else at}" for at in range(size)]
+        for side in "ab":
+            line = [f"{side * 40}{size}x{at}" if at % 5 == 2 else word for at, word in enumerate(common)]
+            lines.append(" ".join(line if side == "a" else line[:2] + line[3:]))
+    assert kept_lines(spark, lines) == lines[::2]
+
+
 def test_giant_lines_that_differ_in_the_middle_are_compared_quickly(spark):
     random = Random(3)
     before, after = prose(random, 150_000), prose(random, 150_000)
