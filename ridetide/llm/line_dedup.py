@@ -17,24 +17,43 @@ from ridetide.llm.sieve import sieved, with_sieve
 from ridetide.llm.tables import Save, packed, save_result, unpacked, working_tables
 from ridetide.operators.components import connected_components, relabel
 from ridetide.operators.wire import with_columns_once
-from ridetide.session import session_settings
+from ridetide.session import session_settings, shuffle_partitions
 
 # A bucket with more lines than this is compared on several tasks.
 TILE_LINES = 512
 
-# Words and the blanks between them. The middle class adds nothing but speed: Latin-1 is matched by a table lookup.
-_PHRASE = r"[\p{L}\p{M}\p{N}][a-z0-9 ß-öø-ÿ]*[\p{L}\p{M}\p{N} ]*"
+# Words and the blanks between them. The middle class adds nothing but speed: Latin-1 characters are matched by a
+# table lookup if they are listed one by one, though not as ranges.
+_LATIN = "abcdefghijklmnopqrstuvwxyz0123456789ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+_PHRASE = r"[\p{L}\p{M}\p{N}][" + _LATIN + r" ]*[\p{L}\p{M}\p{N} ]*"
 
-# Screening reads some n-grams beyond those that edits can spoil, so that a few chance matches keep no line.
-# A longer line has more such matches, and gets a further witness for every so many words.
-_WITNESSES = 4
-_WORDS_PER_WITNESS = 8
+# Screening sorts about this many n-grams as one array.
+PACKET_GRAMS = 1 << 15
+
+# One line in so many is probed for common n-grams, which would crowd a packet. No result depends on the probe.
+PROBE_EVERY = 1024
+COMMON_IN_PROBE = 16
+
+# The number of recurring n-grams that a line needs travels with each of them, rounded down to this many bits.
+_LEVEL_BITS = 6
 
 # The set of a line's words is summed up in this many 64-bit masks.
 _MASKS = [f"mask_{number}" for number in range(8)]
 
-# The working tables hold the whole text once more, which Snappy leaves much larger.
-_COMPACT_TABLES = {"spark.sql.parquet.compression.codec": "zstd"}
+_SETTINGS = {
+    # The working tables hold the whole text once more, which Snappy leaves much larger.
+    "spark.sql.parquet.compression.codec": "zstd",
+    # A join need not sort if every partition of one side turns out this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "16m",
+    # Lists that are being gathered cannot spill, so a task must not hold many at once.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2",
+    # A task cannot be given less than a row group.
+    "parquet.block.size": str(2 << 20),
+}
+
+# While they are sorted, n-grams take some twenty times the room of their stored text, so a task reads little of it.
+# Its share grows with a large corpus, up to the session's limit, to keep many entries in each packet.
+_SMALL_SPLITS = {"spark.sql.files.minPartitionNum": "1024", "spark.sql.files.openCostInBytes": "2m"}
 
 
 @dataclass(frozen=True)
@@ -100,10 +119,12 @@ def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> Dat
     raw = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("number", "words"))
     worded = raw.where(F.col("words").rlike(r"[\p{L}\p{N}]")).withColumn("words", normalise(F.col("words")))
 
-    with session_settings(docs.sparkSession, _COMPACT_TABLES), working_tables() as save:
-        lines = save(worded.withColumns({"line": F.xxhash64("words"), "serial": F.monotonically_increasing_id()}))
-        groups = _similar_groups(lines.select("line", "serial", "words"), matching, save)
-        places = save(relabel(lines.select("line", F.struct("doc", "number").alias("place")), "line", groups))
+    with session_settings(docs.sparkSession, _SETTINGS), working_tables() as save:
+        lines = save(worded.withColumns({"line": F.xxhash64("words"), "n_bytes": F.octet_length("words")}))
+        repeated = save(_repeated(lines, "line").select("line"))
+        groups = _similar_groups(_screened(lines, repeated, matching, save), matching, save)
+        involved = sieved(lines, repeated.union(groups.select("node")), ["line"])
+        places = save(relabel(involved.select("line", F.struct("doc", "number").alias("place")), "line", groups))
         firsts = places.groupBy("line").agg(F.min("place").alias("first"), F.count("*").alias("copies"))
         later = places.join(save(firsts.where(F.col("copies") > 1)), "line").where(F.col("place") != F.col("first"))
         removals = save_result(later.groupBy("place.doc").agg(F.collect_set("place.number").alias("removed")))
@@ -120,61 +141,93 @@ def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> Dat
     return unpacked(rewritten, "row", "n_lines", "n_removed")
 
 
-def _with_grams(lines: DataFrame, size: int) -> DataFrame:
-    """Add ``n_words`` and ``grams``: a hash of each run of ``size`` words, also of those that overhang an end.
+def _padded(lines: DataFrame, size: int) -> DataFrame:
+    """``(line, padded, n_words, n_grams)``: the words between empty ones, so that n-grams can overhang an end.
 
-    A word's length leads its hash, so that runs of long words, which tend to be rare, sort first.
+    They overhang by two words at most, which is enough for the shortest similar lines to share one.
     """
+    margin = min(size - 1, 2)
+    blanks, length = F.lit(" " * margin), F.size("padded")
+    padded = lines.select("line", F.split(F.concat(blanks, "words", blanks), " ").alias("padded"))
+    return padded.withColumns({"n_words": length - 2 * margin, "n_grams": length - (size - 1)})
 
-    def hashed(word: Column) -> Column:
-        length = F.least(F.octet_length(word), F.lit(255)).cast("long")
-        return F.shiftrightunsigned(F.xxhash64(word), 28) - F.shiftleft(length, 36)
 
-    def gram(start: Column) -> Column:
-        parts = (F.get("hashes", start + at) * F.lit(31 + at).cast("long") for at in range(size))
-        # An array that is known to hold no null is sorted as plain numbers.
-        return F.coalesce(reduce(operator.add, parts), zero)
-
-    zero, n_words = F.lit(0).cast("long"), F.size("hashes") - 2 * (size - 1)
-    margin = F.array_repeat(zero, size - 1)
-    padded = lines.withColumn("hashes", F.concat(margin, F.transform(F.split("words", " "), hashed), margin))
-    grams = F.transform(F.sequence(F.lit(0), F.size("hashes") - size), gram)
-    return padded.select(*lines.columns, n_words.alias("n_words"), grams.alias("grams"))
+def _grams(padded: DataFrame, size: int) -> DataFrame:
+    """A row for each run of ``size`` words, with its hash as ``gram``. Unlike ``transform``, this is compiled."""
+    starts = padded.withColumn("start", F.explode_outer(F.sequence(F.lit(0), F.col("n_grams") - 1)))
+    gram = F.xxhash64(*(F.get("padded", F.col("start") + at) for at in range(size)))
+    return starts.withColumn("gram", gram).drop("padded", "start")
 
 
 def _repeated(rows: DataFrame, key: str) -> DataFrame:
     return rows.groupBy(key).count().where(F.col("count") > 1)
 
 
-def _distinct_lines(lines: DataFrame, save: Save) -> DataFrame:
+def _distinct_lines(lines: DataFrame, repeated: DataFrame, save: Save) -> DataFrame:
     """Each line once. Only the words of those that may be repeated are shuffled."""
-    marked = with_sieve(lines, save(_repeated(lines, "line")), ["line"], "repeated")
+    marked = with_sieve(lines, repeated, ["line"], "repeated")
     once = save(marked.where("repeated").drop("repeated").dropDuplicates(["line"]))
     return marked.where(~F.col("repeated")).drop("repeated").union(once)
 
 
-def _witnesses(n_words: Column) -> Column:
-    return _WITNESSES + (n_words / _WORDS_PER_WITNESS).cast("int")
+def _level(count: Column, steps: int, bits: int) -> Column:
+    """A positive count in so many bits, with ``steps`` levels for each doubling. No larger count gets a lower level."""
+    return F.least(F.floor(F.log2(count) * steps), F.lit((1 << bits) - 1))
 
 
-def _screened(lines: DataFrame, matching: LineMatching, save: Save) -> DataFrame:
-    """The distinct lines without those whose first n-grams recur too seldom for any other line to be similar.
+def _screened(lines: DataFrame, repeated: DataFrame, matching: LineMatching, save: Save) -> DataFrame:
+    """The distinct lines without those that have more unique n-grams than edits can spoil.
 
-    The prefixes of two similar lines share as many n-grams as the shorter line has witnesses, repeats included.
+    An n-gram's ``tag`` holds the first bits of its line's hash, and the level of recurring n-grams that it needs.
+    Lines or n-grams that agree in their bits by chance can only make more lines pass.
+    """
+    n_lines, n_bytes = lines.agg(F.count("*"), F.sum("n_bytes")).first()
+    size, line_bits = matching.gram_size(4), n_lines.bit_length() + 5
+    short = F.shiftrightunsigned("line", 64 - line_bits)
+    lines = _distinct_lines(lines.select("line", "words"), repeated, save)
+
+    probe = _grams(_padded(lines.where(F.col("line") % PROBE_EVERY == 0), size), size)
+    common = probe.groupBy("gram").count().where(F.col("count") >= COMMON_IN_PROBE)
+    needed = F.greatest(F.col("n_grams") - matching.spoilable(F.col("n_words"), size), F.lit(1))
+    tagged = _padded(lines, size).withColumn("tag", F.shiftleft(short, _LEVEL_BITS) + _level(needed, 4, _LEVEL_BITS))
+    entries = with_sieve(_grams(tagged, size), common, ["gram"], "common")
+    # A word and its blank take about six bytes.
+    n_packets = max((n_bytes or 0) // (6 * PACKET_GRAMS), 16 * shuffle_partitions(lines.sparkSession))
+    tag_bits = line_bits + _LEVEL_BITS
+    hits = _recurring_tags(_packets(entries, n_packets, tag_bits), tag_bits).groupBy("tag").count()
+
+    enough = hits.where(_level(F.col("count"), 4, _LEVEL_BITS) >= F.col("tag") % (1 << _LEVEL_BITS))
+    with session_settings(lines.sparkSession, _SMALL_SPLITS):
+        passed = save(enough.select(F.shiftright("tag", _LEVEL_BITS).alias("short")))
+    lines = sieved(lines.withColumn("short", short), passed, ["short"])
+    return save(lines.join(passed, "short", "left_semi").drop("short"))
+
+
+def _packets(entries: DataFrame, n_packets: int, tag_bits: int) -> DataFrame:
+    """Sorted arrays of numbers, each an n-gram's hash above a tag, in which equal n-grams are neighbours.
+
+    There is an entry for every word of the corpus, and shuffling and sorting them as rows costs several times more.
+    Those that are ``common`` need not meet: they get the hash zero and are spread over all packets.
     """
-    size, n_words = matching.gram_size(3), F.col("n_words")
-    spoilable = matching.spoilable(n_words, size)
-    length = F.least(spoilable + _witnesses(n_words), n_words + (size - 1))
-    prefix = F.array_distinct(F.slice(F.sort_array("grams"), 1, length))
-    shared = F.least(_witnesses(n_words * matching.similarity), length - spoilable)
-    needed = F.greatest(shared - (length - F.size("prefix")), F.lit(1))
-    prefixes = with_columns_once(_with_grams(lines, size), {"prefix": prefix}).withColumn("needed", needed)
-    entries = prefixes.select(F.explode("prefix").alias("gram"), "serial", "needed")
-    # This is the one shuffle with a row for most words. Five bytes of hash next to a serial number compress well.
-    entries = entries.withColumn("gram", F.shiftleft("gram", 24))
-    hits = entries.withColumn("lines", F.count("*").over(Window.partitionBy("gram"))).where(F.col("lines") > 1)
-    passed = save(hits.groupBy("serial", "needed").count().where(F.col("count") >= F.col("needed")).select("serial"))
-    return save(sieved(lines, passed, ["serial"]).join(passed, "serial", "left_semi").drop("serial"))
+    entry = F.when(F.col("common"), 0).otherwise(F.shiftleft("gram", tag_bits)).bitwiseOR(F.col("tag"))
+    address = F.when(F.col("common"), F.hash("gram", "tag")).otherwise(F.hash("gram"))
+    addressed = entries.select(F.pmod(address, F.lit(n_packets)).alias("address"), entry.alias("entry"))
+    return addressed.groupBy("address").agg(F.sort_array(F.collect_list("entry")).alias("packet"))
+
+
+def _recurring_tags(packets: DataFrame, tag_bits: int) -> DataFrame:
+    """The ``tag`` of every entry whose n-gram is not unique."""
+    entries = packets.select("packet", F.posexplode_outer("packet").alias("at", "entry"))
+    gram = F.shiftright("entry", tag_bits)
+    before, after = (F.shiftright(F.get("packet", F.col("at") + step), tag_bits) for step in (-1, 1))
+    recurring = entries.where((gram == 0) | (gram == before) | (gram == after))
+    return recurring.select(F.col("entry").bitwiseAND((1 << tag_bits) - 1).alias("tag"))
+
+
+def _leader() -> Column:
+    """The sketch of least rank in a group. Taken field by field, it spares the aggregate a sort."""
+    order = F.shiftleft(F.col("sketch.rank").cast("long"), 32) + F.shiftrightunsigned("sketch.line", 32)
+    return F.struct(*(F.min_by(f"sketch.{field}", order).alias(field) for field in ("rank", "line", "n_words")))
 
 
 def _bucket_members(lines: DataFrame, matching: LineMatching, save: Save) -> DataFrame:
@@ -185,18 +238,24 @@ def _bucket_members(lines: DataFrame, matching: LineMatching, save: Save) -> Dat
 
     The leader is the line with the fewest rarer n-grams. Having least wording of its own, it resembles most others.
     """
-    size, n_words = matching.gram_size(2), F.col("n_words")
-    entries = _with_grams(lines, size).select("line", "n_words", F.explode_outer("grams").alias("bucket"))
-    counted = entries.join(save(_repeated(entries, "bucket")), "bucket")
-    from_last = Window.partitionBy("line").orderBy(F.desc("count"), "bucket")
-    rank = n_words + (size - 1) - F.row_number().over(from_last)
-    ranked = counted.withColumns({"rank": rank, "previous": F.coalesce(F.lead("bucket").over(from_last), "line")})
+    size, hash_bits = matching.gram_size(2), 51
+    entries = _grams(_padded(lines, size), size).withColumn("gram", F.shiftrightunsigned("gram", 64 - hash_bits))
+    counted = entries.join(save(_repeated(entries, "gram")), "gram")
+    # A bucket's number begins with its n-gram's frequency, so that plain numbers sort from the rarest on.
+    bucket = F.shiftleft(_level(F.col("count"), 64, 63 - hash_bits), hash_bits) + F.col("gram")
+    by_line = counted.select("line", "n_words", bucket.alias("bucket")).repartition("line").groupBy("line")
+    listed = by_line.agg(F.max("n_words").alias("n_words"), F.sort_array(F.collect_list("bucket")).alias("buckets"))
+
+    n_words, at = F.col("n_words"), F.col("at")
+    placed = listed.select("*", F.posexplode_outer("buckets").alias("at", "bucket"))
+    rank = n_words + (size - 1) - F.size("buckets") + at
+    ranked = placed.withColumns({"rank": rank, "previous": F.coalesce(F.get("buckets", at - 1), "line")})
     in_prefix = (F.col("rank") <= matching.spoilable(n_words, size)) & (F.col("previous") != F.col("bucket"))
     sketch = F.struct("rank", "line", "n_words", "previous").alias("sketch")
     members = save(ranked.where(in_prefix).select("bucket", sketch))
 
     is_needed = F.min("sketch.previous") != F.max("sketch.previous")
-    buckets = members.groupBy("bucket").agg(F.min("sketch").alias("leader"), is_needed.alias("is_needed"))
+    buckets = members.groupBy("bucket").agg(_leader().alias("leader"), is_needed.alias("is_needed"))
     return save(members.join(save(buckets.where("is_needed").drop("is_needed")), "bucket"))
 
 
@@ -207,7 +266,6 @@ def _similar_groups(lines: DataFrame, matching: LineMatching, save: Save) -> Dat
     That leader may be no part of the family, so a second one is taken from the bucket's largest group.
     Then the lines still outside that group meet the rest of the bucket, so that no link between groups is missed.
     """
-    lines = _screened(_distinct_lines(lines, save), matching, save)
 
     def merged(groups: DataFrame, pairs: DataFrame) -> DataFrame:
         links = _verified(pairs, lines, matching, save)
@@ -237,7 +295,7 @@ def _open_buckets(members: DataFrame, groups: DataFrame, save: Save) -> DataFram
     grouped = save(relabel(followers.select("bucket", "sketch", F.col("sketch.line").alias("group")), "group", groups))
     sizes = grouped.groupBy("bucket", "group").agg(
         F.count("*").alias("size"),
-        F.min("sketch").alias("leader"),
+        _leader().alias("leader"),
         F.min("sketch.previous").alias("low"),
         F.max("sketch.previous").alias("high"),
     )

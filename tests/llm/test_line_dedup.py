@@ -109,6 +109,26 @@ def test_long_lines_that_share_only_a_phrase_are_not_indexed(spark):
     assert kept_lines_and_load(spark, [*lines, f"{lines[0]} more"], "_bucket_members") == (lines, 2)
 
 
+def test_lines_that_share_only_scattered_idioms_are_not_indexed(spark):
+    random = Random(8)
+    idioms = [" ".join(word * 4 for word in words(random, 3)) for _ in range(20)]
+    lines = [" ".join(f"{idiom} w{number}x{at}" for at, idiom in enumerate(idioms)) for number in range(100)]
+    assert kept_lines_and_load(spark, [*lines, f"{lines[0]} more"], "_bucket_members") == (lines, 2)
+
+
+def test_a_very_common_passage_crowds_no_packet_and_still_links_its_lines(spark):
+    passage, sizes, original = prose(Random(9), 9), [], line_dedup._recurring_tags
+
+    def measured(packets, *more):
+        sizes.append(packets.agg(F.max(F.size("packet"))).first()[0])
+        return original(packets, *more)
+
+    lines = [f"{passage} {number}" for number in range(40_000)]
+    with patch.object(line_dedup, "_recurring_tags", measured):
+        assert kept_lines(spark, lines) == lines[:1]
+    assert sizes[0] < len(lines) / 5
+
+
 def test_lines_of_unequal_length_are_merged_when_their_edits_fill_the_prefix(spark):
     lines = []
     for size, repeated in product(range(10, 125, 5), (False, True)):
