@@ -3,8 +3,11 @@
 Only DataFrame operations are used, and no filter loses a similar pair. An edit spoils only the n-grams that touch
 it, so a line has few that a similar line lacks. If all lines sort their n-grams in one order, similar lines therefore
 share one near the front (Chaudhuri, Ganti and Kaushik, 2006; Xiao, Wang and Lin, 2008).
+
+Sorting them is costly, and only lines with widespread wording need it. A rare n-gram names its few lines at once.
 """
 
+import math
 import operator
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -34,8 +37,13 @@ PACKET_GRAMS = 1 << 15
 PROBE_EVERY = 1024
 COMMON_IN_PROBE = 16
 
-# The number of recurring n-grams that a line needs travels with each of them, rounded down to this many bits.
-_LEVEL_BITS = 6
+# An n-gram that occurs at most so often pairs its lines directly, unless they are so long that a needless comparison
+# would cost more than indexing them. No result depends on either number.
+RARE_UP_TO = 4
+LONG_LINE_WORDS = 512
+
+# The length of a line travels with each of its n-grams, rounded down to this many bits and levels for each doubling.
+_LEVEL_BITS, _LEVEL_STEPS = 6, 4
 
 # The set of a line's words is summed up in this many 64-bit masks.
 _MASKS = [f"mask_{number}" for number in range(8)]
@@ -47,6 +55,8 @@ _SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "16m",
     # Lists that are being gathered cannot spill, so a task must not hold many at once.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2",
+    # Nearly all values are hashes or texts, for which each row group would build a dictionary only to drop it.
+    "parquet.enable.dictionary": "false",
     # A task cannot be given less than a row group.
     "parquet.block.size": str(2 << 20),
 }
@@ -115,14 +125,15 @@ def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> Dat
     """
     doc = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", F.xxhash64("text").alias("text_hash"))
     rows = docs.select(packed(docs.columns).alias("row"), doc.alias("doc"))
-    texts = docs.select(doc.alias("doc"), "text")
+    # As a plain column, the hash of a text may be worked out anew for each of its lines.
+    texts = with_columns_once(docs.select("doc_id", "text"), {"doc": doc})
     raw = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("number", "words"))
     worded = raw.where(F.col("words").rlike(r"[\p{L}\p{N}]")).withColumn("words", normalise(F.col("words")))
 
     with session_settings(docs.sparkSession, _SETTINGS), working_tables() as save:
         lines = save(worded.withColumns({"line": F.xxhash64("words"), "n_bytes": F.octet_length("words")}))
-        repeated = save(_repeated(lines, "line").select("line"))
-        groups = _similar_groups(_screened(lines, repeated, matching, save), matching, save)
+        repeated = save(lines.groupBy("line").count().where(F.col("count") > 1).select("line"))
+        groups = _similar_groups(*_screened(lines, repeated, matching, save), matching, save)
         involved = sieved(lines, repeated.union(groups.select("node")), ["line"])
         places = save(relabel(involved.select("line", F.struct("doc", "number").alias("place")), "line", groups))
         firsts = places.groupBy("line").agg(F.min("place").alias("first"), F.count("*").alias("copies"))
@@ -141,12 +152,14 @@ def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> Dat
     return unpacked(rewritten, "row", "n_lines", "n_removed")
 
 
-def _padded(lines: DataFrame, size: int) -> DataFrame:
-    """``(line, padded, n_words, n_grams)``: the words between empty ones, so that n-grams can overhang an end.
+def _margin(size: int) -> int:
+    """How far n-grams overhang the ends of a line. Two words are enough for the shortest similar lines to share one."""
+    return min(size - 1, 2)
 
-    They overhang by two words at most, which is enough for the shortest similar lines to share one.
-    """
-    margin = min(size - 1, 2)
+
+def _padded(lines: DataFrame, size: int) -> DataFrame:
+    """``(line, padded, n_words, n_grams)``: the words between empty ones, so that n-grams can overhang an end."""
+    margin = _margin(size)
     blanks, length = F.lit(" " * margin), F.size("padded")
     padded = lines.select("line", F.split(F.concat(blanks, "words", blanks), " ").alias("padded"))
     return padded.withColumns({"n_words": length - 2 * margin, "n_grams": length - (size - 1)})
@@ -159,15 +172,12 @@ def _grams(padded: DataFrame, size: int) -> DataFrame:
     return starts.withColumn("gram", gram).drop("padded", "start")
 
 
-def _repeated(rows: DataFrame, key: str) -> DataFrame:
-    return rows.groupBy(key).count().where(F.col("count") > 1)
-
-
-def _distinct_lines(lines: DataFrame, repeated: DataFrame, save: Save) -> DataFrame:
-    """Each line once. Only the words of those that may be repeated are shuffled."""
-    marked = with_sieve(lines, repeated, ["line"], "repeated")
-    once = save(marked.where("repeated").drop("repeated").dropDuplicates(["line"]))
-    return marked.where(~F.col("repeated")).drop("repeated").union(once)
+def _distinct_lines(lines: DataFrame, repeated: DataFrame, save: Save) -> tuple[DataFrame, DataFrame]:
+    """Each line once, and the probe among them. Only it and the lines that may be repeated are shuffled."""
+    in_probe = F.col("line") % PROBE_EVERY == 0
+    marked, set_aside = with_sieve(lines, repeated, ["line"], "repeated"), F.col("repeated") | in_probe
+    once = save(marked.where(set_aside).drop("repeated").dropDuplicates(["line"]))
+    return marked.where(~set_aside).drop("repeated").union(once), once.where(in_probe)
 
 
 def _level(count: Column, steps: int, bits: int) -> Column:
@@ -175,32 +185,32 @@ def _level(count: Column, steps: int, bits: int) -> Column:
     return F.least(F.floor(F.log2(count) * steps), F.lit((1 << bits) - 1))
 
 
-def _screened(lines: DataFrame, repeated: DataFrame, matching: LineMatching, save: Save) -> DataFrame:
-    """The distinct lines without those that have more unique n-grams than edits can spoil.
+def _screened(lines: DataFrame, repeated: DataFrame, matching: LineMatching, save: Save) -> tuple[DataFrame, DataFrame]:
+    """The distinct lines that may have a similar one, and pairs of them. Similar lines are a pair or both ``indexed``.
 
-    An n-gram's ``tag`` holds the first bits of its line's hash, and the level of recurring n-grams that it needs.
+    An n-gram's ``tag`` holds the first bits of its line's hash, and the level of its length.
     Lines or n-grams that agree in their bits by chance can only make more lines pass.
     """
     n_lines, n_bytes = lines.agg(F.count("*"), F.sum("n_bytes")).first()
     size, line_bits = matching.gram_size(4), n_lines.bit_length() + 5
     short = F.shiftrightunsigned("line", 64 - line_bits)
-    lines = _distinct_lines(lines.select("line", "words"), repeated, save)
+    lines, probe = _distinct_lines(lines.select("line", "words"), repeated, save)
 
-    probe = _grams(_padded(lines.where(F.col("line") % PROBE_EVERY == 0), size), size)
-    common = probe.groupBy("gram").count().where(F.col("count") >= COMMON_IN_PROBE)
-    needed = F.greatest(F.col("n_grams") - matching.spoilable(F.col("n_words"), size), F.lit(1))
-    tagged = _padded(lines, size).withColumn("tag", F.shiftleft(short, _LEVEL_BITS) + _level(needed, 4, _LEVEL_BITS))
+    common = _grams(_padded(probe, size), size).groupBy("gram").count().where(F.col("count") >= COMMON_IN_PROBE)
+    tag = F.shiftleft(short, _LEVEL_BITS) + _level(F.col("n_words"), _LEVEL_STEPS, _LEVEL_BITS)
+    # As a plain column, the tag may be worked out anew for each n-gram.
+    tagged = with_columns_once(_padded(lines, size), {"tag": tag})
     entries = with_sieve(_grams(tagged, size), common, ["gram"], "common")
     # A word and its blank take about six bytes.
     n_packets = max((n_bytes or 0) // (6 * PACKET_GRAMS), 16 * shuffle_partitions(lines.sparkSession))
     tag_bits = line_bits + _LEVEL_BITS
-    hits = _recurring_tags(_packets(entries, n_packets, tag_bits), tag_bits).groupBy("tag").count()
+    recurring = _recurring_tags(_packets(entries, n_packets, tag_bits), tag_bits)
+    passed, pairs = _promising(recurring, size, matching, save)
 
-    enough = hits.where(_level(F.col("count"), 4, _LEVEL_BITS) >= F.col("tag") % (1 << _LEVEL_BITS))
-    with session_settings(lines.sparkSession, _SMALL_SPLITS):
-        passed = save(enough.select(F.shiftright("tag", _LEVEL_BITS).alias("short")))
-    lines = sieved(lines.withColumn("short", short), passed, ["short"])
-    return save(lines.join(passed, "short", "left_semi").drop("short"))
+    lines = save(sieved(lines.withColumn("short", short), passed, ["short"]).join(passed, "short"))
+    for side in "ab":
+        pairs = pairs.join(lines.select("short", "line").toDF(f"short_{side}", side), f"short_{side}")
+    return lines.drop("short"), pairs.where(F.col("a") != F.col("b")).select("a", "b")
 
 
 def _packets(entries: DataFrame, n_packets: int, tag_bits: int) -> DataFrame:
@@ -216,12 +226,69 @@ def _packets(entries: DataFrame, n_packets: int, tag_bits: int) -> DataFrame:
 
 
 def _recurring_tags(packets: DataFrame, tag_bits: int) -> DataFrame:
-    """The ``tag`` of every entry whose n-gram is not unique."""
+    """``(tag, partner)`` for two entries of a rare n-gram, and a ``tag`` without partner for each widespread entry.
+
+    An entry is widespread if its n-gram is still the same ``RARE_UP_TO`` places away. So any two entries of an
+    n-gram are both widespread or get a row together.
+    """
+    at, step, gram = F.col("at"), F.col("step"), F.shiftright("entry", tag_bits)
+
+    def same(place: Column) -> Column:
+        return gram.eqNullSafe(F.shiftright(F.get("packet", place), tag_bits))
+
+    def widespread(place: Column) -> Column:
+        return (gram == 0) | same(place - RARE_UP_TO) | same(place + RARE_UP_TO)
+
     entries = packets.select("packet", F.posexplode_outer("packet").alias("at", "entry"))
-    gram = F.shiftright("entry", tag_bits)
-    before, after = (F.shiftright(F.get("packet", F.col("at") + step), tag_bits) for step in (-1, 1))
-    recurring = entries.where((gram == 0) | (gram == before) | (gram == after))
-    return recurring.select(F.col("entry").bitwiseAND((1 << tag_bits) - 1).alias("tag"))
+    recurring = entries.withColumn("widespread", widespread(at)).where(same(at + 1) | F.col("widespread"))
+    steps = recurring.withColumn("step", F.explode_outer(F.lit(list(range(RARE_UP_TO)))))
+    paired = same(at + step) & ~(F.col("widespread") & widespread(at + step))
+    found, mask = steps.where(F.when(step == 0, F.col("widespread")).otherwise(paired)), (1 << tag_bits) - 1
+    partner = F.when(step > 0, F.get("packet", at + step).bitwiseAND(mask))
+    return found.select(F.col("entry").bitwiseAND(mask).alias("tag"), partner.alias("partner"))
+
+
+def _promising(recurring: DataFrame, size: int, matching: LineMatching, save: Save) -> tuple[DataFrame, DataFrame]:
+    """``(short, indexed)`` and ``(short_a, short_b)``: the lines and pairs that share enough n-grams to be similar.
+
+    Of the n-grams that two similar lines must share, either a quorum is rare, which makes them a pair, or both
+    have so many widespread ones that they are crowded. The quorum keeps out the many pairs that meet by chance.
+    """
+
+    def level(tag: str) -> Column:
+        return F.col(tag).bitwiseAND((1 << _LEVEL_BITS) - 1)
+
+    def fewest_words(tag: str) -> Column:
+        return F.ceil(F.pow(2.0, level(tag) / _LEVEL_STEPS) - 1e-6)
+
+    def needed(n_words: Column) -> Column:
+        n_grams = n_words + (2 * _margin(size) - size + 1)
+        return F.greatest(n_grams - matching.spoilable(n_words, size), F.lit(1))
+
+    def quorum(n_words: Column) -> Column:
+        return F.least(needed(n_words), F.shiftright(needed(n_words), 3) + 2)
+
+    def crowded(tag: str) -> Column:
+        return F.col(f"{tag}_hits") > needed(fewest_words(tag)) - quorum(fewest_words(tag))
+
+    alone, longer = F.isnull("partner"), F.col("longer")
+    levels_apart = math.floor(1e-6 - _LEVEL_STEPS * math.log2(matching.similarity)) + 1
+    alike = recurring.where(alone | (F.abs(level("tag") - level("partner")) <= levels_apart))
+    counts = alike.groupBy("tag", "partner").count()
+    counts = with_columns_once(counts, {"longer": F.greatest(fewest_words("tag"), fewest_words("partner"))})
+    with session_settings(recurring.sparkSession, _SMALL_SPLITS):
+        counts = save(counts.where(alone | (F.col("count") >= quorum(longer))))
+
+    hits, pairs = counts.where(alone).select("tag", F.col("count").alias("tag_hits")), counts.where(~alone)
+    pairs = pairs.join(hits, "tag", "left").join(hits.toDF("partner", "partner_hits"), "partner", "left").fillna(0)
+    enough = F.col("count") + F.least("tag_hits", "partner_hits") >= needed(longer)
+    pairs = pairs.where(enough & ~(crowded("tag") & crowded("partner")))
+    short_a, short_b = (F.shiftright(tag, _LEVEL_BITS) for tag in ("tag", "partner"))
+    pairs = save(pairs.select(short_a, short_b, longer >= LONG_LINE_WORDS).toDF("short_a", "short_b", "indexed"))
+
+    paired = pairs.select(F.explode(F.array("short_a", "short_b")).alias("short"), "indexed")
+    passed = paired.union(hits.where(crowded("tag")).select(short_a, F.lit(True)))
+    return save(passed.groupBy("short").agg(F.max("indexed").alias("indexed"))), pairs.where(~F.col("indexed"))
 
 
 def _leader() -> Column:
@@ -231,18 +298,21 @@ def _leader() -> Column:
 
 
 def _bucket_members(lines: DataFrame, matching: LineMatching, save: Save) -> DataFrame:
-    """``(bucket, sketch, leader)`` for the rarest n-grams of each line, one more than edits can spoil.
+    """``(bucket, sketch, leader)`` for the rarest n-grams of each ``indexed`` line, one more than edits can spoil.
 
-    Similar lines always share a bucket, and need only the first that they share. So there is none for a unique
-    n-gram, nor for one whose lines all come from the same previous bucket.
+    Similar lines always share a bucket, and need only the first that they share. So there is none for an n-gram
+    of a single line, nor for one whose lines all come from the same previous bucket.
 
     The leader is the line with the fewest rarer n-grams. Having least wording of its own, it resembles most others.
     """
     size, hash_bits = matching.gram_size(2), 51
-    entries = _grams(_padded(lines, size), size).withColumn("gram", F.shiftrightunsigned("gram", 64 - hash_bits))
-    counted = entries.join(save(_repeated(entries, "gram")), "gram")
+    entries = _grams(_padded(lines.where("indexed"), size), size)
+    entries = entries.withColumn("gram", F.shiftrightunsigned("gram", 64 - hash_bits))
     # A bucket's number begins with its n-gram's frequency, so that plain numbers sort from the rarest on.
-    bucket = F.shiftleft(_level(F.col("count"), 64, 63 - hash_bits), hash_bits) + F.col("gram")
+    frequency = _level(F.count("*"), 64, 63 - hash_bits).alias("frequency")
+    grams = entries.groupBy("gram").agg(frequency, (F.min("line") != F.max("line")).alias("is_shared"))
+    counted = entries.join(save(grams.where("is_shared").drop("is_shared")), "gram")
+    bucket = F.shiftleft("frequency", hash_bits) + F.col("gram")
     by_line = counted.select("line", "n_words", bucket.alias("bucket")).repartition("line").groupBy("line")
     listed = by_line.agg(F.max("n_words").alias("n_words"), F.sort_array(F.collect_list("bucket")).alias("buckets"))
 
@@ -259,9 +329,10 @@ def _bucket_members(lines: DataFrame, matching: LineMatching, save: Save) -> Dat
     return save(members.join(save(buckets.where("is_needed").drop("is_needed")), "bucket"))
 
 
-def _similar_groups(lines: DataFrame, matching: LineMatching, save: Save) -> DataFrame:
+def _similar_groups(lines: DataFrame, paired: DataFrame, matching: LineMatching, save: Save) -> DataFrame:
     """The connected groups of linked lines, as ``(node, component)``, without forming the pairs within a group.
 
+    The ``paired`` lines are compared as they are. The indexed ones find each other in buckets.
     First each line meets only the leader of each of its buckets, which joins a family of any size in linear time.
     That leader may be no part of the family, so a second one is taken from the bucket's largest group.
     Then the lines still outside that group meet the rest of the bucket, so that no link between groups is missed.
@@ -273,8 +344,11 @@ def _similar_groups(lines: DataFrame, matching: LineMatching, save: Save) -> Dat
         return save(relabel(groups, "component", unions).union(unions).distinct())
 
     members = _bucket_members(lines, matching, save)
-    groups = connected_components(_verified(_pairs_with_leaders(members, matching), lines, matching, save), save)
+    candidates = paired.union(_pairs_with_leaders(members, matching))
+    groups = connected_components(_verified(candidates, lines, matching, save), save)
     members = _open_buckets(members, groups, save)
+    if members.isEmpty():
+        return groups
     groups = merged(groups, _pairs_with_leaders(members.where("outside"), matching))
     members = _open_buckets(members, groups, save)
     return groups if members.isEmpty() else merged(groups, _pairs_across_groups(members, lines, matching, save))
@@ -350,7 +424,7 @@ def _verified(pairs: DataFrame, lines: DataFrame, matching: LineMatching, save:
         rests = (other_end(line, F.length(line) - F.col("shared")) for line in (a, b))
         cut = cut.withColumns(dict(zip(("spelling_a", "spelling_b"), rests)))
     narrow, wide = (F.call_function("levenshtein", a, b, F.expr(band)) for band in ("least(allowed, 32)", "allowed"))
-    return cut.where((narrow >= 0) | (wide >= 0)).select("a", "b")
+    return cut.where((narrow >= 0) | ((F.col("allowed") > 32) & (wide >= 0))).select("a", "b")
 
 
 def _shared_length(a: Column, b: Column, end: Callable[[Column, Column], Column]) -> Column:

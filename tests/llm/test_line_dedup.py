@@ -1,12 +1,13 @@
 """Line groups equal brute force over all pairs of lines."""
 
 from collections import Counter
-from itertools import combinations, product
+from itertools import combinations, count, product
 from random import Random
 from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from ridetide.llm import line_dedup
 from ridetide.llm.line_dedup import LineMatching, dedup_lines, normalise
@@ -116,6 +117,37 @@ def test_lines_that_share_only_scattered_idioms_are_not_indexed(spark):
     assert kept_lines_and_load(spark, [*lines, f"{lines[0]} more"], "_bucket_members") == (lines, 2)
 
 
+def test_lines_with_few_near_copies_are_merged_without_buckets(spark):
+    random = Random(10)
+    originals = [prose(random, 60) for _ in range(30)]
+    copies = [f"{line} {number}" for at, line in enumerate(originals) for number in range(1 + at % 3)]
+    assert kept_lines_and_load(spark, originals + copies, "_pairs_with_leaders") == (originals, 0)
+
+
+def test_pairs_at_the_threshold_are_merged_however_much_of_their_wording_is_widespread(spark):
+    kept, edited = [], []
+    for case, (size, eighths, quoted) in enumerate(product((10, 20, 40, 65, 130), range(9), (1, 2, 3, 5, 6, 9))):
+        line = [f"w{case}x{at}" for at in range(size)]
+        kept.append(" ".join(line))
+        edited.append(" ".join(f"{word}e" if at % 5 == 2 else word for at, word in enumerate(line)))
+        for number in range(quoted):
+            own = [f"q{case}x{number}x{at}" for at in range(size // 2)]
+            kept.append(" ".join(line[: size * eighths // 8] + own))
+    assert kept_lines(spark, kept + edited) == kept
+
+
+def test_similar_lines_whose_hashes_begin_alike_are_merged(spark):
+    line = prose(Random(11), 40)
+    variants = (f"{line} {number}" for number in count())
+    twin = next(other for other in variants if xxh64_intdigest(other, 42) >> 52 == xxh64_intdigest(line, 42) >> 52)
+    assert kept_lines(spark, [line, twin]) == [line]
+
+
+def test_long_lines_that_share_a_third_of_their_words_are_not_measured(spark):
+    lines = [" ".join(f"{side if at >= 400 else 'w'}{at}" for at in range(1200)) for side in "ab"]
+    assert kept_lines_and_load(spark, lines, "_verified") == (lines, 0)
+
+
 def test_a_very_common_passage_crowds_no_packet_and_still_links_its_lines(spark):
     passage, sizes, original = prose(Random(9), 9), [], line_dedup._recurring_tags
 
