maintain_live_log: scan the input once per delivery

Symptom: The job read surge_log seven times: once for its batches and three times for each of its two deliveries.
Evidence: On 817,473 input rows, every delivery ran one full scan for its batch range and times, and another with a distinct shuffle only to count its rows.
Fix: append_batches takes range, times and size from one per-batch summary, which the job already has and now passes in. The batch range also reaches the scan, so other files are skipped.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 920 -> 576 s, shuffle 1.21 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 7.81 -> 4.01 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 3340 -> 1718 s, shuffle 9.37 -> 6.17 GB, spill 0.00 -> 0.00 GB, read 32.44 -> 20.19 GB, longest task 30 -> 16 s, peak JVM execution memory of a task 760 -> 705 MB; with hot keys, at 1 GB of input CPU 908 -> 650 s, shuffle 1.21 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 8.73 -> 4.54 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -76,13 +76,14 @@ def maintain_live_log(
     batches = materialize(delivered.agg(F.max(written_at).alias("written_at"), F.count("*").alias("delivered_rows")))
     as_of = as_of or EPOCH + timedelta(microseconds=batches.agg(F.max(F.unix_micros(written_at))).first()[0] or 0)
 
-    early = broadcast_if_small(batches.where(written_at < clear_at).select("batch_id"))
+    is_early = written_at < clear_at
+    early = broadcast_if_small(batches.where(is_early).select("batch_id"))
     log.start_over()
-    log.append_batches(rows.join(early, "batch_id", "left_semi"))
+    log.append_batches(rows.join(early, "batch_id", "left_semi"), batches.where(is_early))
     log.clear()
     log.free_own()
     log.start_over()
-    log.append_batches(rows.join(early, "batch_id", "left_anti"))
+    log.append_batches(rows.join(early, "batch_id", "left_anti"), batches.where(~is_early | written_at.isNull()))
     log.upkeep(as_of)
 
     sizes = F.count("*").alias("stored_rows"), F.sum(F.octet_length("line")).alias("line_bytes")

@@ -89,22 +89,34 @@ class BatchLog:
             stamped = rows.agg(_written_us(rows)).first()[0] if "written_at" in rows.columns else _now_us()
             self._append(rows, current[-1], (batch_id, batch_id, stamped, stamped), "batch")
 
-    def append_batches(self, rows: DataFrame) -> None:
+    def append_batches(self, rows: DataFrame, summary: DataFrame | None = None) -> None:
         """Store any number of whole batches, told apart by ``batch_id``, in one write.
 
         Repeated rows and batches that the log already holds are left out. Only the batch numbers of deliveries
         whose range overlaps this one are read to find out.
+
+        Args:
+            summary: One row for each batch in ``rows``, with its ``batch_id``, its latest ``written_at`` and its
+                number of ``delivered_rows``. A caller that already has these spares a pass over the rows.
         """
         current = self._current()
-        rows = rows.where(F.col("batch_id") > current[0].last_batch)
-        if not (extent := _extent(_batch_times(rows))):
+        if summary is None:
+            times = _batch_times(rows, F.count("*").alias("delivered_rows"))
+        else:
+            times = summary.withColumn("written_us", F.coalesce(F.unix_micros("written_at"), F.lit(_now_us())))
+        times, total = times.where(F.col("batch_id") > current[0].last_batch), F.sum("delivered_rows")
+        if not (extent := _extent(times, total)):
             return
         first, last, *_ = extent
+        # Unlike a join that picks the batches, a range of numbers reaches the scan, which then skips other files.
+        rows = rows.where(F.col("batch_id").between(first, last))
         if overlapping := [each for each in current[1:] if each.first_batch <= last and first <= each.last_batch]:
-            rows = rows.join(self._batches(overlapping).select("batch_id").distinct(), "batch_id", "left_anti")
-            extent = _extent(_batch_times(rows))
+            held = self._batches(overlapping).select("batch_id").distinct()
+            rows = rows.join(held, "batch_id", "left_anti")
+            extent = _extent(times.join(held, "batch_id", "left_anti"), total)
         if extent:
-            self._append(rows.distinct(), current[-1], extent, "batches")
+            *ends, row_count = extent
+            self._append(rows.distinct(), current[-1], ends, "batches", row_count)
 
     def read(self, after_batch: int | None = None) -> DataFrame:
         """The rows that have been neither cleared nor expired; none if the log is missing.
@@ -123,7 +135,8 @@ class BatchLog:
         batches = min(each.first_batch for each in small), max(each.last_batch for each in small)
         times = min(each.oldest_us for each in small), max(each.written_us for each in small)
         rolled = Delivery(before.last_append + 1, small[-1].last_append, *batches, *times, "batches", _attempt())
-        self._store(self._visible(self._load, [before, *small]), rolled, _COVERING)
+        rows = self._visible(self._load, [before, *small])
+        self._store(lambda: self._write(rows, rolled), rolled, _COVERING)
         return True
 
     def roll_up_when_due(self) -> None:
@@ -217,10 +230,13 @@ class BatchLog:
                 rows = rows.union(load([each]).where(F.col("batch_id") > before.last_batch))
         return rows if after_batch == _NO_BATCH else rows.where(F.col("batch_id") > after_batch)
 
-    def _append(self, rows: DataFrame, last: Delivery, extent: tuple[int, ...], kind: str) -> None:
+    def _append(
+        self, rows: DataFrame, last: Delivery, extent: Sequence[int], kind: str, row_count: int | None = None
+    ) -> None:
         number = last.last_append + 1
         delivery = Delivery(number, number, *extent, kind, _attempt())
-        self._store(rows, delivery, f"{_APPENDED}/{number // _MARKERS_PER_FOLDER}")
+        markers = f"{_APPENDED}/{number // _MARKERS_PER_FOLDER}"
+        self._store(lambda: self._write(rows, delivery, row_count), delivery, markers)
 
     def _trim(self, before: Delivery, delivery: Delivery, cut_us: int) -> None:
         times = _batch_times(self._visible(self._batches, [before, delivery]))
@@ -228,7 +244,7 @@ class BatchLog:
         extent = _extent(young) or (_NO_BATCH, _NO_BATCH, _NEVER, cut_us)
         rows = self._visible(self._load, [before, delivery]).join(young, "batch_id", "left_semi")
         trimmed = Delivery(delivery.first_append, delivery.last_append, *extent, "batches", _attempt())
-        self._store(rows, trimmed, _COVERING)
+        self._store(lambda: self._write(rows, trimmed), trimmed, _COVERING)
 
     def _free(self, deliveries: Iterable[Delivery]) -> None:
         for delivery in deliveries:
@@ -240,16 +256,17 @@ class BatchLog:
             last_batch = max(each.last_batch for each in oldest)
             self._mark(oldest[0]._replace(last_append=oldest[-1].last_append, last_batch=last_batch), _COVERING)
 
-    def _store(self, rows: DataFrame, delivery: Delivery, markers: str) -> None:
+    def _store(self, write: Callable[[], None], delivery: Delivery, markers: str) -> None:
         if delivery.last_batch != _NO_BATCH:
-            self._write(rows, delivery)
+            write()
         self._mark(delivery, markers)
         self._own[delivery] = markers
 
     def _mark(self, delivery: Delivery, markers: str) -> None:
         self._folder.mark(f"{markers}/{delivery.name}")
 
-    def _write(self, rows: DataFrame, delivery: Delivery) -> None:
+    def _write(self, rows: DataFrame, delivery: Delivery, row_count: int | None = None) -> None:
+        """Fill the delivery's folder. If ``row_count`` is given, there are at most that many rows."""
         if delivery.kind == "batch":
             rows = rows.withColumn("batch_id", F.lit(delivery.first_batch).cast("long"))
         rows.select(self._schema.names).write.parquet(self._folder / delivery.name)
@@ -276,11 +293,12 @@ def _written_us(rows: DataFrame) -> Column:
     return F.coalesce(*stamps, F.lit(_now_us())).alias("written_us")
 
 
-def _batch_times(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("batch_id").agg(_written_us(rows))
+def _batch_times(rows: DataFrame, *totals: Column) -> DataFrame:
+    return rows.groupBy("batch_id").agg(_written_us(rows), *totals)
 
 
-def _extent(batch_times: DataFrame) -> tuple[int, ...]:
-    """The first and last batch number and the oldest and newest time; empty if there is no batch."""
-    ends = batch_times.agg(*[end(name) for name in ("batch_id", "written_us") for end in (F.min, F.max)]).first()
-    return () if ends[0] is None else tuple(ends)
+def _extent(batch_times: DataFrame, *totals: Column) -> tuple[int, ...]:
+    """The first and last batch number, the oldest and newest time, and any totals; empty if there is no batch."""
+    ends = [end(name) for name in ("batch_id", "written_us") for end in (F.min, F.max)]
+    found = batch_times.agg(*ends, *totals).first()
+    return () if found[0] is None else tuple(found)

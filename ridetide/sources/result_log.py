@@ -38,14 +38,15 @@ class ResultLog(BatchLog):
         """The rows of ``read``, each with its stored text in ``line``."""
         return self._visible(self._load_lines, self._current(), after_batch)
 
-    def _write(self, rows: DataFrame, delivery: Delivery) -> None:
+    def _write(self, rows: DataFrame, delivery: Delivery, row_count: int | None = None) -> None:
         path = self._folder / delivery.name
         in_batch = [F.col("window_start"), F.asc_nulls_last("zone_id"), "window_end", *PRICE_VALUES]
         if delivery.kind == "batch":
             rows.sortWithinPartitions(*in_batch).select(encode_price()).write.text(path)
             return
 
-        tasks = min((rows.count() >> _PAGE_BITS) + 1, shuffle_partitions(rows.sparkSession))
+        row_count = rows.count() if row_count is None else row_count
+        tasks = min((row_count >> _PAGE_BITS) + 1, shuffle_partitions(rows.sparkSession))
         # The sort is on all columns, so a lost partition comes back with each line on the same page.
         placed = rows.repartitionByRange(tasks, *_BATCH, *in_batch).sortWithinPartitions(*_BATCH, *in_batch)
         page = F.lpad(F.shiftright(F.monotonically_increasing_id(), _PAGE_BITS).cast("string"), 15, "0").alias("page")

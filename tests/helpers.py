@@ -91,6 +91,19 @@ def written_plans(spark: SparkSession) -> Iterator[list[str]]:
         yield plans
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Like ``written_plans``, with the plans of the DataFrames that are counted or collected too."""
+    kind = type(spark.range(0))
+
+    def noting(action: str):
+        original = getattr(kind, action)
+        return patch.object(kind, action, lambda rows: plans.append(physical_plan(rows)) or original(rows))
+
+    with written_plans(spark) as plans, noting("count"), noting("collect"):
+        yield plans
+
+
 def write_tables(folder: Path, **rows: Iterable[Mapping]) -> str:
     """Write the five input tables, leaving those that are not given empty."""
     for name, schema in TABLES.items():

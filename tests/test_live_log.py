@@ -14,7 +14,7 @@ from ridetide.session import session_settings
 from ridetide.sources.feed import write_feed
 from ridetide.sources.log_files import import_log_file
 from ridetide.sources.result_log import ResultLog
-from tests.helpers import at, event, frame, log_row, message, records, write_tables, written_plans
+from tests.helpers import at, event, executed_plans, frame, log_row, message, records, write_tables, written_plans
 
 HOUR = timedelta(hours=1)
 
@@ -105,6 +105,43 @@ def test_each_batch_is_cleared_expired_or_kept_by_its_time_and_not_its_number(sp
     assert stored_demands(tmp_path) == [3, 4]
 
 
+def test_the_typed_log_is_scanned_once_for_its_batches_and_once_for_each_delivery(spark, tmp_path):
+    data_dir = write_tables(tmp_path, surge_log=[log_row(number, at(), number, 1) for number in range(6)])
+    with executed_plans(spark) as plans:
+        maintain_live_log(spark, data_dir, str(tmp_path), clear_at=at(2)).collect()
+    # A delivery's index is collected from its cached lines, though the plan still shows where they came from.
+    scans = [plan for plan in plans if "surge_log.parquet" in plan and "collect_list" not in plan]
+    assert len(scans) == 3
+    assert "LessThanOrEqual(batch_id,1)" in scans[1] and "GreaterThanOrEqual(batch_id,2)" in scans[2]
+
+
+def test_the_upkeep_report_with_repeats_missing_values_and_a_batch_across_the_clearing(spark, tmp_path):
+    written = [(1, "A", -1), (1, "B", None), (2, "A", -1), (2, None, 31), (3, "A", None), (4, "", 0), (None, "A", 31)]
+    rows = [
+        log_row(0, at(), 1, 1, zone, batch_id=number, written_at=None if day is None else at(days=day))
+        for number, zone, day in written
+    ]
+    report = maintain_live_log(spark, write_tables(tmp_path, surge_log=rows * 2), str(tmp_path), clear_at=at())
+    assert records(report, "batch_id", "outcome", "delivered_rows", "stored_rows") == [
+        (0, "kept", 1, 0),
+        (1, "cleared", 2, 0),
+        (2, "kept", 2, 2),
+        (3, "kept", 1, 1),
+        (4, "expired", 1, 0),
+    ]
+    assert sum(size for (size,) in records(report, "line_bytes")) == sum(map(len, stored_lines(tmp_path)))
+
+
+def test_a_summary_changes_neither_the_rows_stored_nor_their_deliveries(spark, tmp_path):
+    plain, summed = (ResultLog(spark, str(tmp_path / name)) for name in ("plain", "summed"))
+    for minutes in [{1: 9, 3: 2}, {2: 5, 3: 2, 4: 7}, {4: 7}]:
+        rows = batches(spark, minutes)
+        plain.append_batches(rows)
+        summed.append_batches(rows, rows.selectExpr("batch_id", "written_at", "1 AS delivered_rows"))
+    assert records(summed.read()) == records(plain.read()) == records(batches(spark, {1: 9, 2: 5, 3: 2, 4: 7}))
+    assert [each[:-1] for each in summed._current()] == [each[:-1] for each in plain._current()]
+
+
 @pytest.mark.parametrize("count", [0, 1, 8])
 def test_the_pieces_of_a_feed_are_the_array_of_the_stored_lines(spark, log, tmp_path, count):
     log.append_batches(batches(spark, {number: number for number in range(count)}))
