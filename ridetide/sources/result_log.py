@@ -11,6 +11,7 @@ from ridetide.operators.wire import with_columns_once
 from ridetide.schemas import LOG_ROW, PRICE, PRICE_VALUES
 from ridetide.session import shuffle_partitions
 from ridetide.sources.batch_log import BatchLog, Delivery
+from ridetide.sources.scratch import materialize
 
 # A file of several batches has at most two to the power of this many lines, so a task can read it as one value.
 _PAGE_BITS = 14
@@ -55,22 +56,32 @@ class ResultLog(BatchLog):
         lines.persist()
         try:
             lines.sortWithinPartitions("page", "place").select("page", "line").write.partitionBy("page").text(path)
-            runs = F.sort_array(F.collect_list(F.struct(*_RUN.names))).alias("runs")
-            lines.groupBy("page", *_BATCH).count().groupBy("page").agg(runs).write.parquet(f"{path}/_index/runs")
+            _runs_by_page(lines.groupBy("page", *_BATCH).count()).write.parquet(f"{path}/_index/runs")
         finally:
             lines.unpersist()
 
+    def _copy(self, source: Delivery, batches: DataFrame, target: Delivery) -> None:
+        """Pages are in log order already, so a kept line stays on its page and is neither parsed nor sorted again."""
+        path = self._folder / target.name
+        runs = self._index([source.name]).select("page", F.inline("runs"))
+        runs = runs.join(batches.select("batch_id", F.lit(True).alias("is_kept")), "batch_id", "left")
+        wanted = materialize(_runs_by_page(runs, "is_kept").where(F.array_contains("runs.is_kept", True)))
+        pages = self._pages([source.name]).join(wanted, "page")
+        kept = F.filter(_lines_of_page(), lambda each: each["run"]["is_kept"])
+        texts = pages.select("page", F.array_join(kept["line"], "\n"))
+        # A task buffers the pages that it writes, so they are spread out. After a shuffled join they already are.
+        texts.repartition(shuffle_partitions(texts.sparkSession), "page").write.partitionBy("page").text(path)
+        _runs_by_page(wanted.select("page", F.inline("runs")).where("is_kept")).write.parquet(f"{path}/_index/runs")
+
     def _load(self, deliveries: Sequence[Delivery]) -> DataFrame:
         return self._load_lines(deliveries).drop("line")
 
     def _load_lines(self, deliveries: Sequence[Delivery]) -> DataFrame:
         lines = self._single_batches(deliveries)
         if paged := [each.name for each in deliveries if each.kind == "batches"]:
-            pages = self._folder.read(paged, _PAGE, "text", wholetext=True)
-            pages = pages.join(self._index(paged), ["delivery", "page"])
-            owners = F.flatten(F.transform("runs", lambda run: F.array_repeat(run, run["count"].cast("int"))))
-            zipped = F.arrays_zip(owners.alias("run"), F.array_remove(F.split("value", "\n"), "").alias("line"))
-            lines = lines.union(pages.select(F.inline(zipped)).select("run.batch_id", "run.written_at", "line"))
+            pages = self._pages(paged).join(self._index(paged), ["delivery", "page"])
+            on_pages = pages.select(F.inline(_lines_of_page()))
+            lines = lines.union(on_pages.select("run.batch_id", "run.written_at", "line"))
         return with_columns_once(lines, {"price": F.from_json("line", PRICE)}).select(*_BATCH, "price.*", "line")
 
     def _batches(self, deliveries: Sequence[Delivery]) -> DataFrame:
@@ -85,5 +96,18 @@ class ResultLog(BatchLog):
         written_at = F.timestamp_micros(from_name("written_us"))
         return texts.select(from_name("first_batch"), written_at, "value").toDF(*_BATCH, "line")
 
+    def _pages(self, names: list[str]) -> DataFrame:
+        return self._folder.read(names, _PAGE, "text", wholetext=True)
+
     def _index(self, names: list[str]) -> DataFrame:
         return self._folder.read([f"{name}/_index/runs" for name in names], _INDEX)
+
+
+def _runs_by_page(runs: DataFrame, *more_columns: str) -> DataFrame:
+    return runs.groupBy("page").agg(F.sort_array(F.collect_list(F.struct(*_RUN.names, *more_columns))).alias("runs"))
+
+
+def _lines_of_page() -> Column:
+    """Each ``line`` of the page in ``value``, beside the ``run`` of its ``runs`` that it belongs to."""
+    owners = F.flatten(F.transform("runs", lambda run: F.array_repeat(run, run["count"].cast("int"))))
+    return F.arrays_zip(owners.alias("run"), F.array_remove(F.split("value", "\n"), "").alias("line"))

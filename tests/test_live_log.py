@@ -11,6 +11,8 @@ from ridetide.plans.logs import maintain_live_log
 from ridetide.plans.price_streams import stream_to_dashboard_feed
 from ridetide.schemas import LOG_ROW
 from ridetide.session import session_settings
+from ridetide.sources import result_log
+from ridetide.sources.batch_log import BatchLog
 from ridetide.sources.feed import write_feed
 from ridetide.sources.log_files import import_log_file
 from ridetide.sources.result_log import ResultLog
@@ -63,6 +65,43 @@ def test_a_batch_is_as_young_as_its_latest_row(spark, log):
     assert records(log.read(), "batch_id", "zone_id") == [(1, "A"), (1, "B")]
 
 
+def test_expiry_reads_the_stored_lines_once_and_neither_parses_nor_reorders_them(spark, log):
+    log.append_batches(batches(spark, {1: 1, 2: 20}))
+    with executed_plans(spark) as plans:
+        log.expire(at(10))
+    (copy,) = [plan for plan in plans if "Scan text" in plan]
+    assert "from_json" not in copy and "rangepartitioning" not in copy
+
+
+@pytest.mark.parametrize("as_text", [True, False])
+def test_repeated_expiry_keeps_each_row_with_its_batch_across_pages(spark, log, tmp_path, monkeypatch, as_text):
+    monkeypatch.setattr(result_log, "_PAGE_BITS", 2)
+    log = log if as_text else BatchLog(spark, str(tmp_path / "log"), LOG_ROW[1:])
+    minutes, zones = {1: 30, 2: 1, 3: 2, 4: 20, 5: 3, 6: 40}, [None, "", "é", "two\nlines", "A"]
+    rows = [
+        log_row(number, at(), number, 1, zone, written_at=at(minute if zone else 0))
+        for number, minute in minutes.items()
+        for zone in zones
+    ]
+    log.append_batches(frame(spark, rows * 2, LOG_ROW))
+    for cut_off in (10, 20, 40):
+        log.upkeep(at(cut_off) + HOUR, HOUR)
+        kept = [row for row in rows if minutes[row["batch_id"]] > cut_off]
+        assert records(log.read()) == records(frame(spark, kept, LOG_ROW))
+        assert not as_text or stored_demands(tmp_path) == [row["demand_count"] for row in kept]
+
+
+def test_expiry_brings_back_nothing_that_was_cleared_during_a_roll_up(spark, log):
+    log.append_batch(batches(spark, {1: 30}), 1)
+    seen_by_clearer = log._current()
+    for number, minute in [(2, 1), (3, 30)]:
+        log.append_batch(batches(spark, {number: minute}), number)
+    log.roll_up()
+    log._cover(seen_by_clearer)
+    log.expire(at(10))
+    assert records(log.read(), "batch_id") == [(3,)]
+
+
 @pytest.mark.parametrize("markers_written", range(3))
 def test_an_interrupted_upkeep_neither_loses_nor_doubles_a_kept_row(spark, log, tmp_path, monkeypatch, markers_written):
     for minutes in [{1: 1}, {2: 2, 3: 20}, {4: 30}]:
