event_field_profile: count each data type in its own tasks

Symptom: Each task kept the different values of all nine fields in one hash table, which spills once a task's share of the events is large.
Evidence: On 1,600,000 events a scanning task held 151 MB and a merging task 101 MB, under a six-column key with the field's name and two unused value slots.
Fix: Texts, numbers and times are counted separately, each from its own columns, keyed by event type, field number and value. Counts stay exact and repeats are still summed before the shuffle.
Effect: at 1 GB of input CPU 525 -> 355 s, shuffle 0.79 -> 0.89 GB, spill 0.38 -> 0.00 GB, read 0.49 -> 0.50 GB, longest task 42 -> 9 s, peak JVM execution memory of a task 872 -> 269 MB; at 6 GB of input CPU 2575 -> 1293 s, shuffle 3.26 -> 5.01 GB, spill 3.14 -> 0.00 GB, read 2.93 -> 2.99 GB, longest task 70 -> 19 s, peak JVM execution memory of a task 1208 -> 705 MB; with hot keys, at 1 GB of input CPU 506 -> 291 s, shuffle 0.78 -> 0.87 GB, spill 0.37 -> 0.00 GB, read 0.49 -> 0.50 GB, longest task 40 -> 9 s, peak JVM execution memory of a task 872 -> 269 MB.

@@ -1,6 +1,7 @@
 """Checks on the event archive: missing fields, resent copies, outages and impossible movements."""
 
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -16,32 +17,15 @@ from ridetide.schemas import EVENT_FIELDS, RIDE_EVENT
 
 
 def field_profile(events: DataFrame) -> DataFrame:
-    """Rows, nulls and the exact number of distinct values, for each event type and each other field."""
+    """Rows, nulls and the exact number of distinct values, for each event type and each other field.
+
+    A task holds every different value that it meets, so texts, numbers and times are counted by separate tasks.
+    Each of the three reads only its own columns of ``events``; store them first if they are costly to compute.
+    """
     fields = [field for field in RIDE_EVENT if field.name != "event_type"]
     kinds = list(dict.fromkeys(field.dataType for field in fields))
-    # Each value keeps its own type, in the slot for that type, so that numbers compare by value.
-    cells = [
-        F.struct(
-            F.lit(field.name).alias("field_name"),
-            F.col(field.name).isNull().alias("is_null"),
-            *[
-                (F.col(field.name) if kind == field.dataType else F.lit(None).cast(kind)).alias(kind.typeName())
-                for kind in kinds
-            ],
-        )
-        for field in fields
-    ]
-    values = events.select("event_type", F.inline(F.array(*cells)))
-    return (
-        values.groupBy(*values.columns)
-        .agg(F.count("*").alias("rows"))
-        .groupBy("event_type", "field_name")
-        .agg(
-            F.sum("rows").alias("row_count"),
-            _sum_where(F.col("is_null"), "rows").alias("null_count"),
-            F.count_if(~F.col("is_null")).alias("distinct_count"),
-        )
-    )
+    groups = [[field.name for field in fields if field.dataType == kind] for kind in kinds]
+    return reduce(DataFrame.union, [_profile_of_one_type(events, names) for names in groups])
 
 
 def distinct_events(events: DataFrame) -> DataFrame:
@@ -118,6 +102,23 @@ def position_jumps(events: DataFrame, beyond_m: float = 1000.0, faster_than_kmh:
     return steps.where(F.col("distance_m") > F.greatest(F.lit(beyond_m), drivable_m))
 
 
+def _profile_of_one_type(events: DataFrame, names: list[str]) -> DataFrame:
+    """``field_profile`` of fields that share a data type. Until the end they go by number, which keeps keys short."""
+    values = events.select("event_type", F.posexplode(F.array(*names)).alias("field_no", "value"))
+    field_name = F.lit(names)[F.col("field_no")].alias("field_name")
+    return (
+        values.groupBy(*values.columns)
+        .agg(F.count("*").alias("rows"))
+        .groupBy("event_type", "field_no")
+        .agg(
+            F.sum("rows").alias("row_count"),
+            _sum_where(F.isnull("value"), "rows").alias("null_count"),
+            F.count("value").alias("distinct_count"),
+        )
+        .select("event_type", field_name, "row_count", "null_count", "distinct_count")
+    )
+
+
 def _sum_where(condition: Column, name: str) -> Column:
     return F.sum(F.when(condition, F.col(name)).otherwise(0))
 

@@ -1,11 +1,14 @@
 """Views and reports on a few rows, against results worked out by hand."""
 
+import re
+
 import pytest
 
 from ridetide.operators import board, event_quality, price_reports, rides
 from ridetide.plans.live_views import stream_driver_status
-from ridetide.schemas import LOG_ROW, PRICE
-from tests.helpers import at, event, frame, log_row, message, records, write_tables
+from ridetide.plans.quality import event_field_profile
+from ridetide.schemas import EVENT_FIELDS, LOG_ROW, PRICE
+from tests.helpers import at, event, frame, log_row, message, physical_plan, records, write_tables
 
 NORMAL, ELEVATED, ACTIVE = "surge-normal", "surge-elevated", "surge-active"
 
@@ -191,6 +194,34 @@ def test_the_field_profile_does_not_count_null_as_a_value(spark):
     ]
 
 
+def test_the_field_profile_compares_numbers_by_value_and_keeps_fields_apart(spark):
+    values = [("", 0.0), ("a", -0.0), ("a ", float("nan")), ("A", -float("nan")), (None, None)]
+    rows = [
+        event(at(microseconds=tick), None, text, request_id="a", rider_id=text, pickup_lat=number, dropoff_lon=0.0)
+        for tick, (text, number) in enumerate(values)
+    ]
+    assert records(event_quality.field_profile(frame(spark, [*rows, *rows, {}]))) == [
+        (None, "driver_id", 11, 11, 0),
+        (None, "dropoff_lat", 11, 11, 0),
+        (None, "dropoff_lon", 11, 1, 1),
+        (None, "event_time", 11, 1, 5),
+        (None, "pickup_lat", 11, 3, 2),
+        (None, "pickup_lon", 11, 11, 0),
+        (None, "request_id", 11, 1, 1),
+        (None, "rider_id", 11, 3, 4),
+        (None, "zone_id", 11, 3, 4),
+    ]
+    assert event_quality.field_profile(frame(spark, [])).isEmpty()
+
+
+def test_a_task_of_the_field_profile_holds_values_of_one_type_under_a_narrow_key(spark, empty_dir):
+    plan = physical_plan(event_field_profile(spark, empty_dir))
+    scans = [re.findall(r"\b(?!event_type)(\w+):(\w+)", columns) for columns in re.findall(r"ReadSchema: (.*)", plan)]
+    assert all(len({kind for _, kind in scan}) == 1 for scan in scans)
+    assert sorted(name for scan in scans for name, _ in scan) == sorted(set(EVENT_FIELDS) - {"event_type"})
+    assert max(map(int, re.findall(r"Keys \[(\d+)\]", plan))) == 3
+
+
 def test_a_request_is_answered_only_by_a_later_acceptance_of_its_rider(spark, prices):
     requests = [event(at(minute), rider_id=rider) for minute, rider in [(1, "a"), (2, "b"), (6, "c")]]
     accepted = [event(at(minute), "ride_accepted", rider_id=rider) for minute, rider in [(3, "a"), (1, "b")]]
