@@ -87,7 +87,7 @@ def maintain_live_log(
     log.upkeep(as_of)
 
     sizes = F.count("*").alias("stored_rows"), F.sum(F.octet_length("line")).alias("line_bytes")
-    report = batches.join(log.read_lines().groupBy("batch_id").agg(*sizes), "batch_id", "left").fillna(0)
+    report = batches.join(log.read_lines(parse=False).groupBy("batch_id").agg(*sizes), "batch_id", "left").fillna(0)
     expired = log_history.is_expired(written_at, F.lit(as_of))
     outcome = F.when(written_at < clear_at, "cleared").when(expired, "expired").otherwise("kept").alias("outcome")
     return report.select("batch_id", written_at, outcome, "delivered_rows", "stored_rows", "line_bytes")

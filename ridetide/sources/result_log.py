@@ -1,6 +1,7 @@
 """The result log: every price update that the stream emits, as JSON lines."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,9 +36,9 @@ class ResultLog(BatchLog):
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path, LOG_ROW[1:])
 
-    def read_lines(self, after_batch: int | None = None) -> DataFrame:
-        """The rows of ``read``, each with its stored text in ``line``."""
-        return self._visible(self._load_lines, self._current(), after_batch)
+    def read_lines(self, after_batch: int | None = None, parse: bool = True) -> DataFrame:
+        """The rows of ``read``, each with its stored text in ``line``. Without ``parse`` they have no price columns."""
+        return self._visible(partial(self._load_lines, parse=parse), self._current(), after_batch)
 
     def _write(self, rows: DataFrame, delivery: Delivery, row_count: int | None = None) -> None:
         path = self._folder / delivery.name
@@ -76,12 +77,14 @@ class ResultLog(BatchLog):
     def _load(self, deliveries: Sequence[Delivery]) -> DataFrame:
         return self._load_lines(deliveries).drop("line")
 
-    def _load_lines(self, deliveries: Sequence[Delivery]) -> DataFrame:
+    def _load_lines(self, deliveries: Sequence[Delivery], parse: bool = True) -> DataFrame:
         lines = self._single_batches(deliveries)
         if paged := [each.name for each in deliveries if each.kind == "batches"]:
             pages = self._pages(paged).join(self._index(paged), ["delivery", "page"])
             on_pages = pages.select(F.inline(_lines_of_page()))
             lines = lines.union(on_pages.select("run.batch_id", "run.written_at", "line"))
+        if not parse:
+            return lines
         return with_columns_once(lines, {"price": F.from_json("line", PRICE)}).select(*_BATCH, "price.*", "line")
 
     def _batches(self, deliveries: Sequence[Delivery]) -> DataFrame:

@@ -16,7 +16,18 @@ from ridetide.sources.batch_log import BatchLog
 from ridetide.sources.feed import write_feed
 from ridetide.sources.log_files import import_log_file
 from ridetide.sources.result_log import ResultLog
-from tests.helpers import at, event, executed_plans, frame, log_row, message, records, write_tables, written_plans
+from tests.helpers import (
+    at,
+    event,
+    executed_plans,
+    frame,
+    log_row,
+    message,
+    physical_plan,
+    records,
+    write_tables,
+    written_plans,
+)
 
 HOUR = timedelta(hours=1)
 
@@ -171,6 +182,13 @@ def test_the_upkeep_report_with_repeats_missing_values_and_a_batch_across_the_cl
     assert sum(size for (size,) in records(report, "line_bytes")) == sum(map(len, stored_lines(tmp_path)))
 
 
+def test_the_upkeep_report_measures_the_stored_lines_without_parsing_them(spark, tmp_path):
+    data_dir = write_tables(tmp_path, surge_log=[log_row(1, at(), 1, 1, zone) for zone in ("é", "é", "", None)])
+    report = maintain_live_log(spark, data_dir, str(tmp_path))
+    assert "Scan text" in physical_plan(report) and "from_json" not in physical_plan(report)
+    assert records(report, "stored_rows", "line_bytes") == [(3, len("".join(stored_lines(tmp_path)).encode()))]
+
+
 def test_a_summary_changes_neither_the_rows_stored_nor_their_deliveries(spark, tmp_path):
     plain, summed = (ResultLog(spark, str(tmp_path / name)) for name in ("plain", "summed"))
     for minutes in [{1: 9, 3: 2}, {2: 5, 3: 2, 4: 7}, {4: 7}]:
